@@ -27,7 +27,7 @@ def _spelled(cell: Column, pattern: str) -> Column:
 
 
 def is_missing(cell: Column) -> Column:
-    return cell.isNull() | cell.isin(*MISSING_MARKS)
+    return F.isnull(cell) | F.array_contains(F.lit(list(MISSING_MARKS)), cell)
 
 
 def as_text(cell: Column) -> Column:

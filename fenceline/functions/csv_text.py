@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+CSV_SUFFIX = ".csv"
+
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}"|[^",]*+)'
 
 
 def has_fields(line: Column, n_fields: int) -> Column:
@@ -30,6 +33,16 @@ def cells_by_position(fields: Column, names: Sequence[str]) -> dict[str, Column]
     return {name: unquote(F.get(fields, position)) for position, name in enumerate(names)}
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record's text stops in the middle of a quoted field. Only a field's first character can open one."""
+    return line.rlike(rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z')
+
+
+def without_final_return(text: Column) -> Column:
+    """Drop what is left of a CR LF line end once lines have been cut at LF."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def filled_lines(text: Column) -> Column:
     """The non-empty lines of a text whose lines end in LF or CR LF."""
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")

@@ -53,6 +53,11 @@ class Bundle:
     def rounds(self) -> list[int]:
         return sorted({node.round_no for node in self.nodes})
 
+    @property
+    def features(self) -> list[str]:
+        """The features that the model looks at."""
+        return sorted({item.feature for item in (*self.scaler, *self.nodes)} - {None})
+
     def as_of(self, round_no: int) -> Bundle:
         """The model as it was after a boosting round."""
         return dataclasses.replace(self, nodes=tuple(node for node in self.nodes if node.round_no <= round_no))

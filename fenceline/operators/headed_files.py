@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.cells import TYPE_LADDER, as_number, narrowest_type
-from fenceline.functions.csv_text import filled_lines
+from fenceline.functions.csv_text import CSV_SUFFIX, filled_lines
 from fenceline.functions.names import spelled_name
 from fenceline.operators.lineage import with_column_once
-from fenceline.sources.csv_files import CSV_SUFFIX
 
 
 def _header_and_lines(files: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a join side of known size if it is small; otherwise leave it to a shuffle join."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    """Broadcast a join side of known size if it is small. Otherwise shuffle it, whatever Spark estimates."""
+    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

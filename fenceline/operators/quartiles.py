@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fenceline.functions.numeric import FENCE_REACH, bucket_end, tukey_fences
 from fenceline.operators.joins import broadcast_if_small, join_groups
 from fenceline.operators.lineage import materialize
-from fenceline.operators.metrics import Metrics, metric_values, summarise_metrics, with_overall
+from fenceline.operators.metrics import Metrics, metric_values, with_overall
 from fenceline.operators.selection import values_at_ranks
 
 QUARTILES = ("q1", "median", "q3")
@@ -62,31 +63,11 @@ def boxes(
 
 def metric_boxes(rows: DataFrame, metrics: Metrics, group: str, name: str = "metric") -> DataFrame:
     """Give the box of every metric, for each ``group`` and for all rows together."""
-    keys = [name, "is_overall", group]
-    values = with_overall(metric_values(rows, metrics, [group], name), group)
-    return boxes(values, keys, "metric_value").select(*keys, *BOX_STATS)
-
-
-def estimated_quartiles(value: Column, rank_error: float) -> dict[str, Column]:
-    """Aggregates for quartiles that are values of the group and at most ``rank_error * n`` places off."""
-    # The sketch is asked for a quarter of the error, which leaves room for the rounding of its ranks.
-    estimates = F.percentile_approx(value, [0.25, 0.5, 0.75], round(4 / rank_error))
-    return {name: estimates[position] for position, name in enumerate(QUARTILES)}
-
-
-def estimated_boxes(
-    rows: DataFrame, keys: Sequence[str], metrics: Metrics, rank_error: float = 0.001
-) -> DataFrame:
-    """Estimate each metric's box per group in one pass. Unlike in ``boxes``, nulls are left out."""
-
-    def summary(value: Column) -> dict[str, Column]:
-        return {"n_values": F.count(value), **estimated_quartiles(value, rank_error)}
-
-    return (
-        summarise_metrics(rows, keys, metrics, summary)
-        .where(F.col("n_values") > 0)
-        .withColumns(tukey_fences(F.col("q1"), F.col("q3")))
-    )
+    keys, values, weight = [name, "is_overall", group], metric_values(rows, metrics, [group], name), None
+    if isinstance(values.schema["metric_value"].dataType, IntegralType):
+        # Integers repeat a lot, so it pays to tally them before every row is doubled for the overall group.
+        values, weight = values.groupBy(*values.columns).count(), "count"
+    return boxes(with_overall(values, group), keys, "metric_value", weight).select(*keys, *BOX_STATS)
 
 
 def assign_buckets(

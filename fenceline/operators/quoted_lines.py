@@ -1,0 +1,65 @@
+"""Joining the lines of a CSV file into records when quoted cells hold line breaks, without reading it in one task.
+
+Whether a line ends inside quotes depends on whether it starts inside them, and so on every line before it. Both
+cases are therefore worked out for each line, chained within stretches of lines, and then chained over the
+stretches of the file, which tells each stretch which case is the true one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from fenceline.functions.csv_text import ends_in_quotes
+from fenceline.operators.joins import broadcast_if_small
+
+LINES_PER_STRETCH = 250_000
+
+
+def _chain(pieces: DataFrame, window: WindowSpec) -> DataFrame:
+    """Make ``if_outside`` and ``if_inside`` depend on the start of the window instead of the piece's own start.
+
+    A piece either keeps the state, flips it, or ends in the same state whatever came before.
+    """
+    if_outside, if_inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
+    settled = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True).over(window)
+    return pieces.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(window) % 2 == 1).withColumns(
+        {
+            "if_outside": F.coalesce(settled, F.lit(False)) != flipped,
+            "if_inside": F.coalesce(settled, F.lit(True)) != flipped,
+        }
+    )
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Turn ``file_name``, ``line_no`` and ``line_text`` into ``record_no`` (0 for the header) and ``record_text``.
+
+    Empty lines between records are skipped.
+    """
+    line, is_filled = F.col("line_text"), ~F.col("line_text").isin("", "\r")
+    in_stretch = Window.partitionBy("file_name", "stretch").orderBy("line_no")
+    in_file = Window.partitionBy("file_name").orderBy("stretch")
+    cases = {"if_outside": ends_in_quotes(line), "if_inside": ends_in_quotes(F.concat(F.lit('"'), line))}
+    lines = _chain(lines.withColumns({"stretch": F.floor(F.col("line_no") / LINES_PER_STRETCH), **cases}), in_stretch)
+
+    stretches = lines.groupBy("file_name", "stretch").agg(
+        *(F.max_by(case, "line_no").alias(case) for case in cases),
+        *(F.count_if(is_filled & ~F.col(case)).alias(f"ends_{case}") for case in cases),
+    )
+    ends = F.when(F.col("starts_inside"), F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
+    starts = (
+        _chain(stretches, in_file)
+        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
+        .select("file_name", "stretch", "starts_inside", (F.sum(ends).over(in_file) - ends).alias("ends_before"))
+    )
+
+    is_open = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    earlier_lines = in_stretch.rowsBetween(Window.unboundedPreceding, -1)
+    ordered_lines = F.sort_array(F.collect_list(F.struct("line_no", line)))["line_text"]
+    return (
+        lines.join(broadcast_if_small(starts), ["file_name", "stretch"])
+        .where(is_filled | is_open)
+        .withColumn("record_no", F.col("ends_before") + F.count_if(~is_open).over(earlier_lines))
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(ordered_lines, "\n").alias("record_text"))
+    )

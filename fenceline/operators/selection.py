@@ -19,9 +19,10 @@ from pyspark.sql.types import IntegralType
 from fenceline.operators.joins import broadcast_if_few, join_groups
 from fenceline.operators.lineage import checkpoint_and_count
 
-# A cell of at most this many rows is counted value by value; a larger one is cut into SUBCELLS equal ranges.
-MAX_ROWS_BY_VALUE = 250_000
-SUBCELLS = 16_384
+# A cell of at most this many rows is counted value by value. A larger one is cut into equal ranges: as many as
+# the square root of its rows, which keeps both this pass and the next one small, up to MAX_SUBCELLS.
+MAX_ROWS_BY_VALUE = 50_000
+MAX_SUBCELLS = 65_536
 
 
 def values_at_ranks(
@@ -70,12 +71,14 @@ def _double_magnitude(number: Column) -> Column:
 
 
 def _count_cells(items: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    """Give each cell its size, its least and greatest value, and the size of the cells below it."""
-    up_to_here = Window.partitionBy(*keys).orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
+    """Give each cell its size, its least and greatest value, and the rows below it and in its whole group."""
+    in_order, size = Window.partitionBy(*keys).orderBy("_low"), F.col("_size")
+    below = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
+    total = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         items.groupBy(*keys, cell)
         .agg(F.sum("_weight").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-        .withColumn("_below", F.sum("_size").over(up_to_here) - F.col("_size"))
+        .withColumns({"_below": below, "_total": total})
     )
 
 
@@ -93,18 +96,14 @@ def _first_pass(
         F.struct(F.lit(slot).alias("slot"), rank.cast("bigint").alias("rank"))
         for slot, rank in enumerate(ranks(F.col("n")), start=1)
     ]
-    cells = (
-        _count_cells(items, keys, F.col("_magnitude"))
-        .withColumns({"n": F.sum("_size").over(Window.partitionBy(*keys)), "n_before": F.col("_below")})
-        .select("*", F.inline(F.array(*wanted)))
-    )
-    return _holding_their_rank(cells, keys)
+    cells = _count_cells(items, keys, F.col("_magnitude")).withColumnsRenamed({"_total": "n", "_below": "n_before"})
+    return _holding_their_rank(cells.select("*", F.inline(F.array(*wanted))), keys)
 
 
 def _finer_pass(items: DataFrame, keys: Sequence[str], open_cells: DataFrame) -> DataFrame:
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     # The least and the greatest value always part here, so every pass makes progress.
-    equal_range = F.floor((value - low) / (high - low) * SUBCELLS)
+    equal_range = F.floor((value - low) / (high - low) * F.least(F.sqrt("_size"), F.lit(MAX_SUBCELLS)))
     subcell = F.when(F.col("_size") <= MAX_ROWS_BY_VALUE, value).otherwise(equal_range)
     inside = join_groups(items, open_cells, [*keys, "_magnitude"], condition=value.between(low, high))
     search = [*keys, "n", "slot", "rank", "n_before", "_magnitude"]

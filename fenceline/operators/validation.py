@@ -28,26 +28,28 @@ def judge(records: DataFrame, rules: TableRules) -> DataFrame:
     Adds ``typed``, a struct of the values, and for an invalid record the first ``reason`` that applies of
     'malformed', 'bad_value', 'missing_value' and 'too_long', with the leftmost such ``column_name``.
     """
-
-    def fault(reason: str, condition: Column, column: str | None = None) -> Column:
-        blamed = F.lit(column).cast("string")
-        return F.when(condition, F.struct(F.lit(reason).alias("reason"), blamed.alias("column_name")))
-
-    malformed = [fault("malformed", F.col(MALFORMED))] if MALFORMED in records.columns else []
+    malformed = [("malformed", None, F.col(MALFORMED))] if MALFORMED in records.columns else []
     bad, missing, too_long = [], [], []
     for column in rules.columns:
-        is_null = F.col("typed")[column.name].isNull()
+        is_null = F.isnull(f"typed.`{column.name}`")
         if column.type != "string":
-            bad.append(fault("bad_value", is_null & ~column.is_missing(), column.name))
+            bad.append(("bad_value", column.name, is_null & ~column.is_missing()))
         if column.required:
-            missing.append(fault("missing_value", is_null, column.name))
+            missing.append(("missing_value", column.name, is_null))
         if column.max_length is not None:
-            too_long.append(fault("too_long", column.is_too_long(), column.name))
+            too_long.append(("too_long", column.name, column.is_too_long()))
+    reasons, blamed, conditions = zip(*malformed, *bad, *missing, *too_long)
 
+    # Picking a number and looking up its texts keeps the generated code small enough for the JVM to compile.
+    first_fault = F.when(conditions[0], 0)
+    for position in range(1, len(conditions)):
+        first_fault = first_fault.when(conditions[position], position)
     values = F.struct(*(column.read().alias(column.name) for column in rules.columns))
-    typed = with_column_once(records, "typed", values)
-    judged = with_column_once(typed, "_fault", F.coalesce(*malformed, *bad, *missing, *too_long))
-    return judged.select("*", "_fault.*").drop("_fault", MALFORMED)
+    judged = with_column_once(with_column_once(records, "typed", values), "_fault", first_fault)
+    texts = {"reason": reasons, "column_name": blamed}
+    return judged.withColumns({name: F.get(F.lit(list(texts[name])), "_fault") for name in texts}).drop(
+        "_fault", MALFORMED
+    )
 
 
 def is_valid() -> Column:

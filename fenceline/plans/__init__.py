@@ -1,6 +1,5 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of the input tables.
 
-Queries that store something do so in a new folder under ``spark.checkpoint.dir``; call the function in
-``fenceline.jobs`` or ``fenceline.streaming`` to choose the location. Each ``*_sql`` module states the results
-of its neighbour in plain DuckDB SQL, which the tests compare with.
+Queries that store something also take a ``location``, and use a new folder under ``spark.checkpoint.dir`` without
+one. Each ``*_sql`` module states the results of its neighbour in plain DuckDB SQL, which the tests compare with.
 """

@@ -7,33 +7,23 @@ with the greatest id.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.domain.specimens import FEATURES, SPECIMEN_TASK
 from fenceline.jobs import training
 from fenceline.jobs.post_visibility import predict_visibility
-from fenceline.model.bundle import Bundle, all_bundles, newest_bundle, save_bundle
+from fenceline.model.bundle import all_bundles, save_bundle
 from fenceline.model.evaluation import evaluate, learning_curve
 from fenceline.model.forest import THRESHOLD, BatchScorer, Forest
 from fenceline.model.scaler import feature_moments, fit_scaler, standardise
 from fenceline.model.scoring import score
-from fenceline.model.split import numbered_split, split_name, training_condition
+from fenceline.model.split import numbered_split
 from fenceline.operators.batches import map_batches
 from fenceline.operators.profiling import range_profile
+from fenceline.plans.inputs import saved_model, split_specimens
 from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table
-
-
-def saved_model(spark: SparkSession, data_dir: str) -> Bundle:
-    """Load the newest bundle; it is an error if there is none."""
-    return newest_bundle(read_table(spark, data_dir, "model_bundles"))
-
-
-def split_specimens(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    """Return the specimens with their ``split``, and the condition that picks the training rows."""
-    specimens = read_table(spark, data_dir, "specimens")
-    is_training = training_condition(specimens, SPECIMEN_TASK.key)
-    return specimens.withColumn("split", split_name(is_training)), is_training
+from fenceline.sources.table import Table
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +52,11 @@ def scaler_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("specimen_id", "split", *FEATURES, "target")
 
 
-def holdout_split_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the validation split without its label as CSV files, and return what they hold."""
     specimens, is_training = split_specimens(spark, data_dir)
-    return training.export_test_set(specimens.where(~is_training), SPECIMEN_TASK, scratch_path(spark, "test-set"))
+    location = location or scratch_path(spark, "test-set")
+    return training.export_test_set(specimens.where(~is_training), SPECIMEN_TASK, location)
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,23 +91,25 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curve(specimens, bundle, SPECIMEN_TASK)
 
 
-def best_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_bundle(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Validate every saved model and publish the one with the lowest log-loss for serving."""
     bundles = all_bundles(read_table(spark, data_dir, "model_bundles"))
     specimens = read_table(spark, data_dir, "specimens")
-    return training.publish_best_bundle(specimens, SPECIMEN_TASK, bundles, scratch_path(spark, "serving-model"))
+    return training.publish_best_bundle(specimens, SPECIMEN_TASK, bundles, location or scratch_path(spark, "model"))
 
 
-def best_round_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_round_training(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Train boosted trees, judge them after every tree, and save the model as it was at its best."""
     specimens = read_table(spark, data_dir, "specimens")
-    return training.train_to_best_round(specimens, SPECIMEN_TASK, scratch_path(spark, "model"))
+    return training.train_to_best_round(specimens, SPECIMEN_TASK, location or scratch_path(spark, "model"))
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the saved model into service, train a candidate, and promote it only if it validates better."""
-    serving, candidate = scratch_path(spark, "serving-model"), scratch_path(spark, "candidate-model")
-    save_bundle(spark, saved_model(spark, data_dir), serving)
+def retrain_and_promote(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Train a candidate and promote it only if it beats the model in service, which starts as the saved one."""
+    location = location or scratch_path(spark, "models")
+    serving, candidate = f"{location}/serving", f"{location}/candidate"
+    if not Table(spark, serving).exists():
+        save_bundle(spark, saved_model(spark, data_dir), serving)
     specimens = read_table(spark, data_dir, "specimens")
     return training.retrain_and_promote_if_better(specimens, SPECIMEN_TASK, serving, candidate)
 

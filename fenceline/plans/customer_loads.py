@@ -19,21 +19,22 @@ def acquisition_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("file_name", "line_no", F.coalesce("reason", F.lit("ok")).alias("status"), "typed.*")
 
 
-def customer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine the delivered lines that a load rejects, each with its reason."""
     delivery = Delivery.of(customer_records(read_table(spark, data_dir, "acquisition_lines")), CUSTOMER_RULES)
-    return quarantine_customers(delivery, scratch_path(spark, "customer-rejects"))
+    return quarantine_customers(delivery, location or scratch_path(spark, "customer-rejects"))
 
 
-def customer_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_strict_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load each delivered file all or nothing, and tell for each what was wrong and how much was stored."""
     lines, channels = read_table(spark, data_dir, "acquisition_lines"), read_table(spark, data_dir, "channels")
-    return load_customer_files_strictly(lines, channels, scratch_path(spark, "customer-files"))
+    return load_customer_files_strictly(lines, channels, location or scratch_path(spark, "customer-files"))
 
 
-def channel_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_summary_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the channel means of the earlier customers, then bring them up to date with the delivery."""
-    summary = ChannelSummary(read_table(spark, data_dir, "acquisitions"), scratch_path(spark, "channel-summary"))
+    acquisitions = read_table(spark, data_dir, "acquisitions")
+    summary = ChannelSummary(acquisitions, location or scratch_path(spark, "channel-summary"))
     summary.add(read_table(spark, data_dir, "acquisition_lines"))
     return summary.read(read_table(spark, data_dir, "channels"))
 

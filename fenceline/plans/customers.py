@@ -14,7 +14,8 @@ from fenceline.domain.customers import (
     with_lifetime_value,
 )
 from fenceline.operators.outliers import outliers
-from fenceline.operators.quartiles import QUARTILES, bucket_composition, estimated_boxes, metric_boxes
+from fenceline.operators.quartiles import QUARTILES, bucket_composition, metric_boxes
+from fenceline.operators.sketches import estimated_boxes
 from fenceline.sources.catalog import read_table
 
 
@@ -65,5 +66,5 @@ def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lifetime_value_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each channel's quartiles of lifetime value in one pass, within a rank error of 0.1%."""
     metric = {"lifetime_value": F.col("lifetime_value")}
-    estimates = estimated_boxes(_customers(spark, data_dir), ["channel_name"], metric)
+    estimates = estimated_boxes(_customers(spark, data_dir), metric, "channel_name")
     return estimates.select("channel_name", "n_values", *QUARTILES)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from fenceline.domain.posts import is_exceptionally_seen, outliers_per_metric, post_metrics, rate
 from fenceline.functions.numeric import outlier_side
 from fenceline.operators.joins import broadcast_if_small
-from fenceline.operators.metrics import Metrics, metric_values, with_overall
+from fenceline.operators.lineage import cached
+from fenceline.operators.metrics import Metrics, metric_values
 from fenceline.operators.outliers import outlier_summary, outliers, trim_repeatedly
-from fenceline.operators.quartiles import BOX_STATS, assign_buckets, bucket_breaks, estimated_boxes, metric_boxes
+from fenceline.operators.quartiles import BOX_STATS, assign_buckets, bucket_breaks, metric_boxes
 from fenceline.operators.ranking import row_numbers
+from fenceline.operators.sketches import estimated_boxes
 from fenceline.sources.catalog import read_table
 
 
@@ -74,8 +76,9 @@ def account_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the posts outside the overall fences of each metric, numbered in ascending order."""
-    flagged = outliers(_metric_values(spark, data_dir, "post_id"), ["metric"], "metric_value")
-    numbered = row_numbers(flagged, ["metric"], ["metric_value", "post_id"], "sort_no")
+    # The range sort reads its input twice, to sample and to shuffle, and the outliers are a small part of the scan.
+    with cached(outliers(_metric_values(spark, data_dir, "post_id"), ["metric"], "metric_value")) as flagged:
+        numbered = row_numbers(flagged, ["metric"], ["metric_value", "post_id"], "sort_no")
     return numbered.select("metric", "post_id", "metric_value", "side", "sort_no")
 
 
@@ -112,9 +115,7 @@ def repeated_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the box summary in one pass, within a rank error of 0.1%, leaving out null values."""
-    posts = with_overall(read_table(spark, data_dir, "posts"), "post_type")
-    estimates = estimated_boxes(posts, ["is_overall", "post_type"], post_metrics())
-    return estimates.select("metric", "is_overall", "post_type", "n_values", *BOX_STATS)
+    return estimated_boxes(read_table(spark, data_dir, "posts"), post_metrics(), "post_type", overall=True)
 
 
 def approx_monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def approx_monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("publish_time").isNotNull())
         .withColumn("month_start", F.trunc(F.to_date("publish_time"), "month"))
     )
-    estimates = broadcast_if_small(estimated_boxes(posts, ["month_start"], post_metrics()))
+    estimates = broadcast_if_small(estimated_boxes(posts, post_metrics(), "month_start"))
     return (
         metric_values(posts, post_metrics(), ["month_start"])
         .join(estimates, ["metric", "month_start"])

@@ -15,8 +15,8 @@ from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table, table_path
 
 
-def _new_store(spark: SparkSession, data_dir: str) -> PostStore:
-    return PostStore(spark, scratch_path(spark, "post-store"), starting_from=table_path(data_dir, "posts"))
+def _store(spark: SparkSession, data_dir: str, location: str | None) -> PostStore:
+    return PostStore(spark, location or scratch_path(spark, "post-store"), starting_from=table_path(data_dir, "posts"))
 
 
 def normalize_publish_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,29 +47,30 @@ def post_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine the delivered records that a load rejects, each with its reason and the cell at fault."""
     delivery = Delivery.of(read_table(spark, data_dir, "post_exports"), POST_RULES)
-    quarantined = quarantine_posts(delivery, scratch_path(spark, "post-rejects"))
+    quarantined = quarantine_posts(delivery, location or scratch_path(spark, "post-rejects"))
     return quarantined.select("file_name", "record_no", "reason", "column_name", "raw_value")
 
 
-def post_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_strict_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load each export all or nothing, and tell for each what was wrong and how much was stored."""
-    return load_post_files_strictly(read_table(spark, data_dir, "post_exports"), scratch_path(spark, "post-files"))
+    records = read_table(spark, data_dir, "post_exports")
+    return load_post_files_strictly(records, location or scratch_path(spark, "post-files"))
 
 
-def post_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_append(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Insert the delivery's new posts into the stored ones, refusing known ids, and return the table."""
-    store = _new_store(spark, data_dir)
+    store = _store(spark, data_dir, location)
     store.append(read_table(spark, data_dir, "post_exports"), "post_exports")
     origin = F.when(F.col("inserted_by").isNull(), "stored").otherwise("inserted").alias("origin")
     return store.read().select("post_id", origin, "publish_time", "post_type", "impressions", "likes", "follows")
 
 
-def post_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_export_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert the delivery into the stored posts and return the table, with what happened to each post."""
-    store = _new_store(spark, data_dir)
+    store = _store(spark, data_dir, location)
     store.upsert(read_table(spark, data_dir, "post_exports"), "post_exports")
     outcome = (
         F.when(F.col("inserted_by").isNotNull(), "inserted")
@@ -79,15 +80,15 @@ def post_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("post_id", outcome.alias("outcome"), "publish_time", "post_type", *COUNTERS)
 
 
-def post_counter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_counter_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the latest usable reading of each stored post into the table and return its counters."""
-    store = _new_store(spark, data_dir)
+    store = _store(spark, data_dir, location)
     store.merge_readings(read_table(spark, data_dir, "post_refreshes"))
     return store.read().select("post_id", "refresh_id", "refreshed_at", *COUNTERS)
 
 
-def daily_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_totals_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the daily totals, correct them by the later readings, and return them with each day's change."""
-    totals = DailyTotals(read_table(spark, data_dir, "posts"), scratch_path(spark, "daily-totals"))
+    totals = DailyTotals(read_table(spark, data_dir, "posts"), location or scratch_path(spark, "daily-totals"))
     totals.apply_readings(read_table(spark, data_dir, "post_refreshes"))
     return totals.read()

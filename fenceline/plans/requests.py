@@ -13,7 +13,7 @@ from fenceline.model.serving import rejected_requests, replay, request_records
 from fenceline.operators.headed_files import infer_column_types
 from fenceline.operators.metrics import aggregate_named, metric_values
 from fenceline.operators.outliers import fences
-from fenceline.plans.classifier import split_specimens
+from fenceline.plans.inputs import split_specimens
 from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table
 from fenceline.sources.table import Table
@@ -24,9 +24,9 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, "holdout_files"))
 
 
-def request_payload_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_payload_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Encode each waiting CSV file as JSON, by record and by column, and store the payloads."""
-    return write_payloads(read_table(spark, data_dir, "holdout_files"), scratch_path(spark, "payloads"))
+    return write_payloads(read_table(spark, data_dir, "holdout_files"), location or scratch_path(spark, "payloads"))
 
 
 def request_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +34,10 @@ def request_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_records(read_table(spark, data_dir, "score_requests"), FEATURES)
 
 
-def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine the requests that cannot be answered, with the reason, for their callers to fix."""
     rejected = rejected_requests(read_table(spark, data_dir, "score_requests"), FEATURES)
-    quarantined = Table(spark, scratch_path(spark, "request-rejects")).replace(rejected)
+    quarantined = Table(spark, location or scratch_path(spark, "request-rejects")).replace(rejected)
     return quarantined.select("request_id", "caller_id", "reason", "record_no")
 
 

@@ -1,26 +1,29 @@
-"""The streaming jobs, run over an input table until it is used up. Each returns what its job has stored."""
+"""The streaming jobs, run over an input table until it is used up. Each returns what its job has stored.
+
+Given the ``location`` of an earlier run, a job resumes there and reads only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.plans.classifier import saved_model
+from fenceline.plans.inputs import saved_model
 from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table, stream_table
 from fenceline.streaming import customers, posts, serving
 
 
-def stream_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the channel means current as acquired customers arrive."""
     arriving, channels = stream_table(spark, data_dir, "acquisitions"), read_table(spark, data_dir, "channels")
-    return customers.track_channel_means(arriving, channels, scratch_path(spark, "channel-means")).result()
+    return customers.track_channel_means(arriving, channels, location or scratch_path(spark, "channel-means")).result()
 
 
-def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land or quarantine each arriving post record, and tell per file what became of its records."""
     arriving = stream_table(spark, data_dir, "post_exports")
-    landed, quarantined = posts.ingest_exports(arriving, scratch_path(spark, "post-ingest"))
+    landed, quarantined = posts.ingest_exports(arriving, location or scratch_path(spark, "post-ingest"))
     outcomes = (
         landed.result()
         .select("file_name", "impressions")
@@ -33,37 +36,37 @@ def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the daily impressions and likes current as posts arrive, however late."""
     arriving = stream_table(spark, data_dir, "posts")
-    return posts.track_daily_totals(arriving, scratch_path(spark, "daily-totals")).result()
+    return posts.track_daily_totals(arriving, location or scratch_path(spark, "daily-totals")).result()
 
 
-def stream_impression_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_impression_quartiles(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the quartiles of impressions per post type current, within a rank error of 1%."""
     arriving = stream_table(spark, data_dir, "posts")
-    return posts.track_impression_quartiles(arriving, scratch_path(spark, "impression-quartiles")).result()
+    return posts.track_impression_quartiles(arriving, location or scratch_path(spark, "quartiles")).result()
 
 
-def stream_latest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_counters(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep each post's latest counters from readings that come late, twice or out of order."""
     arriving = stream_table(spark, data_dir, "post_refreshes")
-    return posts.track_latest_counters(arriving, scratch_path(spark, "latest-counters")).result()
+    return posts.track_latest_counters(arriving, location or scratch_path(spark, "latest-counters")).result()
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Raise an alert for each metric of an arriving reading that lies outside the fences of the stored posts."""
     arriving, stored = stream_table(spark, data_dir, "post_refreshes"), read_table(spark, data_dir, "posts")
-    return posts.alert_on_outliers(arriving, stored, scratch_path(spark, "outlier-alerts")).result()
+    return posts.alert_on_outliers(arriving, stored, location or scratch_path(spark, "outlier-alerts")).result()
 
 
-def serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_job(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Answer each arriving request once with the saved model; a bad request gets an error."""
     bundle, arriving = saved_model(spark, data_dir), stream_table(spark, data_dir, "score_requests")
-    return serving.serve(arriving, bundle, scratch_path(spark, "responses")).result()
+    return serving.serve(arriving, bundle, location or scratch_path(spark, "responses")).result()
 
 
-def stream_serving_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serving_monitor(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the scoring service's requests, errors, records and positive labels per hour."""
     bundle, arriving = saved_model(spark, data_dir), stream_table(spark, data_dir, "score_requests")
-    return serving.monitor(arriving, bundle, scratch_path(spark, "serving-monitor")).result()
+    return serving.monitor(arriving, bundle, location or scratch_path(spark, "serving-monitor")).result()

@@ -4,23 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fenceline.functions.csv_text import CSV_SUFFIX, without_final_return
+from fenceline.operators.quoted_lines import join_quoted_lines
 from fenceline.operators.ranking import number_as_stored
 from fenceline.operators.validation import MALFORMED
+from fenceline.sources import filesystem
 
-CSV_SUFFIX = ".csv"
+# Spark reads a file that may have quoted line breaks in a single task. Larger files take a longer, parallel way.
+MAX_BYTES_IN_ONE_TASK = 512 * 2**20
 
+_QUOTING = {"escape": '"', "columnNameOfCorruptRecord": "_unparsed"}
 
-def _scan(reader: DataFrameReader, folder: str) -> tuple[DataFrame, list[str]]:
-    scan = reader.option("pathGlobFilter", f"*{CSV_SUFFIX}").load(folder)
-    paths = scan.inputFiles()
-    if not paths:
-        raise FileNotFoundError(f"There is no {CSV_SUFFIX} file in {folder}.")
-    return scan, paths
+
+def _scan(reader: DataFrameReader, folder: str) -> DataFrame:
+    nothing_there = FileNotFoundError(f"There is no {CSV_SUFFIX} file in {folder}.")
+    try:
+        scan = reader.option("pathGlobFilter", f"*{CSV_SUFFIX}").load(folder)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise nothing_there from error
+        raise
+    if not filesystem.count_input_files(scan):
+        raise nothing_there
+    return scan
+
+
+def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _scan(spark.read.format("text").option("lineSep", "\n"), folder)
 
 
 def _file_name(uri: str = "_metadata.file_path") -> Column:
@@ -28,44 +43,50 @@ def _file_name(uri: str = "_metadata.file_path") -> Column:
     return F.url_decode(escaped).alias("file_name")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``file_name``, ``line_no`` (0 for the header) and ``line_text``. Large files are split over tasks."""
-    scan, _ = _scan(spark.read.format("text"), folder)
+def _numbered_lines(scan: DataFrame) -> DataFrame:
     lines = scan.select(_file_name(), F.col("value").alias("line_text"), "_metadata.file_block_start")
     numbered = number_as_stored(lines, ["file_name"], F.col("file_block_start"), "line_no")
     return numbered.select("file_name", (F.col("line_no") - 1).alias("line_no"), "line_text")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``file_name``, ``line_no`` (0 for the header) and ``line_text``. Large files are split over tasks."""
+    lines = _numbered_lines(_scan_lines(spark, folder))
+    return lines.withColumn("line_text", without_final_return(F.col("line_text")))
+
+
 def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Read ``file_name``, ``record_no`` (from 1) and text cells that take ``names`` by position.
 
     Quoted cells may hold line breaks. ``malformed`` marks records with another number of fields.
     """
     schema = StructType([StructField(name, StringType()) for name in (*names, "_unparsed")])
-    # Left to detect CR LF by itself, the parser would also rewrite the line breaks inside quoted cells.
-    reader = spark.read.format("csv").schema(schema).options(
-        header=True, multiLine=True, lineSep="\n", escape='"', columnNameOfCorruptRecord="_unparsed"
-    )
-    scan, _ = _scan(reader, folder)
+    is_large = F.col("_metadata.file_size") > MAX_BYTES_IN_ONE_TASK
     is_malformed = F.col("_unparsed").isNotNull()
-    records = (
-        scan.select(_file_name(), *names, is_malformed.alias(MALFORMED))
-        .where(~(F.col(MALFORMED) & F.col(names[0]).eqNullSafe("\r")))
-        .withColumn(names[-1], F.rtrim(names[-1], F.lit("\r")))
-    )
-    numbered = number_as_stored(records, ["file_name"], F.lit(0), "record_no")
-    return numbered.select("file_name", "record_no", *names, MALFORMED)
+
+    # Left to detect CR LF by itself, the parser would also rewrite the line breaks inside quoted cells.
+    reader = spark.read.format("csv").schema(schema).options(header=True, multiLine=True, lineSep="\n", **_QUOTING)
+    small = _scan(reader, folder).where(~is_large).select(_file_name(), "*")
+    is_empty_line = is_malformed & F.col(names[0]).eqNullSafe("\r")
+    records = number_as_stored(small.where(~is_empty_line), ["file_name"], F.lit(0), "record_no")
+
+    large = _scan_lines(spark, folder).where(is_large)
+    if not large.isEmpty():
+        texts = join_quoted_lines(_numbered_lines(large)).where(F.col("record_no") > 0)
+        cells = F.inline(F.array(F.from_csv("record_text", schema.toDDL(), _QUOTING)))
+        records = records.unionByName(texts.select("file_name", "record_no", cells))
+
+    records = records.withColumn(names[-1], without_final_return(F.col(names[-1])))
+    return records.select("file_name", "record_no", *names, is_malformed.alias(MALFORMED))
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``file_name`` and ``file_text``, one row per file, for files that are each one small request."""
-    scan, paths = _scan(spark.read.format("text").option("wholetext", True), folder)
-    # The scan skips files without bytes, so these are added from its listing.
-    listed = spark.createDataFrame(pa.table({"path": paths})).select(_file_name("path"))
-    texts = scan.select(_file_name(), "value")
-    return listed.join(texts, "file_name", "left").select(
-        "file_name", F.coalesce("value", F.lit("")).alias("file_text")
-    )
+    scan = _scan(spark.read.format("binaryFile"), folder)
+    texts = scan.select(_file_name(), F.col("content").cast("string").alias("file_text"))
+    # The scan skips files without bytes, so it is joined to its listing. The shuffle also packs the small files.
+    listed = filesystem.input_files(scan).select(_file_name("path"))
+    return listed.join(texts.hint("merge"), "file_name", "left").fillna("")
 
 
 def read_inferred(spark: SparkSession, path: str, row_number: str) -> DataFrame:
@@ -73,9 +94,7 @@ def read_inferred(spark: SparkSession, path: str, row_number: str) -> DataFrame:
 
     If there is no column ``row_number``, it is added and numbers the records in file order.
     """
-    _scan(spark.read.format("text"), path)
-    reader = spark.read.format("csv").options(header=True, inferSchema=True, enforceSchema=False, escape='"')
-    scan, _ = _scan(reader, path)
+    scan = _scan(spark.read.format("csv").options(header=True, inferSchema=True, enforceSchema=False, escape='"'), path)
     if row_number in scan.columns:
         return scan
     return number_as_stored(scan, [], F.struct("_metadata.file_path", "_metadata.file_block_start"), row_number)

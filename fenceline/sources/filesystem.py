@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,6 +32,18 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def count_input_files(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """Return the ``path`` of each file that Spark has listed for a scan, without copying them into Python."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, located = _locate(spark, path)
     with closing(files.open(located)) as stream:

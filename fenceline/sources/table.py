@@ -33,12 +33,13 @@ class _Version:
     schema: dict | None = None
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    upsert_key: Sequence[str] = ()
     appends_counted: int = 0
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location`` with one writer at a time. Upserts need a ``key``, which may hold nulls."""
+    """A table at ``location`` with one writer at a time. Only upserting needs the ``key``; it may hold nulls."""
 
     spark: SparkSession
     location: str
@@ -59,8 +60,8 @@ class Table:
         changed = self._newest_upserts(version)
         if not version.folders:
             return changed
-        changed_keys = self._scan(version, version.upserts).select(*self.key)
-        return join_groups(rows, changed_keys, self.key, "left_anti").unionByName(changed)
+        changed_keys = self._scan(version, version.upserts).select(*version.upsert_key)
+        return join_groups(rows, changed_keys, version.upsert_key, "left_anti").unionByName(changed)
 
     def ensure_columns(self, schema: StructType, starting_from: str | None = None) -> None:
         """Create the table if there is none, and add the columns that it lacks; earlier rows hold null there.
@@ -130,19 +131,17 @@ class Table:
         if not self.key:
             raise ValueError(f"The table at {self.location} needs a key for an upsert.")
         version, folder = self._write_more(rows)
-        self._commit(version, upserts=[*version.upserts, folder], **changes)
+        self._commit(version, upserts=[*version.upserts, folder], upsert_key=self.key, **changes)
         if len(version.upserts) + 1 >= MAX_UPSERTS:
             self.compact()
 
     def _newest_upserts(self, version: _Version) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"The table at {self.location} has upserts; open it with its key.")
         layers = [self._scan(version, [folder]) for folder in version.upserts]
         if len(layers) == 1:
             return layers[0]
         stacked = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)))
         # A key occurs at most once per layer, so no window holds more than MAX_UPSERTS rows.
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
+        age = F.row_number().over(Window.partitionBy(*version.upsert_key).orderBy(F.desc("_layer")))
         return stacked.withColumn("_age", age).where(F.col("_age") == 1).drop("_layer", "_age")
 
     def _path(self, folder: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fenceline.domain.posts import POST_RULES, is_usable_reading, latest_readings, post_metrics, totals_by_day
 from fenceline.operators.metrics import metric_values
 from fenceline.operators.outliers import fences, outside
-from fenceline.operators.quartiles import estimated_quartiles
+from fenceline.operators.sketches import Sketch
 from fenceline.operators.validation import is_valid, judge
 from fenceline.sources.table import Table
 from fenceline.streaming.sinks import RunningStream, append_to_files, drop_copies, upsert_into_table
@@ -43,9 +43,12 @@ def track_impression_quartiles(
     posts: DataFrame, location: str, interval: str | None = None, rank_error: float = 0.01
 ) -> RunningStream:
     """Keep estimated quartiles of impressions per post type. The state is one mergeable sketch per type."""
-    quartiles = estimated_quartiles(F.col("impressions"), rank_error)
-    by_type = posts.groupBy("post_type").agg(
-        F.count("*").alias("n_posts"), *(value.alias(name) for name, value in quartiles.items())
+    kll = Sketch("bigint", rank_error)
+    by_type = (
+        posts.groupBy("post_type")
+        .agg(F.count("*").alias("n_posts"), kll.of(F.col("impressions")).alias("sketch"))
+        .withColumns(kll.quartiles(F.col("sketch")))
+        .drop("sketch")
     )
     return upsert_into_table(by_type, location, ["post_type"], interval)
 

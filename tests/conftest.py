@@ -1,8 +1,11 @@
-import pytest
+from contextlib import contextmanager
 
-from fenceline.session import build_session
+import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from fenceline.session import build_session, shared_folder
+from fenceline.sources import filesystem
+from tests.odd_tables import odd_rows, write_tables
+from tests.support import given_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,4 +18,48 @@ def spark():
         # A zone with daylight saving exposes any time that is wrongly taken through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    return build_session("local[*]", settings)
+    session = build_session("local[*]", settings)
+    shared_folder(session)
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(params=["given", "odd"])
+def data_dir(request, odd_tables):
+    return given_tables("sf0.01") if request.param == "given" else odd_tables
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request, monkeypatch):
+    """Run a test twice, the second time with limits so low that a few rows take the way of very large inputs."""
+    if request.param == "large":
+        monkeypatch.setattr("fenceline.operators.joins.MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr("fenceline.operators.outliers.MAX_TALLY_IN_TASK", 8)
+        monkeypatch.setattr("fenceline.operators.quoted_lines.LINES_PER_STRETCH", 3)
+        monkeypatch.setattr("fenceline.operators.ranking.MAX_ROWS_IN_ONE_TASK", 0)
+        monkeypatch.setattr("fenceline.operators.selection.MAX_ROWS_BY_VALUE", 5)
+        monkeypatch.setattr("fenceline.sources.csv_files.MAX_BYTES_IN_ONE_TASK", 20)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A context in which the job dies after writing the data of the named table but before committing it."""
+
+    @contextmanager
+    def stopping(table: str):
+        create_text = filesystem.create_text
+
+        def create_or_stop(spark, path, text):
+            if f"/{table}/" in path:
+                raise InterruptedError
+            create_text(spark, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(filesystem, "create_text", create_or_stop)
+            yield
+
+    return stopping

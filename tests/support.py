@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,10 +32,35 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def _as_arrow(table: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+
+
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows in the schema of an input table; columns that a row leaves out are null."""
+    return spark.createDataFrame(_as_arrow(table, rows), SCHEMAS[table])
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
-    """Write rows in the schema of an input table; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))), path)
+    pq.write_table(_as_arrow(table, rows), path)
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _sort_key(row: tuple) -> list:
