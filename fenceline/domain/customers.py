@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fenceline.functions.csv_text import cells_by_position, has_fields, split_fields
 from fenceline.functions.numeric import finite
 from fenceline.operators.constraints import ColumnRule, TableRules
+from fenceline.operators.joins import broadcast_if_few
 from fenceline.operators.lineage import with_column_once
 from fenceline.operators.validation import MALFORMED
 
@@ -62,11 +63,9 @@ def with_lifetime_value(customers: DataFrame) -> DataFrame:
 
 
 def with_channel(rows: DataFrame, channels: DataFrame, how: str = "inner") -> DataFrame:
-    """Replace ``channel`` by the ``channel_id`` and ``channel_name`` that match it exactly.
-
-    Spark broadcasts the channels on the strength of their stored size.
-    """
-    return rows.join(channels, F.col("channel") == F.col("channel_name"), how).drop("channel")
+    """Replace ``channel`` by the ``channel_id`` and ``channel_name`` that match it exactly."""
+    lookup = broadcast_if_few(channels, channels.count())
+    return rows.join(lookup, F.col("channel") == F.col("channel_name"), how).drop("channel")
 
 
 def mean_measures() -> list[Column]:
@@ -76,7 +75,8 @@ def mean_measures() -> list[Column]:
 
 def channel_means(acquisitions: DataFrame, channels: DataFrame) -> DataFrame:
     """Give each known channel its means. Aggregating before the join leaves no hot key to shuffle."""
-    return with_channel(with_lifetime_value(acquisitions).groupBy("channel").agg(*mean_measures()), channels)
+    means = with_lifetime_value(acquisitions).groupBy(F.col("channel").alias("channel_name")).agg(*mean_measures())
+    return means.join(channels, "channel_name")
 
 
 def rank_channels(means: DataFrame) -> DataFrame:

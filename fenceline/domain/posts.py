@@ -102,10 +102,9 @@ def is_usable_reading() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in required))
 
 
-def reading_order(of: str = "") -> Column:
-    """Sorts readings from the oldest to the latest. ``of`` names a struct column that holds the reading."""
-    prefix = f"{of}." if of else ""
-    return F.struct(f"{prefix}refreshed_at", f"{prefix}refresh_id")
+def reading_order() -> Column:
+    """Sorts readings from the oldest to the latest."""
+    return F.struct("refreshed_at", "refresh_id")
 
 
 def latest_readings(refreshes: DataFrame) -> DataFrame:

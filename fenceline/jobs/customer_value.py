@@ -44,15 +44,13 @@ def load_customers(
 
     An unknown channel gives a null ``channel_id`` and does not reject the customer.
     """
-    records = customer_records(read_lines(spark, input_folder))
-    with Delivery.of(records, CUSTOMER_RULES).cached() as delivery:
-        quarantine_customers(delivery, location)
-        channels = default_channels(spark) if channels is None else channels
-        stored_channels = Table(spark, f"{location}/channel").replace(channels)
-        customers = with_channel(with_lifetime_value(delivery.accepted()), stored_channels, "left")
-        return Table(spark, f"{location}/customer").replace(
-            customers.select("customer_id", "channel_id", "cost", "conversion_rate", "revenue", "lifetime_value")
-        )
+    delivery = Delivery.of(customer_records(read_lines(spark, input_folder)), CUSTOMER_RULES).checkpointed()
+    quarantine_customers(delivery, location)
+    channels = Table(spark, f"{location}/channel").replace(default_channels(spark) if channels is None else channels)
+    customers = with_channel(with_lifetime_value(delivery.accepted()), channels, "left")
+    return Table(spark, f"{location}/customer").replace(
+        customers.select("customer_id", "channel_id", "cost", "conversion_rate", "revenue", "lifetime_value")
+    )
 
 
 def quarantine_customers(delivery: Delivery, location: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.constraints import TableRules
 from fenceline.operators.joins import broadcast_if_small
-from fenceline.operators.lineage import checkpoint_and_count
+from fenceline.operators.lineage import checkpoint
 from fenceline.operators.validation import file_verdicts
 from fenceline.sources.table import Table
 
@@ -22,7 +22,7 @@ def load_whole_files(
     Returns the verdict on each file, with the number ``n_stored`` of its rows in the table afterwards. The append
     is one commit, so a file is either wholly stored or absent, and a second run skips the stored ones.
     """
-    verdicts, _ = checkpoint_and_count(file_verdicts(judged, rules, further or {}))
+    verdicts = checkpoint(file_verdicts(judged, rules, further or {}))
     typed = judged.select("file_name", "typed.*")
     table.ensure_columns(typed.schema)
 

@@ -37,9 +37,9 @@ def load_posts(spark: SparkSession, input_folder: str, location: str) -> DataFra
     """Replace the post table from a folder of CSV files and return it. Fewer than two records are an error."""
     records = read_records(spark, input_folder, POST_RULES.names)
     require_enough_records(records, POST_RULES)
-    with Delivery.of(records, POST_RULES).cached() as delivery:
-        quarantine_posts(delivery, location)
-        return Table(spark, f"{location}/post").replace(delivery.accepted())
+    delivery = Delivery.of(records, POST_RULES).checkpointed()
+    quarantine_posts(delivery, location)
+    return Table(spark, f"{location}/post").replace(delivery.accepted())
 
 
 def quarantine_posts(delivery: Delivery, location: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fenceline.domain.posts import (
-    COUNTERS,
     DAILY_COUNTERS,
     POST_RULES,
     is_usable_reading,
@@ -19,8 +18,8 @@ from fenceline.domain.posts import (
     reading_order,
     totals_by_day,
 )
-from fenceline.operators.joins import broadcast_if_small
-from fenceline.operators.lineage import cached
+from fenceline.operators.joins import broadcast_if_few, broadcast_if_small
+from fenceline.operators.lineage import checkpoint_and_count
 from fenceline.operators.validation import Delivery
 from fenceline.sources.catalog import SCHEMAS
 from fenceline.sources.table import Table
@@ -50,48 +49,51 @@ class PostStore:
 
     def append(self, records: DataFrame, delivery_name: str) -> None:
         """Insert a delivery's new posts. Records of posts that were stored before it are refused."""
-        stored = self.read().select("post_id", F.struct("inserted_by").alias("stored"))
-        is_stored, name = F.col("stored").isNotNull(), F.lit(delivery_name)
-        with self._delivery(records).cached() as delivery:
-            with cached(delivery.accepted().join(stored, "post_id", "left")) as matched:
-                stored_before = matched.where(is_stored & ~F.col("stored.inserted_by").eqNullSafe(name))
-                self._refused_records.upsert(delivery.rejected(stored_before).withColumn("delivery", name))
-                self._posts.append(self._delivered(matched.where(~is_stored), name, inserted_by=name))
+        delivery, known = self._match(records)
+        name = F.lit(delivery_name)
+        stored_before = known.where(~F.col("stored.inserted_by").eqNullSafe(name))
+        self._refused_records.upsert(delivery.rejected(stored_before).withColumn("delivery", name))
+        new = delivery.accepted().join(known, "post_id", "left_anti")
+        self._posts.append(self._delivered(new, name, inserted_by=name))
 
     def upsert(self, records: DataFrame, delivery_name: str) -> None:
         """Insert a delivery's new posts and replace all exported values of the known ones."""
-        stored = self.read().select("post_id", F.struct("account_id", "inserted_by").alias("stored"))
+        delivery, known = self._match(records)
         name = F.lit(delivery_name)
+        self._refused_records.upsert(delivery.rejected().withColumn("delivery", name))
+        posts = delivery.accepted().join(known, "post_id", "left")
+        posts = posts.withColumn("account_id", F.coalesce("stored.account_id", "account_id"))
         inserted_by = F.when(F.col("stored").isNull(), name).otherwise(F.col("stored.inserted_by"))
-        with self._delivery(records).cached() as delivery:
-            self._refused_records.upsert(delivery.rejected().withColumn("delivery", name))
-            matched = delivery.accepted().join(stored, "post_id", "left")
-            owned = matched.withColumn("account_id", F.coalesce("stored.account_id", "account_id"))
-            self._posts.upsert(self._delivered(owned, name, inserted_by))
+        self._posts.upsert(self._delivered(posts, name, inserted_by))
 
     def merge_readings(self, refreshes: DataFrame) -> None:
         """Give each stored post the counters of its latest usable refresh, unless it has later ones already."""
-        taken = ("refresh_id", "refreshed_at", *COUNTERS)
         posts = self.read()
-        kept = [name for name in posts.columns if name not in ("post_id", *taken)]
-        stored = posts.select("post_id", F.struct("refreshed_at", "refresh_id", *kept).alias("stored"))
-        with cached(latest_readings(refreshes).join(stored, "post_id", "left")) as matched:
-            unknown = matched.where(F.col("stored").isNull()).select("post_id", F.lit(True).alias("is_unknown"))
-            reason = F.when(~is_usable_reading(), "unusable").when(F.col("is_unknown"), "unknown_post")
-            self._refused_refreshes.upsert(
-                refreshes.join(broadcast_if_small(unknown), "post_id", "left")
-                .select(*refreshes.columns, reason.alias("reason"))
-                .where(F.col("reason").isNotNull())
-                .distinct()
-            )
-            is_later = F.col("stored").isNotNull() & (reading_order() > reading_order("stored"))
-            self._posts.upsert(matched.where(is_later).select("post_id", *taken, *(f"stored.{name}" for name in kept)))
+        readings, n_readings = checkpoint_and_count(latest_readings(refreshes))
+        lookup = broadcast_if_few(readings, n_readings)
+
+        known = posts.select("post_id").join(lookup, "post_id", "left_semi")
+        unknown = readings.join(known, "post_id", "left_anti").select("post_id", F.lit(True).alias("is_unknown"))
+        reason = F.when(~is_usable_reading(), "unusable").when(F.col("is_unknown"), "unknown_post")
+        self._refused_refreshes.upsert(
+            refreshes.join(broadcast_if_small(unknown), "post_id", "left")
+            .select(*refreshes.columns, reason.alias("reason"))
+            .where(F.col("reason").isNotNull())
+            .distinct()
+        )
 
-    @staticmethod
-    def _delivery(records: DataFrame) -> Delivery:
+        kept = [name for name in posts.columns if name not in readings.columns]
+        stored = posts.select("post_id", *kept, reading_order().alias("stored_reading"))
+        self._posts.upsert(stored.join(lookup, "post_id").where(reading_order() > F.col("stored_reading")))
+
+    def _match(self, records: DataFrame) -> tuple[Delivery, DataFrame]:
+        """Judge a delivery and look up its accepted posts. For a small one the stored posts are not shuffled."""
         if "account_id" not in records.columns:
             records = records.withColumn("account_id", F.lit(None).cast("bigint"))
-        return Delivery.of(records, POST_RULES, carry=["account_id"])
+        delivery = Delivery.of(records, POST_RULES, carry=["account_id"]).checkpointed()
+        stored = self.read().select("post_id", F.struct("account_id", "inserted_by").alias("stored"))
+        known = stored.join(broadcast_if_small(delivery.accepted().select("post_id")), "post_id", "left_semi")
+        return delivery, broadcast_if_small(known)
 
     @staticmethod
     def _delivered(posts: DataFrame, delivery_name: Column, inserted_by: Column) -> DataFrame:
@@ -139,7 +141,7 @@ class DailyTotals:
             latest_readings(refreshes)
             .join(published, "post_id")
             .join(applied, "post_id", "left")
-            .where(reading_order() > reading_order("applied"))
+            .where(reading_order() > F.struct("applied.refreshed_at", "applied.refresh_id"))
             .withColumns(changes)
         )
         self._totals.accumulate(self._corrections, self._sum_up)

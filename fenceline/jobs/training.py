@@ -17,7 +17,7 @@ from fenceline.model.scoring import score
 from fenceline.model.split import TRAIN, VALID, split_name, training_condition
 from fenceline.model.task import Task
 from fenceline.model.training import Boosting, train
-from fenceline.operators.lineage import checkpoint_and_count, materialize
+from fenceline.operators.lineage import checkpoint, materialize
 from fenceline.sources.csv_files import read_inferred
 from fenceline.sources.table import Table
 
@@ -166,7 +166,7 @@ def retrain_and_promote_if_better(
 
 def _mark_first(figures: DataFrame, key: str, order: Sequence[str | Column], flag: str) -> tuple[DataFrame, object]:
     """Flag the first row by ``order`` and return its key. The figures are frozen, so that both agree."""
-    figures, _ = checkpoint_and_count(figures)
+    figures = checkpoint(figures)
     first = figures.orderBy(*order).first()
     chosen = first[key] if first else None
     return figures.withColumn(flag, F.col(key) == chosen), chosen

@@ -17,7 +17,7 @@ from fenceline.model.task import Task
 from fenceline.session import shared_folder, temporary_folder
 
 # Every tree level is a pass over the rows. A task with fewer rows than this costs more to start than to run.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fenceline.session import shared_folder, temporary_folder
 
 
-def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` in the shared folder, counting in the same pass those that meet ``condition``."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows``, counting in the same pass those that meet ``condition``, or all."""
     seen = Observation()
     count = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-    frozen = rows.observe(seen, count.alias("rows")).checkpoint()
-    return frozen, seen.get["rows"]
+    return checkpoint(rows.observe(seen, count.alias("rows"))), seen.get["rows"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,16 +32,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for several writes. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however many later filters use it.
 

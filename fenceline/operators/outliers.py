@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from fenceline.functions.numeric import FENCE_REACH, outlier_side
 from fenceline.operators.joins import broadcast_if_small, join_groups
-from fenceline.operators.lineage import checkpoint_and_count
+from fenceline.operators.lineage import checkpoint, checkpoint_and_count
 from fenceline.operators.quartiles import BOX_STATS, boxes
 
 # A tally of at most this many distinct values is trimmed inside tasks rather than by a Spark job per pass.
@@ -75,7 +75,7 @@ def trim_repeatedly(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     passes = []
     while n_distinct > MAX_TALLY_IN_TASK:
         fenced = _with_box(frequencies, keys, value)
-        this_pass, _ = checkpoint_and_count(
+        this_pass = checkpoint(
             _summarise_fenced(fenced, keys, value).select(
                 *keys,
                 F.lit(len(passes) + 1).alias("pass_no"),

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.constraints import ConstraintError, TableRules
 from fenceline.operators.joins import broadcast_if_small
-from fenceline.operators.lineage import cached, with_column_once
+from fenceline.operators.lineage import checkpoint, with_column_once
 
 # An optional boolean column by which a reader marks records that do not have the table's fields.
 MALFORMED = "malformed"
@@ -86,11 +85,9 @@ class Delivery:
         )
         return cls(rules, judged, by_key)
 
-    @contextmanager
-    def cached(self) -> Iterator[Delivery]:
-        """Resolve the keys only once while both the accepted and the rejected rows are written."""
-        with cached(self.by_key) as by_key:
-            yield Delivery(self.rules, self.judged, by_key)
+    def checkpointed(self) -> Delivery:
+        """Resolve the keys now, so that this is not repeated for the accepted and the rejected rows."""
+        return Delivery(self.rules, self.judged, checkpoint(self.by_key))
 
     def accepted(self) -> DataFrame:
         """One typed row per accepted key."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fenceline.domain.posts import is_exceptionally_seen, outliers_per_metric, post_metrics, rate
 from fenceline.functions.numeric import outlier_side
 from fenceline.operators.joins import broadcast_if_small
-from fenceline.operators.lineage import cached
+from fenceline.operators.lineage import checkpoint
 from fenceline.operators.metrics import Metrics, metric_values
 from fenceline.operators.outliers import outlier_summary, outliers, trim_repeatedly
 from fenceline.operators.quartiles import BOX_STATS, assign_buckets, bucket_breaks, metric_boxes
@@ -77,8 +77,8 @@ def account_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the posts outside the overall fences of each metric, numbered in ascending order."""
     # The range sort reads its input twice, to sample and to shuffle, and the outliers are a small part of the scan.
-    with cached(outliers(_metric_values(spark, data_dir, "post_id"), ["metric"], "metric_value")) as flagged:
-        numbered = row_numbers(flagged, ["metric"], ["metric_value", "post_id"], "sort_no")
+    flagged = checkpoint(outliers(_metric_values(spark, data_dir, "post_id"), ["metric"], "metric_value"))
+    numbered = row_numbers(flagged, ["metric"], ["metric_value", "post_id"], "sort_no")
     return numbered.select("metric", "post_id", "metric_value", "side", "sort_no")
 
 

@@ -15,7 +15,7 @@ from fenceline.domain.posts import (
     report_panels,
     totals_by_day,
 )
-from fenceline.operators.lineage import checkpoint_and_count
+from fenceline.operators.lineage import checkpoint
 from fenceline.operators.metrics import metric_values, summarise_metrics
 from fenceline.operators.outliers import fences
 from fenceline.operators.profiling import category_counts
@@ -132,7 +132,7 @@ def peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     posts = _dated_posts(spark, data_dir).select("*", publishing_day())
     series = {name: F.col(name) for name in DAILY_COUNTERS}
-    days, _ = checkpoint_and_count(summarise_metrics(posts, ["publish"], series, summary, "series"))
+    days = checkpoint(summarise_metrics(posts, ["publish"], series, summary, "series"))
     return (
         days.join(fences(days, ["series"], "day_total"), "series")
         .where(F.col("day_total") > F.col("upper_fence"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fenceline.sources import filesystem
+
 _COUNTERS = (
     "impressions bigint, reach bigint, likes bigint, shares bigint, "
     "follows bigint, comments bigint, saves bigint, plays bigint"
@@ -38,6 +40,14 @@ SCHEMAS = {
     ),
 }
 
+# Parsing these tables costs far more per byte than Spark assumes when it cuts files into splits of 4 MiB or more.
+_UNPARSED = ("acquisition_lines", "post_exports", "holdout_files", "score_requests")
+_SMALLEST_SPLIT = 4 * 2**20
+_TEXT_WORTH_A_TASK = 128 * 2**10
+
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies; this may be a single Parquet file or a folder of them."""
@@ -45,15 +55,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table. One of unparsed text is spread over the cores if Spark would leave most of them idle."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name in _UNPARSED:
+        size, cores = filesystem.size(spark, path), spark.sparkContext.defaultParallelism
+        if 2 * _TEXT_WORTH_A_TASK <= size < _SMALLEST_SPLIT * cores / 2:
+            return rows.repartition(min(cores, size // _TEXT_WORTH_A_TASK))
+    return rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that picks up Parquet files as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path must be a folder, whereas a glob pattern may match a single file too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -32,6 +32,12 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all files below a folder."""
+    files, located = _locate(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
 def count_input_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 

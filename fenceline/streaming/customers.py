@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fenceline.domain.customers import mean_measures, with_channel, with_lifetime_value
-from fenceline.streaming.sinks import RunningStream, upsert_into_table
+from fenceline.streaming.sinks import STATE_OF_FEW_ROWS, RunningStream, upsert_into_table
 
 
 def track_channel_means(
@@ -14,4 +14,4 @@ def track_channel_means(
     """Keep the means of each known channel current. The state is a few sums per channel."""
     customers = with_channel(with_lifetime_value(acquisitions), channels)
     means = customers.groupBy("channel_name").agg(*mean_measures())
-    return upsert_into_table(means, location, ["channel_name"], interval)
+    return upsert_into_table(means, location, ["channel_name"], interval, STATE_OF_FEW_ROWS)

@@ -14,7 +14,14 @@ from fenceline.operators.outliers import fences, outside
 from fenceline.operators.sketches import Sketch
 from fenceline.operators.validation import is_valid, judge
 from fenceline.sources.table import Table
-from fenceline.streaming.sinks import RunningStream, append_to_files, drop_copies, upsert_into_table
+from fenceline.streaming.sinks import (
+    STATE_OF_FEW_ROWS,
+    STATE_PER_ID,
+    RunningStream,
+    append_to_files,
+    drop_copies,
+    upsert_into_table,
+)
 
 
 def ingest_exports(
@@ -36,7 +43,7 @@ def ingest_exports(
 
 def track_daily_totals(posts: DataFrame, location: str, interval: str | None = None) -> RunningStream:
     """Keep the totals per publishing day current. The state is one row per day."""
-    return upsert_into_table(totals_by_day(posts), location, ["publish"], interval)
+    return upsert_into_table(totals_by_day(posts), location, ["publish"], interval, STATE_OF_FEW_ROWS)
 
 
 def track_impression_quartiles(
@@ -50,12 +57,12 @@ def track_impression_quartiles(
         .withColumns(kll.quartiles(F.col("sketch")))
         .drop("sketch")
     )
-    return upsert_into_table(by_type, location, ["post_type"], interval)
+    return upsert_into_table(by_type, location, ["post_type"], interval, STATE_OF_FEW_ROWS)
 
 
 def track_latest_counters(refreshes: DataFrame, location: str, interval: str | None = None) -> RunningStream:
     """Keep each post's latest usable reading, whatever the order in which readings and their copies come."""
-    return upsert_into_table(latest_readings(refreshes), location, ["post_id"], interval, large_state=True)
+    return upsert_into_table(latest_readings(refreshes), location, ["post_id"], interval, STATE_PER_ID)
 
 
 def alert_on_outliers(

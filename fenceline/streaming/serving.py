@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fenceline.domain.specimens import FEATURES
 from fenceline.model.bundle import Bundle
 from fenceline.model.serving import answer
-from fenceline.streaming.sinks import RunningStream, append_to_files, drop_copies, upsert_into_table
+from fenceline.streaming.sinks import STATE_PER_ID, RunningStream, append_to_files, drop_copies, upsert_into_table
 
 
 def serve(
@@ -41,4 +41,4 @@ def monitor(
             F.sum("n_positive").alias("n_positive"),
         )
     )
-    return upsert_into_table(hourly, location, ["hour_start"], interval, large_state=True)
+    return upsert_into_table(hourly, location, ["hour_start"], interval, STATE_PER_ID)

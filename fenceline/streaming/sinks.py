@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fenceline.session import temporary_settings
 from fenceline.sources.table import Table
 
 # State with a row per id grows with the input, so it is kept on disk and checkpointed as changes only.
-_STATE_ON_DISK = {
+STATE_PER_ID = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every state partition writes files in every batch, so a row per channel, type or day is kept in just a few.
+STATE_OF_FEW_ROWS = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -52,13 +56,13 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def append_to_files(stream: DataFrame, location: str, interval: str | None) -> RunningStream:
     """Append to a Parquet table. Spark's file sink logs each batch's files, so a replay adds nothing twice."""
-    writer = stream.writeStream.format("parquet").option("path", location)
-    query = _start(stream, writer, location, interval, large_state=True)
-    return RunningStream(query, lambda: stream.sparkSession.read.schema(stream.schema).parquet(location))
+    spark, writer = stream.sparkSession, stream.writeStream.format("parquet").option("path", location)
+    query = _start(spark, writer, location, interval, STATE_PER_ID)
+    return RunningStream(query, lambda: spark.read.schema(stream.schema).parquet(location))
 
 
 def upsert_into_table(
-    aggregate: DataFrame, location: str, key: Sequence[str], interval: str | None, large_state: bool = False
+    aggregate: DataFrame, location: str, key: Sequence[str], interval: str | None, state: Mapping[str, str]
 ) -> RunningStream:
     """Keep a table equal to a streaming aggregate by writing the groups that each batch changes.
 
@@ -67,22 +71,14 @@ def upsert_into_table(
     table = Table(aggregate.sparkSession, location, key)
     table.ensure_columns(aggregate.schema)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return RunningStream(_start(aggregate, writer, location, interval, large_state), table.read)
+    return RunningStream(_start(table.spark, writer, location, interval, state), table.read)
 
 
 def _start(
-    stream: DataFrame, writer: DataStreamWriter, location: str, interval: str | None, large_state: bool
+    spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None, state: Mapping[str, str]
 ) -> StreamingQuery:
     """Run a batch every ``interval``, or without one until the input at hand is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{location}/_checkpoint")
-    # A stream copies the session's settings as it starts, so they are lent only for that moment.
-    settings = stream.sparkSession.conf
-    lent = [name for name in _STATE_ON_DISK if large_state and settings.get(name, None) is None]
-    try:
-        for name in lent:
-            settings.set(name, _STATE_ON_DISK[name])
-        return writer.start()
-    finally:
-        for name in lent:
-            settings.unset(name)
+    # A stream copies the session's settings as it starts, so they are needed only for that moment.
+    with temporary_settings(spark, state):
+        return writer.trigger(**trigger).option("checkpointLocation", f"{location}/_checkpoint").start()

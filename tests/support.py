@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -53,16 +51,6 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
     return str(folder)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _sort_key(row: tuple) -> list:
     """Exact values decide first, so that a difference in the last digits of a double cannot reorder rows."""
     exact = [(False, 0) if value is None or isinstance(value, float) else (True, value) for value in row]

@@ -6,13 +6,14 @@ import random
 
 import pytest
 
+from fenceline.session import temporary_settings
 from fenceline.sources.csv_files import read_inferred, read_lines, read_records, read_texts
-from tests.support import rows_of, setting, write_files
+from tests.support import rows_of, write_files
 
 
 @pytest.fixture
 def tiny_splits(spark):
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         yield
 
 

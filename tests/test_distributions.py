@@ -15,8 +15,9 @@ from fenceline.operators.selection import values_at_ranks
 from fenceline.plans.customers import channel_summary
 from fenceline.plans.post_distributions import named_metric_distribution
 from fenceline.plans.post_profiles import daily_totals
+from fenceline.session import temporary_settings
 from tests import brute_force
-from tests.support import assert_same, rows_of, setting
+from tests.support import assert_same, rows_of
 
 GROUPS = {
     "one to ten": list(range(1, 11)),
@@ -114,7 +115,7 @@ def test_row_numbers_of_a_hot_group_run_across_partitions(spark, either_size):
     rows = spark.range(5000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("key"))
     order = [F.hash("id") % 5, F.desc("id")]
     expected = rows.withColumn("no", F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("bigint"))
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert_same(row_numbers(rows, ["key"], order, "no"), expected)
 
 

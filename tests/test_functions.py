@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.cells import as_integer, as_number, as_text, as_time
 from fenceline.functions.numeric import finite, per_mille
-from tests.support import setting
+from fenceline.session import temporary_settings
 
 # Made-up cells, many of them deliberately corrupted, with what each reader must make of them.
 INTEGERS = {"3": 3, " +3.00 ": 3, "-0": 0, "007": 7, "9007199254740993.0": 2**53 + 1, str(-(2**63)): -(2**63)}
@@ -40,7 +40,7 @@ NOT_TEXTS = [None, "", "NA", "N/A", "NaN", "NULL"]
 
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
 def either_mode(request, spark):
-    with setting(spark, "spark.sql.ansi.enabled", request.param):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

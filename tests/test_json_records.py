@@ -6,9 +6,10 @@ import pytest
 from fenceline.model.serving import read_requests
 from fenceline.plans.requests import request_payload_build
 from fenceline.plans.requests_sql import FILE_RECORDS
+from fenceline.session import temporary_settings
 from tests import brute_force
 from tests.odd_tables import KEYS
-from tests.support import rows_of, run_sql, setting
+from tests.support import rows_of, run_sql
 
 # Made-up payloads, most of them deliberately broken.
 PAYLOADS = [
@@ -71,7 +72,7 @@ def mutations(count: int) -> list[str]:
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_payloads_are_read_as_a_strict_json_parser_reads_them(spark, ansi):
-    with setting(spark, "spark.sql.ansi.enabled", ansi):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         requests = spark.createDataFrame([(payload,) for payload in PAYLOADS + mutations(5000)], "payload string")
         for payload, *outcome in read_requests(requests, ["a_b", "c"]).collect():
             assert tuple(outcome) == brute_force.read_payload(payload, ["a b", "c"]), payload

@@ -15,9 +15,10 @@ from fenceline.model.split import training_condition
 from fenceline.model.task import Task
 from fenceline.model.training import Boosting, train
 from fenceline.operators.batches import map_batches
+from fenceline.session import temporary_settings
 from fenceline.sources.catalog import read_table
 from tests import brute_force
-from tests.support import frame, rows_of, setting
+from tests.support import frame, rows_of
 
 STUMP = Bundle(1, 0.0, (), (Node(1, 1, "x", 2.0, True), Node(1, 2, leaf_value=0.0), Node(1, 3, leaf_value=900.0)))
 
@@ -112,7 +113,7 @@ def test_a_batch_class_is_set_up_once_per_task(spark):
             self.batch_no += 1
             return {"batch_no": [self.batch_no], "n_rows": [len(batch)]}
 
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
         batches = map_batches(spark.range(10), Numbering, "batch_no int, n_rows int", [100], concurrency=1)
         assert rows_of(batches) == [(101, 4), (102, 4), (103, 2)]
 
