@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.domain.posts import POST_RULES
 from fenceline.domain.specimens import SPECIMEN_TASK
-from fenceline.functions.names import column_name
 from fenceline.jobs.customer_value import run_customer_value
 from fenceline.jobs.file_scoring import score_folder
 from fenceline.jobs.post_analysis import run_post_analysis
@@ -69,7 +68,7 @@ def _add_posts(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFr
 
 def _classifier(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Train and save a model, or restore it and score the exported test set."""
-    task = Task(column_name(args.key), column_name(args.label), (), [column_name(name) for name in args.scale])
+    task = Task(args.key, args.label, features=(), scaled=args.scale)
     boosting = Boosting(rounds=args.rounds, max_depth=args.max_depth, partitions=args.partitions)
     run = run_classifier(spark, args.mode, args.test_set, args.model, args.dataset, task, boosting)
     scores = Table(spark, args.output).replace(run.scores) if args.output else run.scores

@@ -2,17 +2,21 @@
 
 from fenceline.model.task import Task
 
+# The features as CSV headers, JSON keys and saved models spell them.
 FEATURES = (
-    "mean_radius",
-    "mean_texture",
-    "mean_density",
-    "edge_contrast",
-    "edge_roughness",
-    "shape_skew",
-    "stain_level",
-    "core_ratio",
-    "cell_count",
-    "lens_gain",
+    "mean radius",
+    "mean texture",
+    "mean density",
+    "edge contrast",
+    "edge roughness",
+    "shape skew",
+    "stain level",
+    "core ratio",
+    "cell count",
+    "lens gain",
 )
 
-SPECIMEN_TASK = Task(key="specimen_id", label="target", features=FEATURES, scaled=("mean_radius", "mean_texture"))
+# Each feature's column in the specimen table and in the results of queries.
+FEATURE_COLUMNS = {feature: feature.replace(" ", "_") for feature in FEATURES}
+
+SPECIMEN_TASK = Task(key="specimen_id", label="target", features=FEATURES, scaled=("mean radius", "mean texture"))

@@ -14,8 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
-from fenceline.functions.names import spelled_name
-
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,25 +34,23 @@ def _parse_between_seals(payload: Column, seal: Column, item_type: DataType) ->
     return F.from_json(sealed, schema, _STANDARD_JSON)
 
 
-def parse_payload(payload: Column, columns: Sequence[str]) -> Column:
+def parse_payload(payload: Column, keys: Sequence[str]) -> Column:
     """Parse a payload once; pass the result to ``parsed_records`` and ``payload_fault``."""
-    keys = [spelled_name(column) for column in columns]
     seal = F.concat(F.lit(f"[{{{json.dumps(keys[0])}:"), F.hash(payload).cast("string"), F.lit("}]"))
     return _parse_between_seals(payload, seal, ArrayType(_record_type(keys, DoubleType())))
 
 
-def parsed_records(parsed: Column, columns: Sequence[str]) -> Column:
+def parsed_records(parsed: Column) -> Column:
     """The records of a payload without a fault, as an array of structs of doubles."""
-    return F.get(parsed["items"], 1).cast(ArrayType(_record_type(columns, DoubleType())))
+    return F.get(parsed["items"], 1)
 
 
-def payload_fault(payload: Column, parsed: Column, columns: Sequence[str]) -> Column:
+def payload_fault(payload: Column, parsed: Column, keys: Sequence[str]) -> Column:
     """Null for an array of one or more objects whose known keys hold numbers or null.
 
     Otherwise a struct of the ``reason`` and, where one record is to blame, its ``record_no`` from 1. Only
     payloads that did not parse cleanly pay for the closer look.
     """
-    keys = [spelled_name(column) for column in columns]
     first, records, last = (F.get(parsed["items"], position) for position in range(3))
     is_clean = (
         parsed["unparsed"].isNull()
@@ -95,12 +91,11 @@ def _diagnose(payload: Column, keys: Sequence[str]) -> Column:
     )
 
 
-def to_record_list(records: Column, columns: Sequence[str]) -> Column:
+def to_record_list(records: Column) -> Column:
     """JSON with one object per record: ``[{"a":1.0,"b":null},...]``."""
-    keys = [spelled_name(column) for column in columns]
-    return F.to_json(records.cast(ArrayType(_record_type(keys, DoubleType()))), _KEEP_NULLS)
+    return F.to_json(records, _KEEP_NULLS)
 
 
-def to_column_lists(records: Column, columns: Sequence[str]) -> Column:
-    """JSON with one list per column: ``{"a":[1.0,...],"b":[null,...]}``."""
-    return F.to_json(F.struct(*(records[name].alias(spelled_name(name)) for name in columns)), _KEEP_NULLS)
+def to_column_lists(records: Column, keys: Sequence[str]) -> Column:
+    """JSON with one list per key: ``{"a":[1.0,...],"b":[null,...]}``."""
+    return F.to_json(F.struct(*(records[key].alias(key) for key in keys)), _KEEP_NULLS)

@@ -1,9 +1,9 @@
-"""Files, payloads and saved models spell a feature with blanks; DataFrame columns use underscores."""
+"""Column names that come from the header of a file."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def column_name(spelled: str) -> str:
-    return spelled.replace(" ", "_")
 
-
-def spelled_name(column: str) -> str:
-    return column.replace("_", " ")
+def named(name: str) -> Column:
+    """The column of exactly this name. ``F.col`` would read a dot in it as a field of a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")

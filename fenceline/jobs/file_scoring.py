@@ -27,7 +27,7 @@ def file_payloads(files: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     return records_per_file(files, features).select(
         "file_name",
         F.size(records).cast("bigint").alias("n_records"),
-        to_record_list(records, features).alias("records_json"),
+        to_record_list(records).alias("records_json"),
         to_column_lists(records, features).alias("columns_json"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.domain.specimens import SPECIMEN_TASK
-from fenceline.functions.names import column_name, spelled_name
+from fenceline.functions.names import named
 from fenceline.model.bundle import Bundle, load_bundle, next_bundle_id, save_bundle
 from fenceline.model.evaluation import compare, evaluate, learning_curve
 from fenceline.model.scoring import score
@@ -75,35 +75,27 @@ def run_training(
 def read_labelled(spark: SparkSession, dataset: str, task: Task) -> tuple[DataFrame, Task]:
     """Read headed CSV files, in which every column but the key and the label is a feature.
 
-    Files without the key column are keyed by file order. The text is parsed once and kept as Parquet, since
-    training reads it many times.
+    Files without the key column are keyed by file order, and a cell that is no number is missing. The text is
+    parsed once and kept as Parquet, since training reads it many times.
     """
-    inferred = read_inferred(spark, dataset, row_number=task.key)
-    rows = inferred.toDF(*map(column_name, inferred.columns))
-    if task.label not in rows.columns:
-        raise ValueError(f"{dataset} has no label column '{task.label}'.")
+    rows = read_inferred(spark, dataset, row_number=task.key)
+    if lacking := [name for name in (task.label, *task.scaled) if name not in rows.columns]:
+        raise ValueError(f"{dataset} lacks the columns {lacking}.")
     task = dataclasses.replace(task, features=[name for name in rows.columns if name not in (task.key, task.label)])
-    numbers = [F.col(name).try_cast("double").alias(name) for name in (*task.features, task.label)]
+    numbers = [named(name).try_cast("double").alias(name) for name in (*task.features, task.label)]
     return materialize(rows.select(F.col(task.key).cast("bigint"), *numbers)), task
 
 
 def export_test_set(rows: DataFrame, task: Task, location: str) -> DataFrame:
     """Replace the test set by headed CSV files of the key and the unscaled features, and read it back."""
-    features = [F.col(name).alias(spelled_name(name)) for name in task.features]
-    test_set = Table(rows.sparkSession, location, file_format="csv")
-    test_set.replace(task.with_finite_features(rows).select(task.key, *features))
-    return read_test_set(rows.sparkSession, location)
-
-
-def read_test_set(spark: SparkSession, location: str) -> DataFrame:
-    rows = Table(spark, location, file_format="csv").read()
-    return rows.toDF(*map(column_name, rows.columns))
+    unlabelled = task.with_finite_features(rows).select(task.key, *map(named, task.features))
+    return Table(rows.sparkSession, location, file_format="csv").replace(unlabelled)
 
 
 def score_test_set(spark: SparkSession, test_location: str, model_location: str, key: str) -> DataFrame:
     """Score the exported test set, knowing nothing but its files and the saved bundle."""
     bundle = load_bundle(spark, model_location)
-    rows = read_test_set(spark, test_location)
+    rows = Table(spark, test_location).read()
     features = [name for name in rows.columns if name != key]
     return score(rows, bundle, features).select(key, "probability", "prediction")
 

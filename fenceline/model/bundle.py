@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fenceline.functions.names import column_name, spelled_name
 from fenceline.model.scaler import Scale
 from fenceline.sources.catalog import SCHEMAS
 from fenceline.sources.table import Table
 
 # Models travel to every task, so no more nodes than this are loaded at once. 100 trees of depth 6 have 12,700.
-MAX_NODES = 2_000_000
+MAX_NODES = 500_000
 
 
 class MissingBundleError(FileNotFoundError):
@@ -55,18 +53,14 @@ class Bundle:
 
     @property
     def features(self) -> list[str]:
-        """The features that the model looks at."""
-        return sorted({item.feature for item in (*self.scaler, *self.nodes)} - {None})
+        """The features that the trees split on."""
+        return sorted({node.feature for node in self.nodes if node.leaf_value is None})
 
     def as_of(self, round_no: int) -> Bundle:
         """The model as it was after a boosting round."""
         return dataclasses.replace(self, nodes=tuple(node for node in self.nodes if node.round_no <= round_no))
 
 
-def _respelled(item: dict, spelling: Callable[[str], str]) -> dict:
-    return {**item, "feature": item["feature"] and spelling(item["feature"])}
-
-
 def all_bundles(saved: DataFrame) -> list[Bundle]:
     """Load every bundle of a table, oldest first, once their size is known to be within bounds."""
     n_bundles, n_nodes = saved.agg(F.count("*"), F.sum(F.size("nodes"))).first()
@@ -78,8 +72,8 @@ def all_bundles(saved: DataFrame) -> list[Bundle]:
         Bundle(
             row["bundle_id"],
             row["base_margin"],
-            tuple(Scale(**_respelled(scale, column_name)) for scale in row["scaler"]),
-            tuple(Node(**_respelled(node, column_name)) for node in row["nodes"]),
+            tuple(Scale(**scale) for scale in row["scaler"]),
+            tuple(Node(**node) for node in row["nodes"]),
         )
         for row in saved.toArrow().sort_by("bundle_id").to_pylist()
     ]
@@ -92,14 +86,8 @@ def newest_bundle(saved: DataFrame) -> Bundle:
 
 def save_bundle(spark: SparkSession, bundle: Bundle, location: str) -> None:
     """Make ``bundle`` the model at ``location``. The earlier one stays in service until this has succeeded."""
-    row = {
-        "bundle_id": bundle.bundle_id,
-        "base_margin": bundle.base_margin,
-        "scaler": [_respelled(scale._asdict(), spelled_name) for scale in bundle.scaler],
-        "nodes": [_respelled(node._asdict(), spelled_name) for node in bundle.nodes],
-    }
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["model_bundles"]))
-    Table(spark, location).replace(spark.createDataFrame(pa.Table.from_pylist([row], schema)))
+    Table(spark, location).replace(spark.createDataFrame(pa.Table.from_pylist([vars(bundle)], schema)))
 
 
 def load_bundle(spark: SparkSession, location: str) -> Bundle:

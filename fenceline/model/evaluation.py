@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.functions.names import named
 from fenceline.model.bundle import Bundle
-from fenceline.model.forest import THRESHOLD, Forest, logistic
+from fenceline.model.forest import THRESHOLD, Forest
 from fenceline.model.scoring import predicted_label, row_probability
 from fenceline.model.task import Task
 from fenceline.operators.metrics import aggregate_named
@@ -37,7 +38,7 @@ def binary_figures(label: Column, probability: Column) -> dict[str, Column]:
 
 def evaluate(rows: DataFrame, bundle: Bundle, task: Task, keys: Sequence[str]) -> DataFrame:
     """Give each group its ``n_rows`` and the ``binary_figures`` of a bundle."""
-    figures = binary_figures(F.col(task.label), F.col("probability"))
+    figures = binary_figures(named(task.label), F.col("probability"))
     return (
         rows.withColumn("probability", row_probability(bundle, task.features))
         .groupBy(*keys)
@@ -52,12 +53,50 @@ def compare(rows: DataFrame, bundles: Mapping[object, Bundle], task: Task, name:
         {scores[label]: row_probability(bundle, task.features) for label, bundle in bundles.items()}
     )
     figures = {
-        label: {"rounds": F.lit(len(bundle.rounds)), **binary_figures(F.col(task.label), F.col(scores[label]))}
+        label: {"rounds": F.lit(len(bundle.rounds)), **binary_figures(named(task.label), F.col(scores[label]))}
         for label, bundle in bundles.items()
     }
     return aggregate_named(scored, [], figures, name).where(F.col("n_labelled") > 0)
 
 
+def by_threshold(rows: DataFrame, bundle: Bundle, task: Task, thresholds: Sequence[float]) -> DataFrame:
+    """Tell what labelling 1 strictly above each ``threshold`` would get wrong, from a single scoring of the rows."""
+    label, probability, n = named(task.label), F.col("probability"), F.col("n")
+    # Rows between two neighbouring thresholds are all labelled alike, so any one of them stands for the rest.
+    band = sum(predicted_label(probability, threshold) for threshold in thresholds)
+    bands = (
+        rows.where(task.is_labelled())
+        .withColumn("probability", row_probability(bundle, task.features))
+        .groupBy(label, band)
+        .agg(F.count("*").alias("n"), F.max(probability).alias("probability"))
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    )
+
+    def rows_with(actual: int, predicted: int) -> Column:
+        matches = (label == actual) & (predicted_label(probability, F.col("threshold")) == predicted)
+        return F.sum(F.when(matches, n).otherwise(0))
+
+    hits, false_positives, false_negatives = rows_with(1, 1), rows_with(0, 1), rows_with(1, 0)
+    return bands.groupBy("threshold").agg(
+        false_positives.alias("false_positives"),
+        false_negatives.alias("false_negatives"),
+        ((false_positives + false_negatives) / F.sum(n)).alias("error_rate"),
+        F.try_divide(hits, hits + false_positives).alias("precision"),
+        F.try_divide(hits, hits + false_negatives).alias("recall"),
+    )
+
+
+def without_each_feature(rows: DataFrame, bundle: Bundle, task: Task) -> DataFrame:
+    """Judge a bundle with each ``feature`` in turn missing from every row; a null feature withholds none."""
+    withheld = F.col("feature")
+    variants = (
+        rows.where(task.is_labelled())
+        .withColumn("feature", F.explode(F.lit([None, *task.features])))
+        .withColumns({name: F.when(~withheld.eqNullSafe(name), named(name)) for name in task.features})
+    )
+    return evaluate(variants, bundle, task, ["feature"]).drop("n_rows")
+
+
 def learning_curve(rows: DataFrame, bundle: Bundle, task: Task) -> DataFrame:
     """Give the ``log_loss`` and ``error_rate`` of each ``split`` after every boosting round.
 
@@ -65,13 +104,13 @@ def learning_curve(rows: DataFrame, bundle: Bundle, task: Task) -> DataFrame:
     multiplied by the number of trees.
     """
     forest, round_nos = Forest(bundle, task.features), bundle.rounds
-    features, label = list(task.features), task.label
+    features = [f"feature_{position}" for position in range(len(task.features))]
 
     def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for split, part in batch.groupby("split"):
-                probabilities = logistic(forest.margins(part[features].to_numpy(dtype=float))[:, 1:])
-                is_one = part[[label]].to_numpy() == 1
+                probabilities = forest.probabilities_by_tree(part[features].to_numpy(dtype=float))
+                is_one = part[["label"]].to_numpy() == 1
                 given_to_truth = np.where(is_one, probabilities, 1 - probabilities).clip(CLIP, 1 - CLIP)
                 yield pd.DataFrame(
                     {
@@ -85,7 +124,8 @@ def learning_curve(rows: DataFrame, bundle: Bundle, task: Task) -> DataFrame:
 
     return (
         rows.where(task.is_labelled())
-        .select("split", label, *features)
+        .select("split", named(task.label), *map(named, task.features))
+        .toDF("split", "label", *features)
         .mapInPandas(sum_up, "split string, round_no int, n bigint, loss double, wrong bigint")
         .groupBy("split", "round_no")
         .agg((F.sum("loss") / F.sum("n")).alias("log_loss"), (F.sum("wrong") / F.sum("n")).alias("error_rate"))

@@ -1,10 +1,17 @@
-"""A bundle's trees as flat arrays, walked for a whole batch of rows at a time inside a task."""
+"""A bundle's trees as lookup tables that score a whole batch of rows inside a task.
+
+Walking trees node by node is slow in NumPy. Instead, each leaf gets one bit. The thresholds cut every feature into
+ranges, and a table tells which leaves a value of each range can reach. Combining a row's entries with AND keeps
+exactly one bit per tree. The idea is that of QuickScorer (Lucchese and others, 2015).
+"""
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Sequence
-from typing import TYPE_CHECKING
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,8 +27,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A row is labelled 1 if its probability is strictly above this.
 THRESHOLD = 0.5
 
-# Rows times trees that are walked together, chosen so that the work stays in the processor's cache.
-_WALKS_AT_ONCE = 25_000
+_LEAVES_PER_WORD = 64
+# A table grows with the square of its words, so a large model gets several.
+_WORDS_PER_TABLE = 128
+# Rows times words that are looked up together, chosen so that the work stays in the processor's cache.
+_LOOKUPS_AT_ONCE = 50_000
+
+
+class _Reach(NamedTuple):
+    """The values of one feature that lead to a node: from ``low`` to below ``high``, and perhaps missing ones."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    missing: bool = True
+
+
+_Leaf = tuple[float, dict[str, _Reach]]
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -29,59 +50,93 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def logistic(margins: np.ndarray) -> np.ndarray:
+def _logistic(margins: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margins))
 
 
+def _leaves_by_tree(bundle: Bundle) -> Iterator[list[_Leaf]]:
+    nodes = {(node.round_no, node.node_no): node for node in bundle.nodes}
+    for round_no in bundle.rounds:
+        leaves, pending = [], [(1, {})]
+        while pending:
+            node_no, path = pending.pop()
+            node = nodes[round_no, node_no]
+            if node.leaf_value is not None:
+                leaves.append((node.leaf_value, path))
+                continue
+            low, high, missing = path.get(node.feature, _Reach())
+            left = _Reach(low, min(high, node.threshold), missing and node.missing_left)
+            right = _Reach(max(low, node.threshold), high, missing and not node.missing_left)
+            for child, reach in ((2 * node_no, left), (2 * node_no + 1, right)):
+                if (round_no, child) in nodes:
+                    pending.append((child, {**path, node.feature: reach}))
+        yield leaves
+
+
+class _LeafTable:
+    """Finds the leaf that a row reaches in each of some words; a word is up to 64 leaves of one tree."""
+
+    def __init__(self, words: Sequence[Sequence[_Leaf]], features: Sequence[str]):
+        # The last value of a word stays 0. It is looked up when the row's leaf lies in another word of the tree.
+        self._values = np.zeros((len(words), _LEAVES_PER_WORD + 1))
+        reaches = np.zeros((len(words), _LEAVES_PER_WORD, len(features), len(_Reach._fields)))
+        for word, leaves in enumerate(words):
+            reaches[word, : len(leaves)] = _Reach()
+            for bit, (value, path) in enumerate(leaves):
+                self._values[word, bit] = value
+                for feature, reach in path.items():
+                    reaches[word, bit, features.index(feature)] = reach
+
+        self._starts, self._masks = [], []
+        for position in range(len(features)):
+            low, high, missing = (reaches[:, :, position, field].ravel() for field in range(len(_Reach._fields)))
+            starts = np.setdiff1d(np.r_[-math.inf, low, high], math.inf)
+            reachable = np.vstack([missing > 0, (low <= starts[:, None]) & (starts[:, None] < high)])
+            self._starts.append(starts)
+            self._masks.append(np.packbits(reachable, axis=1, bitorder="little").view("<u8"))
+
+    def leaf_values(self, scaled: np.ndarray, known: np.ndarray) -> np.ndarray:
+        reached = ~np.zeros((len(scaled), len(self._values)), dtype=np.uint64)
+        for starts, masks, column, is_known in zip(self._starts, self._masks, scaled.T, known.T):
+            # Row 0 of the masks is for missing values, and row i for the range that begins at the i-th start.
+            reached &= masks.take(starts.searchsorted(column, side="right") * is_known, axis=0)
+        bits = np.bitwise_count(reached - 1)
+        return self._values.take(np.arange(0, self._values.size, _LEAVES_PER_WORD + 1) + bits)
+
+
 class Forest:
     """Scores matrices whose columns are ``features``. A value that is not finite is missing."""
 
     def __init__(self, bundle: Bundle, features: Sequence[str]):
         self.features = list(features)
-        needed = {node.feature for node in bundle.nodes if node.leaf_value is None}
-        if lacking := sorted(needed - set(features)):
+        if lacking := sorted(set(bundle.features) - set(features)):
             raise ValueError(f"Bundle {bundle.bundle_id} needs the features {lacking}.")
         scales = {scale.feature: (scale.mean, scale.std) for scale in bundle.scaler}
         self._means, self._deviations = np.array([scales.get(name, (0.0, 1.0)) for name in features]).T
         self._base_margin = bundle.base_margin
 
-        position = {(node.round_no, node.node_no): i for i, node in enumerate(bundle.nodes)}
-        self._roots = np.array([position[round_no, 1] for round_no in bundle.rounds], dtype=np.intp)
-        self._depth = max((node.node_no.bit_length() - 1 for node in bundle.nodes), default=0)
-        self._leaf_values = np.array([node.leaf_value or 0.0 for node in bundle.nodes])
-        self._thresholds = np.zeros(len(bundle.nodes))
-        self._columns = np.zeros(len(bundle.nodes), dtype=np.intp)
-        # Both children of a leaf are the leaf itself, so that every walk can take the same number of steps.
-        self._children = np.arange(len(bundle.nodes), dtype=np.intp).repeat(2)
-        for i, node in enumerate(bundle.nodes):
-            if node.leaf_value is None:
-                self._thresholds[i] = max(node.threshold, -sys.float_info.max)
-                self._columns[i] = self.features.index(node.feature) + (0 if node.missing_left else len(features))
-                self._children[2 * i] = position.get((node.round_no, 2 * node.node_no), i)
-                self._children[2 * i + 1] = position.get((node.round_no, 2 * node.node_no + 1), i)
-
-    def margins(self, values: np.ndarray) -> np.ndarray:
-        """The log-odds of each row after 0, 1, 2, ... trees."""
-        scaled, known = (values - self._means) / self._deviations, np.isfinite(values)
-        # Each feature appears twice: with missing values below everything, and with them above everything.
-        both_ways = np.hstack([np.where(known, scaled, -np.inf), np.where(known, scaled, np.inf)])
-        terms = np.full((len(values), 1 + len(self._roots)), self._base_margin, dtype=float)
-        step = 1 + _WALKS_AT_ONCE // terms.shape[1]
-        for start in range(0, len(values), step):
-            terms[start : start + step, 1:] = self._leaves(both_ways[start : start + step])
-        return terms.cumsum(axis=1, out=terms)
+        words, self._tree_ends = [], []
+        for leaves in _leaves_by_tree(bundle):
+            words += batched(leaves, _LEAVES_PER_WORD)
+            self._tree_ends.append(len(words))
+        self._n_words = len(words)
+        self._tables = [_LeafTable(some, self.features) for some in batched(words, _WORDS_PER_TABLE)]
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
-        return logistic(self.margins(values)[:, -1])
-
-    def _leaves(self, values: np.ndarray) -> np.ndarray:
-        flat, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])[:, None]
-        at = self._roots[None, :]
-        for _ in range(self._depth):
-            goes_right = flat.take(row_starts + self._columns.take(at)) >= self._thresholds.take(at)
-            at = self._children.take(2 * at + goes_right)
-        return self._leaf_values.take(at)
+        """The probability of label 1 for each row."""
+        return np.concatenate([_logistic(margins[:, -1]) for margins in self._running_margins(values)])
+
+    def probabilities_by_tree(self, values: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row after its first 1, 2, 3, ... trees."""
+        return np.concatenate([_logistic(margins[:, self._tree_ends]) for margins in self._running_margins(values)])
+
+    def _running_margins(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield, for one chunk of rows after another, their log-odds after 0, 1, 2, ... words."""
+        for chunk in np.array_split(values, 1 + len(values) * self._n_words // _LOOKUPS_AT_ONCE):
+            scaled, known = (chunk - self._means) / self._deviations, np.isfinite(chunk)
+            base = np.full((len(chunk), 1), self._base_margin, dtype=float)
+            yield np.hstack([base, *(table.leaf_values(scaled, known) for table in self._tables)]).cumsum(axis=1)
 
 
 class BatchScorer:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.functions.names import named
 from fenceline.functions.numeric import finite
 from fenceline.operators.metrics import summarise_metrics
 
@@ -33,7 +34,7 @@ def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             "std": F.when(is_constant, 0.0).otherwise(F.stddev_pop(value)),
         }
 
-    return summarise_metrics(rows, [], {name: finite(F.col(name)) for name in features}, summary, "feature")
+    return summarise_metrics(rows, [], {name: finite(named(name)) for name in features}, summary, "feature")
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scale, ...]:
@@ -44,5 +45,5 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scale, ...]:
 
 def standardise(rows: DataFrame, features: Sequence[str], scaler: Sequence[Scale]) -> DataFrame:
     """Replace ``features`` by z-scores; null where the value is missing or the scaler has seen none."""
-    scores = {scale.feature: (finite(F.col(scale.feature)) - scale.mean) / scale.std for scale in scaler}
+    scores = {scale.feature: (finite(named(scale.feature)) - scale.mean) / scale.std for scale in scaler}
     return rows.withColumns({name: scores.get(name, F.lit(None).cast("double")) for name in features})

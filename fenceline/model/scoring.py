@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.functions.names import named
 from fenceline.functions.numeric import finite
 from fenceline.model.bundle import Bundle
 from fenceline.model.forest import THRESHOLD, Forest, as_matrix
 
 
-def predicted_label(probability: Column, threshold: float = THRESHOLD) -> Column:
+def predicted_label(probability: Column, threshold: Column | float = THRESHOLD) -> Column:
     """1 for a probability strictly above the threshold, else 0; null if there is no probability."""
     return (finite(probability) > threshold).cast("int")
 
@@ -25,7 +26,7 @@ def row_probability(bundle: Bundle, features: Sequence[str]) -> Column:
     def probability(*columns: pa.Array) -> pa.Array:
         return pa.array(forest.probabilities(as_matrix(columns)))
 
-    return probability(*(F.col(name).cast("double") for name in features))
+    return probability(*(named(name).cast("double") for name in features))
 
 
 def record_labels(bundle: Bundle, features: Sequence[str], records: Column) -> Column:

@@ -19,7 +19,7 @@ def read_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     payload, parsed = F.col("payload"), F.col("_parsed")
     requests = with_column_once(requests, "_parsed", parse_payload(payload, features))
     requests = with_column_once(requests, "_fault", payload_fault(payload, parsed, features))
-    records = F.when(F.col("_fault").isNull(), parsed_records(parsed, features))
+    records = F.when(F.col("_fault").isNull(), parsed_records(parsed))
     return requests.select("*", records.alias("records"), "_fault.*").drop("_parsed", "_fault")
 
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from fenceline.functions.names import named
 from fenceline.functions.numeric import finite
 
 
@@ -21,8 +21,8 @@ class Task:
     scaled: Sequence[str] = ()
 
     def is_labelled(self) -> Column:
-        return F.col(self.label).isin(0, 1)
+        return named(self.label).isin(0, 1)
 
     def with_finite_features(self, rows: DataFrame) -> DataFrame:
         """Make every feature a double that is either finite or null."""
-        return rows.withColumns({name: finite(F.col(name).cast("double")) for name in self.features})
+        return rows.withColumns({name: finite(named(name).cast("double")) for name in self.features})

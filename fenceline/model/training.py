@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.functions.names import named
 from fenceline.model.bundle import Bundle, Node
 from fenceline.model.scaler import fit_scaler, standardise
 from fenceline.model.task import Task
@@ -44,13 +45,13 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
     scaler = fit_scaler(rows, task.scaled)
     labelled = standardise(rows.where(task.is_labelled()), task.scaled, scaler)
     n_rows, *medians = labelled.agg(
-        F.count("*"), *(F.zeroifnull(F.percentile_approx(name, 0.5, 1_000)) for name in task.features)
+        F.count("*"), *(F.zeroifnull(F.percentile_approx(named(name), 0.5, 1_000)) for name in task.features)
     ).first()
     if not n_rows:
         raise ValueError("There are no labelled rows to train on.")
 
-    filled = [F.coalesce(name, F.lit(median)) for name, median in zip(task.features, medians)]
-    examples = labelled.select(F.col(task.label).cast("double").alias("label"), F.array(*filled).alias("values"))
+    filled = [F.coalesce(named(name), F.lit(median)) for name, median in zip(task.features, medians)]
+    examples = labelled.select(named(task.label).cast("double").alias("label"), F.array(*filled).alias("values"))
     spark = rows.sparkSession
     examples = examples.repartition(boosting.partitions or _partitions(spark, n_rows))
     classifier = GBTClassifier(

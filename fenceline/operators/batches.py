@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BatchFunction = Callable[[pd.DataFrame], "pd.DataFrame | Mapping"]
+BatchFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping]
 
 
 def map_batches(

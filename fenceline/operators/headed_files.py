@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.cells import TYPE_LADDER, as_number, narrowest_type
 from fenceline.functions.csv_text import CSV_SUFFIX, filled_lines
-from fenceline.functions.names import spelled_name
 from fenceline.operators.lineage import with_column_once
 
 
@@ -28,7 +27,7 @@ def _header_and_lines(files: DataFrame) -> DataFrame:
 
 def _located(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Find each column's first position in the header, or -1, once per file."""
-    positions = [(F.array_position("header", spelled_name(name)) - 1).cast("int").alias(name) for name in columns]
+    positions = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in columns]
     return with_column_once(_header_and_lines(files), "positions", F.struct(*positions))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.lineage import checkpoint_and_count
 
-# The most rows of keys and a few numbers that are sent to every executor: some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+# The most rows of keys and a few numbers that are sent to every executor: about a hundred megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -23,8 +23,8 @@ MAX_TALLY_IN_TASK = 1_000_000
 _PASS_COLUMNS = "pass_no int, n_values bigint, lower_fence double, upper_fence double, n_removed bigint"
 
 
-def fences(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return boxes(rows, keys, value).select(*keys, "lower_fence", "upper_fence")
+def fences(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    return boxes(rows, keys, value, weight).select(*keys, "lower_fence", "upper_fence")
 
 
 def outside(rows: DataFrame, group_fences: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -13,14 +13,14 @@ from fenceline.domain.specimens import FEATURES, SPECIMEN_TASK
 from fenceline.jobs import training
 from fenceline.jobs.post_visibility import predict_visibility
 from fenceline.model.bundle import all_bundles, save_bundle
-from fenceline.model.evaluation import evaluate, learning_curve
+from fenceline.model.evaluation import by_threshold, evaluate, learning_curve, without_each_feature
 from fenceline.model.forest import THRESHOLD, BatchScorer, Forest
 from fenceline.model.scaler import feature_moments, fit_scaler, standardise
 from fenceline.model.scoring import score
 from fenceline.model.split import numbered_split
 from fenceline.operators.batches import map_batches
 from fenceline.operators.profiling import range_profile
-from fenceline.plans.inputs import saved_model, split_specimens
+from fenceline.plans.inputs import read_specimens, saved_model, split_specimens, with_table_names
 from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table
 from fenceline.sources.table import Table
@@ -28,20 +28,20 @@ from fenceline.sources.table import Table
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every specimen its position by id and its split."""
-    specimens = read_table(spark, data_dir, "specimens").select("specimen_id", "target")
+    specimens = read_specimens(spark, data_dir).select("specimen_id", "target")
     return numbered_split(specimens, "specimen_id").select("specimen_id", "row_no", "split", "target")
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the missing values and the range of every feature in each split."""
     specimens, _ = split_specimens(spark, data_dir)
-    return range_profile(specimens, ["split"], FEATURES)
+    return with_table_names(range_profile(specimens, ["split"], FEATURES))
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean and population deviation of the scaled features from the training split alone."""
     specimens, is_training = split_specimens(spark, data_dir)
-    return feature_moments(specimens.where(is_training), SPECIMEN_TASK.scaled)
+    return with_table_names(feature_moments(specimens.where(is_training), SPECIMEN_TASK.scaled))
 
 
 def scaler_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,19 +49,19 @@ def scaler_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     specimens, is_training = split_specimens(spark, data_dir)
     scaler = fit_scaler(specimens.where(is_training), SPECIMEN_TASK.scaled)
     scaled = standardise(SPECIMEN_TASK.with_finite_features(specimens), SPECIMEN_TASK.scaled, scaler)
-    return scaled.select("specimen_id", "split", *FEATURES, "target")
+    return with_table_names(scaled.select("specimen_id", "split", *FEATURES, "target"))
 
 
 def holdout_split_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the validation split without its label as CSV files, and return what they hold."""
     specimens, is_training = split_specimens(spark, data_dir)
     location = location or scratch_path(spark, "test-set")
-    return training.export_test_set(specimens.where(~is_training), SPECIMEN_TASK, location)
+    return with_table_names(training.export_test_set(specimens.where(~is_training), SPECIMEN_TASK, location))
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every specimen the saved model's probability of label 1, and the label that follows from it."""
-    scored = score(read_table(spark, data_dir, "specimens"), saved_model(spark, data_dir), FEATURES)
+    scored = score(read_specimens(spark, data_dir), saved_model(spark, data_dir), FEATURES)
     return scored.select("specimen_id", "probability", "prediction")
 
 
@@ -71,7 +71,7 @@ def user_batch_map(spark: SparkSession, data_dir: str) -> DataFrame:
     def add_label(batch: pd.DataFrame) -> pd.DataFrame:
         return batch.assign(prediction=(batch["probability"] > THRESHOLD).astype("int32"))
 
-    specimens = read_table(spark, data_dir, "specimens").select("specimen_id", *FEATURES)
+    specimens = read_specimens(spark, data_dir).select("specimen_id", *FEATURES)
     forest = Forest(saved_model(spark, data_dir), FEATURES)
     scored = map_batches(specimens, BatchScorer, "specimen_id bigint, probability double", [forest])
     return map_batches(scored, add_label, "specimen_id bigint, probability double, prediction int")
@@ -91,16 +91,30 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curve(specimens, bundle, SPECIMEN_TASK)
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the saved model's validation errors would shift if it labelled at 0.05, 0.10, ... 0.95 instead."""
+    bundle = saved_model(spark, data_dir)
+    specimens, is_training = split_specimens(spark, data_dir)
+    return by_threshold(specimens.where(~is_training), bundle, SPECIMEN_TASK, [step / 20 for step in range(1, 20)])
+
+
+def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what it costs when callers leave a feature out: the saved model's validation figures without each."""
+    bundle = saved_model(spark, data_dir)
+    specimens, is_training = split_specimens(spark, data_dir)
+    return with_table_names(without_each_feature(specimens.where(~is_training), bundle, SPECIMEN_TASK))
+
+
 def best_bundle(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Validate every saved model and publish the one with the lowest log-loss for serving."""
     bundles = all_bundles(read_table(spark, data_dir, "model_bundles"))
-    specimens = read_table(spark, data_dir, "specimens")
+    specimens = read_specimens(spark, data_dir)
     return training.publish_best_bundle(specimens, SPECIMEN_TASK, bundles, location or scratch_path(spark, "model"))
 
 
 def best_round_training(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Train boosted trees, judge them after every tree, and save the model as it was at its best."""
-    specimens = read_table(spark, data_dir, "specimens")
+    specimens = read_specimens(spark, data_dir)
     return training.train_to_best_round(specimens, SPECIMEN_TASK, location or scratch_path(spark, "model"))
 
 
@@ -110,7 +124,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, location: str | None
     serving, candidate = f"{location}/serving", f"{location}/candidate"
     if not Table(spark, serving).exists():
         save_bundle(spark, saved_model(spark, data_dir), serving)
-    specimens = read_table(spark, data_dir, "specimens")
+    specimens = read_specimens(spark, data_dir)
     return training.retrain_and_promote_if_better(specimens, SPECIMEN_TASK, serving, candidate)
 
 

@@ -1,14 +1,16 @@
 """The results of ``classifier``, stated in DuckDB SQL. Training has no SQL; it is judged on held-out rows."""
 
-from fenceline.domain.specimens import FEATURES
+from fenceline.domain.specimens import FEATURE_COLUMNS
 from fenceline.plans.shared_sql import finite
 
+_COLUMNS = list(FEATURE_COLUMNS.values())
+
 NEWEST_BUNDLE = "(SELECT * FROM model_bundles ORDER BY bundle_id DESC LIMIT 1)"
 
 
 def feature_values(source: str) -> str:
     """Each row of ``source`` ten times, with a ``feature`` and its value ``x``."""
-    return f"(SELECT *, unnest({list(FEATURES)}) AS feature, unnest([{', '.join(FEATURES)}]) AS x FROM {source})"
+    return f"(SELECT *, unnest({_COLUMNS}) AS feature, unnest([{', '.join(_COLUMNS)}]) AS x FROM {source})"
 
 
 def scored_by_round(source: str, keys: str, bundles: str = NEWEST_BUNDLE) -> str:
@@ -44,7 +46,7 @@ def scored(source: str, keys: str, bundles: str = NEWEST_BUNDLE) -> str:
 SPLIT_SPECIMENS = f"""(
     SELECT specimen_id, row_number() OVER (ORDER BY specimen_id) AS row_no,
            if(row_no <= floor(count(*) OVER () * (1 - 0.3::DOUBLE)), 'train', 'valid') AS split,
-           {", ".join(f"{finite(name)} AS {name}" for name in FEATURES)}, target
+           {", ".join(f"{finite(name)} AS {name}" for name in _COLUMNS)}, target
     FROM specimens)"""
 
 _LABELLED = f"(SELECT * FROM {SPLIT_SPECIMENS} WHERE target IN (0, 1))"
@@ -53,6 +55,10 @@ _FIGURES = """
     avg(-ln(least(greatest(if(target = 1, probability, 1 - probability), 1e-15), 1 - 1e-15))) AS log_loss,
     avg((prediction <> target)::INTEGER) AS error_rate"""
 
+_ERRORS = """
+    count(*) FILTER (prediction > target) AS false_positives,
+    count(*) FILTER (prediction < target) AS false_negatives"""
+
 TRAIN_TEST_SPLIT = f"SELECT specimen_id, row_no, split, target FROM {SPLIT_SPECIMENS}"
 
 FEATURE_PROFILE = f"""
@@ -82,15 +88,31 @@ BATCH_SCORE = f"SELECT specimen_id, probability, prediction FROM {scored('specim
 USER_BATCH_MAP = BATCH_SCORE
 
 BINARY_METRICS = f"""
-SELECT split, count(*) AS n_labelled, {_FIGURES},
-       count(*) FILTER (prediction > target) AS false_positives,
-       count(*) FILTER (prediction < target) AS false_negatives
+SELECT split, count(*) AS n_labelled, {_FIGURES}, {_ERRORS}
 FROM {_LABELLED} JOIN {scored("specimens", "specimen_id")} USING (specimen_id) GROUP BY split"""
 
 BOOSTING_ROUND_CURVE = f"""
 SELECT split, round_no, {_FIGURES}
 FROM {_LABELLED} JOIN {scored_by_round("specimens", "specimen_id")} USING (specimen_id) GROUP BY ALL"""
 
+THRESHOLD_SWEEP = f"""
+SELECT threshold, count(*) FILTER (is_one AND target = 0) AS false_positives,
+       count(*) FILTER (NOT is_one AND target = 1) AS false_negatives,
+       (false_positives + false_negatives) / count(*) AS error_rate,
+       avg(target) FILTER (is_one) AS precision, avg(is_one::INTEGER) FILTER (target = 1) AS recall
+FROM (SELECT *, probability > threshold AS is_one
+      FROM (SELECT target, probability, unnest(range(1, 20)) / 20 AS threshold
+            FROM {_LABELLED} JOIN {scored("specimens", "specimen_id")} USING (specimen_id) WHERE split = 'valid'))
+GROUP BY threshold"""
+
+MISSING_FEATURE_IMPACT = f"""
+WITH variants AS (
+    SELECT specimen_id, withheld, target,
+           {", ".join(f"if(withheld = '{name}', NULL, {name}) AS {name}" for name in _COLUMNS)}
+    FROM (SELECT *, unnest({["", *_COLUMNS]}) AS withheld FROM {_LABELLED} WHERE split = 'valid'))
+SELECT nullif(withheld, '') AS feature, count(*) AS n_labelled, {_FIGURES}, {_ERRORS}
+FROM variants JOIN {scored("variants", "specimen_id, withheld")} USING (specimen_id, withheld) GROUP BY withheld"""
+
 BEST_BUNDLE = f"""
 WITH validation AS (SELECT * FROM {_LABELLED} WHERE split = 'valid')
 SELECT *, row_number() OVER (ORDER BY log_loss, bundle_id) = 1 AS is_best

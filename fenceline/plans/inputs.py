@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fenceline.domain.specimens import SPECIMEN_TASK
+from fenceline.domain.specimens import FEATURE_COLUMNS, SPECIMEN_TASK
 from fenceline.model.bundle import Bundle, newest_bundle
 from fenceline.model.split import split_name, training_condition
 from fenceline.sources.catalog import read_table
@@ -15,8 +15,21 @@ def saved_model(spark: SparkSession, data_dir: str) -> Bundle:
     return newest_bundle(read_table(spark, data_dir, "model_bundles"))
 
 
+def read_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the specimens with their features named as models know them; ``with_table_names`` names them back."""
+    specimens = read_table(spark, data_dir, "specimens")
+    return specimens.withColumnsRenamed({column: feature for feature, column in FEATURE_COLUMNS.items()})
+
+
+def with_table_names(result: DataFrame) -> DataFrame:
+    """Spell the features of a result as the specimen table does, be they columns or values of ``feature``."""
+    if "feature" in result.columns:
+        return result.replace(FEATURE_COLUMNS, subset=["feature"])
+    return result.withColumnsRenamed(FEATURE_COLUMNS)
+
+
 def split_specimens(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     """Return the specimens with their ``split``, and the condition that picks the training rows."""
-    specimens = read_table(spark, data_dir, "specimens")
+    specimens = read_specimens(spark, data_dir)
     is_training = training_condition(specimens, SPECIMEN_TASK.key)
     return specimens.withColumn("split", split_name(is_training)), is_training

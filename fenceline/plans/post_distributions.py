@@ -14,7 +14,7 @@ from fenceline.functions.numeric import outlier_side
 from fenceline.operators.joins import broadcast_if_small
 from fenceline.operators.lineage import checkpoint
 from fenceline.operators.metrics import Metrics, metric_values
-from fenceline.operators.outliers import outlier_summary, outliers, trim_repeatedly
+from fenceline.operators.outliers import fences, outlier_summary, outliers, tally, trim_repeatedly
 from fenceline.operators.quartiles import BOX_STATS, assign_buckets, bucket_breaks, metric_boxes
 from fenceline.operators.ranking import row_numbers
 from fenceline.operators.sketches import estimated_boxes
@@ -87,6 +87,19 @@ def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers_per_metric(read_table(spark, data_dir, "posts"))
 
 
+def outlier_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each type's outliers by the fences of all posts and by its own, to tell odd posts from an odd type."""
+    by_type = ["metric", "post_type"]
+    frequencies, _ = tally(_metric_values(spark, data_dir, "post_type"), by_type, "metric_value")
+    scopes, counted = {"n_outliers_overall": ["metric"], "n_outliers_in_type": by_type}, frequencies
+    n_outside = F.when(outlier_side(F.col("metric_value")).isNull(), 0).otherwise(F.col("frequency"))
+    for name, keys in scopes.items():
+        limits = broadcast_if_small(fences(frequencies, keys, "metric_value", weight="frequency"))
+        counted = counted.join(limits, keys).select(*counted.columns, n_outside.alias(name))
+    sums = [F.sum(name).alias(name) for name in scopes]
+    return counted.groupBy(*by_type).agg(F.sum("frequency").alias("n_posts"), *sums)
+
+
 def outlier_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each type's posts and impressions lies above the upper fence of all impressions."""
     posts = read_table(spark, data_dir, "posts")

@@ -62,6 +62,13 @@ OUTLIER_COUNTS = f"""
 SELECT metric, lower_fence, upper_fence, count(*) AS n_posts, count({side()}) AS n_outliers
 FROM {_VALUES} JOIN {OVERALL_BOXES} USING (metric) GROUP BY ALL"""
 
+OUTLIER_COUNTS_BY_TYPE = f"""
+SELECT * FROM (SELECT metric, post_type, count(*) AS n_posts, count({side()}) AS n_outliers_overall
+               FROM {_VALUES} JOIN {OVERALL_BOXES} USING (metric) GROUP BY ALL)
+JOIN (SELECT metric, post_type, count({side()}) AS n_outliers_in_type
+      FROM {_VALUES} JOIN {boxes(_VALUES, "metric, post_type")} USING (metric, post_type) GROUP BY ALL)
+USING (metric, post_type)"""
+
 OUTLIER_SHARE_BY_TYPE = f"""
 SELECT post_type, count(*) AS n_posts, count(*) FILTER (impressions > upper_fence) AS n_high,
        n_high / n_posts AS post_share,

@@ -13,7 +13,7 @@ from fenceline.model.serving import rejected_requests, replay, request_records
 from fenceline.operators.headed_files import infer_column_types
 from fenceline.operators.metrics import aggregate_named, metric_values
 from fenceline.operators.outliers import fences
-from fenceline.plans.inputs import split_specimens
+from fenceline.plans.inputs import split_specimens, with_table_names
 from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table
 from fenceline.sources.table import Table
@@ -31,7 +31,7 @@ def request_payload_build(spark: SparkSession, data_dir: str, location: str | No
 
 def request_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the valid requests into one typed row per record."""
-    return request_records(read_table(spark, data_dir, "score_requests"), FEATURES)
+    return with_table_names(request_records(read_table(spark, data_dir, "score_requests"), FEATURES))
 
 
 def request_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -64,4 +64,5 @@ def request_feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     records = request_records(read_table(spark, data_dir, "score_requests"), FEATURES, keep=["caller_id"])
-    return aggregate_named(records, ["caller_id"], {name: counts(name) for name in FEATURES}, "feature")
+    per_caller = aggregate_named(records, ["caller_id"], {name: counts(name) for name in FEATURES}, "feature")
+    return with_table_names(per_caller)

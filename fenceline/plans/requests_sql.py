@@ -3,12 +3,10 @@
 DuckDB's JSON reader also accepts NaN and trailing commas, so strictness is tested on built payloads instead.
 """
 
-from fenceline.domain.specimens import FEATURES
+from fenceline.domain.specimens import FEATURE_COLUMNS
 from fenceline.plans.classifier_sql import SPLIT_SPECIMENS, feature_values, scored
 from fenceline.plans.shared_sql import boxes, integer, missing, number
 
-_KEYS = {name: name.replace("_", " ") for name in FEATURES}
-
 _FILES = r"""(
     SELECT file_name, string_split(lines[1], ',') AS header, lines[2:] AS lines
     FROM (SELECT file_name, [line FOR line IN regexp_split_to_array(file_text, '\r?\n') IF line <> ''] AS lines
@@ -19,7 +17,7 @@ _LINES = f"""(
     FROM {_FILES})"""
 
 _FEATURE_CELLS = ", ".join(
-    number(f"cells[list_position(header, '{key}')]") + f" AS {name}" for name, key in _KEYS.items()
+    number(f"cells[list_position(header, '{key}')]") + f" AS {name}" for key, name in FEATURE_COLUMNS.items()
 )
 
 FILE_RECORDS = f"(SELECT file_name, record_no, {_FEATURE_CELLS} FROM {_LINES})"
@@ -33,7 +31,7 @@ _ELEMENTS = f"""(
     FROM (SELECT request_id, json_extract(body, '$[*]') AS elements FROM {_REQUESTS}))"""
 
 _HAS_BAD_VALUE = " OR ".join(
-    f"""json_type(element, '$."{key}"') NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')""" for key in _KEYS.values()
+    f"""json_type(element, '$."{key}"') NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')""" for key in FEATURE_COLUMNS
 )
 
 JUDGED_REQUESTS = rf"""(
@@ -50,7 +48,9 @@ JUDGED_REQUESTS = rf"""(
                min(record_no) FILTER ({_HAS_BAD_VALUE}) AS bad_value
         FROM {_ELEMENTS} GROUP BY request_id) USING (request_id))"""
 
-_FEATURE_KEYS = ", ".join(f"""TRY_CAST(element ->> '$."{key}"' AS DOUBLE) AS {name}""" for name, key in _KEYS.items())
+_FEATURE_KEYS = ", ".join(
+    f"""TRY_CAST(element ->> '$."{key}"' AS DOUBLE) AS {name}""" for key, name in FEATURE_COLUMNS.items()
+)
 
 REQUEST_RECORDS_SCAN = f"""
 SELECT request_id, record_no, {_FEATURE_KEYS}

@@ -29,6 +29,7 @@ _FORMAT_OPTIONS = {"parquet": {}, "json": {}, "csv": {"header": "true", "escape"
 
 @dataclass(frozen=True)
 class _Version:
+    file_format: str
     number: int = 0
     schema: dict | None = None
     folders: Sequence[str] = ()
@@ -39,7 +40,10 @@ class _Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location`` with one writer at a time. Only upserting needs the ``key``; it may hold nulls."""
+    """A table at ``location`` with one writer at a time.
+
+    Readers need only the location. ``key``, which may hold nulls, is for upserts, and ``file_format`` for a new table.
+    """
 
     spark: SparkSession
     location: str
@@ -80,7 +84,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         version = self._current()
-        self._commit(version, schema=rows.schema.jsonValue(), folders=[self._write(rows)], upserts=[])
+        self._commit(version, schema=rows.schema.jsonValue(), folders=[self._write(version, rows)], upserts=[])
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -148,25 +152,28 @@ class Table:
         return folder if "/" in folder else f"{self.location}/{folder}"
 
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        return reader.schema(StructType.fromJson(version.schema)).load([self._path(name) for name in folders])
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [self._path(folder) for folder in folders]
+        return self.spark.read.load(paths, version.file_format, schema, **_FORMAT_OPTIONS[version.file_format])
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, version: _Version, rows: DataFrame) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).save(self._path(folder))
+        rows.write.save(self._path(folder), version.file_format, **_FORMAT_OPTIONS[version.file_format])
         return folder
 
     def _write_more(self, rows: DataFrame) -> tuple[_Version, str]:
         """Write rows in the table's columns; the first rows of a table decide what those are."""
         version = self._current()
         if not version.number:
-            version = _Version(schema=rows.schema.jsonValue())
+            version = dataclasses.replace(version, schema=rows.schema.jsonValue())
         fields = StructType.fromJson(version.schema).toNullable()
-        return version, self._write(rows.select(*(rows[field.name].cast(field.dataType) for field in fields)))
+        return version, self._write(version, rows.select(*(rows[field.name].cast(field.dataType) for field in fields)))
 
     def _current(self) -> _Version:
         path = filesystem.last_matching(self.spark, f"{self.location}/_versions/*.json")
-        return _Version(**json.loads(filesystem.read_text(self.spark, path))) if path else _Version()
+        return _Version(**json.loads(filesystem.read_text(self.spark, path))) if path else _Version(self.file_format)
 
     def _commit(self, previous: _Version, **changes) -> None:
         version = dataclasses.replace(previous, number=previous.number + 1, **changes)

@@ -11,11 +11,10 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from fenceline.domain.posts import POST_RULES
-from fenceline.domain.specimens import FEATURES
+from fenceline.domain.specimens import FEATURE_COLUMNS, FEATURES
 from fenceline.sources.catalog import table_path
 from tests.support import write_rows
 
-KEYS = [name.replace("_", " ") for name in FEATURES]
 CHANNELS = ["referral", "paid advertising", "email marketing", "social media"]
 FIRST_POST_ID = 2**53 + 1
 
@@ -179,21 +178,22 @@ def _measurements(rng: random.Random) -> list[float]:
 
 
 def _specimens(rng: random.Random) -> list[dict]:
-    rows = []
+    rows, columns = [], FEATURE_COLUMNS.values()
     for i in rng.sample(range(-50, 500), 89):
         values = [rng.choice([None, math.nan, math.inf, -math.inf, 1e4, *[x] * 30]) for x in _measurements(rng)]
-        rows.append({"specimen_id": i, **dict(zip(FEATURES, values)), "target": rng.choice([0, 0, 1, 1, None, -1, 9])})
+        rows.append({"specimen_id": i, **dict(zip(columns, values)), "target": rng.choice([0, 0, 1, 1, None, -1, 9])})
     return [*rows, {"specimen_id": 2**60, "target": 1}]
 
 
 def _holdout_files(rng: random.Random) -> list[dict]:
-    full = "\n".join([",".join(KEYS), *(",".join(map(str, _measurements(rng))) for _ in range(12))]) + "\n"
+    full = "\n".join([",".join(FEATURES), *(",".join(map(str, _measurements(rng))) for _ in range(12))]) + "\n"
     texts = {
         "full.csv": full,
         "a b+c%20é.csv": full.replace("\n", "\r\n"),
-        "_reordered.csv": "\n\nnote,lens gain,mean radius,mean radius\nx,1,2,3\n\n,NA, 0.5 \ny\n1,2,3,4,5\n \nz,inf,1e999",
+        "_reordered.csv": "\n\nnote,lens gain,mean radius,mean radius\n"
+        "x,1,2,3\n\n,NA, 0.5 \ny\n1,2,3,4,5\n \nz,inf,1e999",
         "types.csv": "a,b,c,d,,mean_radius\n1,1.0,9223372036854775808,NULL,x, 7\n-2,2,1,,1,+8\r",
-        "header only.csv": ",".join(KEYS),
+        "header only.csv": ",".join(FEATURES),
         "empty.csv": "",
         "blank.csv": "\r\n\n",
         "other.CSV": full,
@@ -203,7 +203,7 @@ def _holdout_files(rng: random.Random) -> list[dict]:
 
 
 def _score_requests(rng: random.Random) -> list[dict]:
-    valid = [json.dumps([dict(zip(KEYS, _measurements(rng))) for _ in range(1 + i % 5)]) for i in range(20)]
+    valid = [json.dumps([dict(zip(FEATURES, _measurements(rng))) for _ in range(1 + i % 5)]) for i in range(20)]
     odd = [None, " \n", "[", "[]", "{}", "[{}]", "[{},1]", '[{},{"lens gain":"1"}]', ' [{"x":[1],"lens gain":9e3}] ']
     rows = [
         {
@@ -222,14 +222,15 @@ def _model_bundles(rng: random.Random) -> list[dict]:
         node = {"round_no": round_no, "node_no": node_no}
         if node_no >= 2**8 or rng.random() < 0.3:
             return [{**node, "leaf_value": rng.gauss(0, 1)}]
-        split = {"feature": rng.choice(KEYS), "threshold": rng.randint(-9, 9) / 10, "missing_left": rng.random() < 0.5}
+        feature, threshold = rng.choice(FEATURES), rng.randint(-9, 9) / 10
+        split = {"feature": feature, "threshold": threshold, "missing_left": rng.random() < 0.5}
         return [*tree(round_no, 2 * node_no), {**node, **split}, *tree(round_no, 2 * node_no + 1)]
 
     return [
         {
             "bundle_id": bundle_id,
             "base_margin": rng.gauss(0, 1),
-            "scaler": [{"feature": key, "mean": rng.random(), "std": 2.0} for key in KEYS[: bundle_id % 3]],
+            "scaler": [{"feature": key, "mean": rng.random(), "std": 2.0} for key in FEATURES[: bundle_id % 3]],
             "nodes": [node for round_no in range(1, 4 + bundle_id % 4) for node in tree(round_no)],
         }
         for bundle_id in (3, 2**40 + 1, 1)

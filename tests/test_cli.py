@@ -26,16 +26,17 @@ def test_further_posts_are_added_to_the_analysed_ones(spark, tmp_path):
 
 def test_a_trained_model_answers_files_and_requests(spark, tmp_path):
     model, test_set, answers, responses = (str(tmp_path / name) for name in ("model", "test", "answers", "responses"))
-    labelled = "cell size,sick\n" + "".join(f"{i % 10},{int(i % 10 > 4)}\n" for i in range(100))
+    labelled = "cell_size.mm,sick\n" + "".join(f"{i % 10},{int(i % 10 > 4)}\n" for i in range(100))
     dataset = write_files(tmp_path / "dataset", {"data.csv": labelled})
-    settings = ["--label", "sick", "--scale", "cell size", "--rounds", "2"]
+    settings = ["--label", "sick", "--scale", "cell_size.mm", "--rounds", "2"]
     main(["classifier", "train", "--dataset", dataset, "--test-set", test_set, "--model", model, *settings])
 
-    main(["score-folder", model, write_files(tmp_path / "waiting", {"a.csv": "cell size\n9\n1\n", "b.csv": ""}), answers])
+    waiting = write_files(tmp_path / "waiting", {"a.csv": "cell_size.mm\n9\n1\n", "b.csv": ""})
+    main(["score-folder", model, waiting, answers])
     expected = [("a.csv", "ok", 2, '{"predictions":[1,0]}'), ("b.csv", "error", 0, None)]
     assert rows_of(Table(spark, answers).read()) == expected
 
-    request = json.dumps({"request_id": 1, "payload": json.dumps([{"cell size": 0}, {"cell size": 8}])})
+    request = json.dumps({"request_id": 1, "payload": json.dumps([{"cell_size.mm": 0}, {"cell_size.mm": 8}])})
     main(["serve", model, write_files(tmp_path / "requests", {"a.json": request}), responses, "--format", "json"])
     assert rows_of(spark.read.parquet(responses)) == [(1, "ok", 2, '{"predictions":[0,1]}')]
 

@@ -3,12 +3,12 @@ import random
 
 import pytest
 
+from fenceline.domain.specimens import FEATURES
 from fenceline.model.serving import read_requests
 from fenceline.plans.requests import request_payload_build
 from fenceline.plans.requests_sql import FILE_RECORDS
 from fenceline.session import temporary_settings
 from tests import brute_force
-from tests.odd_tables import KEYS
 from tests.support import rows_of, run_sql
 
 # Made-up payloads, most of them deliberately broken.
@@ -74,7 +74,7 @@ def mutations(count: int) -> list[str]:
 def test_payloads_are_read_as_a_strict_json_parser_reads_them(spark, ansi):
     with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         requests = spark.createDataFrame([(payload,) for payload in PAYLOADS + mutations(5000)], "payload string")
-        for payload, *outcome in read_requests(requests, ["a_b", "c"]).collect():
+        for payload, *outcome in read_requests(requests, ["a b", "c"]).collect():
             assert tuple(outcome) == brute_force.read_payload(payload, ["a b", "c"]), payload
 
 
@@ -87,10 +87,10 @@ def test_a_fault_at_the_end_of_a_very_long_payload_is_found(spark):
 def test_both_encodings_of_a_file_give_back_its_rows(spark, data_dir):
     expected = {}
     for file_name, _, *values in rows_of(run_sql(f"SELECT * FROM {FILE_RECORDS}", data_dir)):
-        expected.setdefault(file_name, []).append(dict(zip(KEYS, values)))
+        expected.setdefault(file_name, []).append(dict(zip(FEATURES, values)))
     payloads = request_payload_build(spark, data_dir).collect()
     assert sorted(row["file_name"] for row in payloads) == sorted(expected)
     for file_name, n_records, records_json, columns_json in payloads:
         records = expected[file_name]
         assert (n_records, json.loads(records_json)) == (len(records), records)
-        assert json.loads(columns_json) == {key: [record[key] for record in records] for key in KEYS}
+        assert json.loads(columns_json) == {key: [record[key] for record in records] for key in FEATURES}

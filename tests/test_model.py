@@ -1,20 +1,31 @@
 import math
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from fenceline.domain.specimens import FEATURES
-from fenceline.model.bundle import Bundle, MissingBundleError, Node, all_bundles, load_bundle, newest_bundle, save_bundle
+from fenceline.model.bundle import (
+    Bundle,
+    MissingBundleError,
+    Node,
+    all_bundles,
+    load_bundle,
+    newest_bundle,
+    save_bundle,
+)
 from fenceline.model.evaluation import binary_figures
-from fenceline.model.scaler import fit_scaler, standardise
+from fenceline.model.forest import Forest
+from fenceline.model.scaler import Scale, fit_scaler, standardise
 from fenceline.model.scoring import score
 from fenceline.model.split import training_condition
 from fenceline.model.task import Task
 from fenceline.model.training import Boosting, train
 from fenceline.operators.batches import map_batches
+from fenceline.plans.inputs import read_specimens
 from fenceline.session import temporary_settings
 from fenceline.sources.catalog import read_table
 from tests import brute_force
@@ -48,12 +59,35 @@ def test_a_feature_that_the_model_needs_must_be_given(spark):
 
 
 def test_scores_equal_a_walk_of_one_row_at_a_time(spark, odd_tables):
-    specimens = read_table(spark, odd_tables, "specimens")
+    specimens = read_specimens(spark, odd_tables)
     for bundle in all_bundles(read_table(spark, odd_tables, "model_bundles")):
         for row in score(specimens, bundle, FEATURES).collect():
             assert row["probability"] == pytest.approx(brute_force.probability(bundle, row.asDict()), rel=1e-14)
 
 
+@pytest.mark.parametrize(("n_trees", "depth"), [(0, 0), (3, 0), (300, 2), (2, 6), (20, 9)])
+def test_forests_of_any_size_score_as_a_walk_does(n_trees, depth):
+    rng, features = random.Random(8), list("abcdef")
+
+    def node(round_no, node_no):
+        if node_no >= 2**depth:
+            return Node(round_no, node_no, leaf_value=rng.gauss(0, 0.2))
+        threshold = rng.choice([-math.inf, math.inf, *range(-9, 10)])
+        return Node(round_no, node_no, rng.choice(features), threshold, rng.random() < 0.5)
+
+    nodes = tuple(node(round_no + 1, node_no) for round_no in range(n_trees) for node_no in range(1, 2 ** (depth + 1)))
+    bundle = Bundle(1, -0.5, (Scale("a", 1.0, 2.0),), nodes)
+    rows = [[rng.choice([math.nan, -math.inf, *range(-10, 11)]) for _ in features] for _ in range(40)]
+    forest = Forest(bundle, features)
+
+    def walked(model):
+        return pytest.approx([brute_force.probability(model, dict(zip(features, row))) for row in rows], rel=1e-14)
+
+    assert forest.probabilities(np.array(rows)) == walked(bundle)
+    if n_trees:
+        assert forest.probabilities_by_tree(np.array(rows))[:, 1] == walked(bundle.as_of(2))
+
+
 @pytest.mark.parametrize(
     ("scores", "expected"),
     [

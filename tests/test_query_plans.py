@@ -26,7 +26,8 @@ def query_plan(spark, odd_tables, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["lifetime_value", "engagement_rates", "acquisition_csv_scan", "csv_type_inference", "post_quartile_buckets"]
+    "name",
+    ["lifetime_value", "engagement_rates", "acquisition_csv_scan", "csv_type_inference", "post_quartile_buckets"],
 )
 def test_row_by_row_results_are_made_in_the_jvm_without_a_shuffle(query_plan, name):
     assert not re.search(r"\bExchange|Window|Python|InPandas|InArrow|NestedLoop|Cartesian", query_plan(name))

@@ -20,7 +20,7 @@ from fenceline.sources.table import Table
 from tests import brute_force
 from tests.support import given_tables, rows_of, run_sql, write_files
 
-TASK = Task("id", "label", ["a_b", "c"], scaled=["a_b"])
+TASK = Task("id", "label", ["a.b c", "d_e"], scaled=["a.b c"])
 QUICK = Boosting(rounds=3)
 COIN = Bundle(7, 0.0, (), (Node(1, 1, leaf_value=0.0),))
 
@@ -33,7 +33,8 @@ def examples():
 
 @pytest.fixture
 def rows(spark):
-    return spark.createDataFrame(examples(), "id bigint, a_b double, c double, label int").coalesce(2).checkpoint()
+    schema = "id bigint, `a.b c` double, d_e double, label int"
+    return spark.createDataFrame(examples(), schema).coalesce(2).checkpoint()
 
 
 @pytest.fixture(scope="module")
@@ -48,8 +49,8 @@ def test_serving_restores_what_training_saved_and_validation_rows_have_no_influe
     test_set, model = str(tmp_path / "test"), str(tmp_path / "model")
 
     def train_on(name, records):
-        text = "a b,c,label\n" + "".join(f"{a},{c},{'' if label is None else label}\n" for _, a, c, label in records)
-        dataset = write_files(tmp_path / name, {"data.csv": text})
+        lines = [f"{a},{c},{'' if label is None else label}" for _, a, c, label in records]
+        dataset = write_files(tmp_path / name, {"data.csv": "\n".join(["a.b c,d_e,label", *lines])})
         return run_classifier(spark, "train", test_set, model, dataset, TASK, QUICK)
 
     with pytest.raises(MissingBundleError, match="train one first"):
@@ -66,14 +67,15 @@ def test_serving_restores_what_training_saved_and_validation_rows_have_no_influe
     assert served == rows_of(trained.scores)
     assert [key for key, *_ in served] == list(range(141, 201))
     (folder,) = Table(spark, test_set).folders()
-    assert {part.read_text().splitlines()[0] for part in Path(folder).glob("*.csv")} == {"id,a b,c"}
+    assert {part.read_text().splitlines()[0] for part in Path(folder).glob("*.csv")} == {"id,a.b c,d_e"}
 
 
 def test_a_candidate_is_promoted_only_if_it_is_strictly_better(spark, rows, tmp_path, stop_before_commit):
     serving, candidate = str(tmp_path / "serving"), str(tmp_path / "candidate")
 
     def retrain():
-        return dict(retrain_and_promote_if_better(rows, TASK, serving, candidate, QUICK)["model", "is_chosen"].collect())
+        figures = retrain_and_promote_if_better(rows, TASK, serving, candidate, QUICK)
+        return dict(figures.select("model", "is_chosen").collect())
 
     save_bundle(spark, COIN, serving)
     with stop_before_commit("serving"):
