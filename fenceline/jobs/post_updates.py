@@ -49,19 +49,19 @@ class PostStore:
 
     def append(self, records: DataFrame, delivery_name: str) -> None:
         """Insert a delivery's new posts. Records of posts that were stored before it are refused."""
-        delivery, known = self._match(records)
+        delivery, known, n_known = self._match(records)
         name = F.lit(delivery_name)
         stored_before = known.where(~F.col("stored.inserted_by").eqNullSafe(name))
         self._refused_records.upsert(delivery.rejected(stored_before).withColumn("delivery", name))
-        new = delivery.accepted().join(known, "post_id", "left_anti")
+        new = delivery.accepted().join(broadcast_if_few(known, n_known), "post_id", "left_anti")
         self._posts.append(self._delivered(new, name, inserted_by=name))
 
     def upsert(self, records: DataFrame, delivery_name: str) -> None:
         """Insert a delivery's new posts and replace all exported values of the known ones."""
-        delivery, known = self._match(records)
+        delivery, known, n_known = self._match(records)
         name = F.lit(delivery_name)
         self._refused_records.upsert(delivery.rejected().withColumn("delivery", name))
-        posts = delivery.accepted().join(known, "post_id", "left")
+        posts = delivery.accepted().join(broadcast_if_few(known, n_known), "post_id", "left")
         posts = posts.withColumn("account_id", F.coalesce("stored.account_id", "account_id"))
         inserted_by = F.when(F.col("stored").isNull(), name).otherwise(F.col("stored.inserted_by"))
         self._posts.upsert(self._delivered(posts, name, inserted_by))
@@ -86,14 +86,14 @@ class PostStore:
         stored = posts.select("post_id", *kept, reading_order().alias("stored_reading"))
         self._posts.upsert(stored.join(lookup, "post_id").where(reading_order() > F.col("stored_reading")))
 
-    def _match(self, records: DataFrame) -> tuple[Delivery, DataFrame]:
-        """Judge a delivery and look up its accepted posts. For a small one the stored posts are not shuffled."""
+    def _match(self, records: DataFrame) -> tuple[Delivery, DataFrame, int]:
+        """Judge a delivery, then find and count its stored posts. A small delivery does not shuffle the table."""
         if "account_id" not in records.columns:
             records = records.withColumn("account_id", F.lit(None).cast("bigint"))
         delivery = Delivery.of(records, POST_RULES, carry=["account_id"]).checkpointed()
         stored = self.read().select("post_id", F.struct("account_id", "inserted_by").alias("stored"))
         known = stored.join(broadcast_if_small(delivery.accepted().select("post_id")), "post_id", "left_semi")
-        return delivery, broadcast_if_small(known)
+        return delivery, *checkpoint_and_count(known)
 
     @staticmethod
     def _delivered(posts: DataFrame, delivery_name: Column, inserted_by: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +45,18 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
     scaler = fit_scaler(rows, task.scaled)
     labelled = standardise(rows.where(task.is_labelled()), task.scaled, scaler)
     n_rows, *medians = labelled.agg(
-        F.count("*"), *(F.zeroifnull(F.percentile_approx(named(name), 0.5, 1_000)) for name in task.features)
+        F.count("*"), *(F.zeroifnull(F.percentile_approx(named(name), 0.5, 100)) for name in task.features)
     ).first()
     if not n_rows:
         raise ValueError("There are no labelled rows to train on.")
 
-    filled = [F.coalesce(named(name), F.lit(median)) for name, median in zip(task.features, medians)]
-    examples = labelled.select(named(task.label).cast("double").alias("label"), F.array(*filled).alias("values"))
     spark = rows.sparkSession
-    examples = examples.repartition(boosting.partitions or _partitions(spark, n_rows))
+    filled = {f"x{i}": F.coalesce(named(name), F.lit(medians[i])) for i, name in enumerate(task.features)}
+    examples = (
+        labelled.select(named(task.label).cast("double"), *filled.values())
+        .toDF("label", *filled)
+        .repartition(boosting.partitions or _partitions(spark, n_rows))
+    )
     classifier = GBTClassifier(
         maxIter=boosting.rounds,
         maxDepth=boosting.max_depth,
@@ -64,7 +67,7 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
     )
     # With a checkpoint folder in place, MLlib cuts the lineage of its running predictions every ten trees.
     shared_folder(spark)
-    model = classifier.fit(examples.select("label", array_to_vector(F.col("values")).alias("features")))
+    model = classifier.fit(VectorAssembler(inputCols=list(filled), outputCol="features").transform(examples))
     return Bundle(bundle_id, 0.0, scaler, tuple(_nodes(spark, model, task.features, medians)))
 
 

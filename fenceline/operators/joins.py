@@ -34,9 +34,17 @@ def join_groups(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Equi-join on ``keys`` with null matching null, as it does in ``groupBy``. The keys appear once."""
+    """Equi-join on ``keys`` with null matching null, as it does in ``groupBy``. The keys appear once.
+
+    Without keys all rows are one group, whose single row of results comes in as a scalar subquery.
+    """
     if not keys:
-        raise ValueError("A join needs at least one key.")
+        if how != "inner":
+            raise ValueError(f"A {how} join needs at least one key.")
+        result = F.col("_group")
+        joined = rows.withColumn("_group", groups.select(F.struct("*")).scalar()).where(result.isNotNull())
+        joined = joined.select("*", "_group.*").drop(result)
+        return joined if condition is None else joined.where(condition)
     twins = {key: f"_{key}_of_group" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     if condition is not None:

@@ -86,9 +86,9 @@ def trim_repeatedly(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
             )
         )
         passes.append(this_pass)
-        unfinished = broadcast_if_small(this_pass.where(F.col("n_removed") > 0).select(*keys))
+        unfinished = broadcast_if_small(this_pass.where(F.col("n_removed") > 0).select(*keys, "n_removed"))
         kept = fenced.where(outlier_side(F.col(value)).isNull()).select(*frequencies.columns)
-        frequencies, n_distinct = checkpoint_and_count(join_groups(kept, unfinished, keys, "left_semi"))
+        frequencies, n_distinct = checkpoint_and_count(join_groups(kept, unfinished, keys).drop("n_removed"))
     passes.append(_trim_in_tasks(frequencies, keys, value, first_pass=len(passes) + 1))
     return reduce(DataFrame.unionByName, passes)
 

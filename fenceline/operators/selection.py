@@ -89,9 +89,7 @@ def _holding_their_rank(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _first_pass(
-    items: DataFrame, keys: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
-) -> DataFrame:
+def _first_pass(items: DataFrame, keys: Sequence[str], ranks: Callable[[Column], Sequence[Column]]) -> DataFrame:
     wanted = [
         F.struct(F.lit(slot).alias("slot"), rank.cast("bigint").alias("rank"))
         for slot, rank in enumerate(ranks(F.col("n")), start=1)

@@ -21,9 +21,12 @@ from pyspark.sql.types import StructType
 from fenceline.operators.joins import join_groups
 from fenceline.sources import filesystem
 
-# Readers apply upserts on the fly; once there are this many, the table is rewritten.
+# Readers apply upserts on the fly; once there are this many, they are merged into one.
 MAX_UPSERTS = 16
 
+# The whole table is rewritten only when its upserts have grown to this share of its bytes.
+REWRITE_AT_SHARE = 0.25
+
 _FORMAT_OPTIONS = {"parquet": {}, "json": {}, "csv": {"header": "true", "escape": '"'}}
 
 
@@ -35,7 +38,7 @@ class _Version:
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     upsert_key: Sequence[str] = ()
-    appends_counted: int = 0
+    counted_through: str | None = None
 
 
 @dataclass(frozen=True)
@@ -99,11 +102,13 @@ class Table:
     def accumulate(self, ledger: Table, summarise: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table equal to its starting totals plus ``summarise`` of the append-only ``ledger``.
 
-        Every column but the key must be additive. Only appends that are not counted yet are read, and their
-        number is committed together with the totals, so none is missed or counted twice after a stop.
+        Every column but the key must be additive. Only appends that are not counted yet are read, and the last of
+        them is recorded together with the totals, so none is missed or counted twice after a stop.
         """
-        entries = ledger._current()
-        uncounted = entries.folders[self._current().appends_counted :]
+        entries, last = ledger._current(), self._current().counted_through
+        if last and last not in entries.folders:
+            raise ValueError(f"The ledger at {ledger.location} was rewritten, so its totals must be rebuilt.")
+        uncounted = entries.folders[entries.folders.index(last) + 1 :] if last else entries.folders
         if not uncounted:
             return
         totals = self.read()
@@ -115,7 +120,7 @@ class Table:
             .agg(*sums, F.bool_or("_changed").alias("_changed"))
             .where("_changed")
         )
-        self._upsert(updated, appends_counted=len(entries.folders))
+        self._upsert(updated, counted_through=uncounted[-1])
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, so that readers have no upserts to apply."""
@@ -137,7 +142,17 @@ class Table:
         version, folder = self._write_more(rows)
         self._commit(version, upserts=[*version.upserts, folder], upsert_key=self.key, **changes)
         if len(version.upserts) + 1 >= MAX_UPSERTS:
+            self._merge_upserts()
+
+    def _merge_upserts(self) -> None:
+        def size(folders: Sequence[str]) -> int:
+            return sum(filesystem.size(self.spark, self._path(folder)) for folder in folders)
+
+        version = self._current()
+        if size(version.upserts) >= REWRITE_AT_SHARE * size(version.folders):
             self.compact()
+        else:
+            self._commit(version, upserts=[self._write(version, self._newest_upserts(version))])
 
     def _newest_upserts(self, version: _Version) -> DataFrame:
         layers = [self._scan(version, [folder]) for folder in version.upserts]

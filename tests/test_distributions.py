@@ -111,6 +111,16 @@ def test_trimming_goes_on_until_a_pass_removes_nothing(spark, either_size):
     assert (len(found), set(found)) == (len(expected), expected)
 
 
+def test_without_keys_all_rows_are_one_group(spark, either_size):
+    values = [None, *(3**i for i in range(12))]
+    rows = grouped(spark, {"only": values})
+    expected = rows.withColumn("bucket", F.ntile(4).over(Window.orderBy("value", "id")))
+    assert_same(assign_buckets(rows, [], "value", "id", "bucket"), expected)
+    assert_same(outliers(rows, [], "value"), outliers(rows, ["name"], "value"))
+    assert rows_of(trim_repeatedly(rows, [], "value")) == brute_force.trimming_passes(values)
+    assert trim_repeatedly(rows.where("value < 0"), [], "value").collect() == []
+
+
 def test_row_numbers_of_a_hot_group_run_across_partitions(spark, either_size):
     rows = spark.range(5000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("key"))
     order = [F.hash("id") % 5, F.desc("id")]

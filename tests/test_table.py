@@ -42,6 +42,16 @@ def test_the_newest_upsert_wins_before_and_after_compaction(table, pairs, monkey
     assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3), ("d", 5)]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr("fenceline.sources.table.MAX_UPSERTS", 2)
+    table.replace(spark.range(50_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")))
+    (base,) = table.folders()
+    for change in [("7", -1), ("8", -2), ("7", -3)]:
+        table.upsert(pairs(change))
+    assert (table.folders()[0], len(table.folders()), table.read().count()) == (base, 2, 50_000)
+    assert rows_of(table.read().where("value < 0")) == [("7", -3), ("8", -2)]
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
 def test_a_stopped_write_changes_nothing(table, pairs, stop_before_commit, write):
     table.replace(pairs(("a", 1)))
@@ -74,6 +84,9 @@ def test_totals_count_each_append_once(spark, table, pairs, tmp_path, stop_befor
         table.accumulate(ledger, summarise)
         table.compact()
         assert rows_of(table.read()) == [(None, 5), ("a", 103), ("b", 100)]
+    ledger.compact()
+    with pytest.raises(ValueError, match="rewritten"):
+        table.accumulate(ledger, summarise)
 
 
 def test_existing_paths_are_neither_overwritten_nor_marked_for_removal(spark, tmp_path):
