@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, generated code is compiled again for every stream and its tasks.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

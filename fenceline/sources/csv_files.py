@@ -58,7 +58,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Read ``file_name``, ``record_no`` (from 1) and text cells that take ``names`` by position.
 
-    Quoted cells may hold line breaks. ``malformed`` marks records with another number of fields.
+    Quoted cells may hold line breaks, though a CR that ends the last cell is taken for part of the line end.
+    ``malformed`` marks records with another number of fields.
     """
     schema = StructType([StructField(name, StringType()) for name in (*names, "_unparsed")])
     is_large = F.col("_metadata.file_size") > MAX_BYTES_IN_ONE_TASK

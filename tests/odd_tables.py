@@ -89,6 +89,8 @@ def _acquisition_lines() -> list[dict]:
         *file_lines("conflict.csv", "1002,social media,25,0.5,31", "7,referral,1,1,1"),
         *file_lines("unknown.csv", '1004,"radio, ""local""",1,0.1,9', "1005, referral,1,0.1,9"),
         *file_lines("header only.csv"),
+        *file_lines("controls.csv", "2001,refer\rral,1,1,1", "2002,referral,1,1,1\r", "2003,referral,1,1,1\n"),
+        *file_lines("escapes.csv", "2004,a\x00\x01b,1,1,1", '2005,"a\\""b",1,1,1', "#2006,referral,1,1,1"),
         *file_lines(
             "dirty.csv",
             "id,channel,cost,rate,revenue",
@@ -127,13 +129,14 @@ def _posts(rng: random.Random) -> list[dict]:
     return [
         *rows,
         post(1, post_type="😀", impressions=4 * 10**12, likes=3 * 10**12),
-        post(2, post_type="￮", impressions=0, data_comment=""),
+        post(2, post_type="\uffee", impressions=0, data_comment=""),
         post(3, post_type="live"),
         post(-4, post_type="live", impressions=0),
     ]
 
 
 def _post_exports() -> list[dict]:
+    captions = ["\x00", "\ufeffa", " ", "\\", '\\"', '""', "#", "\r", "\n"]
     dirty = [
         {"likes": "12.5"},
         {"likes": "1,204", "description": "NA"},
@@ -155,6 +158,9 @@ def _post_exports() -> list[dict]:
         export("copies.csv", 2, "+13.0", publish_time=" 2024-01-02T07:05:00"),
         export("copies.csv", 3, 1, plays="1"),
         export("single.csv", 1, 1),
+        export("controls.csv", 1, 21, saves="1\r"),
+        export("controls.csv", 2, "\r"),
+        *(export("controls.csv", i, 20 + i, description=text) for i, text in enumerate(captions, start=3)),
         *(export("dirty.csv", i, 11, **changes) for i, changes in enumerate(dirty, start=1)),
     ]
 

@@ -10,7 +10,7 @@ from fenceline.session import temporary_settings
 
 # Made-up cells, many of them deliberately corrupted, with what each reader must make of them.
 INTEGERS = {"3": 3, " +3.00 ": 3, "-0": 0, "007": 7, "9007199254740993.0": 2**53 + 1, str(-(2**63)): -(2**63)}
-NOT_INTEGERS = ["12.5", "1,204", "9.1E+15", "3.", ".0", str(2**63), "\t3", "3\n", "3 ", "٣", "3L", "-", " ", "NA"]
+NOT_INTEGERS = ["12.5", "1,204", "9.1E+15", "3.", ".0", str(2**63), "\t3", "3\n", "3\u00a0", "٣", "3L", "-", " ", "NA"]
 NUMBERS = {"1": 1.0, " -.5 ": -0.5, "5.": 5.0, "+1.5E-2": 0.015, "1e-999": 0.0}
 NOT_NUMBERS = ["12,50", "7.5f", "7d", "inf", "Infinity", "nan", "1e999", "0x1p3", ".", "1e", "1\n", "NaN"]
 TIMES = {

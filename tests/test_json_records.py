@@ -16,8 +16,8 @@ PAYLOADS = [
     None,
     "",
     " \t\r\n",
-    " ",
-    "﻿[{}]",
+    "\u00a0",
+    "\ufeff[{}]",
     "null",
     "12",
     '"[{}]"',
