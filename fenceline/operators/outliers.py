@@ -7,15 +7,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fenceline.functions.numeric import FENCE_REACH, outlier_side
-from fenceline.operators.joins import broadcast_if_small, join_groups
+from fenceline.functions.numeric import FENCE_REACH, bucket_end, outlier_side, tukey_fences
+from fenceline.operators.joins import broadcast_if_few, broadcast_if_small, join_groups
 from fenceline.operators.lineage import checkpoint, checkpoint_and_count
-from fenceline.operators.quartiles import BOX_STATS, boxes
+from fenceline.operators.metrics import Metrics, metric_values, summarise_metrics
+from fenceline.operators.quartiles import BOX_STATS, QUARTILES, boxes
+
+# The most rows of one group that are gathered in an array.
+MAX_GROUP_IN_ARRAY = 10_000
 
 # A tally of at most this many distinct values is trimmed inside tasks rather than by a Spark job per pass.
 MAX_TALLY_IN_TASK = 1_000_000
@@ -50,6 +54,40 @@ def outlier_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return _summarise_fenced(_with_box(frequencies, keys, value), keys, value)
 
 
+def outliers_of_many_groups(rows: DataFrame, metrics: Metrics, group: str) -> DataFrame:
+    """Give each ``group`` and metric its size ``n``, its box and ``n_outliers``, where most groups are small.
+
+    Counting does not shrink a small group, so its rows are shuffled once, for all metrics, and sorted as arrays.
+    Only the large groups are found by selection.
+    """
+    is_large = F.col("count") > MAX_GROUP_IN_ARRAY
+    large, n_large = checkpoint_and_count(rows.groupBy(group).count().where(is_large).select(group))
+    large, columns = broadcast_if_few(large, n_large), [group, "metric", "n", *BOX_STATS, "n_outliers"]
+    summary = _summarise_small(join_groups(rows, large, [group], "left_anti"), metrics, group).select(columns)
+    if not n_large:
+        return summary
+    values = metric_values(join_groups(rows, large, [group], "left_semi"), metrics, [group])
+    return summary.union(outlier_summary(values, [group, "metric"], "metric_value").select(columns))
+
+
+def _summarise_small(rows: DataFrame, metrics: Metrics, group: str) -> DataFrame:
+    def listed(value: Column) -> dict[str, Column]:
+        return {"n": F.count("*"), "values": F.sort_array(F.collect_list(value))}
+
+    # The array lacks the nulls, which sort first. A quartile among them gets a negative index, and so null.
+    n, n_null = F.col("n"), F.col("n") - F.size("values")
+    quartiles = {
+        name: F.when(n >= bucket, F.get("values", (bucket_end(n, bucket, 4) - n_null - 1).cast("int")))
+        for bucket, name in enumerate(QUARTILES, start=1)
+    }
+    return (
+        summarise_metrics(rows.repartition(group), [group], metrics, listed)
+        .withColumns(quartiles)
+        .withColumns(tukey_fences(F.col("q1"), F.col("q3")))
+        .withColumn("n_outliers", F.size(F.filter("values", lambda x: outlier_side(x).isNotNull())).cast("bigint"))
+    )
+
+
 def _with_box(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return join_groups(frequencies, broadcast_if_small(boxes(frequencies, keys, value, "frequency")), keys)
 

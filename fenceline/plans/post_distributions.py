@@ -14,7 +14,14 @@ from fenceline.functions.numeric import outlier_side
 from fenceline.operators.joins import broadcast_if_small
 from fenceline.operators.lineage import checkpoint
 from fenceline.operators.metrics import Metrics, metric_values
-from fenceline.operators.outliers import fences, outlier_summary, outliers, tally, trim_repeatedly
+from fenceline.operators.outliers import (
+    fences,
+    outlier_summary,
+    outliers,
+    outliers_of_many_groups,
+    tally,
+    trim_repeatedly,
+)
 from fenceline.operators.quartiles import BOX_STATS, assign_buckets, bucket_breaks, metric_boxes
 from fenceline.operators.ranking import row_numbers
 from fenceline.operators.sketches import estimated_boxes
@@ -69,9 +76,8 @@ def named_metric_distribution(spark: SparkSession, data_dir: str, metrics: Metri
 
 def account_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account the quartiles, fences and number of outliers of each metric among its own posts."""
-    keys = ["account_id", "metric"]
-    summary = outlier_summary(_metric_values(spark, data_dir, "account_id"), keys, "metric_value")
-    return summary.select(*keys, F.col("n").alias("n_posts"), *BOX_STATS, "n_outliers")
+    summary = outliers_of_many_groups(read_table(spark, data_dir, "posts"), post_metrics(), "account_id")
+    return summary.withColumnRenamed("n", "n_posts")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

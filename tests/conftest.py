@@ -12,6 +12,8 @@ from tests.support import given_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run many tiny jobs, for which the optimising compiler only takes cores away.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -38,6 +40,7 @@ def either_size(request, monkeypatch):
     """Run a test twice, the second time with limits so low that a few rows take the way of very large inputs."""
     if request.param == "large":
         monkeypatch.setattr("fenceline.operators.joins.MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr("fenceline.operators.outliers.MAX_GROUP_IN_ARRAY", 5)
         monkeypatch.setattr("fenceline.operators.outliers.MAX_TALLY_IN_TASK", 8)
         monkeypatch.setattr("fenceline.operators.quoted_lines.LINES_PER_STRETCH", 3)
         monkeypatch.setattr("fenceline.operators.ranking.MAX_ROWS_IN_ONE_TASK", 0)

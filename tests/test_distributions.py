@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fenceline.operators.outliers import outlier_summary, outliers, trim_repeatedly
+from fenceline.operators.outliers import outlier_summary, outliers, outliers_of_many_groups, trim_repeatedly
 from fenceline.operators.profiling import category_counts
 from fenceline.operators.quartiles import assign_buckets, boxes, bucket_breaks, bucket_composition
 from fenceline.operators.ranking import row_numbers
@@ -102,6 +102,15 @@ def test_only_values_strictly_outside_the_fences_are_outliers(spark, either_size
     assert rows_of(summary) == [("an outlier", 1, 0, 16.0), ("null quartile", 0, 2, 1.5), ("on the fence", 0, 0, 5.0)]
 
 
+def test_small_and_large_groups_are_summarised_alike(spark, either_size):
+    found = outliers_of_many_groups(grouped(spark, GROUPS), {"same": F.col("value")}, "name").collect()
+    assert len(found) == len(GROUPS)
+    for name, _, n, *box, n_outliers in found:
+        values = GROUPS[name]
+        beyond = [x for x in values if x is not None and box[3] is not None and not box[3] <= float(x) <= box[4]]
+        assert (n, tuple(box), n_outliers) == (len(values), brute_force.box(values), len(beyond))
+
+
 def test_trimming_goes_on_until_a_pass_removes_nothing(spark, either_size):
     groups = {**GROUPS, "long tail": [None, *(3**i for i in range(12))]}
     del groups["beyond doubles"]
