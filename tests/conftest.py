@@ -12,8 +12,6 @@ from tests.support import given_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many tiny jobs, for which the optimising compiler only takes cores away.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
