@@ -15,7 +15,8 @@ from fenceline.functions.names import named
 from fenceline.model.bundle import Bundle, Node
 from fenceline.model.scaler import fit_scaler, standardise
 from fenceline.model.task import Task
-from fenceline.session import shared_folder, temporary_folder
+from fenceline.operators.lineage import checkpoint
+from fenceline.session import temporary_folder
 
 # Every tree level is a pass over the rows. A task with fewer rows than this costs more to start than to run.
 MIN_ROWS_PER_TASK = 5_000
@@ -52,7 +53,9 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
 
     spark = rows.sparkSession
     filled = {f"x{i}": F.coalesce(named(name), F.lit(medians[i])) for i, name in enumerate(task.features)}
-    examples = (
+    # MLlib pairs the rows with their running predictions by position. Reading a shuffle again after the loss of an
+    # executor could reorder them; a checkpoint cannot.
+    examples = checkpoint(
         labelled.select(named(task.label).cast("double"), *filled.values())
         .toDF("label", *filled)
         .repartition(boosting.partitions or _partitions(spark, n_rows))
@@ -65,8 +68,6 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
         minInstancesPerNode=boosting.min_rows_per_leaf,
         seed=boosting.seed,
     )
-    # With a checkpoint folder in place, MLlib cuts the lineage of its running predictions every ten trees.
-    shared_folder(spark)
     model = classifier.fit(VectorAssembler(inputCols=list(filled), outputCol="features").transform(examples))
     return Bundle(bundle_id, 0.0, scaler, tuple(_nodes(spark, model, task.features, medians)))
 

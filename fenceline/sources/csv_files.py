@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -38,20 +39,23 @@ def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark.read.format("text").option("lineSep", "\n"), folder)
 
 
-def _file_name(uri: str = "_metadata.file_path") -> Column:
-    escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The ``file_path`` below ``folder``, or all of it if ``folder`` is a glob pattern or the file itself."""
+    local_scheme = "^file:/+"
+    prefix = re.sub(local_scheme, "/", filesystem.qualified(spark, folder)) + "/"
+    path = F.url_decode(F.replace(F.regexp_replace("file_path", local_scheme, "/"), F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("file_name")
 
 
-def _numbered_lines(scan: DataFrame) -> DataFrame:
-    lines = scan.select(_file_name(), F.col("value").alias("line_text"), "_metadata.file_block_start")
-    numbered = number_as_stored(lines, ["file_name"], F.col("file_block_start"), "line_no")
-    return numbered.select("file_name", (F.col("line_no") - 1).alias("line_no"), "line_text")
+def _numbered_lines(scan: DataFrame, folder: str) -> DataFrame:
+    lines = scan.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
+    numbered = number_as_stored(lines, ["file_path"], F.col("file_block_start"), "line_no")
+    return numbered.select(_file_name(scan.sparkSession, folder), (F.col("line_no") - 1).alias("line_no"), "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``file_name``, ``line_no`` (0 for the header) and ``line_text``. Large files are split over tasks."""
-    lines = _numbered_lines(_scan_lines(spark, folder))
+    lines = _numbered_lines(_scan_lines(spark, folder), folder)
     return lines.withColumn("line_text", without_final_return(F.col("line_text")))
 
 
@@ -67,13 +71,14 @@ def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> Data
 
     # Left to detect CR LF by itself, the parser would also rewrite the line breaks inside quoted cells.
     reader = spark.read.format("csv").schema(schema).options(header=True, multiLine=True, lineSep="\n", **_QUOTING)
-    small = _scan(reader, folder).where(~is_large).select(_file_name(), "*")
+    small = _scan(reader, folder).where(~is_large).select("_metadata.file_path", *schema.names)
     is_empty_line = is_malformed & F.col(names[0]).eqNullSafe("\r")
-    records = number_as_stored(small.where(~is_empty_line), ["file_name"], F.lit(0), "record_no")
+    records = number_as_stored(small.where(~is_empty_line), ["file_path"], F.lit(0), "record_no")
+    records = records.select(_file_name(spark, folder), "record_no", *schema.names)
 
     large = _scan_lines(spark, folder).where(is_large)
     if not large.isEmpty():
-        texts = join_quoted_lines(_numbered_lines(large)).where(F.col("record_no") > 0)
+        texts = join_quoted_lines(_numbered_lines(large, folder)).where(F.col("record_no") > 0)
         cells = F.inline(F.array(F.from_csv("record_text", schema.toDDL(), _QUOTING)))
         records = records.unionByName(texts.select("file_name", "record_no", cells))
 
@@ -84,10 +89,11 @@ def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> Data
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``file_name`` and ``file_text``, one row per file, for files that are each one small request."""
     scan = _scan(spark.read.format("binaryFile"), folder)
-    texts = scan.select(_file_name(), F.col("content").cast("string").alias("file_text"))
+    file_name = _file_name(spark, folder)
+    texts = scan.select("_metadata.file_path", F.col("content").cast("string").alias("file_text"))
     # The scan skips files without bytes, so it is joined to its listing. The shuffle also packs the small files.
-    listed = filesystem.input_files(scan).select(_file_name("path"))
-    return listed.join(texts.hint("merge"), "file_name", "left").fillna("")
+    listed = filesystem.input_files(scan).select(file_name)
+    return listed.join(texts.select(file_name, "file_text").hint("merge"), "file_name", "left").fillna("")
 
 
 def read_inferred(spark: SparkSession, path: str, row_number: str) -> DataFrame:

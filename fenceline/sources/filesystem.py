@@ -43,11 +43,11 @@ def count_input_files(scan: DataFrame) -> int:
 
 
 def input_files(scan: DataFrame) -> DataFrame:
-    """Return the ``path`` of each file that Spark has listed for a scan, without copying them into Python."""
+    """Return the ``file_path`` of each file that Spark has listed for a scan, without copying them into Python."""
     spark = scan.sparkSession
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
+    return DataFrame(listed.toDF(), spark).toDF("file_path")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -55,6 +55,18 @@ def test_whole_texts_include_empty_files_and_no_other_endings(spark, tmp_path):
     assert rows_of(read_texts(spark, folder)) == list(texts.items())
 
 
+def test_files_of_the_same_name_in_subfolders_stay_apart(spark, tmp_path):
+    folder = tmp_path / "in é+%20"
+    for day in ("day=1", "day=2"):
+        write_files(folder / day, {"a.csv": f"header\n{day}\n"})
+    records = [("day=1/a.csv", 1, "day=1"), ("day=2/a.csv", 1, "day=2")]
+    assert rows_of(read_lines(spark, str(folder)).where("line_no > 0")) == records
+    assert rows_of(read_records(spark, str(folder), ["cell"]).drop("malformed")) == records
+    assert rows_of(read_texts(spark, str(folder))) == [(name, f"header\n{day}\n") for name, _, day in records]
+    matched = rows_of(read_texts(spark, f"{folder}/*/a.csv"))
+    assert matched == [(f"{folder}/{name}", f"header\n{day}\n") for name, _, day in records]
+
+
 def test_inferred_records_are_numbered_in_file_order(spark, tmp_path, tiny_splits):
     def part(numbers):
         return "n,half\n" + "".join(f"{n},{n / 2:g}\n" for n in numbers)

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from fenceline.cli import named_queries
 from fenceline.model.bundle import newest_bundle
 from fenceline.model.serving import answer
+from fenceline.model.task import Task
+from fenceline.model.training import Boosting, train
 from fenceline.operators.joins import broadcast_if_small
 from fenceline.sources.catalog import read_table
 
@@ -62,6 +65,18 @@ def test_a_filter_on_answers_neither_shuffles_nor_parses_again(spark, odd_tables
     assert filtered.count("from_json") == plan_of(answers).count("from_json")
 
 
+def test_training_rows_keep_their_order_when_they_are_read_again(spark, plan_of, monkeypatch):
+    fit, plans = GBTClassifier.fit, []
+
+    def explain_and_fit(classifier, examples):
+        plans.append(plan_of(examples))
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", explain_and_fit)
+    train(spark.range(40).selectExpr("id", "id % 2 AS label"), Task("unused", "label", ["id"]), Boosting(rounds=1))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (11, False)])
 def test_only_a_side_of_checked_size_is_broadcast(spark, plan_of, monkeypatch, n_rows, is_broadcast):
     monkeypatch.setattr("fenceline.operators.joins.MAX_BROADCAST_ROWS", 10)
