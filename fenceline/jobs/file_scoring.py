@@ -11,14 +11,16 @@ from fenceline.domain.specimens import FEATURES
 from fenceline.functions.json_records import to_column_lists, to_record_list
 from fenceline.model.bundle import Bundle
 from fenceline.model.serving import answer
-from fenceline.operators.headed_files import numeric_records, records_per_file
-from fenceline.sources.csv_files import read_texts
+from fenceline.operators.headed_files import numeric_records, numeric_records_of_lines, records_per_file
+from fenceline.sources.csv_files import read_texts, read_texts_or_lines
 from fenceline.sources.table import Table
 
 
 def scan_folder(spark: SparkSession, input_folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Read all CSV files of a folder into one typed table, binding each file's columns by its own header."""
-    return numeric_records(read_texts(spark, input_folder), features)
+    texts, lines = read_texts_or_lines(spark, input_folder)
+    records = numeric_records(texts, features)
+    return records if lines is None else records.union(numeric_records_of_lines(lines, features))
 
 
 def file_payloads(files: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

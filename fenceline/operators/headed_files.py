@@ -1,7 +1,7 @@
-"""Reading small headed CSV files that are held as rows of ``file_name`` and ``file_text``.
+"""Reading headed CSV files that are held as rows of ``file_name`` and ``file_text``, or as numbered lines.
 
 Each file has its own header, so columns may be reordered, absent or extra. Empty lines are skipped and cells
-are split at every comma. All work stays within the file's row, so nothing here shuffles.
+are split at every comma. No record is shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.cells import TYPE_LADDER, as_number, narrowest_type
 from fenceline.functions.csv_text import CSV_SUFFIX, filled_lines
+from fenceline.operators.joins import broadcast_if_small
 from fenceline.operators.lineage import with_column_once
 
 
@@ -25,10 +26,10 @@ def _header_and_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _located(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Find each column's first position in the header, or -1, once per file."""
     positions = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in columns]
-    return with_column_once(_header_and_lines(files), "positions", F.struct(*positions))
+    return with_column_once(headers, "positions", F.struct(*positions))
 
 
 def _numbers(cells: Column, columns: Sequence[str]) -> list[Column]:
@@ -38,7 +39,7 @@ def _numbers(cells: Column, columns: Sequence[str]) -> list[Column]:
 def numeric_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give one row per record, numbered from 1 in its file. Absent, missing and unreadable cells are null."""
     return (
-        _located(files, columns)
+        _with_positions(_header_and_lines(files), columns)
         .select("file_name", "positions", F.posexplode("lines").alias("position", "line"))
         .withColumn("cells", F.split("line", ","))
         .select(
@@ -49,11 +50,23 @@ def numeric_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def numeric_records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give the same rows as ``numeric_records`` from the non-empty lines of files, numbered from 0."""
+    cells = lines.select("file_name", F.col("line_no").alias("record_no"), F.split("line_text", ",").alias("cells"))
+    headers = cells.where(F.col("record_no") == 0).select("file_name", F.col("cells").alias("header"))
+    return (
+        cells.where(F.col("record_no") > 0)
+        .join(broadcast_if_small(_with_positions(headers, columns).drop("header")), "file_name")
+        .select("file_name", "record_no", *_numbers(F.col("cells"), columns))
+    )
+
+
 def records_per_file(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give one row per file, empty ones too, with its ``records`` as an array of structs in file order."""
     rows = F.transform("lines", lambda line: F.split(line, ","))
     records = F.transform(rows, lambda cells: F.struct(*_numbers(cells, columns)))
-    return with_column_once(_located(files, columns), "records", records).select("file_name", "records")
+    located = _with_positions(_header_and_lines(files), columns)
+    return with_column_once(located, "records", records).select("file_name", "records")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:

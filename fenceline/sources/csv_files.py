@@ -19,6 +19,9 @@ from fenceline.sources import filesystem
 # Spark reads a file that may have quoted line breaks in a single task. Larger files take a longer, parallel way.
 MAX_BYTES_IN_ONE_TASK = 512 * 2**20
 
+# A larger file is read line by line where that is possible, rather than held as one text.
+MAX_BYTES_IN_ONE_ROW = 8 * 2**20
+
 _QUOTING = {"escape": '"', "columnNameOfCorruptRecord": "_unparsed"}
 
 
@@ -87,9 +90,25 @@ def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> Data
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``file_name`` and ``file_text``, one row per file, for files that are each one small request."""
-    scan = _scan(spark.read.format("binaryFile"), folder)
-    file_name = _file_name(spark, folder)
+    """Read ``file_name`` and ``file_text``, one row per file, for files that are each one request."""
+    return _texts(_scan(spark.read.format("binaryFile"), folder), folder)
+
+
+def read_texts_or_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """Read the small files as texts, and the non-empty lines of the large ones, if there are any.
+
+    A large file has an empty text, and its ``line_no`` does not count the empty lines.
+    """
+    scan, is_large = _scan(spark.read.format("binaryFile"), folder), F.col("_metadata.file_size") > MAX_BYTES_IN_ONE_ROW
+    texts = _texts(scan.where(~is_large), folder)
+    if scan.where(is_large).isEmpty():
+        return texts, None
+    lines = _numbered_lines(_scan_lines(spark, folder).where(is_large & ~F.col("value").isin("", "\r")), folder)
+    return texts, lines.withColumn("line_text", without_final_return(F.col("line_text")))
+
+
+def _texts(scan: DataFrame, folder: str) -> DataFrame:
+    file_name = _file_name(scan.sparkSession, folder)
     texts = scan.select("_metadata.file_path", F.col("content").cast("string").alias("file_text"))
     # The scan skips files without bytes, so it is joined to its listing. The shuffle also packs the small files.
     listed = filesystem.input_files(scan).select(file_name)

@@ -43,6 +43,7 @@ def either_size(request, monkeypatch):
         monkeypatch.setattr("fenceline.operators.quoted_lines.LINES_PER_STRETCH", 3)
         monkeypatch.setattr("fenceline.operators.ranking.MAX_ROWS_IN_ONE_TASK", 0)
         monkeypatch.setattr("fenceline.operators.selection.MAX_ROWS_BY_VALUE", 5)
+        monkeypatch.setattr("fenceline.sources.csv_files.MAX_BYTES_IN_ONE_ROW", 20)
         monkeypatch.setattr("fenceline.sources.csv_files.MAX_BYTES_IN_ONE_TASK", 20)
 
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from fenceline.jobs.file_scoring import scan_folder
 from fenceline.session import temporary_settings
 from fenceline.sources.csv_files import read_inferred, read_lines, read_records, read_texts
 from tests.support import rows_of, write_files
@@ -55,6 +56,14 @@ def test_whole_texts_include_empty_files_and_no_other_endings(spark, tmp_path):
     assert rows_of(read_texts(spark, folder)) == list(texts.items())
 
 
+def test_each_file_binds_its_columns_by_its_own_header(spark, tmp_path, either_size, tiny_splits):
+    long = "\r\nnote,b,a,a\r\n" + "".join(f"x,{i},NA,1\r\n\n" for i in range(1, 300)) + "y"
+    folder = write_files(tmp_path, {"long.csv": long, "short.csv": "a\n.5\n", "empty.csv": ""})
+    expected = [("long.csv", i, None, i) for i in range(1, 300)]
+    expected += [("long.csv", 300, None, None), ("short.csv", 1, 0.5, None)]
+    assert rows_of(scan_folder(spark, folder, ["a", "b"])) == expected
+
+
 def test_files_of_the_same_name_in_subfolders_stay_apart(spark, tmp_path):
     folder = tmp_path / "in é+%20"
     for day in ("day=1", "day=2"):
