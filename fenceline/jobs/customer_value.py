@@ -22,7 +22,7 @@ from fenceline.domain.customers import (
     with_lifetime_value,
 )
 from fenceline.jobs.loading import load_whole_files
-from fenceline.operators.validation import Delivery, judge
+from fenceline.operators.validation import Delivery, validate
 from fenceline.sources.csv_files import read_lines
 from fenceline.sources.table import Table
 
@@ -61,9 +61,9 @@ def quarantine_customers(delivery: Delivery, location: str) -> DataFrame:
 
 def load_customer_files_strictly(lines: DataFrame, channels: DataFrame, location: str) -> DataFrame:
     """Load each file all or nothing into ``customer_files``; here an unknown channel refuses the file too."""
-    judged = with_channel(judge(customer_records(lines), CUSTOMER_RULES), channels, "left")
+    validated = with_channel(validate(customer_records(lines), CUSTOMER_RULES), channels, "left")
     table = Table(lines.sparkSession, f"{location}/customer_files")
-    verdicts = load_whole_files(judged, CUSTOMER_RULES, table, {"n_unknown_channel": F.col("channel_id").isNull()})
+    verdicts = load_whole_files(validated, CUSTOMER_RULES, table, {"n_unknown_channel": F.col("channel_id").isNull()})
     # A file without records breaks no rule.
     return lines.select("file_name").distinct().join(verdicts, "file_name", "left").fillna(0).fillna(True)
 

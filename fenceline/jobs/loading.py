@@ -15,15 +15,15 @@ from fenceline.sources.table import Table
 
 
 def load_whole_files(
-    judged: DataFrame, rules: TableRules, table: Table, further: Mapping[str, Column] | None = None
+    validated: DataFrame, rules: TableRules, table: Table, further: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Append the typed rows of every faultless file that ``table`` does not hold yet.
 
     Returns the verdict on each file, with the number ``n_stored`` of its rows in the table afterwards. The append
     is one commit, so a file is either wholly stored or absent, and a second run skips the stored ones.
     """
-    verdicts = checkpoint(file_verdicts(judged, rules, further or {}))
-    typed = judged.select("file_name", "typed.*")
+    verdicts = checkpoint(file_verdicts(validated, rules, further or {}))
+    typed = validated.select("file_name", "typed.*")
     table.ensure_columns(typed.schema)
 
     def stored_files() -> DataFrame:

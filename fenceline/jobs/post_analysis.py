@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.domain.posts import POST_RULES, optional_column_nulls, outliers_per_metric, report_panels
 from fenceline.jobs.loading import load_whole_files
-from fenceline.operators.validation import Delivery, judge, require_enough_records
+from fenceline.operators.validation import Delivery, require_enough_records, validate
 from fenceline.sources.csv_files import read_records
 from fenceline.sources.table import Table
 
@@ -51,4 +51,4 @@ def quarantine_posts(delivery: Delivery, location: str) -> DataFrame:
 def load_post_files_strictly(records: DataFrame, location: str) -> DataFrame:
     """Load each export all or nothing into ``post_files`` and return the verdict on each."""
     table = Table(records.sparkSession, f"{location}/post_files")
-    return load_whole_files(judge(records, POST_RULES), POST_RULES, table)
+    return load_whole_files(validate(records, POST_RULES), POST_RULES, table)

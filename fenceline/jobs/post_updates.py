@@ -87,7 +87,7 @@ class PostStore:
         self._posts.upsert(stored.join(lookup, "post_id").where(reading_order() > F.col("stored_reading")))
 
     def _match(self, records: DataFrame) -> tuple[Delivery, DataFrame, int]:
-        """Judge a delivery, then find and count its stored posts. A small delivery does not shuffle the table."""
+        """Validate a delivery, then find and count its stored posts. A small delivery does not shuffle the table."""
         if "account_id" not in records.columns:
             records = records.withColumn("account_id", F.lit(None).cast("bigint"))
         delivery = Delivery.of(records, POST_RULES, carry=["account_id"]).checkpointed()

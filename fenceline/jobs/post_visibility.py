@@ -20,7 +20,7 @@ VISIBILITY_TASK = Task(
 # The signal is weak, so a few shallow trees with large leaves generalise best.
 VISIBILITY_BOOSTING = Boosting(rounds=20, max_depth=2, max_bins=32, min_rows_per_leaf=50)
 
-# A post type is judged as if it also had this many average posts, so that rare types do not stand out by chance.
+# A post type is validated as if it also had this many average posts, so that rare types do not stand out by chance.
 PRIOR_POSTS = 20
 
 

@@ -1,4 +1,4 @@
-"""Log-loss and error rate of a classifier. Rows whose label is neither 0 nor 1 are not judged."""
+"""Log-loss and error rate of a classifier. Rows whose label is neither 0 nor 1 are not evaluated."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CLIP = 1e-15
 
 
 def binary_figures(label: Column, probability: Column) -> dict[str, Column]:
-    """Aggregates that judge the probabilities of label 1."""
+    """Aggregates that evaluate the probabilities of label 1."""
     given_to_truth = F.when(label == 1, probability).otherwise(1 - probability)
     loss = -F.log(F.least(F.greatest(given_to_truth, F.lit(CLIP)), F.lit(1 - CLIP)))
     is_labelled, predicted = label.isin(0, 1), predicted_label(probability)
@@ -47,7 +47,7 @@ def evaluate(rows: DataFrame, bundle: Bundle, task: Task, keys: Sequence[str]) -
 
 
 def compare(rows: DataFrame, bundles: Mapping[object, Bundle], task: Task, name: str) -> DataFrame:
-    """Judge several bundles in one scan: a row of ``rounds`` and figures for each, or none without labels."""
+    """Evaluate several bundles in one scan: a row of ``rounds`` and figures for each, or none without labels."""
     scores = {label: f"probability_{i}" for i, label in enumerate(bundles)}
     scored = rows.where(task.is_labelled()).withColumns(
         {scores[label]: row_probability(bundle, task.features) for label, bundle in bundles.items()}
@@ -87,7 +87,7 @@ def by_threshold(rows: DataFrame, bundle: Bundle, task: Task, thresholds: Sequen
 
 
 def without_each_feature(rows: DataFrame, bundle: Bundle, task: Task) -> DataFrame:
-    """Judge a bundle with each ``feature`` in turn missing from every row; a null feature withholds none."""
+    """Evaluate a bundle with each ``feature`` in turn missing from every row; a null feature withholds none."""
     withheld = F.col("feature")
     variants = (
         rows.where(task.is_labelled())
@@ -100,7 +100,7 @@ def without_each_feature(rows: DataFrame, bundle: Bundle, task: Task) -> DataFra
 def learning_curve(rows: DataFrame, bundle: Bundle, task: Task) -> DataFrame:
     """Give the ``log_loss`` and ``error_rate`` of each ``split`` after every boosting round.
 
-    The trees are walked once, and each batch is summed up before it leaves Python, rather than being
+    The rows are scored once, and each batch is summed up before it leaves Python, rather than being
     multiplied by the number of trees.
     """
     forest, round_nos = Forest(bundle, task.features), bundle.rounds

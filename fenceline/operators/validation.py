@@ -21,8 +21,8 @@ def require_enough_records(records: DataFrame, rules: TableRules) -> None:
         raise ConstraintError(f"A load needs at least {rules.min_records} records.")
 
 
-def judge(records: DataFrame, rules: TableRules) -> DataFrame:
-    """Judge each record alone, keeping its cells as written. ``records`` may be a stream.
+def validate(records: DataFrame, rules: TableRules) -> DataFrame:
+    """Validate each record alone, keeping its cells as written. ``records`` may be a stream.
 
     Adds ``typed``, a struct of the values, and for an invalid record the first ``reason`` that applies of
     'malformed', 'bad_value', 'missing_value' and 'too_long', with the leftmost such ``column_name``.
@@ -44,37 +44,37 @@ def judge(records: DataFrame, rules: TableRules) -> DataFrame:
     for position in range(1, len(conditions)):
         first_fault = first_fault.when(conditions[position], position)
     values = F.struct(*(column.read().alias(column.name) for column in rules.columns))
-    judged = with_column_once(with_column_once(records, "typed", values), "_fault", first_fault)
+    validated = with_column_once(with_column_once(records, "typed", values), "_fault", first_fault)
     texts = {"reason": reasons, "column_name": blamed}
-    return judged.withColumns({name: F.get(F.lit(list(texts[name])), "_fault") for name in texts}).drop(
+    return validated.withColumns({name: F.get(F.lit(list(texts[name])), "_fault") for name in texts}).drop(
         "_fault", MALFORMED
     )
 
 
 def is_valid() -> Column:
-    """Whether ``judge`` found no fault in the row."""
+    """Whether ``validate`` found no fault in the row."""
     return F.col("reason").isNull()
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Judged records, and what the valid ones say about each key.
+    """Validated records, and what the valid ones say about each key.
 
     Valid records that are equal in all typed values count once. A key whose valid records differ is rejected
     entirely, so the outcome never depends on the order of files or records.
     """
 
     rules: TableRules
-    judged: DataFrame
+    validated: DataFrame
     by_key: DataFrame
 
     @classmethod
     def of(cls, records: DataFrame, rules: TableRules, carry: Sequence[str] = ()) -> Delivery:
         """``carry`` names further columns to keep; where copies differ in them, the least value is kept."""
-        judged = judge(records, rules)
+        validated = validate(records, rules)
         # The least and greatest version combine on the map side, however many copies a key has.
         by_key = (
-            judged.where(is_valid())
+            validated.where(is_valid())
             .groupBy(F.col("typed")[rules.key].alias("_key"))
             .agg(
                 F.min("typed").alias("typed"),
@@ -83,11 +83,11 @@ class Delivery:
             )
             .select("typed.*", *carry, "is_conflict")
         )
-        return cls(rules, judged, by_key)
+        return cls(rules, validated, by_key)
 
     def checkpointed(self) -> Delivery:
         """Resolve the keys now, so that this is not repeated for the accepted and the rejected rows."""
-        return Delivery(self.rules, self.judged, checkpoint(self.by_key))
+        return Delivery(self.rules, self.validated, checkpoint(self.by_key))
 
     def accepted(self) -> DataFrame:
         """One typed row per accepted key."""
@@ -106,7 +106,7 @@ class Delivery:
         refused = broadcast_if_small(refused.toDF("_key", "_key_reason"))
         cells = F.create_map(*(part for name in self.rules.names for part in (F.lit(name), F.col(name))))
         return (
-            self.judged.join(refused, F.col("typed")[key] == F.col("_key"), "left")
+            self.validated.join(refused, F.col("typed")[key] == F.col("_key"), "left")
             .withColumn("column_name", F.when(is_valid(), key).otherwise(F.col("column_name")))
             .withColumn("reason", F.coalesce("reason", "_key_reason"))
             .where(F.col("reason").isNotNull())
@@ -115,13 +115,13 @@ class Delivery:
         )
 
 
-def file_verdicts(judged: DataFrame, rules: TableRules, further: Mapping[str, Column]) -> DataFrame:
+def file_verdicts(validated: DataFrame, rules: TableRules, further: Mapping[str, Column]) -> DataFrame:
     """Decide for each ``file_name`` whether it may be loaded as a whole.
 
     Counts ``n_records``, ``n_invalid`` and, among the valid records, ``n_repeated_ids`` and those that meet
     each ``further`` condition. A file is ``accepted`` if it has enough records and none of these faults.
     """
-    per_key = judged.groupBy("file_name", F.when(is_valid(), F.col("typed")[rules.key]).alias("_key")).agg(
+    per_key = validated.groupBy("file_name", F.when(is_valid(), F.col("typed")[rules.key]).alias("_key")).agg(
         F.count("*").alias("_records"),
         *(F.count_if(is_valid() & condition).alias(name) for name, condition in further.items()),
     )

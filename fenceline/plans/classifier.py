@@ -1,4 +1,4 @@
-"""Preparing specimens for the classifier, and scoring, judging and training models on them.
+"""Preparing specimens for the classifier, and scoring, evaluating and training models on them.
 
 The first 70% of the specimens by id are the split 'train' and the rest 'valid'. The saved model is the bundle
 with the greatest id.
@@ -78,7 +78,7 @@ def user_batch_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the saved model on the labelled rows of each split: log-loss, error rate and kinds of error."""
+    """Evaluate the saved model on the labelled rows of each split: log-loss, error rate and kinds of error."""
     bundle = saved_model(spark, data_dir)
     specimens, _ = split_specimens(spark, data_dir)
     return evaluate(specimens.where(SPECIMEN_TASK.is_labelled()), bundle, SPECIMEN_TASK, ["split"]).drop("n_rows")
@@ -113,7 +113,7 @@ def best_bundle(spark: SparkSession, data_dir: str, location: str | None = None)
 
 
 def best_round_training(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Train boosted trees, judge them after every tree, and save the model as it was at its best."""
+    """Train boosted trees, evaluate them after every tree, and save the model as it was at its best."""
     specimens = read_specimens(spark, data_dir)
     return training.train_to_best_round(specimens, SPECIMEN_TASK, location or scratch_path(spark, "model"))
 

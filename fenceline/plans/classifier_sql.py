@@ -1,4 +1,4 @@
-"""The results of ``classifier``, stated in DuckDB SQL. Training has no SQL; it is judged on held-out rows."""
+"""The results of ``classifier``, stated in DuckDB SQL. Training has no SQL; it is evaluated on held-out rows."""
 
 from fenceline.domain.specimens import FEATURE_COLUMNS
 from fenceline.plans.shared_sql import finite

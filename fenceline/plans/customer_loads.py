@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from fenceline.domain.customers import CUSTOMER_RULES, customer_records, without_nan
 from fenceline.jobs.customer_value import ChannelSummary, load_customer_files_strictly, quarantine_customers
 from fenceline.operators import constraints
-from fenceline.operators.validation import Delivery, judge
+from fenceline.operators.validation import Delivery, validate
 from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table
 
 
 def acquisition_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type each delivered customer line by position and give it a status: 'ok', or what is wrong with it."""
-    judged = judge(customer_records(read_table(spark, data_dir, "acquisition_lines")), CUSTOMER_RULES)
-    return judged.select("file_name", "line_no", F.coalesce("reason", F.lit("ok")).alias("status"), "typed.*")
+    validated = validate(customer_records(read_table(spark, data_dir, "acquisition_lines")), CUSTOMER_RULES)
+    return validated.select("file_name", "line_no", F.coalesce("reason", F.lit("ok")).alias("status"), "typed.*")
 
 
 def customer_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -37,10 +37,10 @@ _CHECKS = [
 _FIRST_FAULT = " ".join(f"WHEN {broken} THEN ['{reason}', '{name}', {name}]" for _, reason, name, broken in _CHECKS)
 _TYPED = ", ".join(f"{read(name)} AS {name}" for name, read in _READERS.items())
 
-JUDGED_POSTS = f"(SELECT file_name, record_no, CASE {_FIRST_FAULT} END AS fault, {_TYPED} FROM post_exports)"
+VALIDATED_POSTS = f"(SELECT file_name, record_no, CASE {_FIRST_FAULT} END AS fault, {_TYPED} FROM post_exports)"
 
 ACCEPTED_POSTS = f"""(
-    SELECT * FROM (SELECT DISTINCT * EXCLUDE (file_name, record_no, fault) FROM {JUDGED_POSTS} WHERE fault IS NULL)
+    SELECT * FROM (SELECT DISTINCT * EXCLUDE (file_name, record_no, fault) FROM {VALIDATED_POSTS} WHERE fault IS NULL)
     QUALIFY count(*) OVER (PARTITION BY post_id) = 1)"""
 
 USABLE_READINGS = """(
@@ -70,14 +70,14 @@ FROM (SELECT file_name FROM post_exports GROUP BY file_name HAVING count(*) < 2)
 POST_REJECTS = f"""
 SELECT file_name, record_no, coalesce(fault[1], 'key_conflict') AS reason, coalesce(fault[2], 'post_id') AS column_name,
        if(fault IS NULL, post_exports.post_id, fault[3]) AS raw_value
-FROM {JUDGED_POSTS} judged JOIN post_exports USING (file_name, record_no)
-WHERE fault IS NOT NULL OR judged.post_id NOT IN (SELECT post_id FROM {ACCEPTED_POSTS})"""
+FROM {VALIDATED_POSTS} validated JOIN post_exports USING (file_name, record_no)
+WHERE fault IS NOT NULL OR validated.post_id NOT IN (SELECT post_id FROM {ACCEPTED_POSTS})"""
 
 POST_STRICT_LOAD = f"""
 SELECT file_name, count(*) AS n_records, count(fault) AS n_invalid,
        count(DISTINCT post_id) FILTER (fault IS NULL AND n_alike > 1) AS n_repeated_ids,
        n_records >= 2 AND n_invalid + n_repeated_ids = 0 AS accepted, if(accepted, n_records, 0) AS n_stored
-FROM (SELECT *, count(*) OVER (PARTITION BY file_name, fault, post_id) AS n_alike FROM {JUDGED_POSTS})
+FROM (SELECT *, count(*) OVER (PARTITION BY file_name, fault, post_id) AS n_alike FROM {VALIDATED_POSTS})
 GROUP BY file_name"""
 
 POST_APPEND = f"""

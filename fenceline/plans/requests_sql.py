@@ -34,7 +34,7 @@ _HAS_BAD_VALUE = " OR ".join(
     f"""json_type(element, '$."{key}"') NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')""" for key in FEATURE_COLUMNS
 )
 
-JUDGED_REQUESTS = rf"""(
+VALIDATED_REQUESTS = rf"""(
     SELECT request_id, caller_id, received_at,
            CASE WHEN payload IS NULL OR regexp_full_match(payload, '[ \t\r\n]*') THEN 'no_body'
                 WHEN NOT json_valid(payload) THEN 'bad_json'
@@ -54,9 +54,9 @@ _FEATURE_KEYS = ", ".join(
 
 REQUEST_RECORDS_SCAN = f"""
 SELECT request_id, record_no, {_FEATURE_KEYS}
-FROM {_ELEMENTS} WHERE request_id IN (SELECT request_id FROM {JUDGED_REQUESTS} WHERE reason IS NULL)"""
+FROM {_ELEMENTS} WHERE request_id IN (SELECT request_id FROM {VALIDATED_REQUESTS} WHERE reason IS NULL)"""
 
-REQUEST_REJECTS = f"SELECT request_id, caller_id, reason, record_no FROM {JUDGED_REQUESTS} WHERE reason IS NOT NULL"
+REQUEST_REJECTS = f"SELECT request_id, caller_id, reason, record_no FROM {VALIDATED_REQUESTS} WHERE reason IS NOT NULL"
 
 CSV_TYPE_INFERENCE = f"""
 WITH header_cells AS (

@@ -3,9 +3,9 @@
 from fenceline.plans.classifier_sql import scored
 from fenceline.plans.customers_sql import CHANNEL_SUMMARY
 from fenceline.plans.post_distributions_sql import OVERALL_BOXES, metric_values
-from fenceline.plans.post_loads_sql import JUDGED_POSTS, LATEST_READINGS, USABLE_READINGS
+from fenceline.plans.post_loads_sql import LATEST_READINGS, USABLE_READINGS, VALIDATED_POSTS
 from fenceline.plans.post_profiles_sql import TOTALS
-from fenceline.plans.requests_sql import JUDGED_REQUESTS, REQUEST_RECORDS_SCAN
+from fenceline.plans.requests_sql import REQUEST_RECORDS_SCAN, VALIDATED_REQUESTS
 from fenceline.plans.shared_sql import side
 
 ANSWER = """
@@ -13,7 +13,7 @@ ANSWER = """
     '{"predictions":[' || string_agg(prediction, ',' ORDER BY labels.record_no) || ']}' AS response"""
 
 _LABELLED_REQUESTS = f"""
-    {JUDGED_REQUESTS}
+    {VALIDATED_REQUESTS}
     LEFT JOIN {scored(f"({REQUEST_RECORDS_SCAN})", "request_id, record_no")} labels USING (request_id)"""
 
 STREAM_CHANNEL_SUMMARY = f"SELECT * EXCLUDE (channel_id, sort_no) FROM ({CHANNEL_SUMMARY})"
@@ -21,7 +21,7 @@ STREAM_CHANNEL_SUMMARY = f"SELECT * EXCLUDE (channel_id, sort_no) FROM ({CHANNEL
 STREAM_POST_INGEST = f"""
 SELECT file_name, count(*) - count(fault) AS n_landed, count(fault) AS n_quarantined,
        sum(if(fault IS NULL, impressions, 0))::BIGINT AS landed_impressions
-FROM {JUDGED_POSTS} GROUP BY file_name"""
+FROM {VALIDATED_POSTS} GROUP BY file_name"""
 
 STREAM_DAILY_TOTALS = f"SELECT publish_time::DATE AS publish, count(*) AS n_posts, {TOTALS} FROM posts GROUP BY publish"
 

@@ -2,7 +2,7 @@
 
 Spark's own overwrite deletes the old files before it writes the new ones, and a failed append leaves part of
 its rows behind. Here every write goes to a new folder instead, and a small version file, created last, names
-the folders that make up the table. Nothing is ever deleted; ``unused_folders`` tells what may be.
+the folders that make up the table. Nothing is ever deleted; ``unused_paths`` tells what may be.
 """
 
 from __future__ import annotations
@@ -131,10 +131,14 @@ class Table:
         version = self._current()
         return [self._path(folder) for folder in (*version.folders, *version.upserts)]
 
-    def unused_folders(self) -> list[str]:
-        """Return the folders that earlier versions and stopped writes have left behind."""
+    def unused_paths(self) -> list[str]:
+        """Return the folders and version files that earlier versions and stopped writes have left behind.
+
+        Ask only while nothing writes to the table: a write that is under way looks like a stopped one.
+        """
         used = {filesystem.qualified(self.spark, folder) for folder in self.folders()}
-        return [path for path in filesystem.matching(self.spark, self._path("data-*")) if path not in used]
+        folders = [path for path in filesystem.matching(self.spark, self._path("data-*")) if path not in used]
+        return folders + filesystem.matching(self.spark, self._version_file("*"))[:-1]
 
     def _upsert(self, rows: DataFrame, **changes) -> None:
         if not self.key:
@@ -166,6 +170,9 @@ class Table:
     def _path(self, folder: str) -> str:
         return folder if "/" in folder else f"{self.location}/{folder}"
 
+    def _version_file(self, name: str) -> str:
+        return f"{self.location}/_versions/{name}.json"
+
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
@@ -187,10 +194,10 @@ class Table:
         return version, self._write(version, rows.select(*(rows[field.name].cast(field.dataType) for field in fields)))
 
     def _current(self) -> _Version:
-        path = filesystem.last_matching(self.spark, f"{self.location}/_versions/*.json")
+        path = filesystem.last_matching(self.spark, self._version_file("*"))
         return _Version(**json.loads(filesystem.read_text(self.spark, path))) if path else _Version(self.file_format)
 
     def _commit(self, previous: _Version, **changes) -> None:
         version = dataclasses.replace(previous, number=previous.number + 1, **changes)
-        path = f"{self.location}/_versions/{version.number:012d}.json"
+        path = self._version_file(f"{version.number:012d}")
         filesystem.create_text(self.spark, path, json.dumps(dataclasses.asdict(version)))

@@ -12,7 +12,7 @@ from fenceline.domain.posts import POST_RULES, is_usable_reading, latest_reading
 from fenceline.operators.metrics import metric_values
 from fenceline.operators.outliers import fences, outside
 from fenceline.operators.sketches import Sketch
-from fenceline.operators.validation import is_valid, judge
+from fenceline.operators.validation import is_valid, validate
 from fenceline.sources.table import Table
 from fenceline.streaming.sinks import (
     STATE_OF_FEW_ROWS,
@@ -31,10 +31,10 @@ def ingest_exports(
 
     Keys are not checked here. Each table has its own stream and checkpoint, so either can stop on its own.
     """
-    judged = judge(records, POST_RULES)
+    validated = validate(records, POST_RULES)
     origin = [name for name in records.columns if name not in POST_RULES.names]
-    landed = judged.where(is_valid()).select(*origin, "typed.*")
-    quarantined = judged.where(~is_valid()).drop("typed")
+    landed = validated.where(is_valid()).select(*origin, "typed.*")
+    quarantined = validated.where(~is_valid()).drop("typed")
     return (
         append_to_files(landed, f"{location}/landed", interval),
         append_to_files(quarantined, f"{location}/quarantined", interval),
@@ -70,7 +70,7 @@ def alert_on_outliers(
 ) -> RunningStream:
     """Append to ``alerts`` each metric of a usable reading that lies outside the fences of the stored ``posts``.
 
-    The fences are stored at the first start, so that a restart judges by the same ones. Copies are dropped after
+    The fences are stored at the first start, so that a restart compares with the same ones. Copies are dropped after
     the comparison, which leaves only the alerts to be remembered rather than every reading.
     """
     fixed = Table(posts.sparkSession, f"{location}/fences")

@@ -96,7 +96,7 @@ def test_forests_of_any_size_score_as_a_walk_does(n_trees, depth):
         ([(None, 0.5)], (0, None, None, 0, 0)),
     ],
 )
-def test_figures_judge_only_labelled_rows_and_stay_finite(spark, scores, expected):
+def test_figures_evaluate_only_labelled_rows_and_stay_finite(spark, scores, expected):
     rows = spark.createDataFrame(scores, "label int, p double")
     assert rows.agg(*binary_figures(F.col("label"), F.col("p")).values()).first() == pytest.approx(expected, abs=1e-6)
 

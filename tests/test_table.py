@@ -1,3 +1,6 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +30,20 @@ def test_replacing_leaves_no_earlier_row_but_does_not_disturb_a_reader(table, pa
     table.upsert(pairs(("b", 2)))
     assert rows_of(table.replace(pairs(("c", 3)))) == [("c", 3)]
     assert rows_of(before) == [("a", 1)]
-    assert (len(table.folders()), len(table.unused_folders())) == (1, 2)
+    assert len(table.folders()) == 1
+
+
+def test_a_table_works_without_its_unused_paths(spark, table, pairs, tmp_path):
+    table.replace(pairs(("a", 1)))
+    table.replace(pairs(("b", 2)))
+    table.upsert(pairs(("c", 3)))
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert sorted(name.startswith("data-") for name in unused) == [False, False, True]
+
+    copy = shutil.copytree(table.location, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
+    tidy = Table(spark, str(copy), key=["key"])
+    tidy.upsert(pairs(("d", 4)))
+    assert rows_of(tidy.read()) == [("b", 2), ("c", 3), ("d", 4)]
 
 
 def test_the_newest_upsert_wins_before_and_after_compaction(table, pairs, monkeypatch):

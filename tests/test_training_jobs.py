@@ -1,4 +1,4 @@
-"""Training has no exact answer, so it is judged on held-out rows and by what it leaves behind."""
+"""Training has no exact answer, so it is evaluated on held-out rows and by what it leaves behind."""
 
 import dataclasses
 import math
