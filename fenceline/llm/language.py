@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fenceline.llm.columns import excerpts, uniform
 from fenceline.llm.suffix_automaton import PADDING, SuffixAutomaton
 from fenceline.operators.lineage import checkpoint_and_count
+from fenceline.session import share_package
 
 UNDETERMINED = "und"
 
@@ -84,6 +85,7 @@ def predict_language(spark: SparkSession, model: Mapping[str, SuffixAutomaton],
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model:
         return undetermined
+    share_package(spark)
     labels = sorted(model)
     automata = spark.sparkContext.broadcast([model[label] for label in labels])
 

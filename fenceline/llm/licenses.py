@@ -22,6 +22,7 @@ from fenceline.llm.columns import constant, lower_ascii, matches
 from fenceline.llm.license_templates import TEMPLATES, Template
 from fenceline.operators.joins import MAX_BROADCAST_ROWS
 from fenceline.operators.lineage import materialize
+from fenceline.session import share_package
 
 # Once A to Z are lower-cased, a word is a run of a to z, digits and non-ASCII characters.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,6 +57,7 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
     however long. A null or empty text has no words and no spans. Each row is scanned by itself, also where its id
     is null or repeated. An empty table gives no rows.
     """
+    share_package(docs.sparkSession)
     templates = _template_table(docs.sparkSession, scan)
     hits = materialize(gram_hits(docs, templates, scan))
     spans = _merge_diagonals(_vote(hits.where(F.col("template").isNotNull())), scan.max_shift)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from fenceline.llm.bin_genetics import Island
 from fenceline.operators.lineage import materialize
+from fenceline.session import share_package
 
 _ISLANDS = "shard bigint, island int, lengths array<int>, population array<array<int>>"
 
@@ -102,6 +103,7 @@ def _placements(short: DataFrame, n_pieces: int, capacity: int, evolution: Evolu
 
 def run_epoch(islands: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:
     """Evolve each island with its immigrants. Its elite leaves in a row without ``lengths``, addressed to the next."""
+    share_package(islands.sparkSession)
     schema = StructType.fromDDL(_ISLANDS)
 
     def evolve(rows: pa.Table) -> pa.Table:

@@ -52,8 +52,8 @@ _IMPERSONAL = (
     (None, _REFERENCE, ("!##-!##-####", "!##-##-####", "!##-#######-#######", "^^#########^^")),
     (None, (*_PLAIN, "ISBN "), ("978-#-###-#####-#", "978##########", "!# !# !# !# !# !# !#", "+!.##", "+!# ###")),
     (None, (*_PLAIN, "commit ", "checksum: ", "id="), ("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
-    (None, _PLAIN, ("^" * 20, "^" * 25, "~~~~~-~~~-~~~~~~~-~~~~", "~~~~_~~~~~~~~_~~~~~~~~", "~~~/~~~~~~/20##/~~~~~~~")),
-    (None, ("name=", "Note: ", "color: ", 'class="', "x = "), ("~~~~~~~", "^~~~~~~~~", "%%%%%%", "~~~~~~##", "~~~_~~~~")),
+    (None, _PLAIN, ("^" * 20, "^" * 25, "~~~~~-~~~-~~~~~~~-~~~~", "~~~~_~~~~~~~~_~~~~~~~", "~~~/~~~~~~/20##/~~~~~~")),
+    (None, ("name=", "Note: ", "color: ", 'class="', "x = "), ("~~~~~~~", "^~~~~~~~~", "%%%%%%", "~~~~~~##", "~~~_~~~")),
 )
 
 _OPENINGS = ("", "We heard from them yesterday, ", "Details follow.\n", "Wie besprochen ")

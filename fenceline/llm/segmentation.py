@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fenceline.llm.columns import matches
 from fenceline.operators.lineage import materialize
+from fenceline.session import share_package
 
 # A name is a run of letters. One longer than a DNS label goes on in the next name, which bounds the work on each.
 NAME = r"\p{L}{1,63}"
@@ -40,6 +41,7 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
 
     Several rows of ``word_counts`` for one word add up.
     """
+    share_package(names.sparkSession)
     word_counts = materialize(word_counts.where(F.col("count") > 0).select("word", "count"))
     total = word_counts.agg(F.sum("count")).first()[0] or 1
 

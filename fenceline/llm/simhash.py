@@ -11,7 +11,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.llm.columns import or_empty
@@ -19,6 +19,7 @@ from fenceline.llm.components import connected_components
 from fenceline.llm.hamming import BITS, HammingIndex, close_pairs
 from fenceline.llm.identity import IDENTITY, identity, keep_one_per_group
 from fenceline.operators.lineage import materialize
+from fenceline.session import share_package
 
 # A hash takes 64 bytes while its bits are counted, so a long text votes in portions.
 _HASHES_AT_ONCE = 2**15
@@ -43,6 +44,7 @@ def fingerprint(text: Column | str, settings: SimHash = SimHash()) -> Column:
     A to Z are lower-cased and words end at ASCII white space. A text shorter than a shingle is one shingle, and one
     that is null or has no word gives zero.
     """
+    share_package(SparkSession.active())
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
