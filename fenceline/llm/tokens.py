@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ BYTES_PER_ID = 4
 # About 120 MB in each Python worker.
 MAX_CACHED_WORDS = 800_000
 
+# The end of the Latin blocks, below which no letter combines with its neighbours.
+_LATIN_END = 0x250
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECES_PER_BATCH = 512
 
@@ -30,14 +34,18 @@ _PIECES_PER_BATCH = 512
 class Vocabulary:
     """A file of the ``tokenizers`` library that every executor can open, and the id that ends a document.
 
-    Set ``by_word`` if the tokenizer drops white space and never looks across it. Each distinct word is then encoded
-    once and remembered, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer drops white space and encodes each run of letters by itself. Each distinct word
+    is then encoded once and remembered, which gives the same ids many times faster.
     """
 
     path: str
     end_id: int
     by_word: bool = False
 
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
+        return _encoder(self.path, self.by_word)(text) + _as_bytes([self.end_id])
+
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
     """Return ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
@@ -49,9 +57,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     schema, piece_bytes = StructType.fromDDL(_PIECES), max_length * BYTES_PER_ID
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        encode = _encoder(vocabulary.path, vocabulary.by_word)
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py()) + _as_bytes([vocabulary.end_id])
+            ids = vocabulary.encode(text.as_py())
             for number, start in enumerate(range(0, len(ids), piece_bytes)):
                 piece = ids[start : start + piece_bytes]
                 yield doc_id, number, start // BYTES_PER_ID, len(piece) // BYTES_PER_ID, piece
@@ -66,16 +73,31 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
 
 
 class _WordIds(dict):
-    """Encodes a word on first use. When full it forgets the latest arrivals, since frequent words come early."""
+    """Encodes a word on first use. When full it forgets the latest arrivals, since frequent words come early.
+
+    Normalising and splitting cost several times as much as the merges. For Latin letters they come down to a
+    spelling per letter, which is asked of the tokenizer once, so plain words go straight to its model.
+    """
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            if len(parts := tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == 1:
+                self._spellings[ord(letter)] = parts[0][0]
+        self._as_plain = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([.,;:!?]*)").fullmatch
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             for _ in range(MAX_CACHED_WORDS // 4):
                 self.popitem()
-        ids = self[word] = self._encode(word)
+        if plain := self._as_plain(word.decode(errors="replace")):
+            tokens = self._merge(plain[1].translate(self._spellings))
+            ids = _as_bytes([token.id for token in tokens]) + self[plain[2].encode()]
+        else:
+            ids = _encode(self._tokenizer, word)
+        self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
@@ -87,11 +109,11 @@ def _encoder(path: str, by_word: bool) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return _WordIds(tokenizer).encode if by_word else functools.partial(_encode, tokenizer)
 
-    def encode(text: bytes) -> bytes:
-        return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    return _WordIds(encode).encode if by_word else encode
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
 def _as_bytes(ids: list[int]) -> bytes:
