@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 CSV_SUFFIX = ".csv"
 
-_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}"|[^",]*+)'
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
+# A field is wholly quoted or free of quotes. A lenient one may also hold quotes after its first character.
+FIELD = rf'(?:{QUOTED}|[^",]*+)'
+LENIENT_FIELD = rf'(?:{QUOTED}|(?!")[^,]*+)'
 
-def has_fields(line: Column, n_fields: int) -> Column:
-    """Whether a line is exactly ``n_fields`` fields, each of them wholly quoted or free of quotes."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z")
 
+def has_fields(line: Column, n_fields: int, field: str = FIELD) -> Column:
+    """Whether a line is exactly ``n_fields`` fields."""
+    return line.rlike(rf"\A{field}(?:,{field}){{{n_fields - 1}}}\z")
 
-def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+
+def split_fields(line: Column, field: str = FIELD) -> Column:
+    """The fields of a line, still in their quotes, up to the first broken one."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({field}),"))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
@@ -33,16 +36,6 @@ def cells_by_position(fields: Column, names: Sequence[str]) -> dict[str, Column]
     return {name: unquote(F.get(fields, position)) for position, name in enumerate(names)}
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a record's text stops in the middle of a quoted field. Only a field's first character can open one."""
-    return line.rlike(rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z')
-
-
-def without_final_return(text: Column) -> Column:
-    """Drop what is left of a CR LF line end once lines have been cut at LF."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
 def filled_lines(text: Column) -> Column:
     """The non-empty lines of a text whose lines end in LF or CR LF."""
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")

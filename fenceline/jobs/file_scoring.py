@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.domain.specimens import FEATURES
+from fenceline.functions.cells import as_integer, as_number
 from fenceline.functions.json_records import to_column_lists, to_record_list
+from fenceline.functions.names import named
 from fenceline.model.bundle import Bundle
 from fenceline.model.serving import answer
-from fenceline.operators.headed_files import numeric_records, numeric_records_of_lines, records_per_file
-from fenceline.sources.csv_files import read_texts, read_texts_or_lines
+from fenceline.operators.headed_files import cells_by_name, records_per_file
+from fenceline.sources.csv_files import read_headed_lines, read_texts
 from fenceline.sources.table import Table
 
 
 def scan_folder(spark: SparkSession, input_folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Read all CSV files of a folder into one typed table, binding each file's columns by its own header."""
-    texts, lines = read_texts_or_lines(spark, input_folder)
-    records = numeric_records(texts, features)
-    return records if lines is None else records.union(numeric_records_of_lines(lines, features))
+    cells = cells_by_name(read_headed_lines(spark, input_folder), features)
+    return cells.withColumns({name: as_number(named(name)) for name in features})
 
 
 def file_payloads(files: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -47,3 +48,12 @@ def score_folder(
     payloads = file_payloads(read_texts(spark, input_folder), features)
     answers = answer(payloads.select("file_name", F.col("records_json").alias("payload")), bundle, features)
     return Table(spark, location).replace(answers.select("file_name", "status", "n_records", "response"))
+
+
+def label_records(spark: SparkSession, input_folder: str, answers: DataFrame, key: str) -> DataFrame:
+    """Match the labels of ``score_folder`` to the files' records by position; give their ``key`` and ``prediction``."""
+    labels = F.from_json("response", "predictions array<int>")["predictions"]
+    labelled = answers.select("file_name", F.posexplode(labels).alias("position", "prediction"))
+    labelled = labelled.withColumn("record_no", F.col("position") + 1)
+    records = cells_by_name(read_headed_lines(spark, input_folder), [key])
+    return records.join(labelled, ["file_name", "record_no"]).select(as_integer(named(key)).alias(key), "prediction")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.cells import TYPE_LADDER, as_number, narrowest_type
 from fenceline.functions.csv_text import CSV_SUFFIX, filled_lines
-from fenceline.operators.joins import broadcast_if_small
 from fenceline.operators.lineage import with_column_once
 
 
@@ -27,7 +26,7 @@ def _header_and_lines(files: DataFrame) -> DataFrame:
 
 
 def _with_positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Find each column's first position in the header, or -1, once per file."""
+    """Find each column's first position in the header, or -1."""
     positions = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in columns]
     return with_column_once(headers, "positions", F.struct(*positions))
 
@@ -36,29 +35,11 @@ def _numbers(cells: Column, columns: Sequence[str]) -> list[Column]:
     return [as_number(F.get(cells, F.col("positions")[name])).alias(name) for name in columns]
 
 
-def numeric_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give one row per record, numbered from 1 in its file. Absent, missing and unreadable cells are null."""
-    return (
-        _with_positions(_header_and_lines(files), columns)
-        .select("file_name", "positions", F.posexplode("lines").alias("position", "line"))
-        .withColumn("cells", F.split("line", ","))
-        .select(
-            "file_name",
-            (F.col("position") + 1).cast("bigint").alias("record_no"),
-            *_numbers(F.col("cells"), columns),
-        )
-    )
-
-
-def numeric_records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give the same rows as ``numeric_records`` from the non-empty lines of files, numbered from 0."""
-    cells = lines.select("file_name", F.col("line_no").alias("record_no"), F.split("line_text", ",").alias("cells"))
-    headers = cells.where(F.col("record_no") == 0).select("file_name", F.col("cells").alias("header"))
-    return (
-        cells.where(F.col("record_no") > 0)
-        .join(broadcast_if_small(_with_positions(headers, columns).drop("header")), "file_name")
-        .select("file_name", "record_no", *_numbers(F.col("cells"), columns))
-    )
+def cells_by_name(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give ``file_name``, ``record_no`` and the named text cells of each ``text`` under its ``header``."""
+    located = _with_positions(lines.withColumn("header", F.split("header", ",")), columns)
+    cells = [F.get("cells", F.col("positions")[name]).alias(name) for name in columns]
+    return with_column_once(located, "cells", F.split("text", ",")).select("file_name", "record_no", *cells)
 
 
 def records_per_file(files: DataFrame, columns: Sequence[str]) -> DataFrame:

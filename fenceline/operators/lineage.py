@@ -32,6 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """Plan ``rows`` now, without computing them, so that every later pass reads the same partitions.
+
+    Otherwise Spark cuts files anew for each pass, by the number of cores that it has at that moment.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however many later filters use it.
 

@@ -1,126 +1,129 @@
-"""Folders of headed CSV files. Only names that end in ``.csv`` are read, and a folder without any is an error."""
+"""Folders of headed CSV files. Every name that ends in ``.csv`` is read, and a folder without any is an error."""
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from fenceline.functions.csv_text import CSV_SUFFIX, without_final_return
-from fenceline.operators.quoted_lines import join_quoted_lines
+from fenceline.functions.cells import READERS, TYPE_LADDER, narrowest_type
+from fenceline.functions.csv_text import CSV_SUFFIX, LENIENT_FIELD, cells_by_position, has_fields, split_fields
+from fenceline.functions.names import named
+from fenceline.operators.joins import broadcast_if_small
+from fenceline.operators.lineage import with_column_once
 from fenceline.operators.ranking import number_as_stored
 from fenceline.operators.validation import MALFORMED
 from fenceline.sources import filesystem
+from fenceline.sources.records import Layout, numbered_records
 
-# Spark reads a file that may have quoted line breaks in a single task. Larger files take a longer, parallel way.
-MAX_BYTES_IN_ONE_TASK = 512 * 2**20
 
-# A larger file is read line by line where that is possible, rather than held as one text.
-MAX_BYTES_IN_ONE_ROW = 8 * 2**20
-
-_QUOTING = {"escape": '"', "columnNameOfCorruptRecord": "_unparsed"}
-
-
-def _scan(reader: DataFrameReader, folder: str) -> DataFrame:
-    nothing_there = FileNotFoundError(f"There is no {CSV_SUFFIX} file in {folder}.")
-    try:
-        scan = reader.option("pathGlobFilter", f"*{CSV_SUFFIX}").load(folder)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise nothing_there from error
-        raise
-    if not filesystem.count_input_files(scan):
-        raise nothing_there
-    return scan
-
-
-def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _scan(spark.read.format("text").option("lineSep", "\n"), folder)
-
-
-def _file_name(spark: SparkSession, folder: str) -> Column:
-    """The ``file_path`` below ``folder``, or all of it if ``folder`` is a glob pattern or the file itself."""
-    local_scheme = "^file:/+"
-    prefix = re.sub(local_scheme, "/", filesystem.qualified(spark, folder)) + "/"
-    path = F.url_decode(F.replace(F.regexp_replace("file_path", local_scheme, "/"), F.lit("+"), F.lit("%2B")))
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("file_name")
-
-
-def _numbered_lines(scan: DataFrame, folder: str) -> DataFrame:
-    lines = scan.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
-    numbered = number_as_stored(lines, ["file_path"], F.col("file_block_start"), "line_no")
-    return numbered.select(_file_name(scan.sparkSession, folder), (F.col("line_no") - 1).alias("line_no"), "line_text")
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``file_name``, ``line_no`` (0 for the header) and ``line_text``."""
+    return _records(spark, folder, Layout(skips_empty_lines=False)).toDF("file_name", "line_no", "line_text")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``file_name``, ``line_no`` (0 for the header) and ``line_text``. Large files are split over tasks."""
-    lines = _numbered_lines(_scan_lines(spark, folder), folder)
-    return lines.withColumn("line_text", without_final_return(F.col("line_text")))
+def read_headed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``file_name``, ``record_no`` (from 1), ``text`` and the file's ``header``, skipping empty lines."""
+    return _records(spark, folder, Layout(exact_header=True)).where(F.col("record_no") > 0)
 
 
 def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Read ``file_name``, ``record_no`` (from 1) and text cells that take ``names`` by position.
 
-    Quoted cells may hold line breaks, though a CR that ends the last cell is taken for part of the line end.
-    ``malformed`` marks records with another number of fields.
+    Quoted cells may hold line breaks. A record with another number of fields or a broken quote is ``malformed``, and
+    keeps its whole ``raw_text`` and its ``n_lines``, which show what a quote that did not close has swallowed.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*names, "_unparsed")])
-    is_large = F.col("_metadata.file_size") > MAX_BYTES_IN_ONE_TASK
-    is_malformed = F.col("_unparsed").isNotNull()
-
-    # Left to detect CR LF by itself, the parser would also rewrite the line breaks inside quoted cells.
-    reader = spark.read.format("csv").schema(schema).options(header=True, multiLine=True, lineSep="\n", **_QUOTING)
-    small = _scan(reader, folder).where(~is_large).select("_metadata.file_path", *schema.names)
-    is_empty_line = is_malformed & F.col(names[0]).eqNullSafe("\r")
-    records = number_as_stored(small.where(~is_empty_line), ["file_path"], F.lit(0), "record_no")
-    records = records.select(_file_name(spark, folder), "record_no", *schema.names)
-
-    large = _scan_lines(spark, folder).where(is_large)
-    if not large.isEmpty():
-        texts = join_quoted_lines(_numbered_lines(large, folder)).where(F.col("record_no") > 0)
-        cells = F.inline(F.array(F.from_csv("record_text", schema.toDDL(), _QUOTING)))
-        records = records.unionByName(texts.select("file_name", "record_no", cells))
-
-    records = records.withColumn(names[-1], without_final_return(F.col(names[-1])))
-    return records.select("file_name", "record_no", *names, is_malformed.alias(MALFORMED))
+    text, is_malformed = F.col("text"), F.col(MALFORMED)
+    records = _records(spark, folder, Layout(quoted=True)).where(F.col("record_no") > 0)
+    records = with_column_once(records, MALFORMED, ~has_fields(text, len(names), LENIENT_FIELD))
+    cells = cells_by_position(F.col("fields"), names)
+    return with_column_once(records, "fields", split_fields(text, LENIENT_FIELD)).select(
+        "file_name",
+        "record_no",
+        *(cell.alias(name) for name, cell in cells.items()),
+        MALFORMED,
+        F.when(is_malformed, text).alias("raw_text"),
+        F.when(is_malformed, F.regexp_count(text, F.lit("\n")) + 1).alias("n_lines"),
+    )
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``file_name`` and ``file_text``, one row per file, for files that are each one request."""
-    return _texts(_scan(spark.read.format("binaryFile"), folder), folder)
+    texts = []
+    for scan, file_name in _scans(spark, folder, format="binaryFile"):
+        filled = scan.select("_metadata.file_path", F.col("content").cast("string").alias("file_text"))
+        # The scan skips files without bytes. They are found by their names alone.
+        listed, scanned = filesystem.input_files(scan).select(file_name), broadcast_if_small(filled.select(file_name))
+        empty = listed.join(scanned, "file_name", "left_anti").withColumn("file_text", F.lit(""))
+        texts += [filled.select(file_name, "file_text"), empty]
+    return reduce(DataFrame.union, texts)
+
 
+def read_cells(spark: SparkSession, folder: str, *metadata: str) -> DataFrame:
+    """Read files that share one header as text cells, along with the named fields of Spark's file metadata."""
+    scans = _scans(spark, folder, format="csv", header=True, enforceSchema=False, escape='"')
+    columns = ["*", *(f"_metadata.{name}" for name in metadata)]
+    return reduce(DataFrame.unionByName, (scan.select(columns) for scan, _ in scans))
 
-def read_texts_or_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
-    """Read the small files as texts, and the non-empty lines of the large ones, if there are any.
 
-    A large file has an empty text, and its ``line_no`` does not count the empty lines.
+def read_inferred(spark: SparkSession, path: str, row_number: str) -> DataFrame:
+    """Read files that share one header, giving each column the narrowest type that holds all of its cells.
+
+    If there is no column ``row_number``, it is added and numbers the records in file order.
     """
-    scan, is_large = _scan(spark.read.format("binaryFile"), folder), F.col("_metadata.file_size") > MAX_BYTES_IN_ONE_ROW
-    texts = _texts(scan.where(~is_large), folder)
-    if scan.where(is_large).isEmpty():
-        return texts, None
-    lines = _numbered_lines(_scan_lines(spark, folder).where(is_large & ~F.col("value").isin("", "\r")), folder)
-    return texts, lines.withColumn("line_text", without_final_return(F.col("line_text")))
+    place = "file_name", "file_path", "file_block_start"
+    cells = read_cells(spark, path, *place)
+    names = cells.columns[: -len(place)]
+    widest = cells.agg(*(F.zeroifnull(F.max(narrowest_type(named(name)))) for name in names)).first()
+    typed = [READERS[TYPE_LADDER[rung or -1]](named(name)).alias(name) for name, rung in zip(names, widest)]
+    if row_number in names:
+        return cells.select(typed)
+    return number_as_stored(cells.select(*typed, *place), [], F.struct(*place), row_number).drop(*place)
 
 
-def _texts(scan: DataFrame, folder: str) -> DataFrame:
-    file_name = _file_name(scan.sparkSession, folder)
-    texts = scan.select("_metadata.file_path", F.col("content").cast("string").alias("file_text"))
-    # The scan skips files without bytes, so it is joined to its listing. The shuffle also packs the small files.
-    listed = filesystem.input_files(scan).select(file_name)
-    return listed.join(texts.select(file_name, "file_text").hint("merge"), "file_name", "left").fillna("")
+def _records(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    def numbered(scan: DataFrame, file_name: Column) -> DataFrame:
+        block = [f"_metadata.file_{name}" for name in ("path", "size", "block_start", "block_length")]
+        lines = scan.select(*block, F.col("value").cast("binary")).toDF("file", "size", "start", "length", "line")
+        records = numbered_records(lines, layout).withColumnRenamed("file", "file_path")
+        return records.select(file_name, *records.columns[1:])
 
+    return reduce(DataFrame.union, (numbered(*found) for found in _scans(spark, folder, format="text", lineSep="\n")))
 
-def read_inferred(spark: SparkSession, path: str, row_number: str) -> DataFrame:
-    """Read files that share one header, inferring the column types from all records.
 
-    If there is no column ``row_number``, it is added and numbers the records in file order.
+def _scans(spark: SparkSession, folder: str, **options: object) -> list[tuple[DataFrame, Column]]:
+    """Scans that together cover the folder, each with the ``file_name`` that follows from a ``file_path`` of it.
+
+    Spark takes names that start with ``_`` or ``.`` for metadata and will not read them. Such files are scanned
+    through a Hadoop mount table, which shows them under their names in hex without copying anything.
     """
-    scan = _scan(spark.read.format("csv").options(header=True, inferSchema=True, enforceSchema=False, escape='"'), path)
-    if row_number in scan.columns:
-        return scan
-    return number_as_stored(scan, [], F.struct("_metadata.file_path", "_metadata.file_block_start"), row_number)
+    scans, root = [], filesystem.qualified(spark, folder)
+    try:
+        scan = spark.read.load(folder, pathGlobFilter=f"*{CSV_SUFFIX}", **options)
+        if filesystem.count_input_files(scan):
+            scans.append((scan, _name_below(root)))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    if hidden := filesystem.hidden_files(spark, folder, CSV_SUFFIX):
+        table = f"hidden{uuid.uuid4().hex}"
+        aliases = {path.removeprefix(f"{root}/").encode().hex(): uri for path, uri in hidden.items()}
+        links = {f"fs.viewfs.mounttable.{table}.link./{alias}": uri for alias, uri in aliases.items()}
+        scan = spark.read.load([f"viewfs://{table}/{alias}" for alias in aliases], **options, **links)
+        scans.append((scan, F.unhex(F.substring_index("file_path", "/", -1)).cast("string").alias("file_name")))
+    if not scans:
+        raise FileNotFoundError(f"There is no {CSV_SUFFIX} file in {folder}.")
+    return scans
+
+
+def _name_below(root: str) -> Column:
+    """The ``file_path`` below ``root``, or all of it if ``root`` is a glob pattern or the file itself."""
+    local_scheme = "^file:/+"
+    prefix = re.sub(local_scheme, "/", root) + "/"
+    path = F.url_decode(F.replace(F.regexp_replace("file_path", local_scheme, "/"), F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("file_name")

@@ -7,6 +7,9 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The paths that this application has made. The library removes no others.
+_own_paths: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +35,22 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+    """Return path and URI of the files whose names Spark hides, in a folder and its ``key=value`` subfolders."""
+    files, located = _locate(spark, folder)
+
+    def glob(pattern: str) -> list:
+        return files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
+    found, level = [], located.toString()
+    if level.endswith(suffix):
+        found += [status for status in glob(level) if status.getPath().getName()[0] in "_."]
+    while len(glob(level)):
+        found += glob(f"{level}/[_.]*{suffix}")
+        level += "/*=*"
+    return {status.getPath().toString(): status.getPath().toUri().toString() for status in found if status.isFile()}
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Return the bytes of a file, or of all files below a folder."""
     files, located = _locate(spark, path)
@@ -58,12 +77,38 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
-    files, located = _locate(spark, path)
-    draft = located.suffix(f".{uuid.uuid4().hex}.draft")
+    files, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     with closing(files.create(draft, False)) as stream:
         stream.write(text.encode())
-    if files.exists(located) or not files.rename(draft, located):
+    publish(spark, draft.toString(), path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file that was just written its final, unused name."""
+    files, located = _locate(spark, path)
+    if files.exists(located) or not files.rename(spark._jvm.org.apache.hadoop.fs.Path(draft), located):
         raise FileExistsError(f"{path} was created by another writer.")
+    _own_paths.add(files.makeQualified(located).toString())
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Note that this application is about to make ``path``. An existing path is refused."""
+    files, located = _locate(spark, path)
+    if files.exists(located):
+        raise FileExistsError(f"{path} exists already.")
+    _own_paths.add(files.makeQualified(located).toString())
+
+
+def is_own(spark: SparkSession, path: str) -> bool:
+    return qualified(spark, path) in _own_paths
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder if this application made it, and otherwise leave it."""
+    files, located = _locate(spark, path)
+    if (name := files.makeQualified(located).toString()) in _own_paths:
+        files.delete(located, True)
+        _own_paths.discard(name)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

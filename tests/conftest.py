@@ -40,11 +40,17 @@ def either_size(request, monkeypatch):
         monkeypatch.setattr("fenceline.operators.joins.MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr("fenceline.operators.outliers.MAX_GROUP_IN_ARRAY", 5)
         monkeypatch.setattr("fenceline.operators.outliers.MAX_TALLY_IN_TASK", 8)
-        monkeypatch.setattr("fenceline.operators.quoted_lines.LINES_PER_STRETCH", 3)
         monkeypatch.setattr("fenceline.operators.ranking.MAX_ROWS_IN_ONE_TASK", 0)
         monkeypatch.setattr("fenceline.operators.selection.MAX_ROWS_BY_VALUE", 5)
-        monkeypatch.setattr("fenceline.sources.csv_files.MAX_BYTES_IN_ONE_ROW", 20)
-        monkeypatch.setattr("fenceline.sources.csv_files.MAX_BYTES_IN_ONE_TASK", 20)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
 
 
 @pytest.fixture

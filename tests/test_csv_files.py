@@ -2,19 +2,27 @@
 
 import csv
 import io
+import json
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
-from fenceline.jobs.file_scoring import scan_folder
+from fenceline.jobs.file_scoring import file_payloads, scan_folder
 from fenceline.session import temporary_settings
 from fenceline.sources.csv_files import read_inferred, read_lines, read_records, read_texts
 from tests.support import rows_of, write_files
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+@pytest.fixture(params=[2**27, 700], ids=["whole", "cut"])
+def tiny_splits(spark, request):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.fixture(params=[2**27, 7, 2], ids=["whole", "cut", "shredded"])
+def any_cuts(spark, request):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
         yield
 
 
@@ -25,7 +33,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, tiny_spl
     assert rows_of(read_lines(spark, folder)) == expected
 
 
-def test_quoted_cells_survive_unchanged(spark, tmp_path, either_size, tiny_splits):
+def test_quoted_cells_survive_unchanged(spark, tmp_path, tiny_splits):
     rng, files, expected = random.Random(2), {}, []
     pieces = ["a", "é😀", " ", ",", '"', '""', "\\", "#", "\n", "\r\n", "\n\n", "\r", "\t"]
     for name, line_end in [("lf.csv", "\n"), ("crlf.csv", "\r\n")]:
@@ -33,14 +41,14 @@ def test_quoted_cells_survive_unchanged(spark, tmp_path, either_size, tiny_split
         text = io.StringIO()
         csv.writer(text, lineterminator=line_end).writerows([["any", "head\ner", "names"], *records])
         files[name] = text.getvalue()
-        expected += [(name, i, *record, False) for i, record in enumerate(records, start=1)]
+        expected += [(name, i, *record, False, None, None) for i, record in enumerate(records, start=1)]
     assert rows_of(read_records(spark, write_files(tmp_path, files), ["a", "b", "c"])) == sorted(expected)
 
 
-def test_a_stray_quote_or_a_wrong_field_count_spoils_no_other_record(spark, tmp_path, either_size):
+def test_a_stray_quote_or_a_wrong_field_count_spoils_no_other_record(spark, tmp_path, any_cuts):
     text = 'a,b\r\n1,5" screen\r\n\r\n2",x\r\n\n3\r\n4,x,y\r\n5,"x\ny"\r\n6,z'
     records = read_records(spark, write_files(tmp_path, {"big.csv": text, "small.csv": "a,b\n7,z\n"}), ["a", "b"])
-    assert rows_of(records.where("NOT malformed").drop("malformed")) == [
+    assert rows_of(records.where("NOT malformed").drop("malformed", "raw_text", "n_lines")) == [
         ("big.csv", 1, "1", '5" screen'),
         ("big.csv", 2, '2"', "x"),
         ("big.csv", 5, "5", "x\ny"),
@@ -50,13 +58,74 @@ def test_a_stray_quote_or_a_wrong_field_count_spoils_no_other_record(spark, tmp_
     assert rows_of(records.where("malformed").select("record_no")) == [(3,), (4,)]
 
 
+def test_line_ends_mean_the_same_wherever_a_file_is_cut(spark, tmp_path, any_cuts):
+    files = {
+        "blank.csv": "\r\na,b\r\n1,2\r\n",
+        "mark.csv": '\ufeff"a\n",b\n1,2\n',
+        "open.csv": 'a,b\n1,"x\n2,y\n',
+        "quoted.csv": 'a,b\n1,"5\r"\r\n2,"\n"',
+        "return.csv": "a,b\n1,2\r",
+    }
+    assert rows_of(read_records(spark, write_files(tmp_path, files), ["a", "b"])) == [
+        ("blank.csv", 1, "1", "2", False, None, None),
+        ("mark.csv", 1, "1", "2", False, None, None),
+        ("open.csv", 1, "1", None, True, '1,"x\n2,y', 2),
+        ("quoted.csv", 1, "1", "5\r", False, None, None),
+        ("quoted.csv", 2, "2", "\n", False, None, None),
+        ("return.csv", 1, "1", "2\r", False, None, None),
+    ]
+
+
+def test_the_folder_scan_reads_what_the_payloads_hold(spark, tmp_path, any_cuts):
+    files = {"1.csv": "\ufeffa,b\n1,2\n", "2.csv": "a,b\n1,2\r", "3.csv": "a,b\n1,2\n\r", "4.csv": "\ufeff\na\n1"}
+    folder = write_files(tmp_path, files)
+    expected = [("1.csv", 1, None, 2), ("2.csv", 1, 1, None), ("3.csv", 1, 1, 2), ("3.csv", 2, None, None)]
+    expected += [("4.csv", 1, None, None), ("4.csv", 2, None, None)]
+    assert rows_of(scan_folder(spark, folder, ["a", "b"])) == expected
+    payloads = rows_of(file_payloads(read_texts(spark, folder), ["a", "b"]).select("file_name", "records_json"))
+    sent = [(name, no, *record.values()) for name, text in payloads for no, record in enumerate(json.loads(text), 1)]
+    assert sent == expected
+
+
+def test_a_quote_that_swallows_records_leaves_their_text_behind(spark, tmp_path, tiny_splits):
+    swallowed = '1,"open\n' + "".join(f"{i},plain\n" for i in range(2, 99)) + '99,"shut"'
+    folder = write_files(tmp_path, {"a.csv": f"a,b\n{swallowed}\n100,x\n"})
+    records = read_records(spark, folder, ["a", "b"]).select("a", "raw_text", "n_lines")
+    assert rows_of(records) == [("1", swallowed, 99), ("100", None, None)]
+
+
+def test_a_quote_that_stays_open_for_megabytes_fails_the_read(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'a,b\n1,"open\n' + ("x" * 999 + "\n") * 5000})
+    for block_bytes in (2**27, 2**20):
+        cuts = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.minPartitionNum": 1}
+        with temporary_settings(spark, cuts), pytest.raises(PythonException, match="quote that does not close"):
+            read_records(spark, folder, ["a", "b"]).count()
+
+
+def test_a_large_file_is_read_by_many_tasks_even_if_the_settings_change_meanwhile(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "a\n" + "".join(f'"{i}\n"\n' for i in range(1, 500))})
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        records = read_records(spark, folder, ["a"])
+    assert records.selectExpr("spark_partition_id()").distinct().count() >= 5
+    assert rows_of(records.select("record_no", "a")) == [(i, f"{i}\n") for i in range(1, 500)]
+
+
+@pytest.mark.parametrize("names", [["_a é+%.csv", ".b.csv", "c.csv"], ["_a.csv"]])
+def test_names_that_spark_hides_are_read_too(spark, tmp_path, names):
+    folder = write_files(tmp_path, {**dict.fromkeys(names, "a\n1\n"), "_empty.csv": "", "_SUCCESS": ""})
+    assert rows_of(scan_folder(spark, folder, ["a"])) == [(name, 1, 1.0) for name in sorted(names)]
+    assert dict(rows_of(read_texts(spark, folder))) == {**dict.fromkeys(names, "a\n1\n"), "_empty.csv": ""}
+    assert read_lines(spark, folder).count() == 2 * len(names)
+    assert rows_of(read_inferred(spark, folder, "row")) == [(1, row + 1) for row in range(len(names))]
+
+
 def test_whole_texts_include_empty_files_and_no_other_endings(spark, tmp_path):
     texts = {"a é+%41.csv": "x\r\né", "empty.csv": ""}
     folder = write_files(tmp_path, {**texts, "b.CSV": "x", "c.csv.tmp": "x", "d.done": ""})
     assert rows_of(read_texts(spark, folder)) == list(texts.items())
 
 
-def test_each_file_binds_its_columns_by_its_own_header(spark, tmp_path, either_size, tiny_splits):
+def test_each_file_binds_its_columns_by_its_own_header(spark, tmp_path, tiny_splits):
     long = "\r\nnote,b,a,a\r\n" + "".join(f"x,{i},NA,1\r\n\n" for i in range(1, 300)) + "y"
     folder = write_files(tmp_path, {"long.csv": long, "short.csv": "a\n.5\n", "empty.csv": ""})
     expected = [("long.csv", i, None, i) for i in range(1, 300)]
@@ -70,7 +139,7 @@ def test_files_of_the_same_name_in_subfolders_stay_apart(spark, tmp_path):
         write_files(folder / day, {"a.csv": f"header\n{day}\n"})
     records = [("day=1/a.csv", 1, "day=1"), ("day=2/a.csv", 1, "day=2")]
     assert rows_of(read_lines(spark, str(folder)).where("line_no > 0")) == records
-    assert rows_of(read_records(spark, str(folder), ["cell"]).drop("malformed")) == records
+    assert rows_of(read_records(spark, str(folder), ["cell"]).drop("malformed", "raw_text", "n_lines")) == records
     assert rows_of(read_texts(spark, str(folder))) == [(name, f"header\n{day}\n") for name, _, day in records]
     matched = rows_of(read_texts(spark, f"{folder}/*/a.csv"))
     assert matched == [(f"{folder}/{name}", f"header\n{day}\n") for name, _, day in records]
@@ -82,7 +151,7 @@ def test_inferred_records_are_numbered_in_file_order(spark, tmp_path, tiny_split
 
     folder = write_files(tmp_path, {"b.csv": part(range(5, 400)), "a.csv": part(range(1, 5))})
     rows = read_inferred(spark, folder, row_number="row")
-    assert rows.dtypes == [("n", "int"), ("half", "double"), ("row", "bigint")]
+    assert rows.dtypes == [("n", "bigint"), ("half", "double"), ("row", "bigint")]
     assert rows_of(rows) == [(n, n / 2, n) for n in range(1, 400)]
 
 
