@@ -2,7 +2,8 @@
 
 Spark's own overwrite deletes the old files before it writes the new ones, and a failed append leaves part of
 its rows behind. Here every write goes to a new folder instead, and a small version file, created last, names
-the folders that make up the table. Nothing is ever deleted; ``unused_paths`` tells what may be.
+the folders that make up the table. An application removes what it has itself written once no recent version names
+it. What earlier applications left is never removed; ``unused_paths`` tells what may be.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from fenceline.sources import filesystem
 # Readers apply upserts on the fly; once there are this many, they are merged into one.
 MAX_UPSERTS = 16
 
-# The whole table is rewritten only when its upserts have grown to this share of its bytes.
+# The whole table is rewritten as soon as its upserts have grown to this share of its bytes.
 REWRITE_AT_SHARE = 0.25
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": {}, "csv": {"header": "true", "escape": '"'}}
+# A reader is undisturbed until so many further versions have been committed.
+KEPT_VERSIONS = 16
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Table:
         return self._current().number > 0
 
     def read(self) -> DataFrame:
-        """Return the current rows. Later writes do not affect the returned DataFrame."""
+        """Return the current rows. The next ``KEPT_VERSIONS`` commits do not affect the returned DataFrame."""
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.location}.")
@@ -144,20 +146,18 @@ class Table:
         if not self.key:
             raise ValueError(f"The table at {self.location} needs a key for an upsert.")
         version, folder = self._write_more(rows)
-        self._commit(version, upserts=[*version.upserts, folder], upsert_key=self.key, **changes)
-        if len(version.upserts) + 1 >= MAX_UPSERTS:
-            self._merge_upserts()
-
-    def _merge_upserts(self) -> None:
-        def size(folders: Sequence[str]) -> int:
-            return sum(filesystem.size(self.spark, self._path(folder)) for folder in folders)
-
-        version = self._current()
-        if size(version.upserts) >= REWRITE_AT_SHARE * size(version.folders):
+        if not (version.folders or version.upserts):
+            self._commit(version, folders=[folder], **changes)
+            return
+        version = self._commit(version, upserts=[*version.upserts, folder], upsert_key=self.key, **changes)
+        if self._size(version.upserts) >= REWRITE_AT_SHARE * self._size(version.folders):
             self.compact()
-        else:
+        elif len(version.upserts) >= MAX_UPSERTS:
             self._commit(version, upserts=[self._write(version, self._newest_upserts(version))])
 
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(filesystem.size(self.spark, self._path(folder)) for folder in folders)
+
     def _newest_upserts(self, version: _Version) -> DataFrame:
         layers = [self._scan(version, [folder]) for folder in version.upserts]
         if len(layers) == 1:
@@ -178,11 +178,12 @@ class Table:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [self._path(folder) for folder in folders]
-        return self.spark.read.load(paths, version.file_format, schema, **_FORMAT_OPTIONS[version.file_format])
+        return self.spark.read.load(paths, version.file_format, schema)
 
     def _write(self, version: _Version, rows: DataFrame) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.save(self._path(folder), version.file_format, **_FORMAT_OPTIONS[version.file_format])
+        filesystem.claim(self.spark, self._path(folder))
+        rows.write.save(self._path(folder), version.file_format)
         return folder
 
     def _write_more(self, rows: DataFrame) -> tuple[_Version, str]:
@@ -194,10 +195,25 @@ class Table:
         return version, self._write(version, rows.select(*(rows[field.name].cast(field.dataType) for field in fields)))
 
     def _current(self) -> _Version:
-        path = filesystem.last_matching(self.spark, self._version_file("*"))
-        return _Version(**json.loads(filesystem.read_text(self.spark, path))) if path else _Version(self.file_format)
+        return self._version("*") or _Version(self.file_format)
+
+    def _version(self, name: str) -> _Version | None:
+        path = filesystem.last_matching(self.spark, self._version_file(name))
+        return path and _Version(**json.loads(filesystem.read_text(self.spark, path)))
 
-    def _commit(self, previous: _Version, **changes) -> None:
+    def _commit(self, previous: _Version, **changes) -> _Version:
         version = dataclasses.replace(previous, number=previous.number + 1, **changes)
         path = self._version_file(f"{version.number:012d}")
         filesystem.create_text(self.spark, path, json.dumps(dataclasses.asdict(version)))
+        if version.number > KEPT_VERSIONS + 1:
+            self._expire(version.number - KEPT_VERSIONS - 1)
+        return version
+
+    def _expire(self, number: int) -> None:
+        """Remove a version and the folders that the next one dropped, as far as this application wrote them."""
+        expired, successor = self._version(f"{number:012d}"), self._version(f"{number + 1:012d}")
+        if expired and successor:
+            for folder in {*expired.folders, *expired.upserts} - {*successor.folders, *successor.upserts}:
+                if "/" not in folder:
+                    filesystem.remove_if_own(self.spark, self._path(folder))
+            filesystem.remove_if_own(self.spark, self._version_file(f"{number:012d}"))

@@ -36,7 +36,7 @@ def test_replacing_leaves_no_earlier_row_but_does_not_disturb_a_reader(table, pa
 def test_a_table_works_without_its_unused_paths(spark, table, pairs, tmp_path):
     table.replace(pairs(("a", 1)))
     table.replace(pairs(("b", 2)))
-    table.upsert(pairs(("c", 3)))
+    table.append(pairs(("c", 3)))
     unused = [Path(path).name for path in table.unused_paths()]
     assert sorted(name.startswith("data-") for name in unused) == [False, False, True]
 
@@ -47,12 +47,14 @@ def test_a_table_works_without_its_unused_paths(spark, table, pairs, tmp_path):
 
 
 def test_the_newest_upsert_wins_before_and_after_compaction(table, pairs, monkeypatch):
-    monkeypatch.setattr("fenceline.sources.table.MAX_UPSERTS", 3)
+    monkeypatch.setattr("fenceline.sources.table.REWRITE_AT_SHARE", 100)
     table.append(pairs(("a", 1), ("b", 1), (None, 1)))
     table.upsert(pairs(("a", 2), (None, 2)))
     table.upsert(pairs(("a", None), ("c", 3)))
     table.append(pairs(("d", 4)))
     assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3), ("d", 4)]
+    assert len(table.folders()) == 4
+    monkeypatch.undo()
     table.upsert(pairs(("d", 5)))
     assert len(table.folders()) == 1
     assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3), ("d", 5)]
@@ -68,6 +70,33 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, table, pairs, monkeyp
     assert rows_of(table.read().where("value < 0")) == [("7", -3), ("8", -2)]
 
 
+def test_a_large_upsert_is_merged_at_once(spark, table, plan_of):
+    rows = spark.range(9_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
+    table.replace(rows)
+    table.upsert(rows.where("value % 2 = 0").withColumn("value", -F.col("value")))
+    assert "Exchange" not in plan_of(table.read())
+    assert (table.read().count(), table.read().where("value < 0").count()) == (9_000, 4_499)
+
+
+def test_many_upserts_leave_a_bounded_number_of_files(table, pairs, monkeypatch):
+    monkeypatch.setattr("fenceline.sources.table.KEPT_VERSIONS", 2)
+    row, n_files = pairs(("a", 0)).checkpoint(), []
+    for value in range(8):
+        table.upsert(row.withColumn("value", F.lit(value)))
+        n_files.append(len(list(Path(table.location).rglob("*"))))
+    assert n_files[-1] == n_files[3]
+    assert rows_of(table.read()) == [("a", 7)]
+
+
+def test_what_an_earlier_application_wrote_is_never_removed(table, pairs, monkeypatch):
+    monkeypatch.setattr("fenceline.sources.table.KEPT_VERSIONS", 0)
+    earlier = table.replace(pairs(("a", 1)))
+    monkeypatch.setattr(filesystem, "_own_paths", set())
+    table.replace(pairs(("b", 2)))
+    assert rows_of(earlier) == [("a", 1)]
+    assert len(table.unused_paths()) == 2
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
 def test_a_stopped_write_changes_nothing(table, pairs, stop_before_commit, write):
     table.replace(pairs(("a", 1)))
