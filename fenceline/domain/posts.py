@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.numeric import per_mille
+from fenceline.functions.numeric import outlier_side, per_mille
 from fenceline.operators.constraints import ColumnRule, TableRules
-from fenceline.operators.metrics import Metrics, metric_values
-from fenceline.operators.outliers import fences, outlier_summary
+from fenceline.operators.lineage import checkpoint
+from fenceline.operators.metrics import Metrics, metric_values, with_every_label, with_overall
+from fenceline.operators.outliers import fences, tally
 from fenceline.operators.profiling import null_profile
-from fenceline.operators.quartiles import BOX_STATS, metric_boxes
+from fenceline.operators.quartiles import BOX_STATS, boxes
 
 COUNTERS = ("impressions", "reach", "likes", "shares", "follows", "comments", "saves", "plays")
 OPTIONAL_COLUMNS = ("follows", "plays", "data_comment")
@@ -49,6 +51,12 @@ def post_metrics() -> Metrics:
     return {"impressions": F.col("impressions"), **rates}
 
 
+def hashtags() -> Column:
+    """The distinct lower-cased tags of a caption, without their ``#``."""
+    tags = F.regexp_extract_all("description", F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"))
+    return F.array_distinct(F.transform(tags, lambda tag: F.lower(tag)))
+
+
 def publishing_day() -> Column:
     return F.to_date("publish_time").alias("publish")
 
@@ -63,9 +71,39 @@ def optional_column_nulls(posts: DataFrame) -> DataFrame:
     return null_profile(posts, OPTIONAL_COLUMNS).withColumnRenamed("n_rows", "n_posts")
 
 
+@dataclass(frozen=True)
+class PostTally:
+    """The ``frequencies`` of each metric's values by post type, and the ``boxes`` per type and overall."""
+
+    frequencies: DataFrame
+    boxes: DataFrame
+
+    @classmethod
+    def of(cls, posts: DataFrame) -> PostTally:
+        values = metric_values(posts, post_metrics(), ["post_type"])
+        frequencies, _ = tally(values, ["metric", "post_type"], "metric_value")
+        both, keys = with_overall(frequencies, "post_type"), ["metric", "is_overall", "post_type"]
+        return cls(frequencies, checkpoint(boxes(both, keys, "metric_value", "frequency")))
+
+    def outlier_counts(self) -> DataFrame:
+        return _count_outliers(self.frequencies, self.boxes.where("is_overall"))
+
+
 def outliers_per_metric(posts: DataFrame) -> DataFrame:
-    summary = outlier_summary(metric_values(posts, post_metrics()), ["metric"], "metric_value")
-    return summary.select("metric", "lower_fence", "upper_fence", F.col("n").alias("n_posts"), "n_outliers")
+    frequencies, _ = tally(metric_values(posts, post_metrics()), ["metric"], "metric_value")
+    return _count_outliers(frequencies, fences(frequencies, ["metric"], "metric_value", "frequency"))
+
+
+def _count_outliers(frequencies: DataFrame, overall: DataFrame) -> DataFrame:
+    """``overall`` has one row of fences for each of the five metrics."""
+    limits = overall.select("metric", "lower_fence", "upper_fence")
+    outside = F.when(outlier_side(F.col("metric_value")).isNotNull(), F.col("frequency"))
+    counts = (
+        frequencies.join(F.broadcast(limits), "metric")
+        .groupBy(limits.columns)
+        .agg(F.sum("frequency").alias("n_posts"), F.sum(outside).alias("n_outliers"))
+    )
+    return with_every_label(counts, {"metric": post_metrics()}, {"n_posts": 0, "n_outliers": 0})
 
 
 def is_exceptionally_seen(compared_with: DataFrame) -> Column:
@@ -74,7 +112,7 @@ def is_exceptionally_seen(compared_with: DataFrame) -> Column:
     return F.coalesce(F.col("impressions") > F.lit(overall and overall["upper_fence"]), F.lit(False))
 
 
-def report_panels(posts: DataFrame) -> DataFrame:
+def report_panels(posts: DataFrame, counted: PostTally) -> DataFrame:
     """Give every number ``y`` of the eight-panel report: type counts, five box plots and two daily series."""
 
     def points(rows: DataFrame, panel: Column, x: str, stat: Column, y: str) -> DataFrame:
@@ -83,14 +121,12 @@ def report_panels(posts: DataFrame) -> DataFrame:
             "panel", "is_overall", "x", "stat", "y"
         )
 
-    counts = posts.groupBy("post_type").count()
-    box_stats = metric_boxes(posts, post_metrics(), "post_type").unpivot(
-        ["metric", "is_overall", "post_type"], list(BOX_STATS), "stat", "y"
-    )
+    counts = counted.boxes.where(~F.col("is_overall") & (F.col("metric") == "impressions"))
+    box_stats = counted.boxes.unpivot(["metric", "is_overall", "post_type"], list(BOX_STATS), "stat", "y")
     series = [F.col(f"total_{counter}").alias(f"daily_{counter}") for counter in DAILY_COUNTERS]
     days = totals_by_day(posts).unpivot("publish", series, "series", "y")
     return (
-        points(counts, F.lit("post_count"), "post_type", F.lit("nb_posts"), "count")
+        points(counts, F.lit("post_count"), "post_type", F.lit("nb_posts"), "n")
         .union(points(box_stats, F.col("metric"), "post_type", F.col("stat"), "y"))
         .union(points(days, F.col("series"), "publish", F.lit("total"), "y"))
     )

@@ -7,6 +7,8 @@ missing or unreadable; ``is_missing`` tells the two apart.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,12 +47,21 @@ def as_number(cell: Column) -> Column:
     return F.when(_spelled(cell, NUMBER), finite(cell.try_cast("double")))
 
 
-def as_time(cell: Column) -> Column:
-    """A real date and clock time without a zone, so that daylight saving cannot move it."""
+def as_time(cell: Column, formats: Sequence[str] = ()) -> Column:
+    """A real date and clock time without a zone, so that daylight saving cannot move it.
+
+    ``formats`` are Spark datetime patterns, such as ``M/d/yyyy h:mm a``, which are tried after the two default ones.
+    """
     year_first = F.when(_spelled(cell, ISO_TIME), cell).when(
         _spelled(cell, MONTH_FIRST_TIME), F.regexp_replace(cell, MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
     )
-    return year_first.try_cast("timestamp_ntz")
+    return F.coalesce(year_first.try_cast("timestamp_ntz"), *(_formatted_time(cell, pattern) for pattern in formats))
+
+
+def _formatted_time(cell: Column, pattern: str) -> Column:
+    """The only parser that returns null instead of failing gives instants, so the cell is read as one in UTC."""
+    instant = F.try_to_timestamp(F.concat(F.trim(cell), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 READERS = {"string": as_text, "bigint": as_integer, "double": as_number, "timestamp_ntz": as_time}

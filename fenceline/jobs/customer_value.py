@@ -44,7 +44,7 @@ def load_customers(
 
     An unknown channel gives a null ``channel_id`` and does not reject the customer.
     """
-    delivery = Delivery.of(customer_records(read_lines(spark, input_folder)), CUSTOMER_RULES).checkpointed()
+    delivery = Delivery.of(customer_records(read_lines(spark, input_folder)), CUSTOMER_RULES)
     quarantine_customers(delivery, location)
     channels = Table(spark, f"{location}/channel").replace(default_channels(spark) if channels is None else channels)
     customers = with_channel(with_lifetime_value(delivery.accepted()), channels, "left")

@@ -6,13 +6,15 @@ and ``post_report``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fenceline.domain.posts import POST_RULES, optional_column_nulls, outliers_per_metric, report_panels
+from fenceline.domain.posts import POST_RULES, PostTally, optional_column_nulls, report_panels
 from fenceline.jobs.loading import load_whole_files
-from fenceline.operators.validation import Delivery, require_enough_records, validate
+from fenceline.operators.validation import Delivery, validate
 from fenceline.sources.csv_files import read_records
 from fenceline.sources.table import Table
 
@@ -23,21 +25,30 @@ class PostAnalysis(NamedTuple):
     report: DataFrame
 
 
-def run_post_analysis(spark: SparkSession, input_folder: str, location: str) -> PostAnalysis:
+def run_post_analysis(
+    spark: SparkSession, input_folder: str, location: str, time_formats: Sequence[str] = ()
+) -> PostAnalysis:
     """Rebuild the post table from a folder of CSV files, then store and return what it shows."""
-    posts = load_posts(spark, input_folder, location)
+    posts = load_posts(spark, input_folder, location, time_formats)
+    counted = PostTally.of(posts)
     return PostAnalysis(
         null_profile=Table(spark, f"{location}/null_profile").replace(optional_column_nulls(posts)),
-        outlier_counts=Table(spark, f"{location}/outlier_counts").replace(outliers_per_metric(posts)),
-        report=Table(spark, f"{location}/post_report").replace(report_panels(posts)),
+        outlier_counts=Table(spark, f"{location}/outlier_counts").replace(counted.outlier_counts()),
+        report=Table(spark, f"{location}/post_report").replace(report_panels(posts, counted)),
     )
 
 
-def load_posts(spark: SparkSession, input_folder: str, location: str) -> DataFrame:
-    """Replace the post table from a folder of CSV files and return it. Fewer than two records are an error."""
-    records = read_records(spark, input_folder, POST_RULES.names)
-    require_enough_records(records, POST_RULES)
-    delivery = Delivery.of(records, POST_RULES).checkpointed()
+def load_posts(spark: SparkSession, input_folder: str, location: str, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Replace the post table from a folder of CSV files and return it. Fewer than two records are an error.
+
+    ``time_formats`` are further Spark datetime patterns for the publish time. With any, the table also keeps the
+    ``written_time``, the least of a post's spellings, so that a pattern that misreads times can be found out.
+    """
+    records, carry = read_records(spark, input_folder, POST_RULES.names), []
+    if time_formats:
+        records, carry = records.withColumn("written_time", F.col("publish_time")), ["written_time"]
+    delivery = Delivery.of(records, POST_RULES.with_time_formats(time_formats), carry)
+    delivery.require_enough_records()
     quarantine_posts(delivery, location)
     return Table(spark, f"{location}/post").replace(delivery.accepted())
 

@@ -5,6 +5,9 @@ Every update writes only the rows that change, and applying it a second time cha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,12 +23,31 @@ from fenceline.domain.posts import (
 )
 from fenceline.operators.joins import broadcast_if_few, broadcast_if_small
 from fenceline.operators.lineage import checkpoint_and_count
-from fenceline.operators.validation import Delivery
+from fenceline.operators.profiling import content_digest
+from fenceline.operators.validation import MALFORMED, Delivery
 from fenceline.sources.catalog import SCHEMAS
 from fenceline.sources.table import Table
 
 # Where a post's values came from: the deliveries that inserted it and last wrote it, and the last reading.
-_PROVENANCE = "inserted_by string, written_by string, refresh_id bigint, refreshed_at timestamp_ntz"
+_PROVENANCE = "inserted_by string, inserted_in string, written_by string, refresh_id bigint, refreshed_at timestamp_ntz"
+
+
+class PostDelivery(NamedTuple):
+    """Checked post records. A ``name`` may be used again; the ``digest`` of the content tells a rerun from news."""
+
+    name: str
+    digest: str
+    checked: Delivery
+
+    @classmethod
+    def of(cls, records: DataFrame, name: str, time_formats: Sequence[str] = ()) -> PostDelivery:
+        if "account_id" not in records.columns:
+            records = records.withColumn("account_id", F.lit(None).cast("bigint"))
+        checked = Delivery.of(records, POST_RULES.with_time_formats(time_formats), carry=["account_id"])
+        return cls(name, content_digest(checked.validated.select(records.drop(MALFORMED).columns)), checked)
+
+    def labels(self) -> dict[str, Column]:
+        return {"delivery": F.lit(self.name), "digest": F.lit(self.digest)}
 
 
 class PostStore:
@@ -34,7 +56,7 @@ class PostStore:
     def __init__(self, spark: SparkSession, location: str, starting_from: str | None = None):
         """Open the store. A new one starts as the Parquet posts at ``starting_from``, which stay untouched."""
         self._posts = Table(spark, f"{location}/post", key=["post_id"])
-        self._refused_records = Table(spark, f"{location}/refused_records", ["delivery", "file_name", "record_no"])
+        self._refused_records = Table(spark, f"{location}/refused_records", ["digest", "file_name", "record_no"])
         self._refused_refreshes = Table(spark, f"{location}/refused_refreshes", key=["refresh_id"])
         self._posts.ensure_columns(StructType.fromDDL(f"{SCHEMAS['posts']}, {_PROVENANCE}"), starting_from)
 
@@ -47,24 +69,20 @@ class PostStore:
     def refused_refreshes(self) -> DataFrame:
         return self._refused_refreshes.read()
 
-    def append(self, records: DataFrame, delivery_name: str) -> None:
+    def append(self, delivery: PostDelivery) -> None:
         """Insert a delivery's new posts. Records of posts that were stored before it are refused."""
-        delivery, known, n_known = self._match(records)
-        name = F.lit(delivery_name)
-        stored_before = known.where(~F.col("stored.inserted_by").eqNullSafe(name))
-        self._refused_records.upsert(delivery.rejected(stored_before).withColumn("delivery", name))
-        new = delivery.accepted().join(broadcast_if_few(known, n_known), "post_id", "left_anti")
-        self._posts.append(self._delivered(new, name, inserted_by=name))
-
-    def upsert(self, records: DataFrame, delivery_name: str) -> None:
+        known, n_known = self._stored_posts_of(delivery)
+        stored_before = known.where(~F.col("stored.inserted_in").eqNullSafe(delivery.digest))
+        self._refuse(delivery.checked.rejected(stored_before).withColumns(delivery.labels()))
+        posts = delivery.checked.accepted().join(broadcast_if_few(known, n_known), "post_id", "left")
+        self._posts.append(self._delivered(posts.where(F.col("stored").isNull()), delivery))
+
+    def upsert(self, delivery: PostDelivery) -> None:
         """Insert a delivery's new posts and replace all exported values of the known ones."""
-        delivery, known, n_known = self._match(records)
-        name = F.lit(delivery_name)
-        self._refused_records.upsert(delivery.rejected().withColumn("delivery", name))
-        posts = delivery.accepted().join(broadcast_if_few(known, n_known), "post_id", "left")
-        posts = posts.withColumn("account_id", F.coalesce("stored.account_id", "account_id"))
-        inserted_by = F.when(F.col("stored").isNull(), name).otherwise(F.col("stored.inserted_by"))
-        self._posts.upsert(self._delivered(posts, name, inserted_by))
+        known, n_known = self._stored_posts_of(delivery)
+        self._refuse(delivery.checked.rejected().withColumns(delivery.labels()))
+        posts = delivery.checked.accepted().join(broadcast_if_few(known, n_known), "post_id", "left")
+        self._posts.upsert(self._delivered(posts, delivery))
 
     def merge_readings(self, refreshes: DataFrame) -> None:
         """Give each stored post the counters of its latest usable refresh, unless it has later ones already."""
@@ -86,19 +104,29 @@ class PostStore:
         stored = posts.select("post_id", *kept, reading_order().alias("stored_reading"))
         self._posts.upsert(stored.join(lookup, "post_id").where(reading_order() > F.col("stored_reading")))
 
-    def _match(self, records: DataFrame) -> tuple[Delivery, DataFrame, int]:
-        """Validate a delivery, then find and count its stored posts. A small delivery does not shuffle the table."""
-        if "account_id" not in records.columns:
-            records = records.withColumn("account_id", F.lit(None).cast("bigint"))
-        delivery = Delivery.of(records, POST_RULES, carry=["account_id"]).checkpointed()
-        stored = self.read().select("post_id", F.struct("account_id", "inserted_by").alias("stored"))
-        known = stored.join(broadcast_if_small(delivery.accepted().select("post_id")), "post_id", "left_semi")
-        return delivery, *checkpoint_and_count(known)
+    def _refuse(self, records: DataFrame) -> None:
+        self._refused_records.ensure_columns(records.schema.toNullable())
+        self._refused_records.upsert(records)
+
+    def _stored_posts_of(self, delivery: PostDelivery) -> tuple[DataFrame, int]:
+        """Find and count the accepted posts that are stored. A small delivery does not shuffle the table."""
+        stored = self.read().select("post_id", F.struct("account_id", "inserted_by", "inserted_in").alias("stored"))
+        delivered = broadcast_if_small(delivery.checked.accepted().select("post_id"))
+        return checkpoint_and_count(stored.join(delivered, "post_id", "left_semi"))
 
     @staticmethod
-    def _delivered(posts: DataFrame, delivery_name: Column, inserted_by: Column) -> DataFrame:
-        no_reading = {"refresh_id": F.lit(None), "refreshed_at": F.lit(None)}
-        return posts.withColumns({"inserted_by": inserted_by, "written_by": delivery_name, **no_reading})
+    def _delivered(posts: DataFrame, delivery: PostDelivery) -> DataFrame:
+        is_new = F.col("stored").isNull()
+        return posts.withColumns(
+            {
+                "account_id": F.coalesce("stored.account_id", "account_id"),
+                "inserted_by": F.when(is_new, delivery.name).otherwise(F.col("stored.inserted_by")),
+                "inserted_in": F.when(is_new, delivery.digest).otherwise(F.col("stored.inserted_in")),
+                "written_by": F.lit(delivery.name),
+                "refresh_id": F.lit(None),
+                "refreshed_at": F.lit(None),
+            }
+        )
 
 
 class DailyTotals:

@@ -6,12 +6,12 @@ Every ``check_*`` function returns rows of ``(rule, column_name, violations)``,
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.cells import READERS, is_missing
+from fenceline.functions.cells import READERS, as_time, is_missing
 
 
 class ConstraintError(ValueError):
@@ -26,9 +26,11 @@ class ColumnRule:
     type: str
     required: bool = True
     max_length: int | None = None
+    time_formats: Sequence[str] = ()
 
     def read(self) -> Column:
-        return READERS[self.type](F.col(self.name))
+        cell = F.col(self.name)
+        return as_time(cell, self.time_formats) if self.type == "timestamp_ntz" else READERS[self.type](cell)
 
     def is_missing(self) -> Column:
         return is_missing(F.col(self.name))
@@ -53,6 +55,10 @@ class TableRules:
     def key_column(self) -> ColumnRule:
         return self.columns[self.names.index(self.key)]
 
+    def with_time_formats(self, formats: Sequence[str]) -> TableRules:
+        """The same rules, with times readable in these Spark datetime patterns too."""
+        return replace(self, columns=[replace(column, time_formats=formats) for column in self.columns])
+
 
 def _report(rule: str, column: str, violations: Column) -> Column:
     return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), violations.alias("violations"))

@@ -50,3 +50,11 @@ def summarise_metrics(
 ) -> DataFrame:
     """Apply the aggregates of ``summary`` to every metric, giving one row per group and metric."""
     return aggregate_named(rows, keys, {label: summary(value) for label, value in metrics.items()}, name)
+
+
+def with_every_label(figures: DataFrame, labels: Mapping[str, Sequence], absent: Mapping[str, int]) -> DataFrame:
+    """Add a row for each combination of ``labels`` that ``figures`` lacks: null, but for the values of ``absent``."""
+    wanted = figures.sparkSession.range(1, numPartitions=1)
+    for name, values in labels.items():
+        wanted = wanted.withColumn(name, F.explode(F.lit(list(values))))
+    return wanted.join(figures, list(labels), "left").select(figures.columns).fillna(dict(absent))

@@ -40,3 +40,10 @@ def range_profile(rows: DataFrame, keys: Sequence[str], features: Sequence[str])
 def category_counts(rows: DataFrame, category: str, name: str = "n_rows") -> DataFrame:
     """Count each category's rows and give it a ``sort_no``, the rarest first."""
     return number_summary(rows.groupBy(category).agg(F.count("*").alias(name)), [name, category], "sort_no")
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows in any order, and almost surely differs for any others."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    n_rows, total = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_hash))).first()
+    return f"{n_rows}-{int(total) % 2**64:016x}"

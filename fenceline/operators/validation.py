@@ -9,18 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.operators.constraints import ConstraintError, TableRules
-from fenceline.operators.joins import broadcast_if_small
-from fenceline.operators.lineage import checkpoint, with_column_once
+from fenceline.operators.joins import broadcast_if_few, broadcast_if_small
+from fenceline.operators.lineage import checkpoint, checkpoint_and_count, materialize, with_column_once
 
 # An optional boolean column by which a reader marks records that do not have the table's fields.
 MALFORMED = "malformed"
 
 
-def require_enough_records(records: DataFrame, rules: TableRules) -> None:
-    if rules.min_records and len(records.select().take(rules.min_records)) < rules.min_records:
-        raise ConstraintError(f"A load needs at least {rules.min_records} records.")
-
-
 def validate(records: DataFrame, rules: TableRules) -> DataFrame:
     """Validate each record alone, keeping its cells as written. ``records`` may be a stream.
 
@@ -66,54 +61,77 @@ class Delivery:
 
     rules: TableRules
     validated: DataFrame
-    by_key: DataFrame
+    repeated: DataFrame
+    n_repeated: int
+    carry: Sequence[str]
 
     @classmethod
     def of(cls, records: DataFrame, rules: TableRules, carry: Sequence[str] = ()) -> Delivery:
-        """``carry`` names further columns to keep; where copies differ in them, the least value is kept."""
-        validated = validate(records, rules)
+        """Validate the records once and store that. Only keys are shuffled, and the records of repeated keys.
+
+        ``carry`` names further columns to keep; where copies differ in them, the least value is kept.
+        """
+        validated = _stored(validate(records, rules), rules)
+        validated = validated.withColumn("_key", F.when(is_valid(), F.col("typed")[rules.key]))
+        valid = validated.where(is_valid())
+        keys, n_repeated = checkpoint_and_count(valid.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
         # The least and greatest version combine on the map side, however many copies a key has.
-        by_key = (
-            validated.where(is_valid())
-            .groupBy(F.col("typed")[rules.key].alias("_key"))
+        repeated = (
+            valid.join(broadcast_if_few(keys, n_repeated), "_key", "left_semi")
+            .groupBy("_key")
             .agg(
                 F.min("typed").alias("typed"),
                 (F.min("typed") != F.max("typed")).alias("is_conflict"),
                 *(F.min(name).alias(name) for name in carry),
             )
-            .select("typed.*", *carry, "is_conflict")
         )
-        return cls(rules, validated, by_key)
+        return cls(rules, validated, checkpoint(repeated), n_repeated, carry)
 
-    def checkpointed(self) -> Delivery:
-        """Resolve the keys now, so that this is not repeated for the accepted and the rejected rows."""
-        return Delivery(self.rules, self.validated, checkpoint(self.by_key))
+    def require_enough_records(self) -> None:
+        needed = self.rules.min_records
+        if len(self.validated.select().take(needed)) < needed:
+            raise ConstraintError(f"A load needs at least {needed} records.")
 
     def accepted(self) -> DataFrame:
         """One typed row per accepted key."""
-        return self.by_key.where(~F.col("is_conflict")).drop("is_conflict")
+        keys = broadcast_if_few(self.repeated.select("_key"), self.n_repeated)
+        unique = self.validated.where(is_valid()).join(keys, "_key", "left_anti")
+        columns = "typed.*", *self.carry
+        return unique.select(*columns).union(self.repeated.where(~F.col("is_conflict")).select(*columns))
 
-    def rejected(self, stored_keys: DataFrame | None = None) -> DataFrame:
-        """Every rejected record as written, with its ``reason``, ``column_name`` and ``raw_value``.
+    def judged(self, stored_keys: DataFrame | None = None) -> DataFrame:
+        """Every record with ``typed``, and with a ``reason`` and ``column_name`` if it is rejected.
 
         Valid records are rejected as a 'key_conflict', or as 'key_stored' if ``stored_keys``, a part of the
         accepted keys, holds theirs.
         """
         key = self.rules.key
-        refused = self.by_key.where("is_conflict").select(key, F.lit("key_conflict"))
-        if stored_keys is not None:
-            refused = refused.union(stored_keys.select(key, F.lit("key_stored")))
-        refused = broadcast_if_small(refused.toDF("_key", "_key_reason"))
-        cells = F.create_map(*(part for name in self.rules.names for part in (F.lit(name), F.col(name))))
+        refused = self.repeated.where("is_conflict").select("_key", F.lit("key_conflict").alias("_key_reason"))
+        if stored_keys is None:
+            refused = broadcast_if_few(refused, self.n_repeated)
+        else:
+            refused = broadcast_if_small(refused.union(stored_keys.select(key, F.lit("key_stored"))))
+        blamed = F.when(F.col("_key_reason").isNotNull(), key).otherwise(F.col("column_name"))
         return (
-            self.validated.join(refused, F.col("typed")[key] == F.col("_key"), "left")
-            .withColumn("column_name", F.when(is_valid(), key).otherwise(F.col("column_name")))
-            .withColumn("reason", F.coalesce("reason", "_key_reason"))
-            .where(F.col("reason").isNotNull())
-            .withColumn("raw_value", cells[F.col("column_name")])
-            .drop("typed", "_key", "_key_reason")
+            self.validated.join(refused, "_key", "left")
+            .withColumns({"column_name": blamed, "reason": F.coalesce("reason", "_key_reason")})
+            .drop("_key", "_key_reason")
         )
 
+    def rejected(self, stored_keys: DataFrame | None = None) -> DataFrame:
+        """The records that ``judged`` rejects, as written, with the ``raw_value`` of the column at fault."""
+        cells = F.create_map(*(part for name in self.rules.names for part in (F.lit(name), F.col(name))))
+        rejected = self.judged(stored_keys).where(~is_valid()).drop("typed")
+        return rejected.withColumn("raw_value", cells[F.col("column_name")])
+
+
+def _stored(validated: DataFrame, rules: TableRules) -> DataFrame:
+    """Write validated records down. A text is its own value, so it is written once and not in ``typed`` again."""
+    texts = {rule.name: rule.read() for rule in rules.columns if rule.type == "string" and rule.name != rules.key}
+    stored = materialize(validated.withColumn("typed", F.col("typed").dropFields(*texts)) if texts else validated)
+    values = (texts.get(name, F.col("typed")[name]).alias(name) for name in rules.names)
+    return stored.withColumn("typed", F.struct(*values))
+
 
 def file_verdicts(validated: DataFrame, rules: TableRules, further: Mapping[str, Column]) -> DataFrame:
     """Decide for each ``file_name`` whether it may be loaded as a whole.

@@ -13,7 +13,7 @@ from fenceline.domain.posts import is_exceptionally_seen, outliers_per_metric, p
 from fenceline.functions.numeric import outlier_side
 from fenceline.operators.joins import broadcast_if_small
 from fenceline.operators.lineage import checkpoint
-from fenceline.operators.metrics import Metrics, metric_values
+from fenceline.operators.metrics import Metrics, metric_values, with_every_label
 from fenceline.operators.outliers import (
     fences,
     outlier_summary,
@@ -124,12 +124,14 @@ def follows_zero_fill_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     treatments = {"null_kept": rate("follows"), "null_as_zero": rate(F.zeroifnull("follows"))}
     rates = metric_values(read_table(spark, data_dir, "posts"), treatments, name="treatment")
     summary = outlier_summary(rates, ["treatment"], "metric_value")
+    summary = with_every_label(summary, {"treatment": treatments}, {"n_null": 0, "n_outliers": 0})
     return summary.select("treatment", "n_null", F.col("mean").alias("mean_rate"), *BOX_STATS, "n_outliers")
 
 
 def repeated_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each metric's ordinary range by removing outliers, pass after pass, until none is left."""
-    return trim_repeatedly(_metric_values(spark, data_dir), ["metric"], "metric_value")
+    passes = trim_repeatedly(_metric_values(spark, data_dir), ["metric"], "metric_value")
+    return with_every_label(passes, {"metric": post_metrics()}, {"pass_no": 1, "n_values": 0, "n_removed": 0})
 
 
 def approx_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fenceline.domain.posts import COUNTERS, POST_RULES
 from fenceline.functions.cells import as_time, is_missing
 from fenceline.jobs.post_analysis import load_post_files_strictly, quarantine_posts
-from fenceline.jobs.post_updates import DailyTotals, PostStore
+from fenceline.jobs.post_updates import DailyTotals, PostDelivery, PostStore
 from fenceline.operators import constraints
 from fenceline.operators.validation import Delivery
 from fenceline.session import scratch_path
@@ -63,15 +63,16 @@ def post_strict_load(spark: SparkSession, data_dir: str, location: str | None =
 def post_append(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Insert the delivery's new posts into the stored ones, refusing known ids, and return the table."""
     store = _store(spark, data_dir, location)
-    store.append(read_table(spark, data_dir, "post_exports"), "post_exports")
+    store.append(PostDelivery.of(read_table(spark, data_dir, "post_exports"), "post_exports"))
     origin = F.when(F.col("inserted_by").isNull(), "stored").otherwise("inserted").alias("origin")
-    return store.read().select("post_id", origin, "publish_time", "post_type", "impressions", "likes", "follows")
+    values = "publish_time", "post_type", "impressions", "likes", "follows", "account_id"
+    return store.read().select("post_id", origin, *values)
 
 
 def post_export_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert the delivery into the stored posts and return the table, with what happened to each post."""
     store = _store(spark, data_dir, location)
-    store.upsert(read_table(spark, data_dir, "post_exports"), "post_exports")
+    store.upsert(PostDelivery.of(read_table(spark, data_dir, "post_exports"), "post_exports"))
     outcome = (
         F.when(F.col("inserted_by").isNotNull(), "inserted")
         .when(F.col("written_by").isNotNull(), "replaced")

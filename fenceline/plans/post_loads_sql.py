@@ -81,9 +81,12 @@ FROM (SELECT *, count(*) OVER (PARTITION BY file_name, fault, post_id) AS n_alik
 GROUP BY file_name"""
 
 POST_APPEND = f"""
-SELECT post_id, 'stored' AS origin, publish_time, post_type, impressions, likes, follows FROM posts
-UNION ALL SELECT post_id, 'inserted', publish_time, post_type, impressions, likes, follows
-FROM {ACCEPTED_POSTS} ANTI JOIN posts USING (post_id)"""
+SELECT post_id, 'stored' AS origin, publish_time, post_type, impressions, likes, follows, account_id FROM posts
+UNION ALL SELECT post_id, 'inserted', publish_time, post_type, impressions, likes, follows, account_id
+FROM {ACCEPTED_POSTS} ANTI JOIN posts USING (post_id)
+JOIN (SELECT valid.post_id, min(account_id) AS account_id
+      FROM {VALIDATED_POSTS} valid JOIN post_exports USING (file_name, record_no)
+      WHERE fault IS NULL GROUP BY ALL) USING (post_id)"""
 
 POST_EXPORT_UPSERT = f"""
 WITH delivered AS {ACCEPTED_POSTS}

@@ -10,6 +10,7 @@ DELIVERY = {
     "a.csv": "id,via,c,r,v\n1,referral,10,0.5,110\n2,referral,20,0.25,100\n\n3,email marketing,10,0.5,110\n7,x,1,1,1\n",
     "b.csv": ",,,,\r\n4,email marketing,0,0.5,50\r\n5,social media,15,0.5,315\r\n6,podcast,8,0.5,88\r\n"
     '"1",referral,10.0,.5,110.0\r\n7,x,1,1,2\r\n8,referral,free,1,1',
+    "header only.csv": "9,referral,1,1,1",
 }
 
 

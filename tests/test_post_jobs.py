@@ -5,10 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from fenceline.jobs.post_analysis import load_posts, run_post_analysis
-from fenceline.jobs.post_updates import DailyTotals, PostStore
+from fenceline.jobs.post_inbox import PostInbox
+from fenceline.jobs.post_updates import DailyTotals, PostDelivery, PostStore
 from fenceline.operators.constraints import ConstraintError
+from fenceline.plans import post_distributions, post_profiles
 from fenceline.sources.table import Table
-from tests.odd_tables import export, export_file, post, refresh
+from tests.odd_tables import SKIPPED_TIME, export, export_file, post, refresh, write_tables
 from tests.support import frame, rows_of, write_files, write_rows
 
 
@@ -37,19 +39,86 @@ def test_the_analysis_loads_checks_and_reports(spark, tmp_path):
 
 @pytest.mark.parametrize("n_records", [0, 1])
 def test_fewer_than_two_records_fail_before_anything_is_written(spark, tmp_path, n_records):
-    folder = write_files(tmp_path / "in", {"a.csv": export_file([post(1)] * n_records)})
+    folder = write_files(tmp_path / "in", {"a.csv": "\r\n" + export_file([post(1)] * n_records)})
     with pytest.raises(ConstraintError, match="at least 2"):
         load_posts(spark, folder, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
+def test_a_return_inside_a_quoted_last_cell_is_no_line_end(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": export_file([post(1, plays="5\r"), post(2, plays=5)])})
+    assert rows_of(load_posts(spark, folder, str(tmp_path)).select("post_id")) == [(2,)]
+    rejects = Table(spark, f"{tmp_path}/post_rejects").read()
+    assert rows_of(rejects.select("reason", "raw_value")) == [("bad_value", "5\r")]
+
+
+def test_further_time_formats_are_read_only_when_they_are_named(spark, tmp_path):
+    times = ["03/10/2024 2:30:00 AM", " 03/10/2024 12:00:01 PM", "02/30/2024 1:00:00 AM", "03/10/2024 13:00:00 PM"]
+    posts = [post(i, publish_time=time) for i, time in enumerate(times)] + [post(0, publish_time="3/10/2024 2:30")]
+    folder = write_files(tmp_path / "in", {"a.csv": export_file(posts)})
+    assert rows_of(load_posts(spark, folder, str(tmp_path)).select("post_id")) == [(0,)]
+    loaded = load_posts(spark, folder, str(tmp_path), ["MM/dd/yyyy h:mm:ss a"])
+    assert rows_of(loaded.select("post_id", "publish_time", "written_time")) == [
+        (0, SKIPPED_TIME, times[0]),
+        (1, datetime(2024, 3, 10, 12, 0, 1), times[1]),
+    ]
+
+
+def test_every_record_sent_through_one_folder_is_accounted_for(spark, tmp_path, stop_before_commit):
+    monday = [post(1), post(1), post(2), post(2, likes=0), post(3, likes="many")]
+    tuesday = [post(1, likes=7), post(2), post(4)]
+    inbox = PostInbox(spark, write_files(tmp_path / "drop", {"a.csv": export_file(monday)}), str(tmp_path))
+    with stop_before_commit("record_outcomes"):
+        inbox.take_delivery()
+    for posts in (monday, tuesday, tuesday):
+        write_files(tmp_path / "drop", {"a.csv": export_file(posts)})
+        inbox.take_delivery()
+
+    assert rows_of(inbox.outcomes().select("delivery_no", "record_no", "post_id", "outcome")) == [
+        (1, 1, 1, "inserted"),
+        (1, 2, 1, "copy"),
+        (1, 3, 2, "key_conflict"),
+        (1, 4, 2, "key_conflict"),
+        (1, 5, None, "invalid"),
+        (2, 1, 1, "refused"),
+        (2, 2, 2, "inserted"),
+        (2, 3, 4, "inserted"),
+    ]
+    store = PostStore(spark, str(tmp_path))
+    assert rows_of(store.read().select("post_id", "likes")) == [(1, 50), (2, 50), (4, 50)]
+    kept = store.refused_records().groupBy("reason").count()
+    assert rows_of(kept) == [("bad_value", 1), ("key_conflict", 2), ("key_stored", 1)]
+
+
+def test_reports_with_fixed_rows_have_them_without_any_posts(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"posts": []})
+    expected = {
+        post_distributions.outlier_counts: [(None, None, 0, 0)] * 5,
+        post_distributions.follows_zero_fill_effect: [(0, *[None] * 6, 0)] * 2,
+        post_distributions.repeated_outlier_trimming: [(1, 0, None, None, 0)] * 5,
+        post_profiles.daily_periodicity: [(lag, 0, None) for lag in range(1, 29)] * 2,
+    }
+    for query, figures in expected.items():
+        assert [row[1:] for row in rows_of(query(spark, data_dir))] == figures
+    assert [row[2:] for row in rows_of(post_profiles.counter_correlations(spark, data_dir))] == [(0, None, None)] * 21
+
+
+def test_a_post_counts_once_for_each_hashtag_whatever_its_case(spark, tmp_path):
+    posts = [post(1, description="#Vel,#vel#to_2 # x"), post(2, description="a#VEL #É", impressions=0, account_id=2)]
+    assert rows_of(post_profiles.hashtag_performance(spark, write_tables(tmp_path, {"posts": posts}))) == [
+        ("to_2", 1, 1, 1000, 50, 1000.0, 50.0),
+        ("vel", 2, 2, 1000, 100, 500.0, 100.0),
+        ("é", 1, 1, 0, 50, 0.0, None),
+    ]
+
+
 def test_an_append_refuses_stored_keys_and_can_be_repeated(spark, store, stop_before_commit):
     records = [export("a.csv", 1, 2, likes=0), export("a.csv", 2, 3), export("a.csv", 3, 3), export("a.csv", 4, "x")]
     delivery = frame(spark, "post_exports", records)
     with stop_before_commit("post"):
-        store.append(delivery, "monday")
+        store.append(PostDelivery.of(delivery, "monday"))
     for _ in range(2):
-        store.append(delivery, "monday")
+        store.append(PostDelivery.of(delivery, "monday"))
         assert rows_of(store.read().select("post_id", "likes", "account_id")) == [(1, 50, 1), (2, 50, 1), (3, 50, 7)]
         assert rows_of(store.refused_records().select("record_no", "reason")) == [(1, "key_stored"), (4, "bad_value")]
 
@@ -57,7 +126,7 @@ def test_an_append_refuses_stored_keys_and_can_be_repeated(spark, store, stop_be
 def test_an_upsert_replaces_values_by_nulls_too_and_can_be_repeated(spark, store):
     delivery = frame(spark, "post_exports", [export("a.csv", 1, 2, likes=0), export("a.csv", 2, 3)])
     for _ in range(2):
-        store.upsert(delivery, "monday")
+        store.upsert(PostDelivery.of(delivery, "monday"))
         assert rows_of(store.read().select("post_id", "likes", "plays", "account_id", "inserted_by")) == [
             (1, 50, None, 1, None),
             (2, 0, None, 1, None),

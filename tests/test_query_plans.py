@@ -4,23 +4,22 @@ import re
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrameWriter
 
 from fenceline.cli import named_queries
+from fenceline.domain.posts import POST_RULES
+from fenceline.jobs.file_scoring import scan_folder
+from fenceline.jobs.post_analysis import run_post_analysis
 from fenceline.model.bundle import newest_bundle
 from fenceline.model.serving import answer
 from fenceline.model.task import Task
 from fenceline.model.training import Boosting, train
 from fenceline.operators.joins import broadcast_if_small
+from fenceline.operators.validation import Delivery
 from fenceline.sources.catalog import read_table
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+from fenceline.sources.csv_files import read_records, read_texts
+from tests.odd_tables import export_file, post
+from tests.support import write_files
 
 
 @pytest.fixture
@@ -82,3 +81,35 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, plan_of, monkeypatch, n
     monkeypatch.setattr("fenceline.operators.joins.MAX_BROADCAST_ROWS", 10)
     joined = spark.range(10**9).join(broadcast_if_small(spark.range(n_rows)), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+def test_folders_are_read_without_a_shuffle(spark, tmp_path, plan_of):
+    folder = write_files(tmp_path, {"a.csv": "a\n1\n", "empty.csv": ""})
+    for rows in (read_texts(spark, folder), scan_folder(spark, folder), read_records(spark, folder, ["a"])):
+        assert not re.search(r"\bExchange", plan_of(rows))
+
+
+def test_records_with_unique_keys_cross_no_shuffle(spark, odd_tables, plan_of):
+    delivery = Delivery.of(read_table(spark, odd_tables, "post_exports"), POST_RULES)
+    for rows in (delivery.accepted(), delivery.rejected()):
+        assert not re.search(r"\bExchange|RLIKE", plan_of(rows))
+
+
+def test_the_post_analysis_parses_once_and_makes_one_intermediate_copy(spark, tmp_path, plan_of, monkeypatch):
+    folder, plans = write_files(tmp_path / "in", {"a.csv": export_file([post(1), post(1), post(2)])}), {}
+
+    def recording(write):
+        def record_and_write(writer, path, *arguments):
+            plans[path] = plan_of(writer._df)
+            write(writer, path, *arguments)
+
+        return record_and_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    run_post_analysis(spark, folder, str(tmp_path / "out"))
+    (copy,) = [path for path in plans if not path.startswith(str(tmp_path / "out"))]
+    assert [path for path, plan in plans.items() if "RLIKE" in plan] == [copy]
+    (outlier_plan,) = [plan for path, plan in plans.items() if "/outlier_counts/" in path]
+    (report_plan,) = [plan for path, plan in plans.items() if "/post_report/" in path]
+    assert (outlier_plan.count("ReadSchema"), report_plan.count("ReadSchema")) == (0, 1)
