@@ -14,7 +14,8 @@ from fenceline.domain.specimens import SPECIMEN_TASK
 from fenceline.jobs.customer_value import run_customer_value
 from fenceline.jobs.file_scoring import score_folder
 from fenceline.jobs.post_analysis import run_post_analysis
-from fenceline.jobs.post_updates import PostStore
+from fenceline.jobs.post_inbox import PostInbox
+from fenceline.jobs.post_updates import PostDelivery, PostStore
 from fenceline.jobs.training import run_classifier
 from fenceline.model.bundle import load_bundle
 from fenceline.model.task import Task
@@ -55,17 +56,24 @@ def _customer_value(spark: SparkSession, args: argparse.Namespace) -> Sequence[D
 
 def _post_analysis(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Load post CSV files and report their nulls, outliers, distributions and daily totals."""
-    return run_post_analysis(spark, args.input, args.output)
+    return run_post_analysis(spark, args.input, args.output, args.time_format)
 
 
 def _add_posts(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Add a further delivery of post CSV files to the stored posts, and count the refused records."""
     store = PostStore(spark, args.output)
     apply = store.upsert if args.replace_known else store.append
-    apply(read_records(spark, args.input, POST_RULES.names), args.input)
+    apply(PostDelivery.of(read_records(spark, args.input, POST_RULES.names), args.input, args.time_format))
     return [store.refused_records().groupBy("delivery", "reason").count()]
 
 
+def _post_inbox(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    """Take the delivery that lies in a drop folder into the stored posts, and count what became of the records."""
+    inbox = PostInbox(spark, args.input, args.output)
+    inbox.take_delivery(time_formats=args.time_format)
+    return [inbox.outcomes().groupBy("delivery_no", "outcome").count().orderBy("delivery_no", ascending=False)]
+
+
 def _classifier(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Train and save a model, or restore it and score the exported test set."""
     task = Task(args.key, args.label, features=(), scaled=args.scale)
@@ -78,14 +86,14 @@ def _classifier(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataF
 def _score_folder(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Answer each CSV file of a folder with a saved model."""
     bundle = load_bundle(spark, args.model)
-    return [score_folder(spark, args.input, bundle, args.output, bundle.features)]
+    return [score_folder(spark, args.input, bundle, args.output, bundle.inputs or bundle.features)]
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Answer the scoring requests that arrive as files in a folder, once each."""
     bundle = load_bundle(spark, args.model)
     arriving = spark.readStream.load(args.input, args.format, SCHEMAS["score_requests"])
-    return [serve(arriving, bundle, args.output, args.interval, bundle.features).result()]
+    return [serve(arriving, bundle, args.output, args.interval, bundle.inputs or bundle.features).result()]
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
@@ -109,10 +117,16 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(positional)
         return options
 
+    def post_command(name: str, run: Callable) -> argparse.ArgumentParser:
+        options = command(name, run, "input", "output")
+        options.add_argument("--time-format", action="append", default=[], help="a further one, as 'M/d/yyyy h:mm a'")
+        return options
+
     command("customer-value", _customer_value, "input", "output")
-    command("post-analysis", _post_analysis, "input", "output")
+    post_command("post-analysis", _post_analysis)
+    post_command("post-inbox", _post_inbox)
 
-    options = command("add-posts", _add_posts, "input", "output")
+    options = post_command("add-posts", _add_posts)
     options.add_argument("--replace-known", action="store_true", help="replace stored posts instead of refusing them")
 
     options = command("classifier", _classifier)
@@ -148,5 +162,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         for result in args.run(SparkSession.getActiveSession() or build_session(), args):
             result.show(args.show, truncate=60)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.domain.specimens import SPECIMEN_TASK
+from fenceline.functions.cells import as_number
 from fenceline.functions.names import named
-from fenceline.model.bundle import Bundle, load_bundle, next_bundle_id, save_bundle
+from fenceline.model.bundle import Bundle, in_groups, load_bundle, next_bundle_id, save_bundle
 from fenceline.model.evaluation import compare, evaluate, learning_curve
 from fenceline.model.scoring import score
 from fenceline.model.split import TRAIN, VALID, split_name, training_condition
 from fenceline.model.task import Task
 from fenceline.model.training import Boosting, train
 from fenceline.operators.lineage import checkpoint, materialize
-from fenceline.sources.csv_files import read_inferred
-from fenceline.sources.table import Table
+from fenceline.sources.csv_export import export_csv
+from fenceline.sources.csv_files import read_cells, read_inferred
 
 
 class ClassifierRun(NamedTuple):
@@ -82,30 +84,37 @@ def read_labelled(spark: SparkSession, dataset: str, task: Task) -> tuple[DataFr
     if lacking := [name for name in (task.label, *task.scaled) if name not in rows.columns]:
         raise ValueError(f"{dataset} lacks the columns {lacking}.")
     task = dataclasses.replace(task, features=[name for name in rows.columns if name not in (task.key, task.label)])
-    numbers = [named(name).try_cast("double").alias(name) for name in (*task.features, task.label)]
+    numbers = [
+        (as_number(named(name)) if kind == "string" else named(name).cast("double")).alias(name)
+        for name, kind in rows.drop(task.key).dtypes
+    ]
     return materialize(rows.select(F.col(task.key).cast("bigint"), *numbers)), task
 
 
 def export_test_set(rows: DataFrame, task: Task, location: str) -> DataFrame:
-    """Replace the test set by headed CSV files of the key and the unscaled features, and read it back."""
+    """Replace the test folder's files by headed CSV files of the key and the unscaled features; read them back."""
     unlabelled = task.with_finite_features(rows).select(task.key, *map(named, task.features))
-    return Table(rows.sparkSession, location, file_format="csv").replace(unlabelled)
+    return export_csv(unlabelled, location)
 
 
 def score_test_set(spark: SparkSession, test_location: str, model_location: str, key: str) -> DataFrame:
     """Score the exported test set, knowing nothing but its files and the saved bundle."""
     bundle = load_bundle(spark, model_location)
-    rows = Table(spark, test_location).read()
-    features = [name for name in rows.columns if name != key]
+    cells = read_cells(spark, test_location)
+    features = [name for name in cells.columns if name != key]
+    rows = cells.select(named(key).cast("bigint"), *(as_number(named(name)).alias(name) for name in features))
     return score(rows, bundle, features).select(key, "probability", "prediction")
 
 
 def train_to_best_round(rows: DataFrame, task: Task, model_location: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Train, return the figures after every boosting round, and save the model as of the best one.
 
-    The best one has the lowest validation log-loss; the earliest wins a tie.
+    The best one has the lowest validation log-loss; the earliest wins a tie. Without labelled validation rows there
+    is no best one, which is an error.
     """
     spark, is_training = rows.sparkSession, training_condition(rows, task.key)
+    if rows.where(~is_training & task.is_labelled()).isEmpty():
+        raise ValueError("There are no labelled validation rows by which to choose a round.")
     bundle = train(rows.where(is_training), task, boosting, next_bundle_id(spark, model_location))
     curve = (
         learning_curve(rows.withColumn("split", split_name(is_training)), bundle, task)
@@ -119,19 +128,24 @@ def train_to_best_round(rows: DataFrame, task: Task, model_location: str, boosti
     return curve
 
 
-def publish_best_bundle(rows: DataFrame, task: Task, bundles: Sequence[Bundle], serving_location: str) -> DataFrame:
+def publish_best_bundle(rows: DataFrame, task: Task, bundles: Iterable[Bundle], serving_location: str) -> DataFrame:
     """Validate every bundle and put the one with the lowest log-loss into service; the oldest wins a tie.
 
     Without labelled validation rows there are no figures, and nothing is published.
     """
-    by_id = {bundle.bundle_id: bundle for bundle in bundles}
-    figures = compare(rows.where(~training_condition(rows, task.key)), by_id, task, "bundle_id").select(
-        F.col("bundle_id").cast("bigint"), "rounds", "log_loss", "error_rate"
+    validation, groups, leaders = rows.where(~training_condition(rows, task.key)), [], []
+    for group in in_groups(bundles):
+        by_id = {bundle.bundle_id: bundle for bundle in group}
+        groups.append(checkpoint(compare(validation, by_id, task, "bundle_id").where(F.col("n_labelled") > 0)))
+        ranked = [(loss, number, by_id[number]) for loss, number in groups[-1]["log_loss", "bundle_id"].collect()]
+        leaders = sorted(leaders + ranked)[:1]
+    best = leaders[0][-1] if leaders else None
+    if best:
+        save_bundle(rows.sparkSession, dataclasses.replace(best, inputs=tuple(task.features)), serving_location)
+    is_best = F.col("bundle_id") == (best and best.bundle_id)
+    return reduce(DataFrame.union, groups).select(
+        F.col("bundle_id").cast("bigint"), "rounds", "log_loss", "error_rate", is_best.alias("is_best")
     )
-    figures, best = _mark_first(figures, "bundle_id", ["log_loss", "bundle_id"], "is_best")
-    if best is not None:
-        save_bundle(rows.sparkSession, by_id[best], serving_location)
-    return figures
 
 
 def retrain_and_promote_if_better(
@@ -159,6 +173,5 @@ def retrain_and_promote_if_better(
 def _mark_first(figures: DataFrame, key: str, order: Sequence[str | Column], flag: str) -> tuple[DataFrame, object]:
     """Flag the first row by ``order`` and return its key. The figures are frozen, so that both agree."""
     figures = checkpoint(figures)
-    first = figures.orderBy(*order).first()
-    chosen = first[key] if first else None
+    chosen = figures.orderBy(*order).first()[key]
     return figures.withColumn(flag, F.col(key) == chosen), chosen

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from fenceline.model.scaler import Scale
 from fenceline.sources.catalog import SCHEMAS
 from fenceline.sources.table import Table
 
-# Models travel to every task, so no more nodes than this are loaded at once. 100 trees of depth 6 have 12,700.
+# Models travel to every task, so no more nodes than this are applied at once. 100 trees of depth 6 have 12,700.
 MAX_NODES = 500_000
 
 
@@ -40,12 +41,16 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class Bundle:
-    """One tree per boosting round. The log-odds of label 1 are ``base_margin`` plus the leaves reached."""
+    """One tree per boosting round. The log-odds of label 1 are ``base_margin`` plus the leaves reached.
+
+    ``inputs`` names all features of the model's task, if they are known, even those that no tree splits on.
+    """
 
     bundle_id: int
     base_margin: float
     scaler: tuple[Scale, ...]
     nodes: tuple[Node, ...]
+    inputs: tuple[str, ...] = dataclasses.field(default=(), compare=False)
 
     @property
     def rounds(self) -> list[int]:
@@ -61,32 +66,29 @@ class Bundle:
         return dataclasses.replace(self, nodes=tuple(node for node in self.nodes if node.round_no <= round_no))
 
 
-def all_bundles(saved: DataFrame) -> list[Bundle]:
-    """Load every bundle of a table, oldest first, once their size is known to be within bounds."""
-    n_bundles, n_nodes = saved.agg(F.count("*"), F.sum(F.size("nodes"))).first()
-    if not n_bundles:
+def all_bundles(saved: DataFrame) -> Iterator[Bundle]:
+    """Yield every bundle of a table, oldest first. They are fetched in groups of at most ``MAX_NODES`` nodes."""
+    sizes = sorted(saved.select("bundle_id", F.size("nodes")).collect())
+    if not sizes:
         raise MissingBundleError("There is no saved model; train one first.")
-    if n_bundles + n_nodes > MAX_NODES:
-        raise ValueError(f"{n_bundles} bundles of {n_nodes} nodes are too many at once; load them in parts.")
-    return [
-        Bundle(
-            row["bundle_id"],
-            row["base_margin"],
-            tuple(Scale(**scale) for scale in row["scaler"]),
-            tuple(Node(**node) for node in row["nodes"]),
-        )
-        for row in saved.toArrow().sort_by("bundle_id").to_pylist()
-    ]
+    for ids in _grouped(sizes):
+        yield from _as_bundles(saved.where(F.col("bundle_id").between(ids[0], ids[-1])))
 
 
 def newest_bundle(saved: DataFrame) -> Bundle:
     """Load the bundle with the greatest id."""
-    return all_bundles(saved.orderBy(F.desc("bundle_id")).limit(1))[0]
+    return next(all_bundles(saved.orderBy(F.desc("bundle_id")).limit(1)))
+
+
+def in_groups(bundles: Iterable[Bundle]) -> Iterator[list[Bundle]]:
+    """Deal bundles into groups that are small enough to be applied in one pass over the rows."""
+    return _grouped((bundle, len(bundle.nodes)) for bundle in bundles)
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, location: str) -> None:
     """Make ``bundle`` the model at ``location``. The earlier one stays in service until this has succeeded."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["model_bundles"]))
+    _require_loadable(len(bundle.nodes))
+    schema = to_arrow_schema(StructType.fromDDL(f"{SCHEMAS['model_bundles']}, inputs array<string>"))
     Table(spark, location).replace(spark.createDataFrame(pa.Table.from_pylist([vars(bundle)], schema)))
 
 
@@ -100,3 +102,27 @@ def load_bundle(spark: SparkSession, location: str) -> Bundle:
 def next_bundle_id(spark: SparkSession, location: str) -> int:
     saved = Table(spark, location)
     return saved.read().agg(F.max("bundle_id")).first()[0] + 1 if saved.exists() else 1
+
+
+def _require_loadable(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"A model of {n_nodes} nodes is too large; the most is {MAX_NODES}.")
+
+
+def _grouped[T](sized: Iterable[tuple[T, int]]) -> Iterator[list[T]]:
+    group, total = [], 0
+    for member, n_nodes in sized:
+        _require_loadable(n_nodes)
+        if total + n_nodes > MAX_NODES:
+            yield group
+            group, total = [], 0
+        group.append(member)
+        total += n_nodes
+    if group:
+        yield group
+
+
+def _as_bundles(saved: DataFrame) -> Iterator[Bundle]:
+    for row in saved.toArrow().sort_by("bundle_id").to_pylist():
+        scaler, nodes = tuple(Scale(**scale) for scale in row["scaler"]), tuple(Node(**node) for node in row["nodes"])
+        yield Bundle(row["bundle_id"], row["base_margin"], scaler, nodes, tuple(row.get("inputs") or ()))

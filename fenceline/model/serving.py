@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.json_records import parse_payload, parsed_records, payload_fault
-from fenceline.model.bundle import Bundle
+from fenceline.model.bundle import Bundle, in_groups
 from fenceline.model.scoring import record_labels
-from fenceline.operators.lineage import with_column_once
+from fenceline.operators.lineage import checkpoint, with_column_once
 from fenceline.operators.metrics import aggregate_named
 
 
@@ -64,17 +65,23 @@ def answer(requests: DataFrame, bundle: Bundle, features: Sequence[str]) -> Data
     )
 
 
-def replay(requests: DataFrame, bundles: Sequence[Bundle], serving: Bundle, features: Sequence[str]) -> DataFrame:
-    """Tell for each of ``bundles``, ``serving`` among them, how its labels differ from the serving model's.
+def replay(requests: DataFrame, bundles: Iterable[Bundle], serving: Bundle, features: Sequence[str]) -> DataFrame:
+    """Tell for each of ``bundles`` how its labels differ from those of the ``serving`` model.
 
-    Payloads are parsed once for all bundles, and only a few counts per request are shuffled to drop copies.
+    Payloads are parsed once per group of bundles, and only a few counts per request are shuffled to drop copies.
     """
-    labels = {bundle.bundle_id: f"labels_{i}" for i, bundle in enumerate(bundles)}
+    groups = (checkpoint(_replay_group(requests, group, serving, features)) for group in in_groups(bundles))
+    return reduce(DataFrame.union, groups)
+
+
+def _replay_group(requests: DataFrame, bundles: list[Bundle], serving: Bundle, features: Sequence[str]) -> DataFrame:
+    applied = {bundle.bundle_id: bundle for bundle in (*bundles, serving)}
+    labels = {bundle_id: f"labels_{i}" for i, bundle_id in enumerate(applied)}
     labelled = read_requests(requests, features).withColumns(
-        {labels[bundle.bundle_id]: record_labels(bundle, features, F.col("records")) for bundle in bundles}
+        {labels[bundle_id]: record_labels(bundle, features, F.col("records")) for bundle_id, bundle in applied.items()}
     )
     counts, totals = {"records": F.size(labels[serving.bundle_id])}, {}
-    for bundle_id, own in labels.items():
+    for bundle_id, own in ((bundle.bundle_id, labels[bundle.bundle_id]) for bundle in bundles):
         change = F.zip_with(own, labels[serving.bundle_id], lambda new, old: new - old)
         positive, gained, lost = f"{own}_positive", f"{own}_gained", f"{own}_lost"
         counts |= {positive: _count(F.col(own)), gained: _count(change), lost: _count(change, -1)}

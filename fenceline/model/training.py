@@ -69,7 +69,7 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
         seed=boosting.seed,
     )
     model = classifier.fit(VectorAssembler(inputCols=list(filled), outputCol="features").transform(examples))
-    return Bundle(bundle_id, 0.0, scaler, tuple(_nodes(spark, model, task.features, medians)))
+    return Bundle(bundle_id, 0.0, scaler, tuple(_nodes(spark, model, task.features, medians)), tuple(task.features))
 
 
 def _partitions(spark: SparkSession, n_rows: int) -> int:

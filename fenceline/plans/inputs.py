@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fenceline.domain.specimens import FEATURE_COLUMNS, SPECIMEN_TASK
+from fenceline.domain.specimens import FEATURE_COLUMNS, FEATURES, SPECIMEN_TASK
 from fenceline.model.bundle import Bundle, newest_bundle
 from fenceline.model.split import split_name, training_condition
 from fenceline.sources.catalog import read_table
@@ -12,7 +14,7 @@ from fenceline.sources.catalog import read_table
 
 def saved_model(spark: SparkSession, data_dir: str) -> Bundle:
     """Load the newest bundle; it is an error if there is none."""
-    return newest_bundle(read_table(spark, data_dir, "model_bundles"))
+    return replace(newest_bundle(read_table(spark, data_dir, "model_bundles")), inputs=FEATURES)
 
 
 def read_specimens(spark: SparkSession, data_dir: str) -> DataFrame:

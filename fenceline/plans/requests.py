@@ -13,7 +13,7 @@ from fenceline.model.serving import rejected_requests, replay, request_records
 from fenceline.operators.headed_files import infer_column_types
 from fenceline.operators.metrics import aggregate_named, metric_values
 from fenceline.operators.outliers import fences
-from fenceline.plans.inputs import split_specimens, with_table_names
+from fenceline.plans.inputs import saved_model, split_specimens, with_table_names
 from fenceline.session import scratch_path
 from fenceline.sources.catalog import read_table
 from fenceline.sources.table import Table
@@ -44,7 +44,7 @@ def request_rejects(spark: SparkSession, data_dir: str, location: str | None = N
 def request_replay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the requests against every saved model, to see how many answers a change of model would alter."""
     bundles = all_bundles(read_table(spark, data_dir, "model_bundles"))
-    return replay(read_table(spark, data_dir, "score_requests"), bundles, bundles[-1], FEATURES)
+    return replay(read_table(spark, data_dir, "score_requests"), bundles, saved_model(spark, data_dir), FEATURES)
 
 
 def request_feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

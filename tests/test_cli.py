@@ -26,7 +26,7 @@ def test_further_posts_are_added_to_the_analysed_ones(spark, tmp_path):
 
 def test_a_trained_model_answers_files_and_requests(spark, tmp_path):
     model, test_set, answers, responses = (str(tmp_path / name) for name in ("model", "test", "answers", "responses"))
-    labelled = "cell_size.mm,sick\n" + "".join(f"{i % 10},{int(i % 10 > 4)}\n" for i in range(100))
+    labelled = "cell_size.mm,unused,sick\n" + "".join(f"{i % 10},1,{int(i % 10 > 4)}\n" for i in range(100))
     dataset = write_files(tmp_path / "dataset", {"data.csv": labelled})
     settings = ["--label", "sick", "--scale", "cell_size.mm", "--rounds", "2"]
     main(["classifier", "train", "--dataset", dataset, "--test-set", test_set, "--model", model, *settings])
@@ -37,8 +37,13 @@ def test_a_trained_model_answers_files_and_requests(spark, tmp_path):
     assert rows_of(Table(spark, answers).read()) == expected
 
     request = json.dumps({"request_id": 1, "payload": json.dumps([{"cell_size.mm": 0}, {"cell_size.mm": 8}])})
-    main(["serve", model, write_files(tmp_path / "requests", {"a.json": request}), responses, "--format", "json"])
-    assert rows_of(spark.read.parquet(responses)) == [(1, "ok", 2, '{"predictions":[0,1]}')]
+    mistyped = json.dumps({"request_id": 2, "payload": json.dumps([{"unused": "1"}])})
+    requests = write_files(tmp_path / "requests", {"a.json": request, "b.json": mistyped})
+    main(["serve", model, requests, responses, "--format", "json"])
+    assert rows_of(spark.read.parquet(responses)) == [(1, "ok", 2, '{"predictions":[0,1]}'), (2, "error", 0, None)]
+
+    main(["score-folder", model, test_set, answers])
+    assert sum(n_records for _, _, n_records, _ in rows_of(Table(spark, answers).read())) == 30
 
 
 def test_a_query_result_can_be_stored(spark, odd_tables, tmp_path):

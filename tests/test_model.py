@@ -113,8 +113,16 @@ def test_loading_fails_without_a_bundle_and_refuses_too_many_nodes(spark, odd_ta
     with pytest.raises(MissingBundleError):
         newest_bundle(frame(spark, "model_bundles", []))
     monkeypatch.setattr("fenceline.model.bundle.MAX_NODES", 10)
-    with pytest.raises(ValueError, match="too many"):
-        all_bundles(read_table(spark, odd_tables, "model_bundles"))
+    with pytest.raises(ValueError, match="too large"):
+        list(all_bundles(read_table(spark, odd_tables, "model_bundles")))
+
+
+def test_a_model_that_could_not_be_loaded_does_not_replace_the_saved_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fenceline.model.bundle.MAX_NODES", 3)
+    save_bundle(spark, STUMP, str(tmp_path))
+    with pytest.raises(ValueError, match="too large"):
+        save_bundle(spark, Bundle(2, 0.0, (), (*STUMP.nodes, Node(2, 1, leaf_value=1.0))), str(tmp_path))
+    assert load_bundle(spark, str(tmp_path)) == STUMP
 
 
 def test_a_bundle_scores_exactly_as_the_trees_that_it_was_made_from(spark, monkeypatch):
