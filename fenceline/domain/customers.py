@@ -26,6 +26,9 @@ CUSTOMER_RULES = TableRules(
     key="customer_id",
 )
 
+# So many standard errors to either side make a 95% confidence interval.
+INTERVAL_REACH = 1.96
+
 MEASURES = ("cost", "revenue", "conversion_rate", "lifetime_value")
 MEANS = tuple(f"mean_{measure}" for measure in MEASURES)
 
@@ -79,6 +82,31 @@ def channel_means(acquisitions: DataFrame, channels: DataFrame) -> DataFrame:
     return means.join(channels, "channel_name")
 
 
+def lifetime_value_gaps(acquisitions: DataFrame, channels: DataFrame) -> DataFrame:
+    """Give each pair of known channels the gap in mean lifetime value, with Welch's standard error and interval."""
+    value = F.col("lifetime_value")
+    valued = with_lifetime_value(acquisitions).where(value.isNotNull())
+    moments = F.struct("channel", F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var"))
+    per_channel = valued.groupBy("channel").agg(moments.alias("a"))
+    # The channel dimension bounds the rows of this window.
+    later = F.collect_list("a").over(Window.orderBy("channel_id").rowsBetween(1, Window.unboundedFollowing))
+    known = per_channel.join(channels, F.col("channel") == F.col("channel_name")).withColumn("later", later)
+
+    a, b = F.col("a"), F.col("b")
+    gap, error = a["mean"] - b["mean"], F.sqrt(a["var"] / a["n"] + b["var"] / b["n"])
+    figures = {
+        "channel_a": a["channel"],
+        "channel_b": b["channel"],
+        "n_a": a["n"],
+        "n_b": b["n"],
+        "mean_difference": gap,
+        "standard_error": error,
+        "interval_low": gap - INTERVAL_REACH * error,
+        "interval_high": gap + INTERVAL_REACH * error,
+    }
+    return known.withColumn("b", F.explode("later")).select(*figures.values()).toDF(*figures)
+
+
 def rank_channels(means: DataFrame) -> DataFrame:
     """Number the channels from the cheapest; higher revenue, then higher conversion, breaks a tie."""
     order = Window.orderBy("mean_cost", F.desc("mean_revenue"), F.desc("mean_conversion_rate"), "channel_id")

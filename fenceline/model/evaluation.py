@@ -14,7 +14,9 @@ from fenceline.model.bundle import Bundle
 from fenceline.model.forest import THRESHOLD, Forest
 from fenceline.model.scoring import predicted_label, row_probability
 from fenceline.model.task import Task
+from fenceline.operators.lineage import checkpoint
 from fenceline.operators.metrics import aggregate_named
+from fenceline.operators.ranking import running_totals
 
 # Probabilities are kept this far from 0 and 1, so that one confident mistake cannot make the loss infinite.
 CLIP = 1e-15
@@ -47,7 +49,7 @@ def evaluate(rows: DataFrame, bundle: Bundle, task: Task, keys: Sequence[str]) -
 
 
 def compare(rows: DataFrame, bundles: Mapping[object, Bundle], task: Task, name: str) -> DataFrame:
-    """Evaluate several bundles in one scan: a row of ``rounds`` and figures for each, or none without labels."""
+    """Evaluate several bundles in one scan: a row of ``rounds`` and figures for each, null without labels."""
     scores = {label: f"probability_{i}" for i, label in enumerate(bundles)}
     scored = rows.where(task.is_labelled()).withColumns(
         {scores[label]: row_probability(bundle, task.features) for label, bundle in bundles.items()}
@@ -56,7 +58,28 @@ def compare(rows: DataFrame, bundles: Mapping[object, Bundle], task: Task, name:
         label: {"rounds": F.lit(len(bundle.rounds)), **binary_figures(named(task.label), F.col(scores[label]))}
         for label, bundle in bundles.items()
     }
-    return aggregate_named(scored, [], figures, name).where(F.col("n_labelled") > 0)
+    return aggregate_named(scored, [], figures, name)
+
+
+def ranking_figures(rows: DataFrame, bundle: Bundle, task: Task, keys: Sequence[str]) -> DataFrame:
+    """Give each group its ``n_positive``, ``n_negative``, exact ``roc_auc`` and ``average_precision``.
+
+    Both follow from running counts over the distinct probabilities, so no pairs are formed. A tie counts half in the
+    first, and shares one precision in the second.
+    """
+    label, ones, zeros = named(task.label), F.col("ones"), F.col("zeros")
+    scored = rows.where(task.is_labelled()).withColumn("probability", row_probability(bundle, task.features))
+    counts = F.count_if(label == 1).alias("ones"), F.count_if(label == 0).alias("zeros")
+    ties = checkpoint(scored.groupBy(*keys, "probability").agg(*counts))
+    ranked = running_totals(ties, keys, F.desc("probability"), {"ones_so_far": "ones", "zeros_so_far": "zeros"})
+    pairs_in_order = F.sum(zeros * (F.col("ones_so_far") - ones / 2))
+    precision = F.col("ones_so_far") / (F.col("ones_so_far") + F.col("zeros_so_far"))
+    return ranked.groupBy(*keys).agg(
+        F.sum(ones).alias("n_positive"),
+        F.sum(zeros).alias("n_negative"),
+        F.try_divide(pairs_in_order, F.sum(ones).cast("double") * F.sum(zeros)).alias("roc_auc"),
+        F.try_divide(F.sum(ones * precision), F.sum(ones)).alias("average_precision"),
+    )
 
 
 def by_threshold(rows: DataFrame, bundle: Bundle, task: Task, thresholds: Sequence[float]) -> DataFrame:

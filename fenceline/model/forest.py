@@ -42,7 +42,8 @@ class _Reach(NamedTuple):
     missing: bool = True
 
 
-_Leaf = tuple[float, dict[str, _Reach]]
+# The round and number of a leaf, its value, and the way to it.
+_Leaf = tuple[tuple[int, int], float, dict[str, _Reach]]
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -63,7 +64,7 @@ def _leaves_by_tree(bundle: Bundle) -> Iterator[list[_Leaf]]:
             node_no, path = pending.pop()
             node = nodes[round_no, node_no]
             if node.leaf_value is not None:
-                leaves.append((node.leaf_value, path))
+                leaves.append(((round_no, node_no), node.leaf_value, path))
                 continue
             low, high, missing = path.get(node.feature, _Reach())
             left = _Reach(low, min(high, node.threshold), missing and node.missing_left)
@@ -78,13 +79,10 @@ class _LeafTable:
     """Finds the leaf that a row reaches in each of some words; a word is up to 64 leaves of one tree."""
 
     def __init__(self, words: Sequence[Sequence[_Leaf]], features: Sequence[str]):
-        # The last value of a word stays 0. It is looked up when the row's leaf lies in another word of the tree.
-        self._values = np.zeros((len(words), _LEAVES_PER_WORD + 1))
         reaches = np.zeros((len(words), _LEAVES_PER_WORD, len(features), len(_Reach._fields)))
         for word, leaves in enumerate(words):
             reaches[word, : len(leaves)] = _Reach()
-            for bit, (value, path) in enumerate(leaves):
-                self._values[word, bit] = value
+            for bit, (*_, path) in enumerate(leaves):
                 for feature, reach in path.items():
                     reaches[word, bit, features.index(feature)] = reach
 
@@ -96,13 +94,13 @@ class _LeafTable:
             self._starts.append(starts)
             self._masks.append(np.packbits(reachable, axis=1, bitorder="little").view("<u8"))
 
-    def leaf_values(self, scaled: np.ndarray, known: np.ndarray) -> np.ndarray:
-        reached = ~np.zeros((len(scaled), len(self._values)), dtype=np.uint64)
+    def leaf_bits(self, scaled: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Each row's leaf in each word, or 64 where it lies in another word of the tree."""
+        reached = ~np.zeros((len(scaled), self._masks[0].shape[1]), dtype=np.uint64)
         for starts, masks, column, is_known in zip(self._starts, self._masks, scaled.T, known.T):
             # Row 0 of the masks is for missing values, and row i for the range that begins at the i-th start.
             reached &= masks.take(starts.searchsorted(column, side="right") * is_known, axis=0)
-        bits = np.bitwise_count(reached - 1)
-        return self._values.take(np.arange(0, self._values.size, _LEAVES_PER_WORD + 1) + bits)
+        return np.bitwise_count(reached - 1)
 
 
 class Forest:
@@ -120,7 +118,10 @@ class Forest:
         for leaves in _leaves_by_tree(bundle):
             words += batched(leaves, _LEAVES_PER_WORD)
             self._tree_ends.append(len(words))
-        self._n_words = len(words)
+        # Every word has 65 slots. Those without a leaf have no place and the value 0.
+        slots = [leaf for word in words for leaf in word + ((None, 0.0, {}),) * (_LEAVES_PER_WORD + 1 - len(word))]
+        self.leaf_places = [place for place, _, _ in slots]
+        self._leaf_values = np.array([value for _, value, _ in slots])
         self._tables = [_LeafTable(some, self.features) for some in batched(words, _WORDS_PER_TABLE)]
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
@@ -131,12 +132,19 @@ class Forest:
         """The probability of label 1 for each row after its first 1, 2, 3, ... trees."""
         return np.concatenate([_logistic(margins[:, self._tree_ends]) for margins in self._running_margins(values)])
 
+    def leaf_slots(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield, for one chunk of rows after another, the index in ``leaf_places`` that they reach in each word."""
+        first_slots = np.arange(0, len(self._leaf_values), _LEAVES_PER_WORD + 1)
+        for chunk in np.array_split(values, 1 + len(values) * len(first_slots) // _LOOKUPS_AT_ONCE):
+            scaled, known = (chunk - self._means) / self._deviations, np.isfinite(chunk)
+            no_words = np.empty((len(chunk), 0), np.uint8)
+            yield first_slots + np.hstack([no_words, *(table.leaf_bits(scaled, known) for table in self._tables)])
+
     def _running_margins(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Yield, for one chunk of rows after another, their log-odds after 0, 1, 2, ... words."""
-        for chunk in np.array_split(values, 1 + len(values) * self._n_words // _LOOKUPS_AT_ONCE):
-            scaled, known = (chunk - self._means) / self._deviations, np.isfinite(chunk)
-            base = np.full((len(chunk), 1), self._base_margin, dtype=float)
-            yield np.hstack([base, *(table.leaf_values(scaled, known) for table in self._tables)]).cumsum(axis=1)
+        for slots in self.leaf_slots(values):
+            base = np.full((len(slots), 1), self._base_margin, dtype=float)
+            yield np.hstack([base, self._leaf_values.take(slots)]).cumsum(axis=1)
 
 
 class BatchScorer:

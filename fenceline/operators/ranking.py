@@ -1,8 +1,8 @@
-"""Row numbers that do not need a whole group in one task."""
+"""Row numbers and running totals that do not need a whole group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,3 +46,17 @@ def number_as_stored(rows: DataFrame, keys: Sequence[str], stretch: Column, name
         .withColumn(name, F.col("_place") + F.col("_shift"))
         .drop("_stretch", "_place", "_shift")
     )
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, totals: Mapping[str, str]) -> DataFrame:
+    """Add each of ``totals``: the sum of the named column over a group's rows up to this one, by a unique ``order``.
+
+    A range shuffle spreads a large group over many tasks, and each range learns the sums of those before it.
+    """
+    placed = materialize(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_before_{name}": F.sum(F.sum(summed)).over(earlier_ranges) for name, summed in totals.items()}
+    starts = placed.groupBy(*keys, "_range").agg(*(total.alias(name) for name, total in before.items()))
+    in_range = Window.partitionBy(*keys, "_range").orderBy(order)
+    sums = {name: F.zeroifnull(f"_before_{name}") + F.sum(summed).over(in_range) for name, summed in totals.items()}
+    return join_groups(placed, broadcast_if_small(starts), [*keys, "_range"]).withColumns(sums).drop("_range", *before)

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fenceline.domain.specimens import FEATURES, SPECIMEN_TASK
 from fenceline.jobs import training
 from fenceline.jobs.post_visibility import predict_visibility
+from fenceline.jobs.tuning import tune
 from fenceline.model.bundle import all_bundles, save_bundle
-from fenceline.model.evaluation import by_threshold, evaluate, learning_curve, without_each_feature
+from fenceline.model.evaluation import by_threshold, evaluate, learning_curve, ranking_figures, without_each_feature
+from fenceline.model.explanation import explain
 from fenceline.model.forest import THRESHOLD, BatchScorer, Forest
 from fenceline.model.scaler import feature_moments, fit_scaler, standardise
 from fenceline.model.scoring import score
 from fenceline.model.split import numbered_split
+from fenceline.model.training import Boosting
 from fenceline.operators.batches import map_batches
 from fenceline.operators.profiling import range_profile
 from fenceline.plans.inputs import read_specimens, saved_model, split_specimens, with_table_names
@@ -65,6 +68,12 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("specimen_id", "probability", "prediction")
 
 
+def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every specimen how far each feature moved the saved model's margin from the mean of all margins."""
+    specimens, bundle = read_specimens(spark, data_dir), saved_model(spark, data_dir)
+    return with_table_names(explain(specimens, bundle, "specimen_id", FEATURES))
+
+
 def user_batch_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the specimens by way of ``map_batches``: an object set up once per task, then a plain function."""
 
@@ -84,6 +93,13 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(specimens.where(SPECIMEN_TASK.is_labelled()), bundle, SPECIMEN_TASK, ["split"]).drop("n_rows")
 
 
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure in each split how well the saved model ranks positives above negatives, whatever the threshold."""
+    bundle = saved_model(spark, data_dir)
+    specimens, _ = split_specimens(spark, data_dir)
+    return ranking_figures(specimens, bundle, SPECIMEN_TASK, ["split"])
+
+
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the saved model's log-loss and error rate tree by tree, to see where more trees stop helping."""
     bundle = saved_model(spark, data_dir)
@@ -118,6 +134,13 @@ def best_round_training(spark: SparkSession, data_dir: str, location: str | None
     return training.train_to_best_round(specimens, SPECIMEN_TASK, location or scratch_path(spark, "model"))
 
 
+def model_tuning_job(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Choose between trees of depth 3 and 6 by three-fold cross-validation, then train and save the chosen model."""
+    candidates, location = [Boosting(max_depth=3), Boosting(max_depth=6)], location or scratch_path(spark, "model")
+    trials = tune(read_specimens(spark, data_dir), SPECIMEN_TASK, candidates, 3, location)
+    return trials.select("max_depth", "fold_no", "n_trained", "n_scored", "log_loss", "error_rate", "is_chosen")
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Train a candidate and promote it only if it beats the model in service, which starts as the saved one."""
     location = location or scratch_path(spark, "models")

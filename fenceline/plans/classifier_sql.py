@@ -13,9 +13,9 @@ def feature_values(source: str) -> str:
     return f"(SELECT *, unnest({_COLUMNS}) AS feature, unnest([{', '.join(_COLUMNS)}]) AS x FROM {source})"
 
 
-def scored_by_round(source: str, keys: str, bundles: str = NEWEST_BUNDLE) -> str:
-    """The ``probability`` of each row of ``source`` under each bundle, after each of its trees."""
-    return f"""(
+def _walks(source: str, keys: str, bundles: str) -> str:
+    """A WITH clause in which ``walk`` has every node that a row of ``source`` passes through."""
+    return f"""
     WITH RECURSIVE nodes AS MATERIALIZED (SELECT bundle_id, unnest(nodes, recursive := true) FROM {bundles}),
     scales AS (SELECT bundle_id, unnest(scaler, recursive := true) FROM {bundles}),
     scaled AS MATERIALIZED (
@@ -29,7 +29,12 @@ def scored_by_round(source: str, keys: str, bundles: str = NEWEST_BUNDLE) -> str
         FROM (SELECT DISTINCT {keys}, bundle_id FROM scaled) JOIN nodes USING (bundle_id) WHERE node_no = 1
         UNION ALL
         SELECT {keys}, bundle_id, round_no, 2 * node_no + if(coalesce(z < threshold, missing_left), 0, 1)
-        FROM walk JOIN nodes USING (bundle_id, round_no, node_no) JOIN scaled USING ({keys}, bundle_id, feature))
+        FROM walk JOIN nodes USING (bundle_id, round_no, node_no) JOIN scaled USING ({keys}, bundle_id, feature))"""
+
+
+def scored_by_round(source: str, keys: str, bundles: str = NEWEST_BUNDLE) -> str:
+    """The ``probability`` of each row of ``source`` under each bundle, after each of its trees."""
+    return f"""({_walks(source, keys, bundles)}
     SELECT {keys}, bundle_id, round_no, round_no = max(round_no) OVER (PARTITION BY bundle_id) AS is_final,
            1 / (1 + exp(-base_margin - sum(leaf_value) OVER (PARTITION BY {keys}, bundle_id ORDER BY round_no)))
                AS probability,
@@ -118,3 +123,30 @@ WITH validation AS (SELECT * FROM {_LABELLED} WHERE split = 'valid')
 SELECT *, row_number() OVER (ORDER BY log_loss, bundle_id) = 1 AS is_best
 FROM (SELECT bundle_id, round_no AS rounds, {_FIGURES}
       FROM validation JOIN {scored("validation", "specimen_id", "model_bundles")} USING (specimen_id) GROUP BY ALL)"""
+
+RANKING_QUALITY = f"""
+SELECT split, count(*) FILTER (target = 1) AS n_positive, count(*) FILTER (target = 0) AS n_negative,
+       sum(target * (zeros_up_to - zeros_tied / 2)) / nullif(n_positive * n_negative, 0) AS roc_auc,
+       avg(share_from_here) FILTER (target = 1) AS average_precision
+FROM (SELECT split, target, sum(1 - target) OVER (PARTITION BY split ORDER BY probability) AS zeros_up_to,
+             sum(1 - target) OVER (PARTITION BY split, probability) AS zeros_tied,
+             avg(target) OVER (PARTITION BY split ORDER BY probability DESC) AS share_from_here
+      FROM {_LABELLED} JOIN {scored("specimens", "specimen_id")} USING (specimen_id))
+GROUP BY split"""
+
+_CREDITS = ", ".join(
+    f"coalesce(sum(own.worth - parent.worth) FILTER (parent.feature = '{feature}'), 0) AS {name}"
+    for feature, name in FEATURE_COLUMNS.items()
+)
+
+PREDICTION_EXPLANATIONS = f"""{_walks("specimens", "specimen_id", NEWEST_BUNDLE)},
+    worths AS MATERIALIZED (
+        SELECT round_no, node_no, feature, leaf_value, avg(reached) AS worth
+        FROM (SELECT *, max(leaf_value) OVER (PARTITION BY specimen_id, round_no) AS reached
+              FROM walk JOIN nodes USING (bundle_id, round_no, node_no))
+        GROUP BY ALL)
+SELECT specimen_id, avg(margin) OVER () AS baseline, * EXCLUDE (specimen_id)
+FROM (SELECT specimen_id, (SELECT base_margin FROM {NEWEST_BUNDLE}) + sum(own.leaf_value) AS margin, {_CREDITS}
+      FROM walk JOIN worths own USING (round_no, node_no)
+      LEFT JOIN worths parent ON parent.round_no = own.round_no AND parent.node_no = own.node_no // 2
+      GROUP BY specimen_id)"""

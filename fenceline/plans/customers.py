@@ -9,6 +9,7 @@ from fenceline.domain.customers import (
     MEASURES,
     channel_means,
     channel_panels,
+    lifetime_value_gaps,
     rank_channels,
     with_channel,
     with_lifetime_value,
@@ -40,6 +41,11 @@ def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_panels(channel_summary(spark, data_dir))
 
 
+def channel_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each pair of channels whether their gap in mean lifetime value is more than chance would explain."""
+    return lifetime_value_gaps(read_table(spark, data_dir, "acquisitions"), read_table(spark, data_dir, "channels"))
+
+
 def customer_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the spread behind the means: exact quartiles and fences of each measure, per channel and overall."""
     measures = {name: F.col(name).cast("double") for name in MEASURES}

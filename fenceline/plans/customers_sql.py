@@ -56,3 +56,12 @@ SELECT tier::INTEGER AS tier, channel_name, count(*) AS n_customers,
 FROM (SELECT *, ntile(4) OVER (ORDER BY lifetime_value, channel_id) AS tier
       FROM {_KNOWN} WHERE lifetime_value IS NOT NULL)
 GROUP BY ALL"""
+
+CHANNEL_DIFFERENCES = f"""
+WITH moments AS (
+    SELECT channel_id, channel_name, count(*) AS n, avg(lifetime_value) AS mean, var_samp(lifetime_value) AS variance
+    FROM {_KNOWN} WHERE lifetime_value IS NOT NULL GROUP BY ALL)
+SELECT a.channel_name AS channel_a, b.channel_name AS channel_b, a.n AS n_a, b.n AS n_b,
+       a.mean - b.mean AS mean_difference, sqrt(a.variance / a.n + b.variance / b.n) AS standard_error,
+       mean_difference - 1.96 * standard_error AS interval_low, mean_difference + 1.96 * standard_error AS interval_high
+FROM moments a JOIN moments b ON a.channel_id < b.channel_id"""

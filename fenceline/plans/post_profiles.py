@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fenceline.domain.posts import (
+    COUNTERS,
     DAILY_COUNTERS,
     RATED_COUNTERS,
+    PostTally,
+    hashtags,
     optional_column_nulls,
     post_metrics,
     publishing_day,
@@ -15,8 +18,9 @@ from fenceline.domain.posts import (
     report_panels,
     totals_by_day,
 )
+from fenceline.operators.correlation import correlations
 from fenceline.operators.lineage import checkpoint
-from fenceline.operators.metrics import metric_values, summarise_metrics
+from fenceline.operators.metrics import metric_values, summarise_metrics, with_every_label
 from fenceline.operators.outliers import fences
 from fenceline.operators.profiling import category_counts
 from fenceline.operators.series import autocorrelation
@@ -58,6 +62,25 @@ def post_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_metrics(read_table(spark, data_dir, "posts"), ["post_type"], post_metrics(), summary)
 
 
+def hashtag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every hashtag its posts, accounts, totals and rates. A post counts once for each tag that it holds."""
+    # The outer form keeps the optimizer from searching every caption a second time, for a filter of its own.
+    tagged = read_table(spark, data_dir, "posts").withColumn("tag", F.explode_outer(hashtags())).dropna(subset="tag")
+    return tagged.groupBy("tag").agg(
+        F.count("*").alias("n_posts"),
+        F.count_distinct("account_id").alias("n_accounts"),
+        *(F.sum(name).alias(f"total_{name}") for name in DAILY_COUNTERS),
+        (F.sum("impressions") / F.count("*")).alias("impressions_per_post"),
+        F.try_divide(1000.0 * F.sum("likes"), F.sum("impressions")).alias("likes_per_1000"),
+    )
+
+
+def counter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which counters rise together, by value and by rank. Plays are left out, being mostly unknown."""
+    figures = correlations(read_table(spark, data_dir, "posts"), [name for name in COUNTERS if name != "plays"])
+    return figures.withColumnsRenamed({"column_a": "counter_a", "column_b": "counter_b", "n_rows": "n_posts"})
+
+
 def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account its posts, nulls, commonest type, active days and totals.
 
@@ -115,7 +138,9 @@ def daily_periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how periodic daily impressions and likes are: their autocorrelation at lags of 1 to 28 days."""
     series = {name: F.col(f"total_{name}") for name in DAILY_COUNTERS}
     totals = metric_values(totals_by_day(_dated_posts(spark, data_dir)), series, ["publish"], "series")
-    return autocorrelation(totals, ["series"], "publish", "metric_value", max_lag=28)
+    lags = range(1, 29)
+    figures = autocorrelation(totals, ["series"], "publish", "metric_value", max_lag=lags[-1])
+    return with_every_label(figures, {"series": series, "lag_days": lags}, {"n_pairs": 0})
 
 
 def peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +167,5 @@ def peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every number of the eight-panel report for the posts that are stored already."""
-    return report_panels(read_table(spark, data_dir, "posts"))
+    posts = read_table(spark, data_dir, "posts")
+    return report_panels(posts, PostTally.of(posts))

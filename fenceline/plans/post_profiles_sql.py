@@ -1,5 +1,7 @@
 """The results of ``post_profiles``, stated in DuckDB SQL."""
 
+from itertools import combinations
+
 from fenceline.plans.post_distributions_sql import metric_values, rate
 from fenceline.plans.shared_sql import boxes, boxes_with_overall
 
@@ -85,3 +87,26 @@ SELECT series, publish, day_total, upper_fence, n_posts, top_post_id, top_value
 FROM totals JOIN {boxes("totals", "series", "day_total")} USING (series) WHERE day_total > upper_fence"""
 
 EDA_REPORT = report_panels("posts")
+
+HASHTAG_PERFORMANCE = r"""
+SELECT tag, count(*) AS n_posts, count(DISTINCT account_id) AS n_accounts,
+       sum(impressions)::BIGINT AS total_impressions, sum(likes)::BIGINT AS total_likes,
+       total_impressions / n_posts AS impressions_per_post,
+       1000 * total_likes::DOUBLE / nullif(total_impressions, 0) AS likes_per_1000
+FROM (SELECT DISTINCT *, lower(unnest(regexp_extract_all(description, '#([\pL\pM\p{Nd}_]+)', 1))) AS tag FROM posts)
+GROUP BY tag"""
+
+
+def _mean_rank(value: str) -> str:
+    return f"rank() OVER (ORDER BY {value}) + (count(*) OVER (PARTITION BY {value}) - 1) / 2"
+
+
+COUNTER_CORRELATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{a}' AS counter_a, '{b}' AS counter_b, count(*) AS n_posts,
+           if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS pearson,
+           if(pearson IS NULL, NULL, corr(rank_a, rank_b)) AS spearman
+    FROM (SELECT {a} AS a, {b} AS b, {_mean_rank(a)} AS rank_a, {_mean_rank(b)} AS rank_b
+          FROM posts WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"""
+    for a, b in combinations(["impressions", "reach", "likes", "shares", "follows", "comments", "saves"], 2)
+)

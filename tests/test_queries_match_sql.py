@@ -5,6 +5,8 @@ from importlib import import_module
 import pytest
 
 from fenceline.cli import named_queries
+from fenceline.plans.post_loads_sql import VALIDATED_POSTS
+from fenceline.sources.table import Table
 from tests.support import assert_same, run_sql
 
 QUERIES = named_queries()
@@ -16,6 +18,27 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_same(QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir))
 
 
+@pytest.mark.parametrize("name", ["best_bundle", "request_replay_comparison"])
+def test_more_models_than_fit_at_once_are_compared_in_groups(spark, odd_tables, monkeypatch, name):
+    largest = run_sql("SELECT max(len(nodes)) FROM model_bundles", odd_tables)[0][0].as_py()
+    monkeypatch.setattr("fenceline.model.bundle.MAX_NODES", largest)
+    assert_same(QUERIES[name](spark, odd_tables), run_sql(SQL[name], odd_tables))
+
+
+def test_rejected_requests_are_stored_with_their_payloads_unchanged(spark, odd_tables, tmp_path):
+    QUERIES["request_rejects"](spark, odd_tables, str(tmp_path))
+    sent = "SELECT DISTINCT request_id, payload FROM score_requests"
+    expected = run_sql(f"{sent} SEMI JOIN ({SQL['request_rejects']}) USING (request_id)", odd_tables)
+    assert_same(Table(spark, str(tmp_path)).read().select("request_id", "payload"), expected)
+
+
+def test_streamed_records_are_quarantined_with_their_cells_unchanged(spark, odd_tables, tmp_path):
+    QUERIES["stream_post_ingest"](spark, odd_tables, str(tmp_path))
+    invalid = f"(SELECT * FROM {VALIDATED_POSTS} WHERE fault IS NOT NULL)"
+    expected = run_sql(f"SELECT * FROM post_exports SEMI JOIN {invalid} USING (file_name, record_no)", odd_tables)
+    assert_same(spark.read.parquet(str(tmp_path / "quarantined")).select(expected.column_names), expected)
+
+
 def test_only_estimates_training_and_free_form_json_lack_sql():
     assert {name for name in QUERIES if not SQL[name]} == {
         "approx_box_summary",
@@ -23,6 +46,7 @@ def test_only_estimates_training_and_free_form_json_lack_sql():
         "approx_monthly_outliers",
         "stream_impression_quartiles",
         "best_round_training",
+        "model_tuning_job",
         "post_visibility_model",
         "retrain_and_promote",
         "request_payload_build",

@@ -6,9 +6,19 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fenceline.domain.specimens import SPECIMEN_TASK
-from fenceline.jobs.training import publish_best_bundle, retrain_and_promote_if_better, run_classifier
+from fenceline.jobs.file_scoring import label_records, score_folder
+from fenceline.jobs.training import (
+    export_test_set,
+    publish_best_bundle,
+    read_labelled,
+    retrain_and_promote_if_better,
+    run_classifier,
+    train_to_best_round,
+)
+from fenceline.jobs.tuning import tune
 from fenceline.model.bundle import Bundle, MissingBundleError, Node, load_bundle, save_bundle
 from fenceline.model.evaluation import evaluate
 from fenceline.model.task import Task
@@ -16,6 +26,7 @@ from fenceline.model.training import Boosting
 from fenceline.plans import classifier
 from fenceline.plans.classifier_sql import BINARY_METRICS, SPLIT_SPECIMENS
 from fenceline.plans.inputs import split_specimens
+from fenceline.sources import filesystem
 from fenceline.sources.table import Table
 from tests import brute_force
 from tests.support import given_tables, rows_of, run_sql, write_files
@@ -66,8 +77,55 @@ def test_serving_restores_what_training_saved_and_validation_rows_have_no_influe
     served = rows_of(run_classifier(spark, "serve", test_set, model, task=TASK).scores)
     assert served == rows_of(trained.scores)
     assert [key for key, *_ in served] == list(range(141, 201))
-    (folder,) = Table(spark, test_set).folders()
-    assert {part.read_text().splitlines()[0] for part in Path(folder).glob("*.csv")} == {"id,a.b c,d_e"}
+    parts = {part: part.read_text().splitlines() for part in Path(test_set).rglob("*.csv")}
+    assert {(str(part.parent), lines[0]) for part, lines in parts.items()} == {(test_set, "id,a.b c,d_e")}
+    assert sum(len(lines) - 1 for lines in parts.values()) == 60
+
+    answers = score_folder(spark, test_set, load_bundle(spark, model), str(tmp_path / "answers"), TASK.features)
+    assert rows_of(label_records(spark, test_set, answers, "id")) == [(key, label) for key, _, label in served]
+
+
+def test_an_export_never_removes_files_that_it_did_not_write_in_this_run(spark, rows, tmp_path, monkeypatch):
+    exported = rows_of(export_test_set(rows, TASK, str(tmp_path)))
+    files = sorted(tmp_path.iterdir())
+    monkeypatch.setattr(filesystem, "_own_paths", set())
+    assert rows_of(export_test_set(rows, TASK, str(tmp_path))) == exported
+    with pytest.raises(FileExistsError, match="did not write"):
+        export_test_set(rows.where("id > 9"), TASK, str(tmp_path))
+    assert sorted(tmp_path.iterdir()) == files
+
+
+def test_training_reads_cells_as_strictly_as_scoring(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "id,a.b c,d_e,label\n1,7.5f,2d,1\n2, 7.5,NA,0\n"})
+    assert rows_of(read_labelled(spark, folder, TASK)[0]) == [(1, None, None, 1.0), (2, 7.5, None, 0.0)]
+
+
+def test_without_validation_labels_the_model_in_service_stays(spark, rows, tmp_path):
+    unjudged, serving = rows.withColumn("label", F.expr("if(id <= 140, label, NULL)")), str(tmp_path / "serving")
+    save_bundle(spark, COIN, serving)
+    figures = retrain_and_promote_if_better(unjudged, TASK, serving, str(tmp_path / "candidate"), QUICK)
+    assert rows_of(figures) == [("candidate", 0, None, None, False), ("serving", 0, None, None, True)]
+    with pytest.raises(ValueError, match="no labelled validation rows"):
+        train_to_best_round(unjudged, TASK, serving, QUICK)
+    assert load_bundle(spark, serving) == COIN
+
+
+def test_cross_validation_chooses_the_depth_that_the_labels_need(spark, rows, tmp_path):
+    corners = rows.withColumn("label", F.expr("if(label IS NULL, NULL, int(`a.b c` > 3 AND d_e > 0.3))"))
+    candidates = [Boosting(rounds=1, max_depth=depth, min_rows_per_leaf=2) for depth in (1, 2, 2)]
+    with pytest.raises(ValueError, match="cannot fill"):
+        tune(corners.where("id <= 3"), TASK, candidates, 3, str(tmp_path))
+    assert not Table(spark, str(tmp_path)).exists()
+
+    trials = tune(corners, TASK, candidates, 2, str(tmp_path))
+    assert rows_of(trials.where("is_chosen").select("candidate_no", "fold_no", "n_trained", "n_scored")) == [
+        (1, 0, 138, 58),
+        (1, 1, 69, 69),
+        (1, 2, 69, 69),
+    ]
+    assert trials.count() == 7
+    saved = evaluate(corners.where("id > 140"), load_bundle(spark, str(tmp_path)), TASK, []).first()
+    assert saved["log_loss"] == pytest.approx(trials.where("fold_no = 0").first()["log_loss"])
 
 
 def test_a_candidate_is_promoted_only_if_it_is_strictly_better(spark, rows, tmp_path, stop_before_commit):
