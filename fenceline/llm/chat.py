@@ -64,7 +64,10 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 def format_chats(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``render`` the ``final_messages`` of a log. No text is cut, however long. An empty log gives no rows."""
+    """``render`` the ``final_messages`` of a log; those two say what becomes of nulls, ties and repeated events.
+
+    No text is cut, however long. Other columns are ignored, whatever their names, and an empty log gives no rows.
+    """
     return render(final_messages(events, turns_per_part), template)
 
 

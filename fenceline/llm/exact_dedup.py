@@ -52,7 +52,7 @@ def find_exact_duplicates(docs: DataFrame, settings: ExactDedup = ExactDedup())
 
     Reads ``doc_id`` and the whole ``text``, however long. A null text is the empty text. A null id stays only in a
     group that has no other. Rows that repeat an id and a text all count in ``group_size`` and share one verdict.
-    An empty table gives no rows.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     texts = docs.select(*identity(), "text")
     normal = settings.normalise(or_empty("text")).alias("normal")

@@ -80,7 +80,8 @@ def predict_language(spark: SparkSession, model: Mapping[str, SuffixAutomaton],
 
     The score is the winner's share if every normalised phrase more halves a language's odds. A tie goes to the first
     label in code point order. A text that is null or has no letter is ``und`` with score 0, as is every text if the
-    model was learned from an empty table.
+    model was learned from an empty table. Nothing but ``text`` is read, however long it is, so equal texts get equal
+    results and other columns may hold anything under any name.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model:

@@ -55,7 +55,7 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
     A span has ``first_word`` (from 0), ``template`` (its index), ``label``, ``n_words`` and ``similarity``, and they
     are sorted in that order. Spans of different templates may overlap. Reads ``doc_id`` and the whole ``text``,
     however long. A null or empty text has no words and no spans. Each row is scanned by itself, also where its id
-    is null or repeated. An empty table gives no rows.
+    is null or repeated. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     share_package(docs.sparkSession)
     templates = _template_table(docs.sparkSession, scan)

@@ -50,7 +50,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) ->
     Reads ``doc_id``, ``source`` and the whole ``text``, however long. Null is a source like any other, and a null id
     is an id like any other. A source without a positive weight gets nothing. Null and wordless texts have size zero
     and no copies. Rows that repeat source, id and text are rounded together, as one document of their total size.
-    An empty table gives no rows. Reruns agree, however the rows are partitioned.
+    A last residual of exactly a half is rounded up. Other columns are ignored, whatever their names, and an empty
+    table gives no rows. Reruns agree, however the rows are partitioned.
     """
     sized = materialize(docs.select("source", *identity(), mixing.size(F.col("text")).alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, mixing)

@@ -77,7 +77,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     over the same characters the validated or higher-scoring one holds, then the first by kind.
 
     Reads ``doc_id`` and the whole ``text``, however long. A null or empty text has no spans and stays as it is. Each
-    row is searched by itself, also where its id is null or repeated. An empty table gives no rows.
+    row is searched by itself, also where its id is null or repeated. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     thresholds = constant(dict(detector.thresholds), "map<string, double>")
     scored = F.expr(

@@ -26,7 +26,7 @@ _PLACEHOLDERS = {
 _PLAIN = ("", "and ", "see ", "it was ", "de la ", "with the ")
 _PHONE = ("phone: ", "call ", "Tel. ", "mobile number is ", "Telefon ")
 _SECRET = ("password=", "password: ", 'token = "', "api_key=", "secret: '", "PASSWORD = ")
-_REFERENCE = ("order ", "invoice no. ", "tracking number ", "serial: ", "part ", "SKU=")
+_TRADE = ("order ", "invoice no. ", "tracking number ", "serial: ", "part ", "SKU=")
 
 # Kinds of personal data, the lead-ins under which a value is of that kind, and its formats.
 _PERSONAL = (
@@ -43,13 +43,13 @@ _PERSONAL = (
     ("secret", (*_PLAIN, "Bearer "), ("AKIA^^^!^^^^^!^^^^^^", "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32)),
 )
 
-# Values that look alike but are nobody's: versions, dates, amounts, reference numbers, hashes, long words, settings.
+# Values that look alike but are nobody's: versions, dates, amounts, order numbers, hashes, long words, settings.
 _IMPERSONAL = (
     (None, (*_PLAIN, "version ", "build "), ("#.#.!###.#", "1#.0.!####.!##", "!.!#.9##.#")),
     (None, (*_PLAIN, "on ", "time: "), ("20##-0!-1#", "1#.0!.20##", "0!/1#/20##", "1#:3#:4#", "20##-0!-1# 1#:3#:4#")),
     (None, (*_PLAIN, "total "), ("!## ### ###", "!#.###.###", "!#####.##", "19##-20##", "!#######", "0.#########")),
-    (None, (*_PLAIN, *_REFERENCE), ("!########", "!#########", "!###########", "1############", "9###############")),
-    (None, _REFERENCE, ("!##-!##-####", "!##-##-####", "!##-#######-#######", "^^#########^^")),
+    (None, (*_PLAIN, *_TRADE), ("!########", "!#########", "!###########", "1############", "9###############")),
+    (None, _TRADE, ("!##-!##-####", "!##-##-####", "!##-#######-#######", "^^#########^^")),
     (None, (*_PLAIN, "ISBN "), ("978-#-###-#####-#", "978##########", "!# !# !# !# !# !# !#", "+!.##", "+!# ###")),
     (None, (*_PLAIN, "commit ", "checksum: ", "id="), ("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
     (None, _PLAIN, ("^" * 20, "^" * 25, "~~~~~-~~~-~~~~~~~-~~~~", "~~~~_~~~~~~~~_~~~~~~~", "~~~/~~~~~~/20##/~~~~~~")),

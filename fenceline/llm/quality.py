@@ -78,7 +78,11 @@ def text_quality(text: Column | str, rules: QualityRules = QualityRules()) -> Co
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Keep the rows whose ``text`` passes. Each row, repeated or not, is judged alone; an empty table stays empty."""
+    """Keep the rows whose ``text``, however long, passes ``text_quality``.
+
+    Each row is judged alone, so repeated rows share their verdict. Other columns are handed on, whatever their names
+    or nulls, and an empty table stays empty.
+    """
     return docs.where(text_quality("text", rules)["kept"])
 
 

@@ -59,7 +59,8 @@ def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Returns each row's identity, ``fingerprint``, ``root`` (the fingerprint that names its group), ``component_id``
     (the smallest id in the group), ``group_size`` and ``kept``. Reads ``doc_id`` and the whole ``text``, however
     long. Null and wordless texts have fingerprint zero and link like any other. A null id stays only in a group
-    that has no other. Repeated rows all count and share one verdict. An empty table gives no rows.
+    that has no other. Repeated rows all count and share one verdict, and a bit whose votes tie stays clear. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     prints = materialize(docs.select(*identity(), fingerprint("text", settings).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))

@@ -67,7 +67,7 @@ def judge_urls(
 
     The longest rule wins, and of equally long ones a block. A URL that is null or has no ``://`` has an empty host
     and path, and one without words is allowed unless a rule blocks it. Null and repeated ids are handed on, one
-    result per row. An empty table gives no rows.
+    result per row. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     url = or_empty("url")
     urls = materialize(
