@@ -7,18 +7,21 @@ any length are read whole. The settings are those of ``fenceline.llm.recipe``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.llm import recipe
 from fenceline.llm.exact_dedup import drop_exact_duplicates
 from fenceline.llm.mixing import cycling_weights, mix_sources
-from fenceline.llm.packing import pack
+from fenceline.llm.packing import pack, sequences
 from fenceline.llm.quality import drop_low_quality
 from fenceline.llm.simhash import drop_near_duplicates
 from fenceline.llm.tables import read_table
 from fenceline.llm.tokens import token_pieces
 from fenceline.operators.lineage import materialize
+from fenceline.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    sequences(run(build_session(), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
