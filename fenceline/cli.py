@@ -77,7 +77,7 @@ def _post_inbox(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataF
 def _classifier(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Train and save a model, or restore it and score the exported test set."""
     task = Task(args.key, args.label, features=(), scaled=args.scale)
-    boosting = Boosting(rounds=args.rounds, max_depth=args.max_depth, partitions=args.partitions)
+    boosting = Boosting(args.rounds, args.max_depth, partitions=args.partitions, sample_rows=args.sample_rows)
     run = run_classifier(spark, args.mode, args.test_set, args.model, args.dataset, task, boosting)
     scores = Table(spark, args.output).replace(run.scores) if args.output else run.scores
     return [scores if run.metrics is None else run.metrics]
@@ -141,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rounds", type=int, default=Boosting.rounds)
     options.add_argument("--max-depth", type=int, default=Boosting.max_depth)
     options.add_argument("--partitions", type=int, help="the number of parallel training tasks")
+    options.add_argument("--sample-rows", type=int, help="grow the trees on a sample of about so many labelled rows")
 
     command("score-folder", _score_folder, "model", "input", "output")
 

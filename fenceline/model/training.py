@@ -25,7 +25,10 @@ MAX_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow the trees. ``partitions`` follows from the number of rows unless it is given."""
+    """How to grow the trees. ``partitions`` follows from the number of rows unless it is given.
+
+    The trees see every labelled row, unless ``sample_rows`` asks for a random sample of about that many.
+    """
 
     rounds: int = 100
     max_depth: int = 3
@@ -34,6 +37,7 @@ class Boosting:
     min_rows_per_leaf: int = 10
     seed: int = 0
     partitions: int | None = None
+    sample_rows: int | None = None
 
 
 def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_id: int = 1) -> Bundle:
@@ -50,6 +54,8 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
     ).first()
     if not n_rows:
         raise ValueError("There are no labelled rows to train on.")
+    if boosting.sample_rows and boosting.sample_rows < n_rows:
+        labelled, n_rows = labelled.sample(boosting.sample_rows / n_rows, seed=boosting.seed), boosting.sample_rows
 
     spark = rows.sparkSession
     filled = {f"x{i}": F.coalesce(named(name), F.lit(medians[i])) for i, name in enumerate(task.features)}

@@ -64,8 +64,7 @@ def post_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every hashtag its posts, accounts, totals and rates. A post counts once for each tag that it holds."""
-    # The outer form keeps the optimizer from searching every caption a second time, for a filter of its own.
-    tagged = read_table(spark, data_dir, "posts").withColumn("tag", F.explode_outer(hashtags())).dropna(subset="tag")
+    tagged = read_table(spark, data_dir, "posts").withColumn("tag", F.explode(hashtags()))
     return tagged.groupBy("tag").agg(
         F.count("*").alias("n_posts"),
         F.count_distinct("account_id").alias("n_accounts"),

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from fenceline.domain.specimens import SPECIMEN_TASK
@@ -22,7 +23,7 @@ from fenceline.jobs.tuning import tune
 from fenceline.model.bundle import Bundle, MissingBundleError, Node, load_bundle, save_bundle
 from fenceline.model.evaluation import evaluate
 from fenceline.model.task import Task
-from fenceline.model.training import Boosting
+from fenceline.model.training import Boosting, train
 from fenceline.plans import classifier
 from fenceline.plans.classifier_sql import BINARY_METRICS, SPLIT_SPECIMENS
 from fenceline.plans.inputs import split_specimens
@@ -95,6 +96,19 @@ def test_an_export_never_removes_files_that_it_did_not_write_in_this_run(spark,
     assert sorted(tmp_path.iterdir()) == files
 
 
+def test_the_trees_see_a_sample_only_when_one_is_asked_for(rows, monkeypatch):
+    fit, seen = GBTClassifier.fit, []
+
+    def count_and_fit(classifier, examples):
+        seen.append(examples.count())
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", count_and_fit)
+    for sample_rows in (None, 60):
+        train(rows, TASK, Boosting(rounds=1, sample_rows=sample_rows))
+    assert seen == [196, pytest.approx(60, abs=20)]
+
+
 def test_training_reads_cells_as_strictly_as_scoring(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "id,a.b c,d_e,label\n1,7.5f,2d,1\n2, 7.5,NA,0\n"})
     assert rows_of(read_labelled(spark, folder, TASK)[0]) == [(1, None, None, 1.0), (2, 7.5, None, 0.0)]
