@@ -113,8 +113,7 @@ def remove_if_own(spark: SparkSession, path: str) -> None:
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends. An existing path is refused."""
+    claim(spark, path)
     files, located = _locate(spark, path)
-    if files.exists(located):
-        raise FileExistsError(f"{path} exists already.")
     files.mkdirs(located)
     files.deleteOnExit(located)

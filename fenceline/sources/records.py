@@ -46,7 +46,7 @@ _CHAINED = (
 class Layout:
     """Lines end in LF or CR LF. If ``quoted``, a cell in double quotes may hold line ends.
 
-    With ``exact_header`` each record comes with its file's header as written, byte-order mark included.
+    With ``exact_header`` each record after the header comes with that as written, byte-order mark included.
     """
 
     quoted: bool = False
