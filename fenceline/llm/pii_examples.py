@@ -26,6 +26,7 @@ _PLACEHOLDERS = {
 _PLAIN = ("", "and ", "see ", "it was ", "de la ", "with the ")
 _PHONE = ("phone: ", "call ", "Tel. ", "mobile number is ", "Telefon ")
 _SECRET = ("password=", "password: ", 'token = "', "api_key=", "secret: '", "PASSWORD = ")
+_SETTING = ("name=", "Note: ", "color: ", 'class="', "x = ")
 _TRADE = ("order ", "invoice no. ", "tracking number ", "serial: ", "part ", "SKU=")
 
 # Kinds of personal data, the lead-ins under which a value is of that kind, and its formats.
@@ -52,8 +53,8 @@ _IMPERSONAL = (
     (None, _TRADE, ("!##-!##-####", "!##-##-####", "!##-#######-#######", "^^#########^^")),
     (None, (*_PLAIN, "ISBN "), ("978-#-###-#####-#", "978##########", "!# !# !# !# !# !# !#", "+!.##", "+!# ###")),
     (None, (*_PLAIN, "commit ", "checksum: ", "id="), ("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
-    (None, _PLAIN, ("^" * 20, "^" * 25, "~~~~~-~~~-~~~~~~~-~~~~", "~~~~_~~~~~~~~_~~~~~~~", "~~~/~~~~~~/20##/~~~~~~")),
-    (None, ("name=", "Note: ", "color: ", 'class="', "x = "), ("~~~~~~~", "^~~~~~~~~", "%%%%%%", "~~~~~~##", "~~~_~~~")),
+    (None, _PLAIN, ("^" * 20, "^" * 25, "~~~~~-~~~-~~~~~~~-~~~~", "~~~~_~~~~~~~~_~~~~~~~~", "~~~/~~~~~~/20##/~~~~~~~")),
+    (None, _SETTING, ("~~~~~~~", "^~~~~~~~~", "%%%%%%", "~~~~~~##", "~~~_~~~~")),
 )
 
 _OPENINGS = ("", "We heard from them yesterday, ", "Details follow.\n", "Wie besprochen ")
