@@ -20,8 +20,8 @@ from fenceline.llm.quality import drop_low_quality
 from fenceline.llm.simhash import drop_near_duplicates
 from fenceline.llm.tables import read_table
 from fenceline.llm.tokens import token_pieces
-from fenceline.operators.lineage import materialize
-from fenceline.session import build_session
+from fenceline.session import build_session, temporary_folder
+from fenceline.sources import filesystem
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``.
+
+    Each one's result is written to the shared folder as Parquet and reread, and removed once the next is written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result, folder = stage(spark, docs, sf_dir), temporary_folder(spark)
+        result.write.mode("append").parquet(folder)
+        if previous:
+            filesystem.remove_if_own(spark, previous)
+        docs, previous = spark.read.schema(result.schema).parquet(folder), folder
     return docs
 
 
