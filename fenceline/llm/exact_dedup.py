@@ -9,7 +9,7 @@ many copies a text has, a merge meets at most ``fan_in`` entries for it. Only di
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,7 @@ class DigestCollisionError(RuntimeError):
 class ExactDedup:
     """Texts are equal if ``normalise`` makes them identical, and ``keep`` says which of their ids stays.
 
-    ``compare_texts`` finally compares the members of each group byte by byte, which reads the texts a second time.
+    ``compare_texts`` finally compares the members of each group byte by byte, which takes a second pass.
     """
 
     normalise: Callable[[Column], Column] = lower_ascii
@@ -46,16 +46,20 @@ class ExactDedup:
         if self.fan_in < 2 or self.keep not in _BEST_ID:
             raise ValueError("A merge takes at least two runs and keeps the 'smallest' or the 'largest' id.")
 
+    def normal(self, text: Column | str) -> Column:
+        return self.normalise(or_empty(text))
+
 
 def find_exact_duplicates(docs: DataFrame, settings: ExactDedup = ExactDedup()) -> DataFrame:
     """Return each row's identity, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of its normalised text.
 
     Reads ``doc_id`` and the whole ``text``, however long. A null text is the empty text. A null id stays only in a
     group that has no other. Rows that repeat an id and a text all count in ``group_size`` and share one verdict.
-    Other columns are ignored, whatever their names, and an empty table gives no rows.
+    Other columns are ignored, whatever their names, and an empty table gives no rows. Raises
+    ``DigestCollisionError`` rather than report different texts as one group.
     """
     texts = docs.select(*identity(), "text")
-    normal = settings.normalise(or_empty("text")).alias("normal")
+    normal = settings.normal("text").alias("normal")
     digests = materialize(texts.select(*IDENTITY, normal).select(*IDENTITY, *_proof(F.col("normal")), _run()))
     groups = materialize(merge_runs(digests, settings).where(F.col("group_size") > 1))
     if settings.compare_texts:
@@ -74,8 +78,12 @@ def find_exact_duplicates(docs: DataFrame, settings: ExactDedup = ExactDedup())
 
 
 def drop_exact_duplicates(docs: DataFrame, settings: ExactDedup = ExactDedup()) -> DataFrame:
-    """Keep exactly one row of each group of ``find_exact_duplicates``, even if the row that stays is repeated."""
-    return keep_one_per_group(docs, find_exact_duplicates(docs, settings), "text_sha256")
+    """Keep exactly one row of each group of ``find_exact_duplicates``, even if the row that stays is repeated.
+
+    The texts are compared in the pass that drops them, and one that differs from the rest of its group stays.
+    """
+    verdicts = find_exact_duplicates(docs, replace(settings, compare_texts=False))
+    return keep_one_per_group(docs, verdicts, "text_sha256", settings.normal if settings.compare_texts else None)
 
 
 def merge_runs(digests: DataFrame, settings: ExactDedup) -> DataFrame:

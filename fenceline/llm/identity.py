@@ -5,6 +5,8 @@ Ids may be null or repeated, so a document is known by its ``doc_id`` together w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,20 @@ def wrapped(docs: DataFrame, *beside: str) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), *identity(), *beside)
 
 
-def keep_one_per_group(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, verdicts: DataFrame, group: str, must_match: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Return one row of ``docs`` for each ``group`` in ``verdicts``, which also has ``group_size`` and ``kept``.
 
-    Where several rows repeat the identity that is kept, a hash of their other columns decides between them.
+    Where several rows repeat the identity that is kept, a hash of their other columns decides between them. With
+    ``must_match``, a row gives way only to one for whose text that function has the same value.
     """
-    contested = verdicts.where(F.col("group_size") > 1).select(*IDENTITY, F.when(F.col("kept"), F.col(group)), "kept")
-    contested = contested.toDF(*IDENTITY, "group", "kept").distinct()
-    marked = join_groups(wrapped(docs), broadcast_if_small(contested), IDENTITY, "left")
-    chosen = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
-    survivors = marked.where("kept").groupBy("group").agg(chosen).select("document")
-    return marked.where(F.col("kept").isNull()).select("document").union(survivors).select("document.*")
+    contested = verdicts.where(F.col("group_size") > 1).select(*IDENTITY, F.col(group).alias("group"), "kept")
+    marked = join_groups(wrapped(docs), broadcast_if_small(contested.distinct()), IDENTITY, "left")
+    kept = F.col("kept")
+    if must_match:
+        rivals = marked.where(kept.isNotNull()).groupBy("group", must_match(F.col("document.text")))
+    else:
+        rivals = marked.where(kept).groupBy("group")
+    survivors = rivals.agg(F.min_by("document", F.struct(~kept, F.xxhash64(F.to_json("document")))).alias("document"))
+    return marked.where(kept.isNull()).select("document").union(survivors.select("document")).select("document.*")

@@ -62,6 +62,15 @@ def test_a_shared_digest_alone_never_makes_a_duplicate(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_proof", lambda text: proof(F.lit("")))
     with pytest.raises(DigestCollisionError):
         find_exact_duplicates(docs)
+    assert rows_of(drop_exact_duplicates(docs).select("doc_id")) == [(1,), (2,)]
+
+
+def test_dropping_very_many_duplicates_shuffles_the_corpus_only_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr("fenceline.operators.joins.MAX_BROADCAST_ROWS", 0)
+    kept = drop_exact_duplicates(spark.read.parquet(f"{given_tables('sf0.001')}/documents.parquet"))
+    kept.collect()
+    kept.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("FileScan") == 1
 
 
 def test_the_report_matches_its_sql(spark):
