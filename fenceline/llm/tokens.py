@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import functools
-import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,17 +19,20 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fenceline.llm.columns import or_empty
+from fenceline.session import share_package
 
 BYTES_PER_ID = 4
 
-# About 120 MB in each Python worker.
+# A full cache takes about 130 MB in each Python worker.
 MAX_CACHED_WORDS = 800_000
 
+# Texts are encoded in portions of about this size, within which each distinct word is looked up once.
+_BYTES_AT_ONCE = 6 * 2**20
+
 # The end of the Latin blocks, below which no letter combines with its neighbours.
 _LATIN_END = 0x250
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PIECES_PER_BATCH = 512
 
 
 @dataclass(frozen=True)
@@ -42,78 +47,96 @@ class Vocabulary:
     end_id: int
     by_word: bool = False
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
-        return _encoder(self.path, self.by_word)(text) + _as_bytes([self.end_id])
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
+        return [ids + _as_bytes([self.end_id]) for ids in _encoder(self.path, self.by_word)(texts)]
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
     """Return ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
 
-    Reads ``doc_id`` and the whole ``text``. A document is its ids and the end id, so a null or empty text is the end
-    id alone. Only documents longer than ``max_length`` are cut, into full pieces and a rest. Every row yields its own
-    pieces, also where its id is null or repeated. An empty table gives no rows.
+    Reads ``doc_id`` and the whole ``text``, however long. A document is its ids and the end id, so a null or empty
+    text is the end id alone. Only documents longer than ``max_length`` are cut, into full pieces and a rest. Every
+    row yields its own pieces, also where its id is null or repeated. An empty table gives no rows.
     """
+    share_package(docs.sparkSession)
     schema, piece_bytes = StructType.fromDDL(_PIECES), max_length * BYTES_PER_ID
 
-    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = vocabulary.encode(text.as_py())
+    def cut(portion: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, ids in zip(portion["doc_id"].to_pylist(), vocabulary.encode(portion["text"].cast(pa.string()))):
             for number, start in enumerate(range(0, len(ids), piece_bytes)):
                 piece = ids[start : start + piece_bytes]
                 yield doc_id, number, start // BYTES_PER_ID, len(piece) // BYTES_PER_ID, piece
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pieces in batched(cut(batch), _PIECES_PER_BATCH):
-                yield pa.record_batch([list(column) for column in zip(*pieces)], to_arrow_schema(schema))
+            portion_numbers = pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_AT_ONCE
+            for first, end in pairwise([*np.unique(portion_numbers, return_index=True)[1], len(batch)]):
+                yield pa.record_batch([list(column) for column in zip(*cut(batch[first:end]))], to_arrow_schema(schema))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(tokenize, schema)
 
 
-class _WordIds(dict):
-    """Encodes a word on first use. When full it forgets the latest arrivals, since frequent words come early.
+class _Cache(dict):
+    """Encodes a string on first use. When full it forgets the latest arrivals, since frequent words come early."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= MAX_CACHED_WORDS:
+            for _ in range(MAX_CACHED_WORDS // 4):
+                self.popitem()
+        ids = self[word] = self._encode(word)
+        return ids
+
+    def look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        coded = words.dictionary_encode()
+        ids = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+
+class _WordEncoder:
+    """Encodes texts word by word.
 
     Normalising and splitting cost several times as much as the merges. For Latin letters they come down to a
-    spelling per letter, which is asked of the tokenizer once, so plain words go straight to its model.
+    spelling per letter, which is asked of the tokenizer once. So a word of those goes straight to its model, apart
+    from any punctuation after it, and only the rest passes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._spellings = {}
+        spellings, merge = {}, tokenizer.model.tokenize
         for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
             normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
             if len(parts := tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == 1:
-                self._spellings[ord(letter)] = parts[0][0]
-        self._as_plain = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([.,;:!?]*)").fullmatch
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
-            for _ in range(MAX_CACHED_WORDS // 4):
-                self.popitem()
-        if plain := self._as_plain(word.decode(errors="replace")):
-            tokens = self._merge(plain[1].translate(self._spellings))
-            ids = _as_bytes([token.id for token in tokens]) + self[plain[2].encode()]
-        else:
-            ids = _encode(self._tokenizer, word)
-        self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+                spellings[ord(letter)] = parts[0][0]
+        self._letters, self._ignores_case = "".join(map(chr, spellings)), spellings[ord("A")] == spellings[ord("a")]
+        self._stems = _Cache(lambda stem: _as_bytes([token.id for token in merge(stem.translate(spellings))]))
+        self._rests = _Cache(functools.partial(_encode, tokenizer))
+
+    def __call__(self, texts: pa.StringArray) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        stems = pc.ascii_rtrim(pc.ascii_lower(words) if self._ignores_case else words, string.punctuation)
+        is_plain = pc.match_substring_regex(stems, f"^[{self._letters}]+$")
+        stem_ids = self._stems.look_up(pc.if_else(is_plain, stems, ""))
+        rest_ids = self._rests.look_up(pc.if_else(is_plain, pc.utf8_ltrim(words, self._letters), words))
+        in_order = pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(path: str, by_word: bool) -> Callable[[bytes], bytes]:
+def _encoder(path: str, by_word: bool) -> Callable[[pa.StringArray], list[bytes]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _WordIds(tokenizer).encode if by_word else functools.partial(_encode, tokenizer)
+    return _WordEncoder(tokenizer) if by_word else lambda texts: [_encode(tokenizer, text.as_py()) for text in texts]
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,15 +45,15 @@ FRAGMENTS = ["<|endoftext|>", "'s", "'LL", " ", "\n", "\x1c", "\x85", "\u00a0",
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(max_codepoint=0x370), max_size=3) | st.text()))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(ids_of, fragments):
-    text = "".join(fragments)
-    assert recipe.vocabulary().encode(text.encode()) == as_bytes(ids_of(text))
+    texts = ["".join(fragments), *fragments]
+    assert recipe.vocabulary().encode(pa.array(texts)) == [as_bytes(ids_of(text)) for text in texts]
 
 
 def test_every_latin_letter_and_a_full_cache_leave_the_ids_unchanged(ids_of, monkeypatch):
     monkeypatch.setattr("fenceline.llm.tokens.MAX_CACHED_WORDS", 40)
-    text = " ".join(f"{letter} a{letter}{letter}z. {letter}?!" for letter in map(chr, range(0x300)))
+    text = " ".join(f"{letter} a{letter}{letter}z. {letter}?! Ab{letter}" for letter in map(chr, range(0x300)))
     for vocabulary in (replace(recipe.vocabulary(), by_word=False), recipe.vocabulary()):
-        assert vocabulary.encode(text.encode()) == as_bytes(ids_of(text))
+        assert vocabulary.encode(pa.array(["skipped", text])[1:]) == [as_bytes(ids_of(text))]
 
 
 def test_all_pieces_are_placed_without_gaps_in_no_more_sequences_than_best_fit_needs(spark, tmp_path, ids_of):
