@@ -23,11 +23,11 @@ from fenceline.session import share_package
 
 BYTES_PER_ID = 4
 
-# A full cache takes about 130 MB in each Python worker.
-MAX_CACHED_WORDS = 800_000
+# A full cache takes about 90 MB in each Python worker.
+MAX_CACHED_WORDS = 600_000
 
 # Texts are encoded in portions of about this size, within which each distinct word is looked up once.
-_BYTES_AT_ONCE = 6 * 2**20
+_BYTES_AT_ONCE = 2**20
 
 # The end of the Latin blocks, below which no letter combines with its neighbours.
 _LATIN_END = 0x250
