@@ -14,13 +14,17 @@ from fenceline.llm.columns import WORD, bind, count_matches, matches, or_empty
 
 
 class Threshold(NamedTuple):
-    """A text fails if ``measure``, divided by the measure ``per`` if given, lies strictly outside the bounds."""
+    """A text fails if ``measure``, divided by the measure ``per`` if given, lies strictly outside the bounds.
+
+    A share of a few words or lines is mostly chance, so the rule applies only where ``per`` reaches ``applies_from``.
+    """
 
     name: str
     measure: str
     per: str | None = None
     at_least: float | None = None
     at_most: float | None = None
+    applies_from: int = 1
 
 
 THRESHOLDS = (
@@ -31,10 +35,10 @@ THRESHOLDS = (
     Threshold("symbols", "n_symbols", "n_words", at_most=0.1),
     Threshold("few_letters", "n_non_letters", "word_chars", at_most=0.5),
     Threshold("capitals", "n_capitals", "word_chars", at_most=0.4),
-    Threshold("stop_words", "n_stop_words", "n_words", at_least=0.02),
+    Threshold("stop_words", "n_stop_words", "n_words", at_least=0.02, applies_from=40),
     Threshold("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
-    Threshold("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9),
-    Threshold("cut_off_lines", "n_ellipsis_lines", "n_lines", at_most=0.3),
+    Threshold("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9, applies_from=4),
+    Threshold("cut_off_lines", "n_ellipsis_lines", "n_lines", at_most=0.3, applies_from=4),
 )
 
 # Frequent function words of English, French, German and Spanish, one language to a line.
@@ -88,13 +92,15 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def _violates(measures: Column, rule: Threshold) -> Column:
     """Compare in integers, so that no rounding moves a text across a bound and nothing is divided by zero."""
+    per = measures[rule.per] if rule.per else F.lit(1)
 
     def excess(bound: float) -> Column:
         exact = Fraction(str(bound))
-        return measures[rule.measure] * exact.denominator - exact.numerator * (measures[rule.per] if rule.per else 1)
+        return measures[rule.measure] * exact.denominator - exact.numerator * per
 
     too_low = F.lit(False) if rule.at_least is None else excess(rule.at_least) < 0
-    return too_low if rule.at_most is None else too_low | (excess(rule.at_most) > 0)
+    too_high = F.lit(False) if rule.at_most is None else excess(rule.at_most) > 0
+    return (per >= rule.applies_from) & (too_low | too_high)
 
 
 def _measures(text: Column, words: Column, lines: Column, rules: QualityRules) -> Column:

@@ -37,7 +37,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "symbols": " | ".join(words),
         "few_letters": " ".join(f"{word} {i:08}" for i, word in enumerate(words)),
         "capitals": " ".join(word if len(word) < 4 else word.upper() for word in words),
-        "stop_words": " ".join(word for word in words if len(word) > 3),
+        "stop_words": " ".join(word for word in prose(1, 90).split() if len(word) > 3),
         "repeated_lines": "\nHome\nMenu\n".join(lines),
         "bullet_lines": "\n".join(f"• {line}" for line in lines),
         "cut_off_lines": "…\n".join(lines),
@@ -52,6 +52,11 @@ def test_a_value_exactly_on_a_bound_passes(spark):
     assert rows_of(drop_low_quality(docs, rules).select("doc_id")) == [(3,), (9,)]
 
 
+def test_a_short_text_is_not_judged_by_shares_that_are_mostly_chance(spark):
+    text = "- " + " ".join([word for word in prose(1).split() if len(word) > 3][:25]) + "..."
+    assert drop_low_quality(documents(spark, [(1, text)])).count() == 1
+
+
 def test_filtering_keeps_repeated_rows_and_all_columns(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     assert drop_low_quality(docs).dtypes == docs.dtypes
