@@ -124,14 +124,21 @@ SELECT *, row_number() OVER (ORDER BY log_loss, bundle_id) = 1 AS is_best
 FROM (SELECT bundle_id, round_no AS rounds, {_FIGURES}
       FROM validation JOIN {scored("validation", "specimen_id", "model_bundles")} USING (specimen_id) GROUP BY ALL)"""
 
-RANKING_QUALITY = f"""
+# A window adds its terms in varying order, which would split ties in the last digit. Here the order is fixed.
+RANKING_QUALITY = f"""{_walks("specimens", "specimen_id", NEWEST_BUNDLE)},
+    scores AS (
+        SELECT specimen_id,
+               1 / (1 + exp(-list_sum([base_margin] || list(leaf_value ORDER BY round_no)))) AS probability
+        FROM walk JOIN nodes USING (bundle_id, round_no, node_no)
+        JOIN (SELECT bundle_id, base_margin FROM model_bundles) USING (bundle_id)
+        WHERE leaf_value IS NOT NULL GROUP BY specimen_id, base_margin)
 SELECT split, count(*) FILTER (target = 1) AS n_positive, count(*) FILTER (target = 0) AS n_negative,
        sum(target * (zeros_up_to - zeros_tied / 2)) / nullif(n_positive * n_negative, 0) AS roc_auc,
        avg(share_from_here) FILTER (target = 1) AS average_precision
 FROM (SELECT split, target, sum(1 - target) OVER (PARTITION BY split ORDER BY probability) AS zeros_up_to,
              sum(1 - target) OVER (PARTITION BY split, probability) AS zeros_tied,
              avg(target) OVER (PARTITION BY split ORDER BY probability DESC) AS share_from_here
-      FROM {_LABELLED} JOIN {scored("specimens", "specimen_id")} USING (specimen_id))
+      FROM {_LABELLED} JOIN scores USING (specimen_id))
 GROUP BY split"""
 
 _CREDITS = ", ".join(
