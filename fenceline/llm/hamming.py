@@ -54,7 +54,8 @@ def close_pairs(fingerprints: DataFrame, index: HammingIndex = HammingIndex()) -
     entries = fingerprints.select(F.col("fingerprint").alias("right"), F.explode(masks).alias("mask"))
     entries = entries.withColumn("bucket", _segment("right"))
     probers = fingerprints.select(F.col("fingerprint").alias("left"))
-    probes, key = _probes(probers, index), ["mask", "bucket"]
+    # Spark's size estimate overlooks that probing multiplies the rows, and would broadcast far too many.
+    probes, key = _probes(probers, index).hint("merge"), ["mask", "bucket"]
 
     sizes = entries.groupBy(*key).count()
     crowded, n_crowded = checkpoint_and_count(sizes.where(F.col("count") > index.max_bucket).select(*key))

@@ -50,6 +50,10 @@ def test_every_close_pair_is_found_exactly_once(spark, index):
     assert sorted(map(sorted, rows_of(found))) == sorted(sorted(map(signed, pair)) for pair in close)
 
 
+def test_probes_are_never_broadcast_on_an_estimate(spark, plan_of):
+    assert "Broadcast" not in plan_of(close_pairs(spark.range(9).toDF("fingerprint")))
+
+
 def test_a_chain_a_star_and_a_pair_are_three_components(spark):
     links = [*pairwise(range(60)), *((100, leaf) for leaf in range(101, 200)), (-1, -2)]
     roots = connected_components(table(spark, "left bigint, right bigint", links))
