@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fenceline.llm.chat_template import ChatTemplate
 from fenceline.llm.columns import excerpts, or_empty
+from fenceline.operators.joins import broadcast_if_small, join_groups
 
 TURNS_PER_PART = 1024
 
@@ -33,12 +34,14 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     first; ties go by kind in the order above, then by text. The latest role given holds. Null texts and missing roles
     are empty. Null is a conversation or message id like any other, and null turns form a part of their own.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    rank = F.array_position(F.lit(list(_KINDS)), F.col("kind"))
-    event = F.struct("seq", rank.alias("rank"), or_empty("text").alias("text"), "role", "kind")
-    log = events.where(F.col("kind").isin(*_KINDS)).select("conv_id", part, "turn", "message_id", event.alias("event"))
-    histories = log.repartition("conv_id", "part").groupBy("conv_id", "part", "turn", "message_id")
-    histories = histories.agg(F.sort_array(F.collect_set("event")).alias("history"))
+    part = F.floor(F.col("turn") / turns_per_part)
+    kind = (F.array_position(F.lit(list(_KINDS)), F.col("kind")) - 1).alias("kind")
+    # Events cross the shuffle flat, with their kinds as numbers and without the part, which follows from the turn.
+    log = events.where(F.col("kind").isin(*_KINDS)).select("conv_id", "turn", "message_id", "seq", kind, "role", "text")
+    event = F.struct("seq", "kind", or_empty("text").alias("text"), "role")
+    histories = log.repartition("conv_id", part).withColumn("part", part)
+    histories = histories.groupBy("conv_id", "part", "turn", "message_id")
+    histories = histories.agg(F.sort_array(F.collect_set(event)).alias("history"))
     return histories.select("conv_id", "part", "turn", F.inline(_fold(F.col("history"))))
 
 
@@ -75,29 +78,36 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """Read formatted parts back, for an audit: each conversation's turns and its text under the loss mask.
 
     Returns ``n_turns``, ``turns_sha256`` (of role, LF, text, LF per turn), ``loss_chars``, ``loss_sha256`` and
-    ``formatted_chars``. Parts are parsed where they lie, but SHA-256 is sequential, so the strings of one
-    conversation finally meet in one row.
+    ``formatted_chars``. Parts are parsed where they lie, and a conversation that has only part 0 is hashed there too.
+    SHA-256 is sequential, so the strings of a longer conversation finally meet in one row.
     """
 
-    def joined(name: str) -> Column:
-        return F.array_join(F.col("parts")[name], "")
+    def digests(spoken: Column, loss: Column) -> Column:
+        return F.struct(F.unhex(F.sha2(spoken, 256)).alias("spoken"), F.unhex(F.sha2(loss, 256)).alias("loss"))
 
-    trained = F.transform(excerpts(F.col("text"), F.col("loss_spans")), lambda body: template.unescape(body))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    strings = F.array_join(lines, "").alias("turns"), F.array_join(trained, "").alias("loss")
-    part = F.struct(F.isnull("part"), "part", *strings)
+    trained = F.transform(excerpts(F.col("text"), F.col("loss_spans")), lambda body: template.unescape(body))
     parsed = formatted.select("conv_id", "part", "text", "loss_spans", template.parse(F.col("text")).alias("turns"))
-    conversations = parsed.groupBy("conv_id").agg(
+    parsed = parsed.withColumns({"spoken": F.array_join(lines, ""), "loss": F.array_join(trained, "")})
+
+    # This filter on the part reaches the scan of the log, so that only the later parts are looked at twice.
+    longer = formatted.where(~F.col("part").eqNullSafe(0)).select("conv_id", F.lit(True).alias("is_long")).distinct()
+    parts = join_groups(parsed, broadcast_if_small(longer), ["conv_id"], "left")
+    part = F.struct(F.isnull("part"), "part", "spoken", "loss")
+    conversations = parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
         F.sum(F.length("text")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.max(F.when(F.isnull("is_long"), digests(F.col("spoken"), F.col("loss")))).alias("hashed"),
+        F.sort_array(F.collect_list(F.when(F.col("is_long"), part))).alias("parts"),
     )
-    return conversations.select(
+    hashed = F.coalesce("hashed", digests(F.array_join("parts.spoken", ""), F.array_join("parts.loss", "")))
+    return conversations.withColumn("hashed", hashed).select(
         "conv_id",
         "n_turns",
-        F.sha2(joined("turns"), 256).alias("turns_sha256"),
-        F.length(joined("loss")).cast("bigint").alias("loss_chars"),
-        F.sha2(joined("loss"), 256).alias("loss_sha256"),
+        F.lower(F.hex("hashed.spoken")).alias("turns_sha256"),
+        "loss_chars",
+        F.lower(F.hex("hashed.loss")).alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -113,7 +123,7 @@ def _fold(history: Column) -> Column:
 
     def apply(before: Column, event: Column) -> Column:
         seen, kind = before["seen"] + 1, event["kind"]
-        begins = F.when(kind.isin(*_RESTARTS), seen).when(kind == "delta", before["begins"])
+        begins = F.when(kind < len(_RESTARTS), seen).when(kind == _KINDS.index("delta"), before["begins"])
         return state(seen, begins, F.coalesce(event["role"], before["role"]))
 
     def message(final: Column) -> Column:

@@ -75,6 +75,15 @@ def test_messages_of_one_turn_go_by_role_and_text_and_null_turns_come_last(spark
     assert digest.turns_sha256 == sha256("c\n\na\ny\na\ny\nb\nx\na\nz\n")
 
 
+def test_digests_do_not_depend_on_which_parts_a_conversation_has(spark, either_size):
+    places = {None: [0, 4], 1: [0, 1], 2: [5, 6], 3: [-1, 0], 4: [None], 5: [3, 4, None]}
+    events = [(conv, turn, 0, 0, "message", "assistant", f"<s>{turn}") for conv in places for turn in places[conv]]
+    digests = rows_of(conversation_digests(format_chats(table(spark, EVENTS, events), turns_per_part=4)))
+    for (conv_id, turns), digest in zip(places.items(), digests, strict=True):
+        spoken, answers = ("".join(map(form.format, turns)) for form in ("assistant\n<s>{}\n", "<s>{}"))
+        assert digest[:-1] == (conv_id, len(turns), sha256(spoken), len(answers), sha256(answers))
+
+
 def test_an_empty_log_gives_no_conversations(spark):
     assert format_chats(table(spark, EVENTS, [])).isEmpty()
 
