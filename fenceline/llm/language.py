@@ -48,12 +48,14 @@ class Sampling:
 def learn_languages(labelled: DataFrame, sampling: Sampling = Sampling()) -> dict[str, SuffixAutomaton]:
     """Build an automaton per ``lang`` from ``text``. Rows without a label or a letter teach nothing.
 
-    A repeated passage counts once. The sample does not depend on the order or the partitioning of the rows.
+    A repeated text or passage counts once. The sample does not depend on the order or the partitioning of the rows.
     """
     n_passages = F.ceil(F.length("text") / sampling.passage_chars).cast("int")
     texts = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    # Drawing four times the need leaves enough passages even where most of the texts are copies.
-    rates = texts.groupBy("lang").agg((4 * sampling.passages / F.sum(n_passages)).alias("rate"))
+    # Copies all draw the same passages, so they must not lower the rate. Only their hashes are shuffled.
+    supply = texts.select("lang", F.xxhash64("text"), n_passages.alias("n_passages")).distinct()
+    # Drawing four times the need leaves enough passages even where many texts share theirs.
+    rates = supply.groupBy("lang").agg((4 * sampling.passages / F.sum("n_passages")).alias("rate"))
     rates, n_languages = checkpoint_and_count(rates)
     if n_languages > sampling.max_languages:
         raise ValueError(f"There are {n_languages} languages, but max_languages is {sampling.max_languages}.")

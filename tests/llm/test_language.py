@@ -68,5 +68,13 @@ def test_the_model_is_bounded_and_does_not_depend_on_partitioning(spark):
         learn_languages(docs, Sampling(max_languages=1))
 
 
+def test_copies_do_not_thin_out_the_sample(spark):
+    rows = [(i, prose(i, 30), None, "a") for i in range(20)] + [(20, prose(20, 30), None, "b")]
+    sampling = Sampling(passages=10, passage_chars=20)
+    plain, copied = (learn_languages(documents(spark, rows + rows[-2:] * n), sampling) for n in (0, 3_000))
+    assert set(copied) == {"a", "b"}
+    assert all(copied[lang].targets.tolist() == plain[lang].targets.tolist() for lang in plain)
+
+
 def test_an_empty_table_teaches_nothing(spark):
     assert predictions(documents(spark, [(1, "text")]), learn_languages(documents(spark, []))) == [(1, "und", 0.0)]
