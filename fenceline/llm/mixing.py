@@ -44,13 +44,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) ->
     """Return each row's ``source``, identity, ``size``, ``source_size``, the source's ``target``, and its ``copies``.
 
     ``weights`` has a ``weight`` per ``source``. The sources share the budget by weight, and what one cannot supply
-    within ``max_copies`` goes to the others. Every document of a source is equally likely to be rounded up, and the
-    source comes within half a document of its target.
+    within ``max_copies`` goes to the others. The documents of a source are equally likely to be rounded up, but for
+    the few that even out the total. A source misses its target by at most half its longest document, and usually by
+    less than a short one.
 
     Reads ``doc_id``, ``source`` and the whole ``text``, however long. Null is a source like any other, and a null id
     is an id like any other. A source without a positive weight gets nothing. Null and wordless texts have size zero
     and no copies. Rows that repeat source, id and text are rounded together, as one document of their total size.
-    A last residual of exactly a half is rounded up. Other columns are ignored, whatever their names, and an empty
+    A residual of exactly a half is rounded up. Other columns are ignored, whatever their names, and an empty
     table gives no rows. Reruns agree, however the rows are partitioned.
     """
     sized = materialize(docs.select("source", *identity(), mixing.size(F.col("text")).alias("size")))

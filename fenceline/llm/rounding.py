@@ -3,6 +3,9 @@
 An item's mass is its weight times its probability. Two items meet, and mass moves from one to the other until one is
 full or empty, in a direction drawn so that neither expectation changes. The one that is still fractional meets the
 next. Each tree node settles all of its items but one, and passes that residual to its parent.
+
+Heavy items are the last to become full or empty, so residuals are mostly heavy. The items of one leaf therefore wait
+for the root, where the lighter ones make up for the rounding of the heavier.
 """
 
 from __future__ import annotations
@@ -17,13 +20,17 @@ from fenceline.llm.columns import bind, uniform
 from fenceline.operators.joins import broadcast_if_small, join_groups
 from fenceline.operators.lineage import materialize
 
+# So many items meet at the root before their residual is rounded.
+_ITEMS_PER_STEP = 4
+
 
 def pivotal_round(items: DataFrame, group: str, keys: Sequence[str], seed: int = 0, fan_in: int = 128) -> DataFrame:
     """Choose each item with its ``probability``, and return ``group`` and ``keys`` of the chosen ones.
 
-    In every group the chosen ``weight`` is within half an item of its expectation, because the one residual that is
-    left at the root is rounded to the nearer side. Keys identify an item within its group, and may be null. A node
-    holds about ``fan_in`` items however large the group is. The choice depends on ``seed`` but not on partitioning.
+    In every group the chosen ``weight`` is within half its heaviest item of the expectation, and usually within one of
+    its light items. To that end the probabilities shift for the items at the root, and for those alone. Keys identify
+    an item within its group, and may be null. A node holds about ``fan_in`` items however large the group is, and the
+    root twice as many. The choice depends on ``seed`` but not on partitioning.
     """
     if fan_in < 2:
         raise ValueError("A node of the tree needs at least two children.")
@@ -34,23 +41,67 @@ def pivotal_round(items: DataFrame, group: str, keys: Sequence[str], seed: int =
     last_node = (trees.agg(F.max("n_leaves")).first()[0] or 1) - 1
 
     leaf = F.pmod(F.xxhash64(F.lit(seed), "item.key"), F.col("n_leaves"))
-    undecided = join_groups(items, trees, ["group"]).select("group", leaf.alias("node"), "item")
+    leaves = join_groups(items, trees, ["group"]).select("group", leaf.alias("node"), "item")
+    waiting, undecided = leaves.where(F.col("node") == 0), leaves.where(F.col("node") > 0)
     chosen = []
-    while True:
+
+    def salt() -> Column:
+        return F.xxhash64(F.lit(seed), F.lit(len(chosen)), "group")
+
+    while last_node:
         nodes = undecided.groupBy("group", "node").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        outcome = _settle(F.col("items"), F.xxhash64(F.lit(seed), F.lit(len(chosen)), "group"))
-        level = materialize(nodes.select("group", "node", outcome.alias("outcome")))
+        level = materialize(nodes.select("group", "node", _settle(F.col("items"), salt()).alias("outcome")))
         chosen.append(level.select("group", F.explode("outcome.full").alias("key")))
         parent = F.floor(F.col("node") / fan_in)
         undecided = level.select("group", parent.alias("node"), F.col("outcome.residual").alias("item"))
-        if not last_node:
-            break
         last_node //= fan_in
 
-    chosen.append(undecided.where(2 * F.col("item.mass") >= F.col("item.weight")).select("group", "item.key"))
+    heaviest_first = F.sort_array(F.collect_list(F.struct(-F.col("item.weight"), "item")))["item"]
+    roots = waiting.union(undecided).groupBy("group").agg(heaviest_first.alias("items"))
+    chosen.append(roots.select("group", F.explode(_settle_root(F.col("items"), salt())).alias("key")))
     return reduce(DataFrame.union, chosen).select(F.col("group").alias(group), "key.*")
 
 
+def _settle_root(items: Column, salt: Column) -> Column:
+    """Settle the items a few at a time, from the heaviest, and return the keys that become full.
+
+    Each step rounds its residual to the nearer side. The mass that is then owed, or was taken in excess, is shared
+    by the remaining items according to their slack, which is zero for one that is certain.
+    """
+
+    def state(full: Column, owed: Column) -> Column:
+        return F.struct(full.alias("full"), owed.alias("owed"))
+
+    def slack(item: Column) -> Column:
+        return item["mass"] * (1 - item["mass"] / item["weight"])
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def shifted(item: Column, rate: Column) -> Column:
+        mass = F.greatest(item["mass"] + rate * slack(item), F.lit(0.0))
+        return item.withField("mass", F.least(mass, item["weight"]))
+
+    def step(before: Column, start: Column) -> Column:
+        few, remaining = F.slice(items, start, _ITEMS_PER_STEP), F.slice(items, start, F.size(items))
+        rate = F.zeroifnull(F.try_divide(before["owed"], total(F.transform(remaining, slack))))
+
+        def round_residual(meeting: Column, outcome: Column) -> Column:
+            residual, full = outcome["residual"], F.concat(before["full"], outcome["full"])
+            owed = before["owed"] + total(few["mass"]) - total(meeting["mass"]) + residual["mass"]
+            goes_up = (2 * owed >= residual["weight"]) | (residual["mass"] >= residual["weight"])
+            rounded_up = state(F.array_append(full, residual["key"]), owed - residual["weight"])
+            return F.when(goes_up, rounded_up).otherwise(state(full, owed))
+
+        def settle(meeting: Column) -> Column:
+            return bind(_settle(meeting, salt), lambda outcome: round_residual(meeting, outcome))
+
+        return bind(bind(rate, lambda bound: F.transform(few, lambda item: shifted(item, bound))), settle)
+
+    starts = F.sequence(F.lit(1), F.size(items), F.lit(_ITEMS_PER_STEP))
+    return F.aggregate(starts, state(F.slice(items["key"], 1, 0), F.lit(0.0)), step)["full"]
+
+
 def _settle(items: Column, salt: Column) -> Column:
     """Let the items meet in turn. Returns the keys that became ``full`` and the ``residual`` item."""
 

@@ -43,6 +43,15 @@ def test_rounding_keeps_each_items_probability_and_each_groups_weight(spark):
     assert all(abs(weight - 24_000) <= 4 for _, weight in chosen.groupBy("lot").sum("weight").collect())
 
 
+def test_light_items_make_up_for_the_rounding_of_heavy_ones(spark):
+    weight = "if(id < 40, 3000 + id, 10 + id * 7 % 191) AS weight"
+    items = spark.range(3_000).selectExpr("id % 20 AS lot", "id", weight, "if(id < 2900, 0.4D, 1D) AS probability")
+    expected = dict(items.groupBy("lot").agg(F.expr("sum(weight * probability)")).collect())
+    chosen = items.join(pivotal_round(items, "lot", ["id"]), ["lot", "id"]).checkpoint()
+    assert dict(chosen.groupBy("lot").sum("weight").collect()) == pytest.approx(expected, abs=50)
+    assert chosen.where("probability = 1").count() == 100
+
+
 def test_the_mix_does_not_depend_on_partitioning_and_repeats_whole_rows(spark):
     docs = documents(spark, ROWS)
     weights, mixing = cycling_weights(docs, [2, 1]), Mixing(budget=1.5, fan_in=32)
