@@ -22,7 +22,7 @@ from fenceline.session import share_package
 
 UNDETERMINED = "und"
 
-# Whole texts are parsed in blocks of this many bytes, side by side. A block's end also ends a phrase.
+# Whole texts are parsed in blocks of this many bytes, side by side. No result depends on it.
 BLOCK_BYTES = 512
 
 _BITS_FOR_PHRASE_LENGTH = 8
@@ -106,7 +106,7 @@ def _normalised_phrases(automata: list[SuffixAutomaton], texts: pa.Array) -> np.
     padded, ends = bytearray(), [0]
     for text in texts:
         padded += (text.as_py() or b"").translate(_FOLDED)
-        padded += bytes([PADDING]) * (-len(padded) % BLOCK_BYTES)
+        padded += bytes([PADDING]) * (BLOCK_BYTES - len(padded) % BLOCK_BYTES)
         ends.append(len(padded) // BLOCK_BYTES)
     blocks = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES)
 

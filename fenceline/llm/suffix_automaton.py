@@ -1,4 +1,4 @@
-"""A suffix automaton (Blumer et al., 1985) that cuts many blocks of bytes into longest matches at once."""
+"""A suffix automaton (Blumer et al., 1985) that cuts texts into longest matches, many blocks of bytes at once."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Fills up the last block of a text and counts for nothing. No UTF-8 text holds this byte.
+# Ends a text, fills up its last block and counts for nothing. No UTF-8 text holds this byte.
 PADDING = 0xFF
 
 _BLOCKS_AT_ONCE = 4096
 
+# Two parses that start at different places have nearly always met after so many bytes.
+_RUN_UP_BYTES = 64
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -50,18 +53,40 @@ class SuffixAutomaton:
         return cls(len(sample), *np.array(triples, np.int32).reshape(-1, 3).T)
 
     def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """Parse each row of bytes greedily into the longest substrings of the sample, and count them.
+        """Parse texts greedily into the longest substrings of the sample, and count those that begin in each block.
 
-        A byte that the sample lacks is a phrase by itself.
+        A text runs on from one row of bytes to the next, up to ``PADDING``. A byte that the sample lacks is a phrase
+        by itself. Blocks are parsed side by side, each from the state in which a short run-up ends. Where the block
+        before really ends in another state, the block is parsed again, so the counts are those of one long parse.
         """
         table, column_of, idle = self._parser()
-        phrases = np.zeros(len(blocks), np.int32)
-        for start in range(0, len(blocks), _BLOCKS_AT_ONCE):
-            counts = phrases[start : start + _BLOCKS_AT_ONCE]
-            states = np.full(len(counts), idle, np.int32)
-            for symbols in np.ascontiguousarray(blocks[start : start + _BLOCKS_AT_ONCE].T):
-                states = table.take(states + column_of.take(symbols))
-                counts += states > idle
+
+        def parse(rows: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases, exits = np.zeros_like(entries), np.empty_like(entries)
+            for start in range(0, len(rows), _BLOCKS_AT_ONCE):
+                portion = slice(start, start + _BLOCKS_AT_ONCE)
+                counts, states = phrases[portion], entries[portion]
+                for symbols in np.ascontiguousarray(rows[portion].T):
+                    states = table.take(states + column_of.take(symbols))
+                    counts += states > idle
+                exits[portion] = states
+            return phrases, exits
+
+        def parse_alone(block: np.ndarray, state: int) -> tuple[int, int]:
+            steps, count = memoryview(table), 0
+            for column in column_of.take(block).tolist():
+                state = steps[state + column]
+                count += state > idle
+            return count, state
+
+        entries = np.full(len(blocks), idle, np.int32)
+        _, entries[1:] = parse(blocks[:-1, -_RUN_UP_BYTES:], entries[1:])
+        phrases, exits = parse(blocks, entries)
+        for row in np.flatnonzero(entries[1:] != exits[:-1]) + 1:
+            while row < len(blocks) and entries[row] != exits[row - 1]:
+                entries[row] = exits[row - 1]
+                phrases[row], exits[row] = parse_alone(blocks[row], int(entries[row]))
+                row += 1
         return phrases
 
     def _parser(self) -> tuple[np.ndarray, np.ndarray, int]:

@@ -117,3 +117,11 @@ def sequence_fills(pieces: list[dict]) -> list[int]:
             raise AssertionError(f"There is a gap or an overlap before {piece}.")
         fills[piece["sequence_id"]] += piece["length"]
     return list(fills.values())
+
+
+def cross_parse(sample: str, text: str) -> int:
+    phrases = 0
+    while text:
+        longest = max((n for n in range(1, len(text) + 1) if text[:n] in sample), default=1)
+        phrases, text = phrases + 1, text[longest:]
+    return phrases

@@ -1,6 +1,7 @@
 """The sentences here are made up for the tests."""
 
 import zlib
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from fenceline.llm import queries
 from fenceline.llm.language import Sampling, learn_languages, predict_language
 from fenceline.llm.suffix_automaton import PADDING, SuffixAutomaton
 from fenceline.llm.tables import read_table
+from tests.llm import brute_force
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import given_tables, rows_of
 
@@ -21,15 +23,21 @@ def predictions(docs, model):
     return rows_of(predicted.select("doc_id", "prediction.*"))
 
 
+def phrase_counts(sample, texts, width):
+    padded = [text.encode().ljust((len(text) // width + 1) * width, bytes([PADDING])) for text in texts]
+    blocks = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, width)
+    counts = iter(SuffixAutomaton.of(sample.encode()).count_phrases(blocks))
+    return [sum(islice(counts, len(text) // width)) for text in padded]
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_the_automaton_parses_as_a_search_for_the_longest_substring_does(sample, text):
-    phrases, rest = 0, text
-    while rest:
-        longest = max((n for n in range(1, len(rest) + 1) if rest[:n] in sample), default=1)
-        phrases, rest = phrases + 1, rest[longest:]
-    block = np.frombuffer(text.encode().ljust(48, bytes([PADDING])), np.uint8)
-    assert SuffixAutomaton.of(sample.encode()).count_phrases(block[None]).tolist() == [phrases]
+@given(st.text("abc", min_size=1, max_size=40), st.lists(st.text("abcd", max_size=40)), st.integers(1, 48))
+def test_the_automaton_parses_as_a_search_for_the_longest_substring_does_wherever_blocks_end(sample, texts, width):
+    assert phrase_counts(sample, texts, width) == [brute_force.cross_parse(sample, text) for text in texts]
+
+
+def test_a_periodic_text_in_which_parses_never_meet_is_counted_exactly():
+    assert phrase_counts("aaaaaaa", ["a" * 700_001, "aa"], 512) == [100_001, 1]
 
 
 def test_held_out_documents_get_their_language(spark):
