@@ -2,7 +2,8 @@
 
 Pieces are dealt at random into shards of bounded size, so every shard has the corpus's mix of lengths. Each shard is
 solved by a ring of islands, which are separate Spark groups. Between epochs a shuffle sends each island's elite to
-the next one. Only lengths and bin numbers take part in this; token ids stay where they are.
+the next one. The emptiest sequences of all shards are then packed together in the same way. Only lengths and bin
+numbers take part in this; token ids stay where they are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fenceline.llm.bin_genetics import Island
+from fenceline.operators.joins import broadcast_if_few
 from fenceline.operators.lineage import materialize
 from fenceline.session import share_package
 
@@ -75,6 +77,24 @@ def sequences(packed: DataFrame) -> DataFrame:
 def _placements(short: DataFrame, n_pieces: int, capacity: int, evolution: Evolution) -> DataFrame:
     """Return each ``key`` with the ``first_key`` of its sequence and its ``offset`` there."""
     n_shards = max(1, math.ceil(n_pieces / evolution.shard_size))
+    placed = _packed_shards(short, n_shards, capacity, evolution)
+    if not 1 < n_shards < n_pieces:
+        return placed.select("key", "first_key", "offset")
+
+    # Evolution gathers a shard's free room in one sequence, whose contents now move on as a single piece.
+    placed = materialize(placed)
+    fills = placed.groupBy("shard", F.col("first_key").alias("key")).agg(F.sum("length").cast("int").alias("length"))
+    remnants = fills.groupBy("shard").agg(F.min(F.struct("length", "key")).alias("emptiest")).select("emptiest.*")
+    moves = _placements(remnants, n_shards, capacity, evolution).toDF("first_key", "destination", "shift")
+    return placed.join(broadcast_if_few(materialize(moves), n_shards), "first_key", "left").select(
+        "key",
+        F.coalesce("destination", "first_key").alias("first_key"),
+        (F.col("offset") + F.zeroifnull("shift")).alias("offset"),
+    )
+
+
+def _packed_shards(short: DataFrame, n_shards: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Pack each ``shard`` by itself, and return its pieces with ``key``, ``length``, ``first_key`` and ``offset``."""
     shards = short.groupBy(F.pmod(F.xxhash64("key"), F.lit(n_shards)).alias("shard"))
     shards = materialize(shards.agg(F.sort_array(F.collect_list(F.struct("key", "length"))).alias("pieces")))
 
@@ -95,7 +115,8 @@ def _placements(short: DataFrame, n_pieces: int, capacity: int, evolution: Evolu
     binned = shards.join(champions, "shard").select("shard", F.inline(F.arrays_zip("pieces", "bin")))
     up_to_here = Window.partitionBy("shard", "bin").orderBy("pieces.key")
     return binned.select(
-        "pieces.key",
+        "shard",
+        "pieces.*",
         F.min("pieces.key").over(up_to_here).alias("first_key"),
         (F.sum("pieces.length").over(up_to_here) - F.col("pieces.length")).alias("offset"),
     )

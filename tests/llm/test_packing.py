@@ -108,6 +108,12 @@ def test_sequences_of_many_shards_give_every_document_back(spark, ids_of):
     assert restored == {doc_id: as_bytes(ids_of(text)) for doc_id, text in texts.items()}
 
 
+def test_shards_do_not_each_leave_a_sequence_partly_empty(spark):
+    pieces = table(spark, "length int", [(1 + i % 3,) for i in range(300)])
+    packed = pack(pieces, 600, Evolution(shard_size=10, epochs=1))
+    assert list(brute_force.sequence_fills(packed.toArrow().to_pylist())) == [600]
+
+
 def test_an_empty_table_packs_to_nothing_and_an_unfit_length_is_an_error(spark):
     assert pack(token_pieces(documents(spark, []), recipe.vocabulary(), 8), 8).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
