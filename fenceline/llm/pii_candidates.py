@@ -78,12 +78,16 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _SPELLED_AT = r"[\[(](?:at|AT)[\])]"
 _SPELLED_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?|\.)"
+_CARD_LAYOUTS = "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
 
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++", lambda value: F.lit(True)),
     Generator("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address),
     Generator("card", "[0-9]", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card_number),
     Generator("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number),
+    # The two above run on into neighbouring numbers, such as an expiry date. These stop where the usual layouts do.
+    Generator("card", "[0-9]", rf"(?=2[2-7]|[3-6])(?<![0-9])(?:{_CARD_LAYOUTS})(?![0-9])"),
+    Generator("phone", "[0-9]", r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])"),
     Generator("email", r"[\[(]", rf"(?<!{_MAILBOX}){_MAILBOX}++ ?{_SPELLED_AT} ?{_LABEL}(?:{_SPELLED_DOT}{_LABEL})++"),
     Generator("ip", "[:=]", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}"),
     Generator("phone", "[0-9]", r"(?<![0-9])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){6,9}(?![0-9])"),
@@ -102,6 +106,17 @@ def _own_cue(span: Column) -> Column:
     return F.coalesce(*(F.when(span["kind"] == kind, _cued(span["before"], cues)) for kind, cues in _CUES.items()))
 
 
+def _is_well_formed(span: Column) -> Column:
+    """Whether a value of the span's kind can look like this at all."""
+    value, digits = span["value"], digits_of(span["value"])
+    return (
+        F.when(span["kind"] == "card", F.length(digits).between(13, 19) & (luhn_remainder(digits) == 0))
+        .when(span["kind"] == "phone", _is_phone_number(value))
+        .when((span["kind"] == "ip") & ~value.contains(":"), _is_ip_address(value))
+        .otherwise(True)
+    )
+
+
 def _share(span: Column, pattern: str) -> Column:
     return count_matches(span["value"], pattern) / F.length(span["value"])
 
@@ -116,9 +131,10 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "last_group": lambda span: F.length(F.regexp_extract(F.reverse(span["value"]), "[A-Za-z0-9]+", 0)),
     "lower_share": lambda span: _share(span, "[a-z]"),
     "upper_share": lambda span: _share(span, "[A-Z]"),
-    "passes_luhn": lambda span: luhn_remainder(digits_of(span["value"])) == 0,
+    "well_formed": _is_well_formed,
     "key_prefix": lambda span: span["value"].rlike(f"^(?:{_KEY_PREFIXES})"),
     "joined_left": lambda span: span["before"].rlike(r"\w[./-]?\z"),
+    "follows_number": lambda span: span["before"].rlike(r"[0-9]\)? \z"),
     "joined_right": lambda span: span["after"].rlike(r"^(?:[./-]?\w| [0-9])"),
     "own_cue": _own_cue,
     "impersonal_cue": lambda span: _cued(span["before"], _IMPERSONAL_CUES),

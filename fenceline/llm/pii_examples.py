@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fenceline.llm.columns import bind, constant, uniform
 from fenceline.llm.pii_candidates import digits_of, luhn_remainder
 
-# What each placeholder of a format stands for. A final "?" is the Luhn check digit.
+# What each placeholder of a format stands for. "?" is the Luhn check digit, and what follows "|" is not the value's.
 _PLACEHOLDERS = {
     "#": string.digits,
     "!": "23456789",
@@ -27,6 +27,7 @@ _PLAIN = ("", "and ", "see ", "it was ", "de la ", "with the ")
 _PHONE = ("phone: ", "call ", "Tel. ", "mobile number is ", "Telefon ")
 _SECRET = ("password=", "password: ", 'token = "', "api_key=", "secret: '", "PASSWORD = ")
 _SETTING = ("name=", "Note: ", "color: ", 'class="', "x = ")
+_NUMBERED = ("row 17 ", "in 2024 ", "3 ")
 _TRADE = ("order ", "invoice no. ", "tracking number ", "serial: ", "part ", "SKU=")
 
 # Kinds of personal data, the lead-ins under which a value is of that kind, and its formats.
@@ -35,6 +36,9 @@ _PERSONAL = (
     ("ip", (*_PLAIN, "IP ", "client "), ("1##.!#.#.1##", "2001:db8:%%%%:%%:%%%:%%%%:%:%%%%", "fe80::%%%%:%%%:%%%%")),
     ("card", (*_PLAIN, "card "), ("4##############?", "5### #### #### ###?", "37## ###### ####?", "34############?")),
     ("card", ("card number ", "Visa: "), ("4###############", "5###-####-####-####")),
+    ("card", (*_PLAIN, "card "), ("4##############?| 0!/2#", "5### #### #### ###?| ###", "37############?| #######")),
+    ("card", _NUMBERED, ("5##############?", "4###-####-####-###?| 1#/2# ###")),
+    ("phone", (*_PLAIN, *_PHONE), ("+1 (!##) !##-####| 20##-0!-1#", "+!# !## #######| !####")),
     ("phone", (*_PLAIN, *_PHONE), ("+1 (!##) !##-####", "+!# !## #######", "(!##) !##-####", "!##-!##-####")),
     ("phone", _PHONE, ("!##!######", "0!## #######", "0! ## ## ## ##", "!##.!##.####")),
     ("national_id", (*_PLAIN, "SSN "), ("!##-##-####",)),
@@ -50,6 +54,7 @@ _IMPERSONAL = (
     (None, (*_PLAIN, "on ", "time: "), ("20##-0!-1#", "1#.0!.20##", "0!/1#/20##", "1#:3#:4#", "20##-0!-1# 1#:3#:4#")),
     (None, (*_PLAIN, "total "), ("!## ### ###", "!#.###.###", "!#####.##", "19##-20##", "!#######", "0.#########")),
     (None, (*_PLAIN, *_TRADE), ("!########", "!#########", "!###########", "1############", "9###############")),
+    (None, (*_PLAIN, *_NUMBERED), ("4###############", "5### #### #### ####| ###", "3##############| #######")),
     (None, _TRADE, ("!##-!##-####", "!##-##-####", "!##-#######-#######", "^^#########^^")),
     (None, (*_PLAIN, "ISBN "), ("978-#-###-#####-#", "978##########", "!# !# !# !# !# !# !#", "+!.##", "+!# ###")),
     (None, (*_PLAIN, "commit ", "checksum: ", "id="), ("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
@@ -82,11 +87,12 @@ def made_up_examples(spark: SparkSession, n_examples: int = 6000, seed: int = 0)
         return F.replace(value, F.lit("?"), check_digit.cast("string"))
 
     rows = spark.range(n_examples).withColumn("recipe", any_of(recipes, "recipe"))
-    parts = rows.select(
+    filled = F.split(F.array_join(F.transform(F.split("recipe.format", ""), fill), ""), r"\|")
+    parts = rows.withColumn("filled", filled).select(
         "recipe.kind",
         F.concat(any_of(F.lit(list(_OPENINGS)), "opening"), any_of(F.col("recipe.leads"), "lead")).alias("before"),
-        bind(F.array_join(F.transform(F.split("recipe.format", ""), fill), ""), with_check_digit).alias("value"),
-        any_of(F.lit(list(_ENDINGS)), "ending").alias("after"),
+        bind(F.get("filled", 0), with_check_digit).alias("value"),
+        F.concat_ws("", F.get("filled", 1), any_of(F.lit(list(_ENDINGS)), "ending")).alias("after"),
     )
     span = F.struct("kind", F.length("before").alias("start"), F.length(F.concat("before", "value")).alias("end"))
     spans = F.array_compact(F.array(F.when(F.col("kind").isNotNull(), span)))
