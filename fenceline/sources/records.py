@@ -16,7 +16,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,14 +60,17 @@ def numbered_records(scan: DataFrame, layout: Layout) -> DataFrame:
     The header is record 0. A CR that no LF follows is text. All that follows a quote which never closes is one record.
     """
     share_package(scan.sparkSession)
-    lines = with_fixed_partitions(scan)
+    # Spark applies this filter to its list of files, so the first pass never opens those that it cannot have cut.
+    may_be_cut = F.col("size") > _least_block_bytes(scan.sparkSession)
+    cuttable = with_fixed_partitions(scan.where(may_be_cut))
+    lines = scan.where(~may_be_cut).union(cuttable)
     schema = StructType.fromDDL("file string, record_no bigint, text binary" + ", header binary" * layout.exact_header)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, block_lines in _blocks(batches):
             yield from pa.table(_numbered(block, block_lines, layout), to_arrow_schema(schema)).to_batches(10_000)
 
-    cut_files = lines.where(F.col("length") < F.col("size"))
+    cut_files = cuttable.where(F.col("length") < F.col("size"))
     if cut_files.isEmpty():
         records = lines.mapInArrow(number, schema)
     else:
@@ -80,6 +83,11 @@ def numbered_records(scan: DataFrame, layout: Layout) -> DataFrame:
     return records.withColumns({name: F.col(name).cast("string") for name in schema.names[2:]})
 
 
+def _least_block_bytes(spark: SparkSession) -> int:
+    """However many cores there are, Spark cuts no file into smaller blocks than this."""
+    return min(spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes())
+
+
 def _chained(lines: DataFrame, layout: Layout) -> DataFrame:
     """A row for each block that tells how it starts, and one with its ``text`` for each record that crosses a cut."""
     summaries, chained = StructType.fromDDL(_SUMMARY), StructType.fromDDL(_CHAINED)

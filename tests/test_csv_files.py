@@ -4,11 +4,13 @@ import csv
 import io
 import json
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
 
 from fenceline.jobs.file_scoring import file_payloads, scan_folder
+from fenceline.operators.lineage import with_fixed_partitions
 from fenceline.session import temporary_settings
 from fenceline.sources.csv_files import read_inferred, read_lines, read_records, read_texts
 from tests.support import rows_of, write_files
@@ -33,6 +35,15 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, tiny_spl
     assert rows_of(read_lines(spark, folder)) == expected
 
 
+def test_files_too_small_to_be_cut_get_no_first_pass(spark, tmp_path, monkeypatch):
+    fixing = Mock(wraps=with_fixed_partitions)
+    monkeypatch.setattr("fenceline.sources.records.with_fixed_partitions", fixing)
+    folder = write_files(tmp_path, {"one_block.csv": "x\n" * 5, "three_blocks.csv": "x\n" * 15})
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 10}):
+        assert [row[1] for row in rows_of(read_lines(spark, folder))] == [*range(5), *range(15)]
+        assert fixing.call_args.args[0].rdd.getNumPartitions() == 3
+
+
 def test_quoted_cells_survive_unchanged(spark, tmp_path, tiny_splits):
     rng, files, expected = random.Random(2), {}, []
     pieces = ["a", "é😀", " ", ",", '"', '""', "\\", "#", "\n", "\r\n", "\n\n", "\r", "\t"]
