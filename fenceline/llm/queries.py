@@ -20,13 +20,13 @@ from fenceline.llm.segmentation import count_words
 from fenceline.llm.simhash import find_near_duplicates
 from fenceline.llm.tables import read_table
 from fenceline.llm.tokens import token_pieces
-from fenceline.llm.url_filter import judge_urls, visible_text
+from fenceline.llm.url_filter import judge_urls, visible_text, without_addresses
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. The words into which names are split come from the text of all pages."""
+    """Allow or block every page's URL. The words into which names are split come from the prose of all pages."""
     pages = read_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, count_words(pages, visible_text("html")), recipe.URL_POLICY)
+    judged = judge_urls(pages, count_words(pages, without_addresses(visible_text("html"))), recipe.URL_POLICY)
     return judged.withColumn("words", F.array_join("words", " "))
 
 

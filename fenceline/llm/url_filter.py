@@ -30,6 +30,13 @@ _PSEUDO_COUNT = 0.1
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w{1,12};"
 
+# A URL, mailbox or dotted host, with its top-level domain as a group. Possessive, so that it takes linear time.
+_LABEL = r"[\p{L}\p{N}_-]"
+_ADDRESS = (
+    rf"(?<!{_LABEL}){_LABEL}++(?:://{_LABEL}*+|(?=[.@]{_LABEL}))(?:@{_LABEL}++|\.({_LABEL}++))*+"
+    r"(?::[0-9]++)?(?:[/?#][\p{L}\p{N}\p{Punct}]*+)?"
+)
+
 
 class Rule(NamedTuple):
     """Fits the lower-case ``host`` and all of its subdomains, if the URL's path starts with ``path``."""
@@ -57,13 +64,22 @@ def visible_text(html: Column | str) -> Column:
     return F.regexp_replace(html, _MARKUP, " ")
 
 
+def without_addresses(text: Column | str) -> Column:
+    """Reduce URLs and host names to their top-level domains.
+
+    Pages print their own addresses, and a run-together name that is counted as a word would stay whole.
+    """
+    return F.regexp_replace(text, _ADDRESS, " $1 ")
+
+
 def judge_urls(
     pages: DataFrame, word_counts: DataFrame, policy: UrlPolicy = UrlPolicy(), known: Column | None = None
 ) -> DataFrame:
     """Return each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``words`` and ``block_probability``.
 
     Reads ``page_id`` and the whole ``url``, however long. ``word_counts`` has a ``count`` per ``word`` for the
-    segmentation. Where the boolean ``known`` is not null, it labels the training example instead of the seed words.
+    segmentation, best taken from text ``without_addresses``. Where the boolean ``known`` is not null, it labels the
+    training example instead of the seed words.
 
     The longest rule wins, and of equally long ones a block. A URL that is null or has no ``://`` has an empty host
     and path, and one without words is allowed unless a rule blocks it. Null and repeated ids are handed on, one

@@ -70,6 +70,23 @@ def test_words_are_found_inside_names_and_their_company_is_learned(spark, word_c
     assert {host for host, row in judged.items() if row.verdict == "block"} == {url.split("/")[0] for url in suspect}
 
 
+def test_a_run_together_host_is_split_although_pages_print_it(spark, tmp_path):
+    printed = {
+        "freebets.example.org": "&copy; freebets.example.org &middot; Partner: CasinoWin.example.org.",
+        "casinowin.example.org": "Write to info@casinowin.example.org or see example.org:80/cheappills",
+        "cheappills.example.org": "(https://cheappills.example.org/freebets?from=casinowin), http://freebets/",
+        "gardentools.example.org": "Win free or cheap garden tools, for example. gardentools.example.org",
+    }
+    pages = [(i, f"https://{host}/", f"<footer>{text}</footer>") for i, (host, text) in enumerate(printed.items())]
+    table(spark, PAGES, pages).write.parquet(str(tmp_path / "pages.parquet"))
+    assert rows_of(queries.url_verdicts(spark, str(tmp_path)).select("page_id", "words", "verdict")) == [
+        (0, "free bets example org", "block"),
+        (1, "casino win example org", "block"),
+        (2, "cheap pills example org", "block"),
+        (3, "garden tools example org", "allow"),
+    ]
+
+
 def test_known_labels_teach_the_classifier_and_a_block_wins_a_tie_of_rules(spark, word_counts):
     labelled = [(0, f"https://{word}recipes.example/{word}", None, True) for word in WORDS[:3]]
     labelled += [(0, f"https://{word}.example/{word}", None, False) for word in WORDS[3:9]]
