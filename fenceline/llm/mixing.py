@@ -13,7 +13,7 @@ from fenceline.llm.identity import IDENTITY, identity, wrapped
 from fenceline.llm.rounding import pivotal_round
 from fenceline.operators.joins import broadcast_if_few, join_groups
 from fenceline.operators.lineage import checkpoint_and_count, materialize
-from fenceline.operators.ranking import number_summary
+from fenceline.operators.ranking import number_summary, row_numbers
 
 _DOCUMENT = ("source", *IDENTITY)
 
@@ -50,27 +50,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) ->
 
     Reads ``doc_id``, ``source`` and the whole ``text``, however long. Null is a source like any other, and a null id
     is an id like any other. A source without a positive weight gets nothing. Null and wordless texts have size zero
-    and no copies. Rows that repeat source, id and text are rounded together, as one document of their total size.
+    and no copies. Rows that repeat source, id and text share their copies evenly, and only the last copy is rounded.
     A residual of exactly a half is rounded up. Other columns are ignored, whatever their names, and an empty
     table gives no rows. Reruns agree, however the rows are partitioned.
     """
-    sized = materialize(docs.select("source", *identity(), mixing.size(F.col("text")).alias("size")))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, mixing)
-    rate = F.try_divide("target", "source_size")
-
-    documents = join_groups(sized.groupBy(*_DOCUMENT).agg(F.sum("size").alias("weight")), targets, ["source"])
-    fractions = documents.withColumn("probability", rate - F.floor(rate))
-    rounded_up = pivotal_round(fractions, "source", IDENTITY, mixing.seed, mixing.fan_in).withColumn("extra", F.lit(1))
-
-    planned = join_groups(join_groups(sized, rounded_up, _DOCUMENT, "left"), targets, ["source"])
-    copies = F.when(F.col("size") > 0, F.floor(rate) + F.zeroifnull("extra")).otherwise(0)
-    return planned.select(*_DOCUMENT, "size", "source_size", "target", copies.cast("int").alias("copies"))
+    sized = _sized(docs, mixing)
+    planned = _share_copies(sized.drop("size"), _plan_documents(sized, weights, mixing))
+    return planned.select(*_DOCUMENT, "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
-    """Return each row of ``docs``, unchanged, as many times as ``plan_mix`` says."""
-    copies = plan_mix(docs, weights, mixing).where(F.col("copies") > 0).select(*_DOCUMENT, "copies").distinct()
-    taken = join_groups(wrapped(docs, "source"), materialize(copies), _DOCUMENT)
+    """Return each row of ``docs``, unchanged, as many times as ``plan_mix`` says.
+
+    Among rows that repeat source, id and text, a hash of their other columns decides which get a copy more.
+    """
+    documents = _plan_documents(_sized(docs, mixing), weights, mixing).where(F.col("total") > 0)
+    totals = documents.select(*_DOCUMENT, "n_rows", "total")
+    taken = _share_copies(wrapped(docs, "source"), totals, F.xxhash64(F.to_json("document"))).where(F.col("copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
@@ -92,3 +88,35 @@ def source_targets(sizes: DataFrame, weights: DataFrame, mixing: Mixing) -> Data
         level = raised
     targets = sources.select("source", "source_size", F.least(weight * level, supply.cast("double")).alias("target"))
     return broadcast_if_few(targets, n_sources)
+
+
+def _sized(docs: DataFrame, mixing: Mixing) -> DataFrame:
+    return materialize(docs.select("source", *identity(), mixing.size(F.col("text")).alias("size")))
+
+
+def _plan_documents(sized: DataFrame, weights: DataFrame, mixing: Mixing) -> DataFrame:
+    """Return each distinct document with its ``n_rows`` and the ``total`` of copies that those get together."""
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, mixing)
+    documents = sized.groupBy(*_DOCUMENT).agg(F.max("size").alias("size"), F.count("*").alias("n_rows"))
+    documents = join_groups(documents, targets, ["source"])
+    due = F.col("n_rows") * F.try_divide("target", "source_size")
+
+    fractions = documents.withColumns({"weight": F.col("size"), "probability": due - F.floor(due)})
+    rounded_up = pivotal_round(fractions, "source", IDENTITY, mixing.seed, mixing.fan_in).withColumn("extra", F.lit(1))
+    total = F.when(F.col("size") > 0, F.floor(due) + F.zeroifnull("extra")).otherwise(0)
+    return materialize(join_groups(documents, rounded_up, _DOCUMENT, "left").withColumn("total", total).drop("extra"))
+
+
+def _share_copies(rows: DataFrame, documents: DataFrame, *order: Column) -> DataFrame:
+    """Deal each document's ``total`` out to its rows as ``copies``. The remainder goes to the first by ``order``."""
+    each, left_over = F.expr("total div n_rows").cast("int"), F.col("total") % F.col("n_rows")
+    even = join_groups(rows, documents.where(left_over == 0), _DOCUMENT).withColumn("copies", each)
+    n_uneven = documents.where(left_over > 0).count()
+    if not n_uneven:
+        return even
+    uneven = join_groups(rows, broadcast_if_few(documents.where(left_over > 0), n_uneven), _DOCUMENT)
+    # A stored number tells equal rows apart, so that the range sort can spread a large group of them over tasks.
+    uneven = materialize(uneven.withColumn("row", F.monotonically_increasing_id()))
+    numbered = row_numbers(uneven, _DOCUMENT, [*order, "row"], "place")
+    copies = each + (F.col("place") <= left_over).cast("int")
+    return even.unionByName(numbered.withColumn("copies", copies).drop("row", "place"))

@@ -68,10 +68,20 @@ def test_odd_rows_have_their_defined_copies(spark):
     assert Counter(row[0] for row in rows_of(mixed)) == {-4: 2, -5: 6, None: 4, -6: 2}
 
 
-def test_repeated_rows_are_rounded_together(spark):
+def test_repeated_rows_share_their_copies(spark):
     docs = documents(spark, [(i // 2, "w w w") for i in range(40)])
     plan = plan_mix(docs, cycling_weights(docs, [1]), Mixing(budget=0.5))
-    assert Counter(row[1] for row in plan.groupBy("doc_id").agg(F.sum("copies")).collect()) == {0: 10, 2: 10}
+    assert Counter(row[1] for row in plan.groupBy("doc_id").agg(F.sum("copies")).collect()) == {1: 20}
+
+
+@pytest.mark.parametrize("budget, expected", [(0.4, {0: 61, 1: 40}), (1.7, {1: 30, 2: 71})])
+def test_a_source_of_one_repeated_row_meets_its_target(spark, budget, expected):
+    docs = documents(spark, [(None, "w w w", "a", f"lang {i}") for i in range(101)])
+    weights, mixing = cycling_weights(docs, [1]), Mixing(budget=budget)
+    assert Counter(row.copies for row in plan_mix(docs, weights, mixing).collect()) == expected
+    mixed = Counter(row.lang for row in mix_sources(docs.repartition(5), weights, mixing).collect())
+    assert Counter(mixed[f"lang {i}"] for i in range(101)) == expected
+    assert mixed == Counter(row.lang for row in mix_sources(docs.coalesce(1), weights, mixing).collect())
 
 
 def test_an_empty_table_gives_an_empty_plan(spark):
