@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fenceline.llm.columns import bind, count_matches, matches, running
+from fenceline.llm.columns import bind, count_matches, excerpts, matches, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
@@ -154,7 +154,24 @@ def candidates(text: Column) -> Column:
         found = (F.when(has_clue[clues.index(one.clue)], _spans(text, i, one)) for i, one in enumerate(GENERATORS))
         return F.flatten(F.array_compact(F.array(*found)))
 
-    return F.transform(bind(F.array(*(text.rlike(clue) for clue in clues)), propose), describe)
+    proposed = bind(F.array(*(text.rlike(clue) for clue in clues)), propose)
+    return F.transform(bind(proposed, lambda spans: _with_context(text, spans)), describe)
+
+
+def _with_context(text: Column, spans: Column) -> Column:
+    """Add what stands ``before`` and ``after`` each span in the text, other spans included."""
+
+    def sides(span: Column) -> Column:
+        before = F.greatest(span["start"] - _CONTEXT_CHARS, F.lit(0)), span["start"]
+        after = span["end"], span["end"] + 2
+        return F.array(*(F.struct(start.alias("start"), end.alias("end")) for start, end in (before, after)))
+
+    def attach(around: Column) -> Column:
+        return F.transform(
+            spans, lambda span, i: span.withField("before", around[2 * i]).withField("after", around[2 * i + 1])
+        )
+
+    return bind(F.when(F.size(spans) > 0, excerpts(text, F.flatten(F.transform(spans, sides)))), attach)
 
 
 def _spans(text: Column, number: int, generator: Generator) -> Column:
@@ -169,8 +186,6 @@ def _spans(text: Column, number: int, generator: Generator) -> Column:
                 generator.check(values[i]).alias("validated"),
                 F.lit(number).alias("generator"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(2)).alias("after"),
             )
 
         strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))

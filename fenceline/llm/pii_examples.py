@@ -10,10 +10,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.llm.columns import bind, constant, uniform
+from fenceline.llm.columns import constant, uniform
 from fenceline.llm.pii_candidates import digits_of, luhn_remainder
 
 # What each placeholder of a format stands for. "?" is the Luhn check digit, and what follows "|" is not the value's.
+# "&" separates the values of a list.
 _PLACEHOLDERS = {
     "#": string.digits,
     "!": "23456789",
@@ -43,6 +44,10 @@ _PERSONAL = (
     ("phone", _PHONE, ("!##!######", "0!## #######", "0! ## ## ## ##", "!##.!##.####")),
     ("national_id", (*_PLAIN, "SSN "), ("!##-##-####",)),
     ("national_id", ("SSN: ", "social security number "), ("!########", "!## ## ####")),
+    ("phone", (*_PLAIN, *_PHONE), ("!##-!##-####&!##-!##-####&!##-!##-####", "(!##) !##-####&(!##) !##-####")),
+    ("phone", _PHONE, ("!##!######&!##!######", "!##.!##.####&!##.!##.####")),
+    ("national_id", (*_PLAIN, "SSN "), ("!##-##-####&!##-##-####&!##-##-####",)),
+    ("national_id", ("SSN: ",), ("!########&!########&!########",)),
     ("iban", (*_PLAIN, "IBAN "), ("^^####################", "^^## #### #### #### #### ##", "^^## ^^^^ #### #### ##")),
     ("secret", _SECRET, ("~~~~~~##", "*" * 12, "%" * 18, "%" * 40, "*" * 32, "~~~~~~~~~")),
     ("secret", (*_PLAIN, "Bearer "), ("AKIA^^^!^^^^^!^^^^^^", "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32)),
@@ -56,6 +61,8 @@ _IMPERSONAL = (
     (None, (*_PLAIN, *_TRADE), ("!########", "!#########", "!###########", "1############", "9###############")),
     (None, (*_PLAIN, *_NUMBERED), ("4###############", "5### #### #### ####| ###", "3##############| #######")),
     (None, _TRADE, ("!##-!##-####", "!##-##-####", "!##-#######-#######", "^^#########^^")),
+    (None, (*_PLAIN, *_TRADE), ("!########&!########&!########", "!#########&!#########")),
+    (None, _TRADE, ("!##-!##-####&!##-!##-####", "!##-##-####&!##-##-####")),
     (None, (*_PLAIN, "ISBN "), ("978-#-###-#####-#", "978##########", "!# !# !# !# !# !# !#", "+!.##", "+!# ###")),
     (None, (*_PLAIN, "commit ", "checksum: ", "id="), ("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
     (None, _PLAIN, ("^" * 20, "^" * 25, "~~~~~-~~~-~~~~~~~-~~~~", "~~~~_~~~~~~~~_~~~~~~~~", "~~~/~~~~~~/20##/~~~~~~~")),
@@ -63,11 +70,12 @@ _IMPERSONAL = (
 )
 
 _OPENINGS = ("", "We heard from them yesterday, ", "Details follow.\n", "Wie besprochen ")
+_SEPARATORS = (", ", " ", " or ", "/")
 _ENDINGS = ("", " and more", ", as agreed.", "\nThanks", '" then')
 
 
 def made_up_examples(spark: SparkSession, n_examples: int = 6000, seed: int = 0) -> DataFrame:
-    """Return ``text`` and its ``spans`` of personal data: one, or none where the value only looks like it."""
+    """Return ``text`` and its ``spans`` of personal data: one per value, or none where the values only look like it."""
     recipes = [
         {"kind": kind, "leads": leads, "format": layout}
         for kind, leads, layouts in _PERSONAL + _IMPERSONAL
@@ -91,9 +99,18 @@ def made_up_examples(spark: SparkSession, n_examples: int = 6000, seed: int = 0)
     parts = rows.withColumn("filled", filled).select(
         "recipe.kind",
         F.concat(any_of(F.lit(list(_OPENINGS)), "opening"), any_of(F.col("recipe.leads"), "lead")).alias("before"),
-        bind(F.get("filled", 0), with_check_digit).alias("value"),
+        F.transform(F.split(F.get("filled", 0), "&"), with_check_digit).alias("values"),
+        any_of(F.lit(list(_SEPARATORS)), "separator").alias("separator"),
         F.concat_ws("", F.get("filled", 1), any_of(F.lit(list(_ENDINGS)), "ending")).alias("after"),
     )
-    span = F.struct("kind", F.length("before").alias("start"), F.length(F.concat("before", "value")).alias("end"))
-    spans = F.array_compact(F.array(F.when(F.col("kind").isNotNull(), span)))
-    return parts.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"))
+
+    def text_through(n_values: Column) -> Column:
+        return F.concat("before", F.call_function("concat_ws", F.col("separator"), F.slice("values", 1, n_values)))
+
+    def span(value: Column, i: Column) -> Column:
+        end = F.length(text_through(i + 1))
+        place = F.struct("kind", (end - F.length(value)).alias("start"), end.alias("end"))
+        return F.when(F.col("kind").isNotNull(), place)
+
+    text = F.concat(text_through(F.size("values")), "after")
+    return parts.select(text.alias("text"), F.array_compact(F.transform("values", span)).alias("spans"))
