@@ -28,17 +28,17 @@ from fenceline.session import share_package
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _TEMPLATES = (
-    "array<struct<template: int, label: string, min_similarity: double, min_votes: int, k: int, words: array<string>>>"
+    "array<struct<template: int, label: string, min_similarity: double, min_votes: int, max_shift: int, k: int, "
+    "words: array<string>>>"
 )
 
 
 @dataclass(frozen=True)
 class LicenseScan:
-    """A k-gram has ``gram_words`` words, or all of a shorter template. Diagonals ``max_shift`` apart are neighbours."""
+    """A k-gram has ``gram_words`` words, or all of a shorter template."""
 
     templates: Sequence[Template] = TEMPLATES
     gram_words: int = 3
-    max_shift: int = 8
 
     def __post_init__(self) -> None:
         lengths = [len(words) for words in self.template_words()]
@@ -60,7 +60,7 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
     share_package(docs.sparkSession)
     templates = _template_table(docs.sparkSession, scan)
     hits = materialize(gram_hits(docs, templates, scan))
-    spans = _merge_diagonals(_vote(hits.where(F.col("template").isNotNull())), scan.max_shift)
+    spans = _merge_diagonals(_vote(hits.where(F.col("template").isNotNull())))
     spans = spans.join(F.broadcast(templates.drop("words")), "template").where(F.col("votes") >= F.col("min_votes"))
     spans = spans.withColumn("n_words", F.col("last_gram") + F.col("k") - F.col("first_word"))
     spans = spans.withColumn("similarity", _similarity(scan.template_words()))
@@ -75,20 +75,31 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
 def gram_hits(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataFrame:
     """Return the k-grams that some template has, and the one that ``opens_text``, so that every row appears.
 
-    A hit brings along its own and the next few words as ``context``, from which a span's wording is put together.
+    A hit brings along its own words as ``context``, from which a span's wording is put together. Where the text then
+    departs from the template, it also brings as many of the next words as an accepted span could still hold.
     """
     sizes = sorted({min(scan.gram_words, len(words)) for words in scan.template_words()})
     index = (
         _with_grams(templates.withColumn("n_grams", F.size("words") - F.col("k") + 1), sizes)
         .where((F.col("gram_words") == F.col("k")) & (F.col("place") < F.col("n_grams")))
-        .select("hash", "template", "n_grams", F.col("place").alias("template_place"))
+        .select(
+            "hash",
+            "template",
+            "n_grams",
+            "max_shift",
+            F.col("place").alias("template_place"),
+            F.get("words", F.col("place") + F.col("k")).alias("next_word"),
+            (F.size("words") - F.col("place") + F.col("max_shift")).alias("reach"),
+        )
     )
 
     words = matches(lower_ascii(F.col("text")), _WORD)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
     is_hit = F.col("template").isNotNull()
     opens_text = (F.zeroifnull("place") == 0) & (F.col("gram_words") == sizes[0])
-    context = F.when(is_hit, F.slice("words", F.col("place") + 1, F.col("gram_words") + scan.max_shift))
+    goes_on = F.get("words", F.col("place") + F.col("gram_words")) == F.col("next_word")
+    context_words = F.when(goes_on, F.col("gram_words")).otherwise(F.col("reach"))
+    context = F.when(is_hit, F.slice("words", F.col("place") + 1, context_words))
     grams = _with_grams(texts, sizes).join(F.broadcast(index), "hash", "left")
     return grams.where(is_hit | opens_text).select(
         "row",
@@ -97,6 +108,7 @@ def gram_hits(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataF
         opens_text.alias("opens_text"),
         "template",
         "n_grams",
+        "max_shift",
         "template_place",
         "place",
         context.alias("context"),
@@ -119,10 +131,11 @@ def _template_table(spark: SparkSession, scan: LicenseScan) -> DataFrame:
     rows = []
     for number, (template, words) in enumerate(zip(scan.templates, scan.template_words())):
         k = min(scan.gram_words, len(words))
-        # Each changed word costs at most k votes.
+        # Each changed word costs at most k votes, and moves what follows by at most one diagonal.
         changes = math.ceil(len(words) * (1 / template.min_similarity - 1))
         min_votes = max(1, len(words) - k + 1 - k * changes)
-        rows.append({**template._asdict(), "template": number, "min_votes": min_votes, "k": k, "words": words})
+        limits = {"min_votes": min_votes, "max_shift": changes}
+        rows.append({**template._asdict(), **limits, "template": number, "k": k, "words": words})
     return spark.range(1).select(F.inline(constant(rows, _TEMPLATES)))
 
 
@@ -140,7 +153,7 @@ def _with_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 def _vote(hits: DataFrame) -> DataFrame:
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
     # Every later step groups within a row, so this one shuffle serves them all.
-    diagonals = hits.repartition("row").groupBy("row", "template", "n_grams", diagonal)
+    diagonals = hits.repartition("row").groupBy("row", "template", "n_grams", "max_shift", diagonal)
     return diagonals.agg(
         F.count("*").alias("votes"),
         F.min("place").alias("first_word"),
@@ -149,17 +162,23 @@ def _vote(hits: DataFrame) -> DataFrame:
     )
 
 
-def _merge_diagonals(diagonals: DataFrame, max_shift: int) -> DataFrame:
+def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
     """Band neighbouring diagonals, and within a band chain those that start ever further on in the template.
 
-    A diagonal with all the votes of its template is a span by itself, whatever stands around it.
+    A diagonal with all the votes of its template is a span by itself, whatever stands around it. One that lies
+    within another, as where the template repeats a phrase, joins that one's chain and has no say in what follows.
     """
     diagonal = F.col("diagonal")
     template_start, is_partial = F.col("first_word") - diagonal, F.col("votes") < F.col("n_grams")
     by_diagonal = Window.partitionBy("row", "template").orderBy("diagonal")
-    banded = _number_runs(diagonals, "band", by_diagonal, diagonal - F.lag(diagonal).over(by_diagonal) <= max_shift)
-    by_place = Window.partitionBy("row", "template", "band").orderBy("first_word", "diagonal")
-    goes_on = is_partial & (template_start > F.lag(F.when(is_partial, template_start)).over(by_place))
+    is_neighbour = diagonal - F.lag(diagonal).over(by_diagonal) <= F.col("max_shift")
+    banded = _number_runs(diagonals, "band", by_diagonal, is_neighbour)
+    by_place = Window.partitionBy("row", "template", "band").orderBy("first_word", F.desc("last_gram"), "diagonal")
+    covered = F.max("last_gram").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    banded = banded.withColumn("is_inner", is_partial & (F.col("last_gram") <= F.coalesce(covered, F.lit(-1))))
+    outer = F.when(~F.col("is_inner"), F.struct(is_partial.alias("is_partial"), template_start.alias("start")))
+    previous = F.last(outer, ignorenulls=True).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = is_partial & previous["is_partial"] & (F.col("is_inner") | (template_start > previous["start"]))
     chained = _number_runs(banded, "chain", by_place, goes_on)
     return chained.groupBy("row", "template", "band", "chain").agg(
         F.sum("votes").alias("votes"),

@@ -58,6 +58,28 @@ def test_every_standard_notice_gets_its_label_in_spite_of_a_changed_word(spark):
     assert rows_of(found.select("doc_id", "spans.label")) == [(i, [notice.label]) for i, notice in enumerate(NOTICES)]
 
 
+def test_a_notice_may_have_as_many_words_inserted_as_its_similarity_allows(spark):
+    scan = LicenseScan([*NOTICES, Template("long", " ".join(f"w{i}" for i in range(120)), 0.8)])
+    texts, expected = [], []
+    for template, words in zip(scan.templates, scan.template_words()):
+        for place in range(3, len(words) - 2):
+            for n_inserted in (1, len(words) // 4, len(words) // 4 + 1):
+                text = [*words[:place], *["filler"] * n_inserted, *words[place:]]
+                if len(words) / len(text) >= template.min_similarity:
+                    expected.append((len(texts), 0, template.label, len(text), len(words) / len(text)))
+                texts.append(" ".join(text))
+    found = scan_licenses(documents(spark, list(enumerate(texts))), scan)
+    spans = rows_of(found.selectExpr("doc_id", "inline(spans)").drop("template"))
+    assert [span for span in spans if span[3] == len(texts[span[0]].split())] == expected
+
+
+def test_words_between_close_changes_count_however_long_the_stretch(spark):
+    words = [f"w{i}" for i in range(100)]
+    text = " ".join("other" if 20 <= i < 80 and i % 3 == 0 else word for i, word in enumerate(words))
+    found = scan_licenses(documents(spark, [(1, text)]), LicenseScan([Template("own", " ".join(words), 0.8)]))
+    assert rows_of(found.select("spans.similarity")) == [([0.8],)]
+
+
 @given(st.text("abc", max_size=12), st.text("abcd", max_size=12))
 def test_common_words_is_the_longest_common_subsequence(first, second):
     @cache
