@@ -9,17 +9,25 @@ An event has ``conv_id``, ``turn`` (its message's place in the conversation), ``
 - ``delete`` removes the message until one of the first three brings it back.
 
 The log is partitioned by conversation, in parts of a bounded number of turns so that an endless one is spread over
-tasks. That is the only shuffle.
+tasks. That is the only shuffle in formatting. Only the digests of conversations of several parts need Python.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fenceline.llm.chat_template import ChatTemplate
 from fenceline.llm.columns import excerpts, or_empty
-from fenceline.operators.joins import broadcast_if_small, join_groups
+from fenceline.operators.joins import broadcast_if_few, join_groups
+from fenceline.operators.lineage import checkpoint_and_count
+from fenceline.session import share_package
 
 TURNS_PER_PART = 1024
 
@@ -79,37 +87,54 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     Returns ``n_turns``, ``turns_sha256`` (of role, LF, text, LF per turn), ``loss_chars``, ``loss_sha256`` and
     ``formatted_chars``. Parts are parsed where they lie, and a conversation that has only part 0 is hashed there too.
-    SHA-256 is sequential, so the strings of a longer conversation finally meet in one row.
+    SHA-256 is sequential, so the parts of a longer one are sorted and pass through one task, one after another.
     """
-
-    def digests(spoken: Column, loss: Column) -> Column:
-        return F.struct(F.unhex(F.sha2(spoken, 256)).alias("spoken"), F.unhex(F.sha2(loss, 256)).alias("loss"))
-
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.transform(excerpts(F.col("text"), F.col("loss_spans")), lambda body: template.unescape(body))
     parsed = formatted.select("conv_id", "part", "text", "loss_spans", template.parse(F.col("text")).alias("turns"))
     parsed = parsed.withColumns({"spoken": F.array_join(lines, ""), "loss": F.array_join(trained, "")})
-
-    # This filter on the part reaches the scan of the log, so that only the later parts are looked at twice.
-    longer = formatted.where(~F.col("part").eqNullSafe(0)).select("conv_id", F.lit(True).alias("is_long")).distinct()
-    parts = join_groups(parsed, broadcast_if_small(longer), ["conv_id"], "left")
-    part = F.struct(F.isnull("part"), "part", "spoken", "loss")
-    conversations = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.max(F.when(F.isnull("is_long"), digests(F.col("spoken"), F.col("loss")))).alias("hashed"),
-        F.sort_array(F.collect_list(F.when(F.col("is_long"), part))).alias("parts"),
-    )
-    hashed = F.coalesce("hashed", digests(F.array_join("parts.spoken", ""), F.array_join("parts.loss", "")))
-    return conversations.withColumn("hashed", hashed).select(
+    parts = parsed.select(
         "conv_id",
-        "n_turns",
-        F.lower(F.hex("hashed.spoken")).alias("turns_sha256"),
-        "loss_chars",
-        F.lower(F.hex("hashed.loss")).alias("loss_sha256"),
-        "formatted_chars",
+        "part",
+        "spoken",
+        "loss",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
     )
+    turns_sha256, loss_sha256 = F.sha2("spoken", 256).alias("turns_sha256"), F.sha2("loss", 256).alias("loss_sha256")
+    digests = "conv_id", "n_turns", turns_sha256, "loss_chars", loss_sha256, "formatted_chars"
+
+    # This filter on the part reaches the scan of the log, so that only the later parts are formatted for it.
+    longer, n_longer = checkpoint_and_count(formatted.where(~F.col("part").eqNullSafe(0)).select("conv_id").distinct())
+    if not n_longer:
+        return parts.select(*digests)
+    share_package(formatted.sparkSession)
+    longer = broadcast_if_few(longer, n_longer)
+    short = join_groups(parts, longer, ["conv_id"], "left_anti").select(*digests)
+    schema = short.schema.toNullable()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for conversations in batched(_running_digests(batches), 10_000):
+            yield pa.RecordBatch.from_pylist(list(conversations), to_arrow_schema(schema))
+
+    long = join_groups(parts, longer, ["conv_id"], "left_semi")
+    long = long.withColumns({name: F.col(name).cast("binary") for name in ("spoken", "loss")})
+    in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return short.union(in_order.mapInArrow(digest, schema))
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Sum up and hash parts that arrive conversation by conversation and in order, without keeping any."""
+    parts = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch)))
+    for conv_id, own in groupby(parts, lambda part: part["conv_id"]):
+        spoken, loss = hashlib.sha256(), hashlib.sha256()
+        sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        for part in own:
+            spoken.update(part["spoken"])
+            loss.update(part["loss"])
+            sums = {name: so_far + part[name] for name, so_far in sums.items()}
+        yield {"conv_id": conv_id, "turns_sha256": spoken.hexdigest(), "loss_sha256": loss.hexdigest(), **sums}
 
 
 def _fold(history: Column) -> Column:

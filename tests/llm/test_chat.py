@@ -7,6 +7,7 @@ import pytest
 
 from fenceline.llm.chat import conversation_digests, final_messages, format_chats
 from fenceline.llm.chat_template import ChatTemplate
+from fenceline.session import temporary_settings
 from tests.llm.brute_force import sha256
 from tests.llm.support import PYTHON_IN_PLAN, table
 from tests.support import rows_of
@@ -84,6 +85,18 @@ def test_digests_do_not_depend_on_which_parts_a_conversation_has(spark, either_s
         assert digest[:-1] == (conv_id, len(turns), sha256(spoken), len(answers), sha256(answers))
 
 
+def test_a_long_conversation_is_hashed_without_gathering_its_parts(spark, plan_of):
+    events = [(1, turn, 0, 0, "message", "assistant", f"é{turn}") for turn in range(100)]
+    formatted = format_chats(table(spark, EVENTS, events), turns_per_part=4).checkpoint()
+    digests = conversation_digests(formatted)
+    assert "collect_list" not in plan_of(digests)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        (digest,) = rows_of(digests)
+    spoken, answers = ("".join(map(form.format, range(100))) for form in ("assistant\né{}\n", "é{}"))
+    assert digest[:-1] == (1, 100, sha256(spoken), len(answers), sha256(answers))
+    assert not re.search(PYTHON_IN_PLAN, plan_of(conversation_digests(formatted.where("part = 0"))))
+
+
 def test_an_empty_log_gives_no_conversations(spark):
     assert format_chats(table(spark, EVENTS, [])).isEmpty()
 
