@@ -16,7 +16,7 @@ from fenceline.model.bundle import Bundle, next_bundle_id, save_bundle
 from fenceline.model.evaluation import evaluate
 from fenceline.model.split import training_condition
 from fenceline.model.task import Task
-from fenceline.model.training import Boosting, train
+from fenceline.model.training import Boosting, models_at_once, train
 from fenceline.operators.ranking import row_numbers
 
 _TRIALS = (
@@ -41,7 +41,8 @@ def tune(
 
     The labelled training rows are dealt to the folds in turn, by key, and an empty fold is an error. The earlier
     candidate wins a tie. Returns the figures of every model; fold 0 is the final one, scored on the validation split.
-    A model's passes are short and strictly one after another, so ``parallelism`` of them are trained side by side.
+    A model's passes are short and strictly one after another, so up to ``parallelism`` models are trained side by
+    side: as many as the executors' memory holds. The figures do not depend on how many those are.
     """
     spark, is_training = rows.sparkSession, training_condition(rows, task.key)
     numbered = row_numbers(rows.where(is_training & task.is_labelled()), [], [task.key], "_row_no")
@@ -58,7 +59,8 @@ def tune(
         return _Trial(number, fold_no, n_labelled - n_scored, n_scored, *errors)
 
     numbers = range(len(candidates))
-    with ThreadPool(parallelism) as pool:
+    n_trained = n_labelled - n_labelled // n_folds
+    with ThreadPool(min(parallelism, models_at_once(spark, task, n_trained))) as pool:
         trials = pool.starmap(inheritable_thread_target(spark)(run_trial), product(numbers, range(1, n_folds + 1)), 1)
     chosen = min(numbers, key=lambda number: mean(one.log_loss for one in trials if one.candidate_no == number))
 

@@ -16,12 +16,18 @@ from fenceline.model.bundle import Bundle, Node
 from fenceline.model.scaler import fit_scaler, standardise
 from fenceline.model.task import Task
 from fenceline.operators.lineage import checkpoint
-from fenceline.session import temporary_folder
+from fenceline.session import storage_memory, temporary_folder
 
 # Every tree level is a pass over the rows. A task with fewer rows than this costs more to start than to run.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# While it trains, MLlib caches every row as objects: its binned features, its residual and its last three predictions.
+_CACHED_BYTES_PER_ROW = 220
+_CACHED_BYTES_PER_FEATURE = 4
+# The rest of the memory is for the shuffle of a model that is just starting, and for unevenly placed partitions.
+_CACHE_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -78,6 +84,12 @@ def train(rows: DataFrame, task: Task, boosting: Boosting = Boosting(), bundle_i
     return Bundle(bundle_id, 0.0, scaler, tuple(_nodes(spark, model, task.features, medians)), tuple(task.features))
 
 
+def models_at_once(spark: SparkSession, task: Task, n_rows: int) -> int:
+    """How many models of ``n_rows`` rows can be trained side by side without pushing each other's rows to disk."""
+    cached = n_rows * (_CACHED_BYTES_PER_ROW + _CACHED_BYTES_PER_FEATURE * len(task.features))
+    return max(1, int(storage_memory(spark) * _CACHE_SHARE / cached))
+
+
 def _partitions(spark: SparkSession, n_rows: int) -> int:
     worth_having = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
     return max(worth_having, math.ceil(n_rows / MAX_ROWS_PER_TASK))

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from statistics import median_low
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(name, value)
 
 
+def storage_memory(spark: SparkSession) -> int:
+    """Return how many bytes of cached rows the present executors can hold together."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    # The list has the driver too, which runs tasks only if it is alone. Executors are all of one size.
+    return median_low(process.totalOnHeapStorageMemory() for process in processes) * max(1, len(processes) - 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure that Spark checkpoints into it.
 

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from fenceline.session import shared_folder
+from fenceline.session import shared_folder, storage_memory
 
 
 def session_on(master, checkpoint_dir):
@@ -28,3 +28,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 def test_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert shared_folder(session_on("local[8]", None)).startswith(str(tmp_path))
+
+
+@pytest.mark.parametrize(("sizes", "expected"), [([7], 7), ([1, 5, 5, 5], 15), ([5, 90, 5], 10)])
+def test_the_memory_for_cached_rows_is_that_of_the_processes_that_run_tasks(sizes, expected):
+    spark = Mock()
+    processes = [Mock(totalOnHeapStorageMemory=Mock(return_value=size)) for size in sizes]
+    spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos.return_value = processes
+    assert storage_memory(spark) == expected
+
+
+def test_a_session_with_a_heap_of_four_gigabytes_caches_in_over_half_of_it(spark):
+    assert 2 * 2**30 < storage_memory(spark) < 4 * 2**30

@@ -142,6 +142,30 @@ def test_cross_validation_chooses_the_depth_that_the_labels_need(spark, rows, tm
     assert saved["log_loss"] == pytest.approx(trials.where("fold_no = 0").first()["log_loss"])
 
 
+def test_only_as_many_models_as_memory_holds_are_trained_at_once_with_equal_figures(rows, tmp_path, monkeypatch):
+    running, crowds = [], []
+
+    def count_and_train(*arguments):
+        running.append(None)
+        crowds.append(len(running))
+        bundle = train(*arguments)
+        running.pop()
+        return bundle
+
+    def tune_within(n_bytes):
+        crowds.clear()
+        monkeypatch.setattr("fenceline.model.training.storage_memory", lambda _: n_bytes, raising=False)
+        candidates = [Boosting(rounds=2, max_depth=depth) for depth in (1, 2)]
+        figures = rows_of(tune(rows, TASK, candidates, 2, str(tmp_path / str(n_bytes)), parallelism=3))
+        return max(crowds), len(crowds), figures
+
+    monkeypatch.setattr("fenceline.jobs.tuning.train", count_and_train)
+    at_once, n_models, figures = tune_within(2**30)
+    assert (at_once, n_models) == (3, 5)
+    assert tune_within(70_000) == (2, 5, figures)
+    assert tune_within(1_000) == (1, 5, figures)
+
+
 def test_a_candidate_is_promoted_only_if_it_is_strictly_better(spark, rows, tmp_path, stop_before_commit):
     serving, candidate = str(tmp_path / "serving"), str(tmp_path / "candidate")
 
