@@ -7,14 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fenceline.domain.posts import POST_RULES
 from fenceline.jobs.post_updates import PostDelivery, PostStore
 from fenceline.operators.joins import broadcast_if_small
-from fenceline.operators.lineage import materialize
 from fenceline.operators.validation import is_valid
 from fenceline.sources.csv_files import read_records
 from fenceline.sources.table import Table
@@ -44,30 +43,46 @@ class PostInbox:
         records = read_records(self._spark, self._drop_folder, POST_RULES.names)
         if owners is not None:
             records = records.join(broadcast_if_small(owners), "file_name", "left")
-        delivery = PostDelivery.of(records, self._drop_folder, time_formats)
+        delivery = PostDelivery.of(records, self._drop_folder, time_formats, _position())
         is_taken, last_no = self.outcomes().agg(F.max(F.col("digest") == delivery.digest), F.max("delivery_no")).first()
         if not is_taken:
-            self._store.append(delivery)
+            known = self._store.append(delivery, _values_digest(F.struct(*POST_RULES.names)).alias("kept"))
             numbering = {"delivery_no": F.lit((last_no or 0) + 1), **delivery.labels()}
-            self._outcomes.append(self._judge(delivery).withColumns(numbering))
-
-    def _judge(self, delivery: PostDelivery) -> DataFrame:
-        """Records meet the stored posts by a digest of their values, so that no caption is shuffled."""
-        position, reason = F.struct("file_name", "record_no"), F.col("reason")
-        values = F.unhex(F.sha2(F.to_json("typed", {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
-        post_id = F.when(is_valid() | (reason == "key_conflict"), F.col("typed.post_id")).alias("post_id")
-        judged = delivery.checked.judged()
-        records = materialize(judged.select("file_name", "record_no", "reason", post_id, values.alias("values")))
-
-        firsts = records.where(is_valid()).groupBy("post_id").agg(F.min(position).alias("first"))
-        stored = self._store.read().withColumn("typed", F.struct(*POST_RULES.names))
-        inserter = F.when(F.col("inserted_in") == delivery.digest, F.col("first")).alias("inserter")
-        stored = stored.join(broadcast_if_small(firsts), "post_id").select("post_id", inserter, values.alias("kept"))
+            self._outcomes.append(self._judge(delivery, known).withColumns(numbering))
+
+    @staticmethod
+    def _judge(delivery: PostDelivery, known: DataFrame) -> DataFrame:
+        """Records meet the ``known`` posts by a digest of their values, so that no caption is shuffled.
+
+        Any other accepted post has just been stored with the values that all of its records share.
+        """
+        reason, key, is_new = F.col("reason"), F.col("typed.post_id"), F.col("stored").isNull()
+        records = delivery.checked.judged().select(
+            "file_name",
+            "record_no",
+            "reason",
+            key.alias("key"),
+            F.when(is_valid() | (reason == "key_conflict"), key).alias("post_id"),
+            _values_digest(F.col("typed")).alias("values"),
+        )
+        # A delivery that is taken again after a stop finds its own posts in the table.
+        is_own = is_new | (F.col("stored.inserted_in") == delivery.digest)
+        is_first = F.col("first").isNull() | (_position() == F.col("first"))
         outcome = (
             F.when(reason == "key_conflict", reason)
             .when(~is_valid(), "invalid")
-            .when(position == F.col("inserter"), "inserted")
-            .when(F.col("values") == F.col("kept"), "copy")
+            .when(is_own & is_first, "inserted")
+            .when(is_new | (F.col("values") == F.col("kept")), "copy")
             .otherwise("refused")
         )
-        return records.join(broadcast_if_small(stored), "post_id", "left").withColumn("outcome", outcome)
+        # Joins on one and the same column would share a shuffle, whose hot keys adaptive execution cannot split.
+        records = records.join(delivery.checked.first_copies(), "key", "left").join(known, "post_id", "left")
+        return records.withColumn("outcome", outcome)
+
+
+def _position() -> Column:
+    return F.struct("file_name", "record_no")
+
+
+def _values_digest(values: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))

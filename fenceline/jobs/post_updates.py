post_inbox_job: judge records from what the append already found

Symptom: Every delivery read the whole stored post table twice, and wrote and twice reread a second copy of its records only to work out their outcomes.
Evidence: 200,000 records against 700,000 stored posts read 8,246,229 rows, 4,741,733 of them from the stored table.
Fix: The append's one lookup also returns a digest of each known post, and the check for repeated keys notes each key's first record, so the outcomes take one pass.
Effect: at 1 GB of input CPU 817 -> 581 s, shuffle 1.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 3272 -> 2434 s, shuffle 34.97 -> 16.40 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 19.37 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 487 -> 273 MB; with hot keys, at 1 GB of input CPU 805 -> 526 s, shuffle 1.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -40,10 +40,12 @@ class PostDelivery(NamedTuple):
     checked: Delivery
 
     @classmethod
-    def of(cls, records: DataFrame, name: str, time_formats: Sequence[str] = ()) -> PostDelivery:
+    def of(
+        cls, records: DataFrame, name: str, time_formats: Sequence[str] = (), position: Column | None = None
+    ) -> PostDelivery:
         if "account_id" not in records.columns:
             records = records.withColumn("account_id", F.lit(None).cast("bigint"))
-        checked = Delivery.of(records, POST_RULES.with_time_formats(time_formats), carry=["account_id"])
+        checked = Delivery.of(records, POST_RULES.with_time_formats(time_formats), ["account_id"], position)
         return cls(name, content_digest(checked.validated.select(records.drop(MALFORMED).columns)), checked)
 
     def labels(self) -> dict[str, Column]:
@@ -69,13 +71,19 @@ class PostStore:
     def refused_refreshes(self) -> DataFrame:
         return self._refused_refreshes.read()
 
-    def append(self, delivery: PostDelivery) -> None:
-        """Insert a delivery's new posts. Records of posts that were stored before it are refused."""
-        known, n_known = self._stored_posts_of(delivery)
+    def append(self, delivery: PostDelivery, *further: Column) -> DataFrame:
+        """Insert a delivery's new posts. Records of posts that were stored before it are refused.
+
+        Returns the accepted posts that it found in the table, ready to be joined: their ``post_id``, how they came
+        to be ``stored``, and the ``further`` expressions of their stored rows.
+        """
+        known, n_known = self._stored_posts_of(delivery, *further)
         stored_before = known.where(~F.col("stored.inserted_in").eqNullSafe(delivery.digest))
         self._refuse(delivery.checked.rejected(stored_before).withColumns(delivery.labels()))
-        posts = delivery.checked.accepted().join(broadcast_if_few(known, n_known), "post_id", "left")
+        lookup = broadcast_if_few(known, n_known)
+        posts = delivery.checked.accepted().join(lookup.select("post_id", "stored"), "post_id", "left")
         self._posts.append(self._delivered(posts.where(F.col("stored").isNull()), delivery))
+        return lookup
 
     def upsert(self, delivery: PostDelivery) -> None:
         """Insert a delivery's new posts and replace all exported values of the known ones."""
@@ -108,11 +116,13 @@ class PostStore:
         self._refused_records.ensure_columns(records.schema.toNullable())
         self._refused_records.upsert(records)
 
-    def _stored_posts_of(self, delivery: PostDelivery) -> tuple[DataFrame, int]:
+    def _stored_posts_of(self, delivery: PostDelivery, *further: Column) -> tuple[DataFrame, int]:
         """Find and count the accepted posts that are stored. A small delivery does not shuffle the table."""
-        stored = self.read().select("post_id", F.struct("account_id", "inserted_by", "inserted_in").alias("stored"))
+        provenance = F.struct("account_id", "inserted_by", "inserted_in").alias("stored")
+        stored = self.read().select("post_id", provenance, *further)
         delivered = broadcast_if_small(delivery.checked.accepted().select("post_id"))
-        return checkpoint_and_count(stored.join(delivered, "post_id", "left_semi"))
+        # Accepted keys are unique. A semi join would be moved below ``further`` and shuffle all that those read.
+        return checkpoint_and_count(stored.join(delivered, "post_id"))
 
     @staticmethod
     def _delivered(posts: DataFrame, delivery: PostDelivery) -> DataFrame:

@@ -66,15 +66,19 @@ class Delivery:
     carry: Sequence[str]
 
     @classmethod
-    def of(cls, records: DataFrame, rules: TableRules, carry: Sequence[str] = ()) -> Delivery:
+    def of(
+        cls, records: DataFrame, rules: TableRules, carry: Sequence[str] = (), position: Column | None = None
+    ) -> Delivery:
         """Validate the records once and store that. Only keys are shuffled, and the records of repeated keys.
 
         ``carry`` names further columns to keep; where copies differ in them, the least value is kept.
+        ``position`` orders the records for ``first_copies``.
         """
         validated = _stored(validate(records, rules), rules)
         validated = validated.withColumn("_key", F.when(is_valid(), F.col("typed")[rules.key]))
         valid = validated.where(is_valid())
         keys, n_repeated = checkpoint_and_count(valid.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
+        first = [] if position is None else [F.min(position).alias("first")]
         # The least and greatest version combine on the map side, however many copies a key has.
         repeated = (
             valid.join(broadcast_if_few(keys, n_repeated), "_key", "left_semi")
@@ -83,6 +87,7 @@ class Delivery:
                 F.min("typed").alias("typed"),
                 (F.min("typed") != F.max("typed")).alias("is_conflict"),
                 *(F.min(name).alias(name) for name in carry),
+                *first,
             )
         )
         return cls(rules, validated, checkpoint(repeated), n_repeated, carry)
@@ -99,6 +104,11 @@ class Delivery:
         columns = "typed.*", *self.carry
         return unique.select(*columns).union(self.repeated.where(~F.col("is_conflict")).select(*columns))
 
+    def first_copies(self) -> DataFrame:
+        """Each accepted ``key`` that has several records, with the position of the ``first``, ready to be joined."""
+        copied = self.repeated.where(~F.col("is_conflict")).select(F.col("_key").alias("key"), "first")
+        return broadcast_if_few(copied, self.n_repeated)
+
     def judged(self, stored_keys: DataFrame | None = None) -> DataFrame:
         """Every record with ``typed``, and with a ``reason`` and ``column_name`` if it is rejected.
 

@@ -90,6 +90,38 @@ def test_every_record_sent_through_one_folder_is_accounted_for(spark, tmp_path,
     assert rows_of(kept) == [("bad_value", 1), ("key_conflict", 2), ("key_stored", 1)]
 
 
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_outcomes_of_copies_null_keys_and_posts_stored_twice(
+    spark, tmp_path, either_size, stop_before_commit, is_stopped
+):
+    write_rows(tmp_path / "posts.parquet", "posts", [post(1), post(2), post(2, likes=0), post(3), post(None)])
+    drop_folder = write_files(tmp_path / "drop", {"a.csv": export_file([])})
+    inbox = PostInbox(spark, drop_folder, str(tmp_path / "out"), starting_from=str(tmp_path / "posts.parquet"))
+    inbox.take_delivery()
+    assert inbox.outcomes().isEmpty()
+
+    first = [post(4, likes="many"), post(1), post(4), post(2), post(3), post(None)]
+    second = [post(4), post(1), post(3, likes=0), post(5)]
+    write_files(tmp_path / "drop", {"a.csv": export_file(first), "b.csv": export_file(second)})
+    if is_stopped:
+        with stop_before_commit("record_outcomes"):
+            inbox.take_delivery()
+    inbox.take_delivery()
+    assert rows_of(inbox.outcomes().drop("digest")) == [
+        ("a.csv", 1, 1, None, "invalid"),
+        ("a.csv", 2, 1, 1, "copy"),
+        ("a.csv", 3, 1, 4, "inserted"),
+        ("a.csv", 4, 1, 2, "copy"),
+        ("a.csv", 4, 1, 2, "refused"),
+        ("a.csv", 5, 1, 3, "key_conflict"),
+        ("a.csv", 6, 1, None, "invalid"),
+        ("b.csv", 1, 1, 4, "copy"),
+        ("b.csv", 2, 1, 1, "copy"),
+        ("b.csv", 3, 1, 3, "key_conflict"),
+        ("b.csv", 4, 1, 5, "inserted"),
+    ]
+
+
 def test_reports_with_fixed_rows_have_them_without_any_posts(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"posts": []})
     expected = {

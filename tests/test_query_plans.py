@@ -10,6 +10,7 @@ from fenceline.cli import named_queries
 from fenceline.domain.posts import POST_RULES
 from fenceline.jobs.file_scoring import scan_folder
 from fenceline.jobs.post_analysis import run_post_analysis
+from fenceline.jobs.post_inbox import PostInbox
 from fenceline.model.bundle import newest_bundle
 from fenceline.model.serving import answer
 from fenceline.model.task import Task
@@ -19,7 +20,7 @@ from fenceline.operators.validation import Delivery
 from fenceline.sources.catalog import read_table
 from fenceline.sources.csv_files import read_records, read_texts
 from tests.odd_tables import export_file, post
-from tests.support import write_files
+from tests.support import write_files, write_rows
 
 
 @pytest.fixture
@@ -113,3 +114,29 @@ def test_the_post_analysis_parses_once_and_makes_one_intermediate_copy(spark, tm
     (outlier_plan,) = [plan for path, plan in plans.items() if "/outlier_counts/" in path]
     (report_plan,) = [plan for path, plan in plans.items() if "/post_report/" in path]
     assert (outlier_plan.count("ReadSchema"), report_plan.count("ReadSchema")) == (0, 1)
+
+
+def test_a_delivery_reads_the_stored_posts_once_and_makes_one_intermediate_copy(
+    spark, tmp_path, plan_of, monkeypatch, either_size
+):
+    write_rows(tmp_path / "posts.parquet", "posts", [post(1)])
+    folder = write_files(tmp_path / "in", {"a.csv": export_file([post(1), post(2), post(2)])})
+    inbox = PostInbox(spark, folder, str(tmp_path / "out"), starting_from=str(tmp_path / "posts.parquet"))
+    plans = {"checkpoint": [], "parquet": [], "save": []}
+
+    def record(owner, name):
+        run = getattr(owner, name)
+
+        def record_and_run(source, *arguments):
+            plans[name].append(plan_of(source._df if owner is DataFrameWriter else source))
+            return run(source, *arguments)
+
+        monkeypatch.setattr(owner, name, record_and_run)
+
+    record(type(spark.range(0)), "checkpoint")
+    record(DataFrameWriter, "parquet")
+    record(DataFrameWriter, "save")
+    inbox.take_delivery()
+    assert len(plans["parquet"]) == 1
+    (lookup,) = [plan for plan in plans["checkpoint"] + plans["save"] if re.search(r"ReadSchema: .*inserted_in", plan)]
+    assert not re.search(r"\bExchange\nInput .*description", lookup)
