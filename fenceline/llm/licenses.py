op4_license_scan: find word boundaries by table lookup

Symptom: The licence scan spent nearly all of its CPU in the stage that reads texts and cuts them into words.
Evidence: That stage took 86 of 91 JVM seconds on 0.51 GB. Its word pattern made Java try three character ranges in turn for every character.
Fix: The pattern lists the ASCII separators one by one, which Java looks up in a table. The words are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 403 -> 242 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2689 -> 860 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 63 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 249 -> 240 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,7 +25,9 @@ from fenceline.operators.lineage import materialize
 from fenceline.session import share_package
 
 # Once A to Z are lower-cased, a word is a run of a to z, digits and non-ASCII characters.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The separators are listed one by one: Java looks those up in a table, whereas it tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 _TEMPLATES = (
     "array<struct<template: int, label: string, min_similarity: double, min_votes: int, max_shift: int, k: int, "

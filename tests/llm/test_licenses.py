@@ -105,6 +105,34 @@ def test_grams_meet_the_templates_inside_the_scans_generated_code(spark, monkeyp
     assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
 
 
+def test_the_scan_finds_words_without_trying_ranges_of_characters(spark, plan_of):
+    scan = LicenseScan()
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = plan_of(licenses.gram_hits(docs, licenses._template_table(spark, scan), scan))
+    (separators,) = re.findall(r"regexp_extract_all\(.*\[\^(.*?)\]\+", plan)
+    assert "-" not in separators
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    between = [*map(chr, range(0x180)), "\u2028", "\N{KELVIN SIGN}", "😀"]
+    found = scan_licenses(documents(spark, [(i, f"an MIT{char}License") for i, char in enumerate(between)]))
+    assert rows_of(found.select("doc_id", "n_words", "spans.label")) == [
+        (i, 3, ["mit"]) if char.isascii() and not char.isalnum() else (i, 2, []) for i, char in enumerate(between)
+    ]
+
+
+@pytest.mark.parametrize("name", ["Libre", "Licence Équitable", "Licence Libre du Québec"])
+def test_own_names_of_any_length_are_found_at_both_ends_of_a_text_and_odd_rows_stay(spark, name):
+    text, size = f"{name} or else {name}", len(name.split())
+    docs = documents(spark, [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "?!"), (5, "other words")])
+    found = scan_licenses(docs, LicenseScan([Template("own", name), *NOTICES]))
+    assert rows_of(found.select("doc_id", "n_words", "spans.first_word")) == [
+        *((doc_id, 2 * size + 2, [0, size + 2]) for doc_id in (None, 1, 1)),
+        *((doc_id, 0, []) for doc_id in (2, 3, 4)),
+        (5, 2, []),
+    ]
+
+
 def test_an_empty_table_has_no_findings_and_a_wordless_template_is_an_error(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="needs a word"):
