op4_license_scan: hash only k-grams that a template can have

Symptom: The licence scan hashed and looked up a k-gram of every size at every word, although hardly any can match.
Evidence: On 0.51 GB the join with the templates gave 266,751,604 rows, of which 39,887 were hits.
Fix: A place is dropped before hashing unless its shortest k-gram consists of template words. Hits, votes and spans are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 403 -> 242 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2689 -> 860 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 63 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 249 -> 240 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,7 +1,7 @@
 """Finding licence names and notices by diagonal voting.
 
-The hash of every word k-gram of every text is joined to the places where the templates have it. A hit votes for its
-diagonal, the place in the text minus that in the template. A copied passage piles its votes on one diagonal, and an
+The word k-grams of every text are joined by their hashes to the places where the templates have them. A hit votes for
+its diagonal, the place in the text minus that in the template. A copied passage piles its votes on one diagonal, and an
 inserted or missing word moves the rest to a neighbouring one, so neighbours are merged into a span. Spans with
 enough votes are then aligned with the template word by word. Texts are read once, and only hits leave the scan.
 """
@@ -13,6 +13,8 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -82,7 +84,7 @@ def gram_hits(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataF
     """
     sizes = sorted({min(scan.gram_words, len(words)) for words in scan.template_words()})
     index = (
-        _with_grams(templates.withColumn("n_grams", F.size("words") - F.col("k") + 1), sizes)
+        _with_grams(_with_places(templates.withColumn("n_grams", F.size("words") - F.col("k") + 1)), sizes)
         .where((F.col("gram_words") == F.col("k")) & (F.col("place") < F.col("n_grams")))
         .select(
             "hash",
@@ -97,12 +99,13 @@ def gram_hits(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataF
 
     words = matches(lower_ascii(F.col("text")), _WORD)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
-    is_hit = F.col("template").isNotNull()
-    opens_text = (F.zeroifnull("place") == 0) & (F.col("gram_words") == sizes[0])
+    is_hit, is_first = F.col("template").isNotNull(), F.zeroifnull("place") == 0
+    places = _with_places(texts).where(is_first | _may_hit(scan, sizes[0]))
+    opens_text = is_first & (F.col("gram_words") == sizes[0])
     goes_on = F.get("words", F.col("place") + F.col("gram_words")) == F.col("next_word")
     context_words = F.when(goes_on, F.col("gram_words")).otherwise(F.col("reach"))
     context = F.when(is_hit, F.slice("words", F.col("place") + 1, context_words))
-    grams = _with_grams(texts, sizes).join(F.broadcast(index), "hash", "left")
+    grams = _with_grams(places, sizes).join(F.broadcast(index), "hash", "left")
     return grams.where(is_hit | opens_text).select(
         "row",
         "doc_id",
@@ -141,15 +144,25 @@ def _template_table(spark: SparkSession, scan: LicenseScan) -> DataFrame:
     return spark.range(1).select(F.inline(constant(rows, _TEMPLATES)))
 
 
-def _with_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Roll over ``words`` and add ``place``, ``gram_words`` and ``hash``. Generated code never copies the array."""
+def _with_places(texts: DataFrame) -> DataFrame:
+    """Roll over ``words`` and add each ``place``. Generated code never copies the array."""
+    return texts.select("*", F.posexplode_outer("words").alias("place", "word"))
+
+
+def _may_hit(scan: LicenseScan, least_size: int) -> Column:
+    """Whether the shortest k-gram at ``place`` has only words of the templates. If not, none there is worth hashing."""
+    vocabulary = [F.lit(word) for word in sorted({word for words in scan.template_words() for word in words})]
+    return reduce(and_, (F.get("words", F.col("place") + i).isin(vocabulary) for i in range(least_size)))
+
+
+def _with_grams(places: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Add ``gram_words`` and ``hash`` for the k-gram of each size that starts at ``place``."""
 
     def gram(size: int) -> Column:
         words = (F.get("words", F.col("place") + i) for i in range(size))
         return F.struct(F.lit(size).alias("gram_words"), F.xxhash64(F.lit(size), *words).alias("hash"))
 
-    placed = texts.select("*", F.posexplode_outer("words").alias("place", "word"))
-    return placed.select("*", F.inline(F.array(*map(gram, sizes))))
+    return places.select("*", F.inline(F.array(*map(gram, sizes))))
 
 
 def _vote(hits: DataFrame) -> DataFrame:

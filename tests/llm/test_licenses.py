@@ -105,6 +105,13 @@ def test_grams_meet_the_templates_inside_the_scans_generated_code(spark, monkeyp
     assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
 
 
+def test_places_without_template_words_are_dropped_before_their_grams_are_hashed(spark, capsys):
+    scan = LicenseScan()
+    licenses.gram_hits(documents(spark, [(1, prose(1))]), licenses._template_table(spark, scan), scan).explain()
+    text_side = capsys.readouterr().out.split("BroadcastExchange")[0]
+    assert re.search(r"(?s)Generate inline.*Filter [^\n]*INSET.*Generate posexplode", text_side)
+
+
 def test_the_scan_finds_words_without_trying_ranges_of_characters(spark, plan_of):
     scan = LicenseScan()
     docs = spark.range(1).selectExpr("id AS doc_id", "string(id) AS text")
