@@ -37,6 +37,10 @@ _ADDRESS = (
     r"(?::[0-9]++)?(?:[/?#][\p{L}\p{N}\p{Punct}]*+)?"
 )
 
+# No address starts between two blanks without a dot, at sign or colon between them. Matching such a stretch whole, and
+# putting its group back, spares trying the address pattern at each of its characters.
+_PLAIN_PROSE = r" ([^.@:]*) "
+
 
 class Rule(NamedTuple):
     """Fits the lower-case ``host`` and all of its subdomains, if the URL's path starts with ``path``."""
@@ -69,7 +73,7 @@ def without_addresses(text: Column | str) -> Column:
 
     Pages print their own addresses, and a run-together name that is counted as a word would stay whole.
     """
-    return F.regexp_replace(text, _ADDRESS, " $1 ")
+    return F.regexp_replace(text, f"{_PLAIN_PROSE}|{_ADDRESS}", " $1$2 ")
 
 
 def judge_urls(

@@ -1,6 +1,7 @@
 """All hosts and pages here are made up."""
 
 import math
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -9,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fenceline.llm import queries
+from fenceline.llm import queries, url_filter
+from fenceline.llm.columns import matches
 from fenceline.llm.segmentation import best_split, count_words
-from fenceline.llm.url_filter import Rule, UrlPolicy, judge_urls, visible_text
+from fenceline.llm.url_filter import Rule, UrlPolicy, judge_urls, visible_text, without_addresses
 from tests.llm.support import table
 from tests.support import rows_of
 
@@ -24,6 +26,16 @@ def word_counts(spark):
     return table(spark, "word string, count bigint", [(word, 100) for word in WORDS])
 
 
+@pytest.fixture
+def jumbled_pages(spark):
+    """Deliberately broken markup and addresses, made up for the test, beside null, empty and repeated pages."""
+    rng = random.Random(1)
+    pieces = [*"   ..@:/?#aé𝐀8_-\n<>&;$\\", "bc", "://", "<script", "</script>", "<STYLE ", "</style >", "&amp;"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(5_000)]
+    texts += [None, "", texts[0], " word" * 50_000 + ".example", " " + "a" * 200_000]
+    return table(spark, PAGES, [(1, None, text) for text in texts])
+
+
 @settings(deadline=None)
 @given(st.text("ab", min_size=1, max_size=9), st.dictionaries(st.text("ab", max_size=4), st.integers(1, 50)))
 def test_viterbi_finds_the_most_probable_of_all_splits(name, counts):
@@ -102,6 +114,17 @@ def test_only_visible_words_are_counted(spark):
     assert rows_of(count_words(pages, visible_text("html"))) == [("b", 1), ("été", 2)]
 
 
+def test_plain_prose_is_passed_over_in_one_match(spark, monkeypatch):
+    monkeypatch.setattr(F, "regexp_replace", lambda text, pattern, _: matches(text, pattern))
+    matched = spark.range(1).select(without_addresses(F.lit("See all of our pages at news.example")))
+    assert rows_of(matched) == [([" all of our pages at ", "news.example"],)]
+
+
+def test_passing_over_prose_neither_changes_it_nor_hides_an_address(jumbled_pages):
+    plainly = F.regexp_replace("html", url_filter._ADDRESS, " $1 ")
+    assert jumbled_pages.where(~without_addresses("html").eqNullSafe(plainly)).isEmpty()
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     pages = table(spark, PAGES, [])
     assert judge_urls(pages, count_words(pages, F.col("html"))).isEmpty()
