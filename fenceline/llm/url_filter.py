@@ -30,6 +30,9 @@ _PSEUDO_COUNT = 0.1
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w{1,12};"
 
+# One test for each character of prose, instead of one for each kind of markup.
+_AT_MARKUP = r"(?=[<&])"
+
 # A URL, mailbox or dotted host, with its top-level domain as a group. Possessive, so that it takes linear time.
 _LABEL = r"[\p{L}\p{N}_-]"
 _ADDRESS = (
@@ -65,7 +68,7 @@ class UrlPolicy:
 
 def visible_text(html: Column | str) -> Column:
     """The page without scripts, styles, tags and entities; good enough to count its words."""
-    return F.regexp_replace(html, _MARKUP, " ")
+    return F.regexp_replace(html, f"{_AT_MARKUP}(?:{_MARKUP})", " ")
 
 
 def without_addresses(text: Column | str) -> Column:

@@ -114,6 +114,12 @@ def test_only_visible_words_are_counted(spark):
     assert rows_of(count_words(pages, visible_text("html"))) == [("b", 1), ("été", 2)]
 
 
+def test_markup_is_tried_only_where_it_can_start_and_none_is_missed(spark, jumbled_pages, plan_of):
+    assert "(?=[<&])" in plan_of(spark.range(1).select(visible_text(F.col("id").cast("string"))))
+    plainly = F.regexp_replace("html", url_filter._MARKUP, " ")
+    assert jumbled_pages.where(~visible_text("html").eqNullSafe(plainly)).isEmpty()
+
+
 def test_plain_prose_is_passed_over_in_one_match(spark, monkeypatch):
     monkeypatch.setattr(F, "regexp_replace", lambda text, pattern, _: matches(text, pattern))
     matched = spark.range(1).select(without_addresses(F.lit("See all of our pages at news.example")))
